@@ -7,15 +7,37 @@ Use `oddslake.jobs` and `oddslake.streaming`, or the command line, to write to a
 
 from __future__ import annotations
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from datetime import UTC, datetime
 from importlib.resources import files
+from string import Template
+
+from pyspark.sql import DataFrame
 
 # The moment that queries about "now" answer for unless they are given another, so that results can be reproduced.
 AS_OF = datetime(2025, 12, 24, 18, tzinfo=UTC)
 TODAY = AS_OF.date()
 
 
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this package by name."""
+    modules = [importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def equivalent_sql() -> dict[str, str]:
-    """Plain DuckDB SQL that gives the same rows, by query name, for the queries that SQL can state."""
-    statements = (files(__name__) / "sql").iterdir()
-    return {file.name.removesuffix(".sql"): file.read_text() for file in statements if file.name.endswith(".sql")}
+    """Plain DuckDB SQL that gives the same rows, by query name, for the queries that SQL can state.
+
+    A file named `_books.sql` is not a query but common table expressions, which others include as `$books`.
+    """
+    texts = {file.name.removesuffix(".sql"): file.read_text().strip() for file in (files(__name__) / "sql").iterdir()}
+    shared = {name.removeprefix("_"): text for name, text in texts.items() if name.startswith("_")}
+    return {name: Template(text).safe_substitute(shared) for name, text in texts.items() if not name.startswith("_")}
