@@ -6,6 +6,8 @@ every expression here expects a canonical ladder.
 
 from __future__ import annotations
 
+from oddslake.functions import let
+
 PRICE = "decimal(10,4)"
 QUANTITY = "decimal(16,2)"
 LADDER = f"array<struct<price:{PRICE},qty:{QUANTITY}>>"
@@ -22,10 +24,10 @@ def canonical(ladder: str) -> str:
     ranked = f"""sort_array(filter(
         transform({ladder}, (level, i) -> named_struct('price', level.price, 'position', i, 'qty', level.qty)),
         level -> level.price IS NOT NULL AND level.qty IS NOT NULL), false)"""
-    repaired = f"""transform(array({ranked}), ranked -> transform(
+    last_per_price = """transform(
         filter(ranked, (level, i) -> NOT level.price <=> get(ranked, i - 1).price),
-        level -> named_struct('price', level.price, 'qty', level.qty)))[0]"""
-    return f"IF({in_order}, {ladder}, {repaired})"
+        level -> named_struct('price', level.price, 'qty', level.qty))"""
+    return f"IF({in_order}, {ladder}, {let('ranked', ranked, last_per_price)})"
 
 
 def resting(ladder: str) -> str:

@@ -21,7 +21,7 @@ from oddslake.operators.weeks import ARCHIVE_AFTER_MONTHS, PARTITION_NAME
 from oddslake.session import together
 from oddslake.sources.scratch import stage
 from oddslake.sources.store import Store, by_week
-from oddslake.sources.tables import FACT_TABLES, TABLES
+from oddslake.sources.tables import FACT_COLUMNS, FACT_TABLES, TABLES
 
 log = logging.getLogger(__name__)
 
@@ -77,6 +77,11 @@ class Archive:
         return self._stored.where(self._is_listed).join(self.archived, _identity(self._name), "left_anti")
 
 
+def whole_facts(store: Store) -> DataFrame:
+    """Like `Store.facts`, but with the archived weeks."""
+    return stack(Archive(store, name).whole().selectExpr(f"'{name}' AS table_name", *FACT_COLUMNS) for name in FACT_TABLES)
+
+
 def archive_weeks(
     store: Store,
     as_of: datetime,

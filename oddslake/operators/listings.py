@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from oddslake.functions.strict_json import as_object, as_string, field, object_type
 from oddslake.operators.keyed import first_per, stack, summarize
 from oddslake.operators.timeline import Timeline, total
-from oddslake.sources.records import TEXT
 from oddslake.sources.scratch import stage
 
+_KEY_FIELDS = {"series": "ticker", "event": "event_ticker", "market": "ticker", "polled_trade": "trade_id"}
+
 
 def list_pages(pages: DataFrame) -> DataFrame:
     """Reduce decoded pages to the list pages, with the key of each item in place of the item.
@@ -16,10 +18,8 @@ def list_pages(pages: DataFrame) -> DataFrame:
     A listing ends at a page that is unreadable, empty or without a cursor; there `next_cursor` is null.
     """
     key = " ".join(
-        f"WHEN '{record_type}' THEN {TEXT.read.format(v=f'''try_variant_get(item, '$.{field}')''')}"
-        for record_type, field in (
-            ("series", "ticker"), ("event", "event_ticker"), ("market", "ticker"), ("polled_trade", "trade_id")
-        )
+        f"WHEN '{record_type}' THEN {field(as_object('item', object_type([name])), name)}"
+        for record_type, name in _KEY_FIELDS.items()
     )
     return pages.where("is_list").selectExpr(
         "request_id",
@@ -29,7 +29,7 @@ def list_pages(pages: DataFrame) -> DataFrame:
         "unreadable",
         "params.cursor AS cursor",
         "IF(array_size(items) > 0, next_cursor, NULL) AS next_cursor",
-        f"transform(items, item -> CASE record_type {key} END) AS item_keys",
+        f"transform(transform(items, item -> CASE record_type {key} END), key -> {as_string('key')}) AS item_keys",
     )
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import SparkSession
 # Results depend on these, so they are always set.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 

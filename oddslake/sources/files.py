@@ -9,10 +9,10 @@ class Folder:
     """A folder on any file system that the cluster's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(str(path))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = (given if given.isAbsolute() else self._fs.makeQualified(given)).toString()
 
     def _at(self, relative: str):
         return self._hadoop_path(f"{self.path}/{relative}")

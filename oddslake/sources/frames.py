@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from oddslake.sources.records import decode, parse_objects, spread
+from oddslake.functions.strict_json import document_object, field, is_object_document, object_type, parse_document, parse_object, tagged
+from oddslake.sources.records import declared_fields, decode, spread
 
 SNAPSHOT = "orderbook_snapshot"
 DELTA = "orderbook_delta"
@@ -18,18 +19,27 @@ ROUTES = {SNAPSHOT: "book", DELTA: "book", TRADE: "trade", LIFECYCLE: "lifecycle
 BOOK_TYPES = (SNAPSHOT, DELTA)
 MESSAGE_TYPES = tuple(ROUTES)
 
+_TEXT = tagged("raw")
+_MESSAGE_TEXT = field(parse_object(_TEXT, object_type(["msg"])), "msg")
 
-def decode_envelopes(frames: DataFrame) -> DataFrame:
-    """One row per frame, with `frame_type`, `sid`, `seq` and the still undecoded `msg`.
+
+def decode_envelopes(frames: DataFrame, message_fields: Iterable[str] = ("market_ticker",)) -> DataFrame:
+    """One row per frame, with `frame_type`, `sid`, `seq`, and in `msg` some of the message's fields, still untyped.
 
     All four are null for a rejected frame, which has a `reason` and a `stage` (json or envelope) instead.
     """
-    parsed = parse_objects(spread(frames)).selectExpr("*", "'envelope' AS record_type", "fields IS NULL AS unreadable")
-    return decode(parsed, ["envelope"]).selectExpr(
+    envelope = object_type(declared_fields(["envelope"]), {"msg": object_type(message_fields)})
+    parsed = spread(frames).selectExpr("*", "'envelope' AS record_type", f"{parse_document(_TEXT, envelope)} AS doc")
+    parsed = parsed.selectExpr("* EXCEPT (doc)", f"{document_object('doc')} AS fields")
+    # The envelope fails to parse both if the frame is no object and if its message is none.
+    stage = f"""CASE WHEN reason IS NULL THEN NULL
+        WHEN fields IS NULL AND NOT {is_object_document(_TEXT)} THEN 'json' ELSE 'envelope' END"""
+    checked = decode(parsed, ["envelope"], _TEXT, "raw").selectExpr("*", f"{field('fields', 'msg')} AS msg", f"{stage} AS stage")
+    return checked.selectExpr(
         *frames.columns,
         *(f"IF(reason IS NULL, {c}, NULL) AS {c}" for c in ("frame_type", "sid", "seq", "msg", "unlisted")),
-        "CASE WHEN unreadable THEN 'json' WHEN reason IS NOT NULL THEN 'envelope' END AS stage",
-        "IF(unreadable, 'the frame is not a JSON object', reason) AS reason",
+        "stage",
+        "reason",
     )
 
 
@@ -48,7 +58,8 @@ def decode_frames(frames: DataFrame, message_types: Sequence[str] = MESSAGE_TYPE
     """
     if set(message_types) != set(MESSAGE_TYPES):
         frames = frames.where(_may_be(message_types))
-    messages = decode_envelopes(frames.select("arrival_no", "received_ts", "run_id", "raw")).selectExpr(
+    landed = frames.select("arrival_no", "received_ts", "run_id", "raw")
+    messages = decode_envelopes(landed, declared_fields(message_types)).selectExpr(
         "* EXCEPT (frame_type, msg, unlisted, stage, reason)",
         "frame_type AS record_type",
         "msg AS fields",
@@ -56,10 +67,10 @@ def decode_frames(frames: DataFrame, message_types: Sequence[str] = MESSAGE_TYPE
         "stage AS envelope_stage",
         "reason AS envelope_reason",
     )
-    return decode(messages, message_types).selectExpr(
+    return decode(messages, message_types, _MESSAGE_TEXT, "raw").selectExpr(
         "'frame' AS source",
         "-1 AS item_no",
-        "* EXCEPT (raw, reason, envelope_stage, envelope_reason)",
+        "* EXCEPT (raw, fields, reason, envelope_stage, envelope_reason)",
         "coalesce(envelope_stage, IF(reason IS NULL, NULL, 'message')) AS stage",
         "coalesce(envelope_reason, reason) AS reason",
         "IF(coalesce(envelope_reason, reason) IS NULL, NULL, raw) AS raw",

@@ -8,7 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddslake.sources.records import decode, parse_objects, spread
+from oddslake.functions import let
+from oddslake.functions.strict_json import as_object, as_string, document_object, field, is_object_document, object_type, parse_document, tagged, untagged
+from oddslake.sources.records import declared_fields, decode, spread
 
 
 class Endpoint(NamedTuple):
@@ -19,6 +21,20 @@ class Endpoint(NamedTuple):
     record_type: str
     is_list: bool
 
+    @property
+    def matches(self) -> str:
+        """SQL that tells whether a page is from this endpoint."""
+        return rf"endpoint RLIKE r'^({self.pattern})\z'"
+
+    @property
+    def body(self) -> str:
+        """SQL for a page's cursor and the text of its items, or null if the page has another shape."""
+        nested = {self.body_field: "array<string>"} if self.is_list else None
+        parsed = parse_document("text", object_type(["cursor", self.body_field], nested))
+        cursor, content = (field(document_object("doc"), name) for name in ("cursor", self.body_field))
+        items = content if self.is_list else f"IF({content} IS NULL, NULL, array({content}))"
+        return let("doc", parsed, f"named_struct('cursor', {cursor}, 'items', {items})")
+
 
 # The exchange's endpoints.
 ENDPOINTS = (
@@ -43,26 +59,21 @@ def decode_pages(pages: DataFrame, record_types: Sequence[str] = ITEM_TYPES) ->
 
     When only some record types are asked for, pages of other endpoints are left out before they are parsed.
     """
+    endpoints = [endpoint for endpoint in ENDPOINTS if endpoint.record_type in record_types]
+    if len(endpoints) < len(ENDPOINTS):
+        pages = pages.where(" OR ".join(endpoint.matches for endpoint in endpoints))
     described = " ".join(
-        rf"WHEN endpoint RLIKE r'^({e.pattern})\z' THEN "
-        f"struct('{e.body_field}' AS body_field, '{e.record_type}' AS record_type, {e.is_list} AS is_list)"
-        for e in ENDPOINTS
-        if e.record_type in record_types
+        f"WHEN {e.matches} THEN struct('{e.record_type}' AS record_type, {e.is_list} AS is_list, {e.body} AS body)"
+        for e in endpoints
     )
-    known = pages.selectExpr("*", f"CASE {described} END AS holds")
-    if set(record_types) != set(ITEM_TYPES):
-        known = known.where("holds IS NOT NULL")
-    content, cursor = "fields[holds.body_field]", "fields['cursor']"
-    return parse_objects(spread(known)).selectExpr(
+    parsed = spread(pages).selectExpr("*", f"{tagged('raw')} AS text").selectExpr("*", f"inline(array(CASE {described} END))")
+    return parsed.selectExpr(
         *pages.columns,
-        "holds.record_type",
-        "holds.is_list IS TRUE AS is_list",
-        "fields IS NULL AS unreadable",
-        f"IF(schema_of_variant({cursor}) = 'STRING', nullif(CAST({cursor} AS STRING), ''), NULL) AS next_cursor",
-        f"""coalesce(
-            CASE WHEN holds.is_list THEN try_cast({content} AS array<variant>)
-                 WHEN {content} IS NOT NULL AND NOT is_variant_null({content}) THEN array({content}) END,
-            array()) AS items""",
+        "record_type",
+        "is_list IS TRUE AS is_list",
+        f"IF(array_size(body.items) > 0, false, NOT {is_object_document('text')}) AS unreadable",
+        f"nullif({as_string('body.cursor')}, '') AS next_cursor",
+        "coalesce(body.items, array()) AS items",
     )
 
 
@@ -73,19 +84,16 @@ def decode_items(pages: DataFrame, record_types: Sequence[str] = ITEM_TYPES) ->
     does not name its market, so its `ticker` is the one that was asked for.
     """
     items = decode_pages(pages, record_types).selectExpr(
-        "* EXCEPT (raw, items, is_list, next_cursor)",
-        "IF(unreadable, raw, NULL) AS page_text",
-        "IF(unreadable, array(CAST(NULL AS variant)), items) AS items",
+        "* EXCEPT (raw, items, is_list, next_cursor)", "posexplode(IF(unreadable, array(raw), items)) AS (position, item)"
     )
-    exploded = items.selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (position, item)")
-    records = exploded.where("position IS NOT NULL").selectExpr("*", "try_cast(item AS map<string,variant>) AS fields")
-    decoded = decode(records, record_types).selectExpr(
+    fields = as_object("IF(unreadable, NULL, item)", object_type(declared_fields(record_types)))
+    decoded = decode(items.selectExpr("*", f"{fields} AS fields"), record_types, "item", "item").selectExpr(
         "'page' AS source",
         "IF(unreadable, -1, position) AS item_no",
-        "* EXCEPT (unreadable, page_text, position, item, reason)",
+        "* EXCEPT (unreadable, position, item, fields, reason)",
         "CASE WHEN unreadable THEN 'json' WHEN reason IS NOT NULL THEN 'item' END AS stage",
-        "IF(unreadable, 'the page is not a JSON object', reason) AS reason",
-        "CASE WHEN unreadable THEN page_text WHEN reason IS NOT NULL THEN to_json(item) END AS raw",
+        "IF(unreadable, 'page: must be an object', reason) AS reason",
+        f"CASE WHEN unreadable THEN item WHEN reason IS NOT NULL THEN ltrim({untagged('item')}) END AS raw",
     )
     if "polled_book" not in record_types:
         return decoded

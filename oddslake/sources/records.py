@@ -1,8 +1,4 @@
-"""The records that the exchange sends, and their validation as Spark expressions.
-
-JSON is parsed into VARIANT values rather than with `from_json`, which gives the same null for a missing, a null
-and a mistyped field. Here these are three different things.
-"""
+"""The records that the exchange sends, and their validation as Spark expressions."""
 
 from __future__ import annotations
 
@@ -11,7 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from oddslake.functions import strict_json
 from oddslake.functions.ladders import EMPTY_LADDER, PRICE, QUANTITY
+from oddslake.functions.strict_json import as_list, as_string, untagged
 
 
 @dataclass(frozen=True)
@@ -20,7 +18,7 @@ class Kind:
 
     Attributes:
         description: What a value must be, for the reason given with a rejected record.
-        read: SQL that turns the VARIANT `{v}` into a typed value, or into null if it is of another type.
+        read: SQL that turns the parsed value `{v}` into a typed value, or into null if it is of another type.
         sound: SQL that tells whether the typed `{value}` is acceptable.
         blank_is_null: Whether an empty string stands for null.
     """
@@ -47,20 +45,17 @@ class Field:
     used: bool = True
 
 
-_STRING = "IF(schema_of_variant({v}) = 'STRING', CAST({v} AS STRING), NULL)"
-_WHOLE_NUMBER = rf"""IF(schema_of_variant({{v}}) = 'BIGINT', CAST({{v}} AS BIGINT),
-    try_cast(regexp_extract({_STRING}, r'^[0-9]+\z', 0) AS BIGINT))"""
-_ISO_TIME = r"^\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
-_WITH_SECONDS = rf"regexp_replace({_STRING}, r'(?<=[T ]\d\d:\d\d)(?=[Z+-])', ':00')"
+_WHOLE_NUMBER = r"try_cast(IF(NOT startswith({v}, ' ') OR {v} RLIKE r'^ \d+\z', {v}, NULL) AS BIGINT)"
+_ISO_MINUTE, _ISO_ZONE = r"^ \d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d", r"(Z|[+-]\d\d(:?\d\d)?)\z"
 _SECONDS_TO_YEAR_10000 = 253_402_300_800
 
 
-def _decimal_from(text: str, sql_type: str) -> str:
-    return rf"try_cast(regexp_extract({text}, r'^[+-]?(\d+(\.\d*)?|\.\d+)\z', 0) AS {sql_type})"
+def _decimal_from(value: str, sql_type: str) -> str:
+    return rf"try_cast(IF({value} RLIKE r'^ [+-]?(\d+(\.\d*)?|\.\d+)\z', {value}, NULL) AS {sql_type})"
 
 
 def _decimal(sql_type: str) -> Kind:
-    return Kind(f"a string holding a {sql_type}", _decimal_from(_STRING, sql_type), blank_is_null=True)
+    return Kind(f"a string holding a {sql_type}", _decimal_from("{v}", sql_type), blank_is_null=True)
 
 
 def _epoch(unit: str, per_second: int) -> Kind:
@@ -68,40 +63,40 @@ def _epoch(unit: str, per_second: int) -> Kind:
     return Kind(f"epoch {unit} up to the year 9999", _WHOLE_NUMBER, sound)
 
 
-TEXT = Kind("a string", _STRING)
-TEXT_OR_DIGITS = Kind(
-    "a string or an integer",
-    r"IF(schema_of_variant({v}) RLIKE r'^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))', CAST({v} AS STRING), NULL)",
-)
+TEXT = Kind("a string", as_string("{v}"))
+TEXT_OR_DIGITS = Kind("a string or an integer", rf"coalesce({TEXT.read}, IF({{v}} RLIKE r'^-?\d+\z', {{v}}, NULL))")
 INTEGER = Kind("a 64-bit integer", _WHOLE_NUMBER)
-BOOLEAN = Kind("true or false", "IF(schema_of_variant({v}) = 'BOOLEAN', CAST({v} AS BOOLEAN), NULL)")
+BOOLEAN = Kind("true or false", "CASE {v} WHEN 'true' THEN true WHEN 'false' THEN false END")
 EPOCH_MILLIS = _epoch("milliseconds", 1000)
 EPOCH_SECONDS = _epoch("seconds", 1)
 TIME = Kind(
-    "an ISO 8601 time with a zone", f"try_cast(regexp_extract({_WITH_SECONDS}, r'{_ISO_TIME}', 0) AS TIMESTAMP)"
+    "an ISO 8601 time with a zone",
+    rf"""try_cast(CASE WHEN {{v}} RLIKE r'{_ISO_MINUTE}:\d\d(\.\d+)?{_ISO_ZONE}' THEN {{v}}
+        WHEN {{v}} RLIKE r'{_ISO_MINUTE}{_ISO_ZONE}' THEN regexp_replace({{v}}, r'{_ISO_MINUTE}', '$0:00')
+        END AS TIMESTAMP)""",
 )
 DOLLARS = _decimal(PRICE)
 SIZE = _decimal(QUANTITY)
 TRADE_SIZE = _decimal("decimal(12,2)")
 LEVELS = Kind(
     "a list of [price, quantity] pairs",
-    f"""IF(schema_of_variant({{v}}) IN ('ARRAY<ARRAY<STRING>>', 'ARRAY<VOID>'),
-        transform(CAST({{v}} AS array<array<string>>), pair -> IF(array_size(pair) = 2, named_struct(
-            'price', {_decimal_from("pair[0]", PRICE)}, 'qty', {_decimal_from("pair[1]", QUANTITY)}), NULL)), NULL)""",
+    f"""transform({as_list("{v}", "array<string>")}, pair -> IF(array_size(pair) = 2, named_struct(
+        'price', {_decimal_from("pair[0]", PRICE)}, 'qty', {_decimal_from("pair[1]", QUANTITY)}), NULL))""",
     "forall({value}, level -> level.price IS NOT NULL AND level.qty IS NOT NULL)",
 )
 TEXT_LIST = Kind(
     "a list of strings",
-    "IF(schema_of_variant({v}) IN ('ARRAY<STRING>', 'ARRAY<VOID>'), CAST({v} AS array<string>), NULL)",
+    f"transform({as_list('{v}')}, element -> {as_string('element')})",
     "forall({value}, element -> element IS NOT NULL)",
 )
+OBJECT = Kind("an object", f"IF({strict_json.is_object('{v}')}, {untagged('{v}')}, NULL)")
 OBJECT_LIST = Kind(
     "a list of objects",
-    "IF(forall(try_cast({v} AS array<map<string,variant>>), element -> element IS NOT NULL), to_json({v}), NULL)",
+    f"IF(forall({as_list('{v}')}, element -> {strict_json.is_object('element')}), {untagged('{v}')}, NULL)",
 )
-ANY_LIST = Kind("a list", "array_size(try_cast({v} AS array<variant>))")
-OBJECT = Kind("an object", "IF(startswith(schema_of_variant({v}), 'OBJECT'), CAST({v} AS STRING), NULL)")
-NESTED_RECORD = Kind("an object", "try_cast({v} AS map<string,variant>)")
+ANY_LIST = Kind("a list", "IF(startswith({v}, '['), true, NULL)")
+# A record nested in another is parsed along with it, into a struct. Here it only matters whether it is there.
+NESTED_RECORD = Kind("an object", "IF({v} IS NULL, NULL, true)")
 
 
 def _optional(kind: Kind, *names: str) -> tuple[Field, ...]:
@@ -124,7 +119,7 @@ RECORDS: dict[str, tuple[Field, ...]] = {
     "envelope": (
         Field("type", TEXT, required=True, column="frame_type"),
         *_optional(INTEGER, "sid", "seq"),
-        Field("msg", NESTED_RECORD, default="CAST(map() AS map<string,variant>)"),
+        Field("msg", NESTED_RECORD, default="true", used=False),
     ),
     "orderbook_snapshot": (
         _MARKET_TICKER,
@@ -198,36 +193,36 @@ RECORDS: dict[str, tuple[Field, ...]] = {
 ONE_OF = {"polled_trade": ("ts_ms", "created_time")}
 
 
-def parse_objects(rows: DataFrame) -> DataFrame:
-    """Add `fields`, the top-level fields of the JSON text `raw`; null unless the whole text is one object.
-
-    Spark's parser stops after the first value and would accept trailing junk. Parsing the text as the first
-    element of a list, with an end marker as the second, makes it read to the end.
-    """
-    listed = """try_cast(try_parse_json(concat('[', raw, ',{"_end":0}]')) AS array<map<string,variant>>)"""
-    whole = "array_size(_listed) = 2 AND _listed[1]['_end'] IS NOT NULL"
-    parsed = rows.selectExpr("*", f"{listed} AS _listed")
-    return parsed.selectExpr("* EXCEPT (_listed)", f"IF({whole}, _listed[0], NULL) AS fields")
+def declared_fields(record_types: Sequence[str]) -> dict[str, Field]:
+    """The fields of several record types by name. Types that are decoded together read a shared name alike."""
+    return {field.name: field for record_type in record_types for field in RECORDS[record_type]}
 
 
-def decode(rows: DataFrame, record_types: Sequence[str]) -> DataFrame:
-    """Replace `fields` by a typed column for each field of the given record types.
+def decode(rows: DataFrame, record_types: Sequence[str], text: str, within: str) -> DataFrame:
+    """Add a typed column for each of the parsed `fields` of the given record types.
 
     Each row is validated as its `record_type`; rows of other types pass unchecked. `reason` says what is wrong
     with an invalid record, and `unlisted` names the fields that its type does not declare.
+
+    Args:
+        text: SQL for the record's tagged JSON. It is evaluated only where the names in it matter: for `unlisted`,
+            and to tell a null field from a missing one.
+        within: A column whose text contains the record's. Without the word null in it, no field is null.
     """
-    fields = {field.name: field for record_type in record_types for field in RECORDS[record_type]}
-    kept = [column for column in rows.columns if column != "fields"]
-    typed = rows.selectExpr("*", *(f"{_value(field)} AS _{name}" for name, field in fields.items()))
+    fields, names = declared_fields(record_types), strict_json.field_names(text)
+    with_defaults = [name for name in record_types if any(field.default for field in RECORDS[name])]
+    may_matter = f"record_type IN ({_quoted(with_defaults)}) AND contains({within}, 'null')" if with_defaults else "false"
+    named = rows.selectExpr("*", f"IF({may_matter}, {names}, NULL) AS _names_sent")
+    typed = named.selectExpr("*", *(f"{_value(field)} AS _{name}" for name, field in fields.items()))
     reason = " ".join(f"WHEN '{name}' THEN {_first_problem(name)}" for name in record_types)
-    unlisted = " ".join(f"WHEN '{name}' THEN {_unlisted(name)}" for name in record_types)
+    listed = " ".join(f"WHEN '{name}' THEN array({_quoted([' ' + f.name for f in RECORDS[name]])})" for name in record_types)
     outputs = [f"_{name} AS {field.column or name}" for name, field in fields.items() if field.used]
     # The columns leave through a generator because filters are not pushed below one. Otherwise every filter on
     # a decoded column would get its own copy of the JSON parse.
     return typed.selectExpr(
-        *kept,
+        *rows.columns,
         f"inline(array(struct({', '.join(outputs)}, CASE record_type {reason} END AS reason)))",
-        f"CASE record_type {unlisted} END AS unlisted",
+        f"transform(array_except({names}, CASE record_type {listed} END), name -> {as_string('name')}) AS unlisted",
     )
 
 
@@ -239,7 +234,7 @@ def valid(decoded: DataFrame, *record_types: str) -> DataFrame:
 
 def of_type(decoded: DataFrame, *record_types: str) -> DataFrame:
     """The records of the given types."""
-    return decoded.where(f"record_type IN ({_names(record_types)})")
+    return decoded.where(f"record_type IN ({_quoted(record_types)})")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
@@ -260,14 +255,15 @@ def spread(landed: DataFrame) -> DataFrame:
     return landed.repartition(cores, "arrival_no") if 2 * landed.rdd.getNumPartitions() <= cores else landed
 
 
-def _names(names: Sequence[str]) -> str:
+def _quoted(names: Sequence[str]) -> str:
     return ", ".join(f"'{name}'" for name in names)
 
 
 def _value(field: Field) -> str:
-    sent = f"fields['{field.name}']"
+    sent = strict_json.field("fields", field.name)
     value = field.kind.read.format(v=sent)
-    return f"IF({sent} IS NULL, {field.default}, {value})" if field.default else value
+    missing = f"{sent} IS NULL AND array_contains(_names_sent, ' {field.name}') IS NOT TRUE"
+    return f"IF({missing}, {field.default}, {value})" if field.default else value
 
 
 def _first_problem(record_type: str) -> str:
@@ -275,13 +271,9 @@ def _first_problem(record_type: str) -> str:
     for field in RECORDS[record_type]:
         wrong = f"({field.kind.sound.format(value='_' + field.name)}) IS NOT TRUE"
         if not field.required and not field.default:
-            wrong += f" AND CAST(fields['{field.name}'] AS STRING) "
-            wrong += "<> ''" if field.kind.blank_is_null else "IS NOT NULL"
+            sent = strict_json.field("fields", field.name)
+            wrong += f" AND {sent} <> ' '" if field.kind.blank_is_null else f" AND {sent} IS NOT NULL"
         problems.append((wrong, f"{field.name} must be {field.kind.description}"))
     if names := ONE_OF.get(record_type):
         problems.append((" AND ".join(f"_{name} IS NULL" for name in names), f"needs {' or '.join(names)}"))
     return "CASE " + " ".join(f"WHEN {wrong} THEN '{record_type}: {why}'" for wrong, why in problems) + " END"
-
-
-def _unlisted(record_type: str) -> str:
-    return f"array_except(map_keys(fields), array({_names([field.name for field in RECORDS[record_type]])}))"

@@ -15,17 +15,16 @@ import math
 import re
 import threading
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddslake.functions.times import week_start
-from oddslake.operators.keyed import last_per
+from oddslake.operators.keyed import last_per, stack
 from oddslake.session import configure
 from oddslake.sources.files import Folder
 from oddslake.sources.scratch import scratch_path, stage
-from oddslake.sources.tables import FACT_TABLES, POSITION, TABLES
+from oddslake.sources.tables import FACT_COLUMNS, FACT_TABLES, POSITION, TABLES
 
 _BASE_FILE = "_base.json"
 _LOAD_FOLDER = re.compile(r"/version=(\d+)/load=(\d+)(?:/_SUCCESS)?$")
@@ -54,7 +53,7 @@ class Store:
         folder = Folder(spark, root)
         folder.create()
         if base is not None and not folder.glob("*"):
-            folder.write_text(_BASE_FILE, json.dumps({"root": str(base), "tables": list(adopt)}))
+            folder.write_text(_BASE_FILE, json.dumps({"root": cls(spark, base).root, "tables": list(adopt)}))
         return cls(spark, root)
 
     def branch(self, adopt: Iterable[str] = TABLES) -> Store:
@@ -77,7 +76,7 @@ class Store:
             parts.append(adopted.selectExpr("*", "-1 AS load"))
         if not parts:
             return self.conform(name, self.spark.range(1).limit(0).select())
-        rows = reduce(DataFrame.unionByName, parts)
+        rows = stack(parts)
         if table.revised and (len(loads) > 1 or len(parts) > 1):
             rows = last_per(rows, [*table.key, *(["week_start"] if table.weekly_by else [])], ["load"])
         return rows.select(*self._columns(name))
@@ -108,9 +107,7 @@ class Store:
 
     def facts(self) -> DataFrame:
         """The columns that the three fact tables share, with a `table_name`."""
-        shared = ("week_start", "market_id", "event_ts", "ingest_ts")
-        tables = (self.read(name).selectExpr(f"'{name}' AS table_name", *shared) for name in FACT_TABLES)
-        return reduce(DataFrame.unionByName, tables)
+        return stack(self.read(name).selectExpr(f"'{name}' AS table_name", *FACT_COLUMNS) for name in FACT_TABLES)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add the rows whose key the table lacks, and return them as written. `rows` has one row per key."""

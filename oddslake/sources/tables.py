@@ -98,6 +98,7 @@ MARKET_TABLES = {
 }
 
 FACT_TABLES = ("market_updates", "orderbook_snapshots", "trades")
+FACT_COLUMNS = ("week_start", "market_id", "event_ts", "ingest_ts")
 
 OPERATIONAL_TABLES = {
     "quality_events": Table(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from itertools import pairwise
@@ -39,6 +40,16 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def run_until(writer: DataStreamWriter, stop: threading.Event) -> None:
+    """Start a stream from its saved offsets and run it until `stop` is set. A failure of the stream is raised."""
+    query = writer.start()
+    try:
+        while not stop.is_set() and not query.awaitTermination(1):
+            continue
+    finally:
+        query.stop()
+
+
 def replayed(recorded: Mapping[str, DataFrame], batches: int, order: str = "arrival_no") -> Iterator[list[DataFrame]]:
     """Land recorded tables again, a range of arrivals at a time, and yield their streams after each range.
 

@@ -303,7 +303,7 @@ class RowByRow:
 
     def series_upsert(self):
         free_form = ("settlement_sources", "additional_metadata")
-        compact = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False).encode
+        compact = json.JSONEncoder(separators=(",", ":"), ensure_ascii=False).encode
         tagged = filter(is_tagged, self._valid("series"))
         writes = [(item, {name: compact(item[name]) if item[name] else None for name in free_form}) for item in tagged]
         for row in self._upsert("market_series", writes, ()):
