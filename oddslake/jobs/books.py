@@ -45,7 +45,7 @@ def record_books(store: Store, records: DataFrame, watch: DataFrame, batch_no: i
         seeds = None
     late = [lambda: set_aside_late(store, records, seeds, batch_no)] if holds_books and batch_no is not None else []
     with in_background(store.spark, *late):
-        added = store.append("orderbook_snapshots", books.book_history(messages, seeds))
+        added = store.append("orderbook_snapshots", books.book_history(messages, seeds), times_of=messages)
     if holds_books or batch_no is not None:
         hold_books(store, "current_books", messages, seeds, watch, batch_no)
     return added

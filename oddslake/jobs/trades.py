@@ -16,7 +16,8 @@ from oddslake.sources.store import Store
 
 def record_trades(store: Store, records: DataFrame) -> DataFrame:
     """Append the trades among admitted records that the store lacks, and return them."""
-    return store.append("trades", trades.distinct_trades(trades.normalize_trades(records)))
+    arrived = trades.normalize_trades(records)
+    return store.append("trades", trades.distinct_trades(arrived), times_of=arrived)
 
 
 def ingest_trades(store: Store, frames: DataFrame, pages: DataFrame | None = None) -> DataFrame:
@@ -37,7 +38,7 @@ def poll_trades(store: Store, pages: DataFrame) -> DataFrame:
         kept, totals = marked.where("keeps"), trades.poll_totals(marked)
         unstored = kept.join(store.read_around("trades", kept), list(trades.TRADE_KEY), "left_anti")
         added = summarize(unstored, ["ticker"], trades_added="count(DISTINCT trade_id, event_ts)")
-        store.append("trades", trades.distinct_trades(kept))
+        store.append("trades", trades.distinct_trades(kept), times_of=kept)
         save_progress(store, trades.mark_writes(totals))
     return totals.join(added, "ticker", "left").selectExpr(
         "ticker", "polls", "items_kept", "items_skipped", "coalesce(trades_added, 0) AS trades_added", "mark_before", "mark_after"

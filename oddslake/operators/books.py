@@ -26,6 +26,8 @@ from oddslake.sources.tables import POSITION
 
 CANONICAL_SIDES = tuple(f"{canonical(side)} AS {side}" for side in SIDES)
 
+_MIN_MESSAGES_PER_TASK = 10_000
+
 
 def book_messages(records: DataFrame) -> DataFrame:
     """Give the snapshots, deltas and polled books among watched records one shape.
@@ -126,7 +128,8 @@ def _replay_in_slices(messages: DataFrame, seeds: DataFrame | None, changes: boo
         seeds = None if seeds is None else seeds.where(f"NOT {timeline.is_hot}")
     group = ["market_id", SLICE]
     # The number is explicit because books are far larger than their messages, which coalescing would not know.
-    partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most_partitions, 1 + timeline.row_count // _MIN_MESSAGES_PER_TASK)
     ordered = _with_seeds(rows, seeds).repartition(partitions, *group).sortWithinPartitions(*group, *POSITION)
     return _replay(ordered, group, changes)
 

@@ -11,6 +11,7 @@ from oddslake.operators.freshness import STALE_AFTER_SECONDS
 from oddslake.operators.keyed import summarize
 from oddslake.operators.replay import SIDES
 from oddslake.operators.timeline import Timeline, latest, neighbour
+from oddslake.session import spread
 
 _AS_STORED = ("ingest_ts", "id")
 _BY_EXCHANGE_TIME = ("event_ts", "id")
@@ -27,7 +28,7 @@ def with_best_bids(snapshots: DataFrame) -> DataFrame:
 
 def implied_asks(snapshots: DataFrame) -> DataFrame:
     """Best quotes, spread and both ask ladders of every book. The spread of a crossed book is negative."""
-    return with_best_bids(snapshots).selectExpr(
+    return with_best_bids(spread(snapshots, "id")).selectExpr(
         "id",
         "market_id",
         "event_ts",
@@ -44,7 +45,7 @@ def implied_asks(snapshots: DataFrame) -> DataFrame:
 def checksum_mismatches(snapshots: DataFrame) -> DataFrame:
     """The books whose stored checksum is not the one that their ladders give."""
     # A generator keeps the comparison from being pushed down, which would compute every checksum twice.
-    recomputed = _canonical(snapshots).selectExpr(
+    recomputed = _canonical(spread(snapshots, "id")).selectExpr(
         "id", "market_id", "event_ts", "checksum AS stored_checksum", f"explode(array({checksum(*SIDES)})) AS expected_checksum"
     )
     return recomputed.where("NOT stored_checksum <=> expected_checksum")

@@ -75,17 +75,17 @@ class Timeline:
         numbers = [f"unix_micros({c})" if types[c] == "timestamp" else f"CAST({c} AS BIGINT)" for c in order]
         self._key_hash = f"xxhash64({', '.join(keys)})"
         self._point = f"array({self._key_hash}, {', '.join(numbers)})"
+        self.row_count = rows.count()
         self._cuts = self._find_cuts(rows)
 
     def _find_cuts(self, rows: DataFrame) -> list[list[int]]:
         """Every so many sampled rows of a key make a cut, so there are about `_MAX_SLICES` at the very most."""
         settings = rows.sparkSession.conf
         unsliced_rows = int(settings.get(UNSLICED_ROWS_SETTING, str(_UNSLICED_ROWS)))
-        row_count = rows.count()
-        if row_count <= unsliced_rows:
+        if self.row_count <= unsliced_rows:
             return []
         slices = min(_SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
-        slice_rows = max(row_count // slices, unsliced_rows // _SLICES_PER_PARTITION, 2)
+        slice_rows = max(self.row_count // slices, unsliced_rows // _SLICES_PER_PARTITION, 2)
         step = min(_SAMPLED_PER_SLICE, slice_rows)
         sample = rows.select(*self.keys, *self.order).sample(step / slice_rows, seed=0)
         numbered = sample.selectExpr(

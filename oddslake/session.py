@@ -1,4 +1,4 @@
-"""Session settings, and running independent Spark actions side by side."""
+"""Session settings, and keeping the cluster's cores busy."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results depend on these, so they are always set.
 REQUIRED_SETTINGS = {
@@ -25,6 +25,10 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Spark reads no less than about 4 MB of files per task, but parsing even a sixteenth of that is worth a task.
+_MIN_SCAN_BYTES = 4 << 20
+_SPREAD_BYTES = 256 << 10
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. Opening a `Store` does this for you."""
@@ -39,6 +43,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def spread(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Deal a small input out over more cores, ahead of work that costs far more than moving it.
+
+    Input that is large enough to fill the cluster by itself is left where it is.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(cores, size // _SPREAD_BYTES)
+    return rows.repartition(tasks, unique_column) if tasks >= 2 * (1 + size // _MIN_SCAN_BYTES) else rows
+
+
 @contextmanager
 def in_background(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[list[Future]]:
     """Start each step on its own thread, and wait for all of them when the block ends.

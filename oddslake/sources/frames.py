@@ -7,7 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from oddslake.functions.strict_json import document_object, field, is_object_document, object_type, parse_document, parse_object, tagged
-from oddslake.sources.records import declared_fields, decode, spread
+from oddslake.session import spread
+from oddslake.sources.records import declared_fields, decode
 
 SNAPSHOT = "orderbook_snapshot"
 DELTA = "orderbook_delta"
@@ -29,7 +30,7 @@ def decode_envelopes(frames: DataFrame, message_fields: Iterable[str] = ("market
     All four are null for a rejected frame, which has a `reason` and a `stage` (json or envelope) instead.
     """
     envelope = object_type(declared_fields(["envelope"]), {"msg": object_type(message_fields)})
-    parsed = spread(frames).selectExpr("*", "'envelope' AS record_type", f"{parse_document(_TEXT, envelope)} AS doc")
+    parsed = spread(frames, "arrival_no").selectExpr("*", "'envelope' AS record_type", f"{parse_document(_TEXT, envelope)} AS doc")
     parsed = parsed.selectExpr("* EXCEPT (doc)", f"{document_object('doc')} AS fields")
     # The envelope fails to parse both if the frame is no object and if its message is none.
     stage = f"""CASE WHEN reason IS NULL THEN NULL

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from oddslake.functions import let
 from oddslake.functions.strict_json import as_object, as_string, document_object, field, is_object_document, object_type, parse_document, tagged, untagged
-from oddslake.sources.records import declared_fields, decode, spread
+from oddslake.session import spread
+from oddslake.sources.records import declared_fields, decode
 
 
 class Endpoint(NamedTuple):
@@ -66,7 +67,7 @@ def decode_pages(pages: DataFrame, record_types: Sequence[str] = ITEM_TYPES) ->
         f"WHEN {e.matches} THEN struct('{e.record_type}' AS record_type, {e.is_list} AS is_list, {e.body} AS body)"
         for e in endpoints
     )
-    parsed = spread(pages).selectExpr("*", f"{tagged('raw')} AS text").selectExpr("*", f"inline(array(CASE {described} END))")
+    parsed = spread(pages, "arrival_no").selectExpr("*", f"{tagged('raw')} AS text").selectExpr("*", f"inline(array(CASE {described} END))")
     return parsed.selectExpr(
         *pages.columns,
         "record_type",

@@ -244,17 +244,6 @@ def rejected(decoded: DataFrame) -> DataFrame:
     )
 
 
-def spread(landed: DataFrame) -> DataFrame:
-    """Deal a few small files out over all cores, since decoding costs far more than moving them.
-
-    Input that already fills the cluster is left where it is.
-    """
-    if landed.isStreaming:
-        return landed
-    cores = landed.sparkSession.sparkContext.defaultParallelism
-    return landed.repartition(cores, "arrival_no") if 2 * landed.rdd.getNumPartitions() <= cores else landed
-
-
 def _quoted(names: Sequence[str]) -> str:
     return ", ".join(f"'{name}'" for name in names)
 

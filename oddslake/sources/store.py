@@ -23,7 +23,7 @@ from oddslake.functions.times import week_start
 from oddslake.operators.keyed import last_per, stack
 from oddslake.session import configure
 from oddslake.sources.files import Folder
-from oddslake.sources.scratch import scratch_path, stage
+from oddslake.sources.scratch import scratch_path
 from oddslake.sources.tables import FACT_COLUMNS, FACT_TABLES, POSITION, TABLES
 
 _BASE_FILE = "_base.json"
@@ -79,12 +79,12 @@ class Store:
         rows = stack(parts)
         if table.revised and (len(loads) > 1 or len(parts) > 1):
             rows = last_per(rows, [*table.key, *(["week_start"] if table.weekly_by else [])], ["load"])
-        return rows.select(*self._columns(name))
+        return rows.selectExpr(*self._columns(name))
 
     def read_own(self, name: str) -> DataFrame:
         """The rows that were written to this store, without those that it adopted."""
         version, loads = self._loads(name)
-        return self._read_loads(name, version, loads).select(*self._columns(name)) if loads else self.read(name).limit(0)
+        return self._read_loads(name, version, loads).selectExpr(*self._columns(name)) if loads else self.read(name).limit(0)
 
     def read_around(self, name: str, rows: DataFrame, margin_us: int = 0) -> DataFrame:
         """At least those rows of a weekly table whose time is within a margin of that of any of `rows`.
@@ -109,18 +109,21 @@ class Store:
         """The columns that the three fact tables share, with a `table_name`."""
         return stack(self.read(name).selectExpr(f"'{name}' AS table_name", *FACT_COLUMNS) for name in FACT_TABLES)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add the rows whose key the table lacks, and return them as written. `rows` has one row per key."""
+    def append(self, name: str, rows: DataFrame, times_of: DataFrame | None = None) -> DataFrame:
+        """Add the rows whose key the table lacks, and return them as written. `rows` has one row per key.
+
+        A weekly table is searched for the keys only around the rows' times. If `rows` is costly to compute, pass
+        as `times_of` something cheaper that holds all those times.
+        """
         table = TABLES[name]
         rows = self.conform(name, rows)
         with self._locks[name]:
             # Only rows written by this library have a position, so other rows cannot clash on one.
             may_clash = self._was_written(name) if table.key == POSITION else table.key and self.exists(name)
-            if may_clash and table.weekly_by:
-                rows = stage(rows)
-                rows = rows.join(self.read_around(name, rows), list(table.key), "left_anti")
-            elif may_clash:
-                rows = rows.join(self.read(name), list(table.key), "left_anti")
+            if may_clash:
+                times = rows if times_of is None else times_of
+                known = self.read_around(name, times) if table.weekly_by else self.read(name)
+                rows = rows.join(known, list(table.key), "left_anti")
             return self._write(name, rows, self._loads(name)[0])
 
     def revise(self, name: str, rows: DataFrame) -> DataFrame:
@@ -182,10 +185,11 @@ class Store:
     def _write(self, name: str, rows: DataFrame, version: int) -> DataFrame:
         table = TABLES[name]
         load = 1 + max((load for _, load in self._numbered(f"{name}/version={version}/load=*")), default=-1)
+        rows = rows.selectExpr(*self._columns(name))
         writer = by_week(rows, name) if table.weekly_by else rows.write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.root}/{name}/version={version}/load={load}")
-        return self._read_loads(name, version, [load]).select(*self._columns(name))
+        return self._read_loads(name, version, [load]).selectExpr(*self._columns(name))
 
 
 def by_week(rows: DataFrame, name: str):

@@ -45,7 +45,7 @@ def trade_candles(store: Store, frames: DataFrame) -> DataStreamWriter:
     def handle(batch: DataFrame, _: int) -> None:
         with admitted(store, decode_frames(batch, [TRADE]), current_watch_list(store)) as records:
             arrived = trades.normalize_trades(records)
-            store.append("candle_trades", trades.distinct_trades(arrived))
+            store.append("candle_trades", trades.distinct_trades(arrived), times_of=arrived)
             minute = "date_trunc('minute', event_ts) AS minute"
             nearby = store.read_around("candle_trades", arrived, MINUTE_US).selectExpr("*", minute)
             touched = nearby.join(arrived.selectExpr("ticker", minute).distinct(), ["ticker", "minute"], "left_semi")
@@ -63,7 +63,8 @@ def trade_quotes(store: Store, frames: DataFrame) -> DataStreamWriter:
             held = store.read("quote_books") if store.exists("quote_books") else None
             messages = books.book_messages(records)
             arrived = trades.normalize_trades(records).select("market_id", *POSITION, *trades.TRADE_KEY, "ticker", "yes_price")
-            store.append("quoted_trades", trades.distinct_trades(books.quotes_at(arrived, messages, held)))
+            quoted = trades.distinct_trades(books.quotes_at(arrived, messages, held))
+            store.append("quoted_trades", quoted, times_of=arrived)
             if held is not None:
                 set_aside_late(store, records, held, batch_no)
             hold_books(store, "quote_books", messages, held, watch, batch_no)
