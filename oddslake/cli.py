@@ -21,6 +21,7 @@ from oddslake.operators.freshness import STALE_AFTER_SECONDS
 from oddslake.operators.health import Cycle
 from oddslake.operators.requests import LOOK_BACK_MINUTES, TICK_SECONDS
 from oddslake.plans import named_queries
+from oddslake.session import STARTUP_SETTINGS
 from oddslake.sources.store import Store
 from oddslake.sources.tables import TABLES
 from oddslake.streaming import health, ingest, markets
@@ -208,7 +209,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("oddslake").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("oddslake").config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName("oddslake").config(map=STARTUP_SETTINGS).getOrCreate()
     store = Store.create(spark, args.store, base=args.input) if "input" in args else Store(spark, args.store)
     result = args.run(store, args)
     if result is not None and args.save:

@@ -1,7 +1,7 @@
 """Expressions over ladders: arrays of `(price, qty)` that hold one side of an order book.
 
-A book has bids only. A NO bid at p is a YES ask at 1 - p, and the reverse. Except for `canonical` itself,
-every expression here expects a canonical ladder.
+A book has bids only. A NO bid at p is a YES ask at 1 - p, and the reverse. Except for `canonical` and
+`best_bid`, every expression here expects a canonical ladder.
 """
 
 from __future__ import annotations
@@ -36,8 +36,10 @@ def resting(ladder: str) -> str:
 
 
 def best_bid(ladder: str) -> str:
-    """The highest price with a quantity above zero, or null."""
-    return f"get({resting(ladder)}, 0).price"
+    """The highest price with a quantity above zero, or null. It is nearly always the first level's."""
+    first, others = f"get({ladder}, 0)", f"array_max(slice({ladder}.price, 2, array_size({ladder})))"
+    first_is_best = f"{first}.price IS NOT NULL AND {first}.qty > 0 AND ({first}.price > {others}) IS NOT FALSE"
+    return f"IF({first_is_best}, {first}.price, get({resting(canonical(ladder))}, 0).price)"
 
 
 def depth(ladder: str) -> str:

@@ -22,13 +22,13 @@ def _canonical(snapshots: DataFrame) -> DataFrame:
 
 
 def with_best_bids(snapshots: DataFrame) -> DataFrame:
-    """Make the ladders canonical, and add `yes_bid` and `no_bid`."""
-    return _canonical(snapshots).selectExpr("*", f"{best_bid('yes_bids')} AS yes_bid", f"{best_bid('no_bids')} AS no_bid")
+    """Add `yes_bid` and `no_bid`, the best bid of each side."""
+    return snapshots.selectExpr("*", f"{best_bid('yes_bids')} AS yes_bid", f"{best_bid('no_bids')} AS no_bid")
 
 
 def implied_asks(snapshots: DataFrame) -> DataFrame:
     """Best quotes, spread and both ask ladders of every book. The spread of a crossed book is negative."""
-    return with_best_bids(spread(snapshots, "id")).selectExpr(
+    return _canonical(with_best_bids(spread(snapshots, "id"))).selectExpr(
         "id",
         "market_id",
         "event_ts",
@@ -92,7 +92,7 @@ def level_changes(snapshots: DataFrame) -> DataFrame:
 
 
 def _until_next_book(snapshots: DataFrame, *columns: str) -> DataFrame:
-    quotes = with_best_bids(snapshots).selectExpr("id", "market_id", "event_ts", *columns)
+    quotes = _canonical(with_best_bids(snapshots)).selectExpr("id", "market_id", "event_ts", *columns)
     return Timeline(snapshots, ["market_id"], _BY_EXCHANGE_TIME).backward(quotes, until_ts=neighbour("event_ts"))
 
 

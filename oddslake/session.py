@@ -25,19 +25,34 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# Spark reads no less than about 4 MB of files per task, but parsing even a sixteenth of that is worth a task.
+# Book histories compress so well that Spark's default sizes leave most cores of a single machine idle.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
+# These can only be given when a session is created. A stream runs the same few hundred generated classes in every
+# batch, far more than Spark keeps compiled by default.
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
+
+# Files seldom split into pieces under 4 MB, but parsing even a sixteenth of that is worth a task.
 _MIN_SCAN_BYTES = 4 << 20
 _SPREAD_BYTES = 256 << 10
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine rather than on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. Opening a `Store` does this for you."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    listing_tasks = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)
-    }
-    for key, value in (PREFERRED_SETTINGS | listing_tasks).items():
+    preferred = PREFERRED_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else {})
+    preferred["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -17,6 +17,7 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from oddslake.session import is_local
 from oddslake.sources.files import OwnFolder
 
 _application_folders: WeakKeyDictionary[SparkContext, OwnFolder] = WeakKeyDictionary()
@@ -29,7 +30,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="oddslake-"))
     return context.getCheckpointDir()

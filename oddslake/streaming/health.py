@@ -23,7 +23,7 @@ def subscription_health(store: Store, frames: DataFrame) -> DataStreamWriter:
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         saved = store.read("subscriptions")
-        steps = feed.sequence_steps(stage(feed.numbered_frames(decode_envelopes(batch))), saved)
+        steps = stage(feed.sequence_steps(stage(feed.numbered_frames(decode_envelopes(batch))), saved))
         store.append("quality_events", quality.gap_events(feed.sequence_gaps(steps)))
         store.revise("subscriptions", feed.subscription_health(steps, saved))
         if (batch_no + 1) % _BATCHES_PER_COMPACTION == 0:

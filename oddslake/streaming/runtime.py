@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from oddslake.operators.keyed import stack
-from oddslake.session import together
+from oddslake.session import spread, together
 from oddslake.sources.scratch import scratch_path, short_lived
 from oddslake.sources.store import Store
 from oddslake.sources.tables import LANDED_TABLES
 
+# Small row groups let a batch be decoded by more tasks than it has files.
+_LANDING_ROW_GROUP_BYTES = 8 << 20
+
 
 def landed_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet files that appear in `<folder>/<name>.parquet/`, as a stream with that table's schema."""
@@ -64,7 +67,8 @@ def replayed(recorded: Mapping[str, DataFrame], batches: int, order: str = "arri
         rows = recorded[name]
         rows = rows if low is None else rows.where(f"{order} > {low}")
         rows = rows if high is None else rows.where(f"{order} <= {high}")
-        rows.write.mode("append").parquet(f"{folder}/{name}.parquet")
+        writer = spread(rows, order).write.mode("append").option("parquet.block.size", _LANDING_ROW_GROUP_BYTES)
+        writer.parquet(f"{folder}/{name}.parquet")
 
     for low, high in pairwise([None, *cuts, None]):
         together(spark, *(partial(land, name, low, high) for name in recorded))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from oddslake.operators.timeline import UNSLICED_ROWS_SETTING
-from oddslake.session import configure
+from oddslake.session import STARTUP_SETTINGS, configure
 from oddslake.sources.store import Store
 from tests.support.hostile import write_hostile_tables
 from tests.support.made_up import arrow_table, write_tables
@@ -34,10 +34,8 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "3g")
-        # Thousands of tiny jobs run fastest with small memory pages and without the optimizing compiler.
         .config("spark.buffer.pageSize", "1m")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
