@@ -73,7 +73,7 @@ def _stream(store: Store, args: argparse.Namespace) -> None:
         if args.once:
             catch_up(writer)
         else:
-            run_until(writer, _stop_signal())
+            run_until(writer.trigger(processingTime=f"{args.interval} seconds"), _stop_signal())
 
 
 def _poll(store: Store, args: argparse.Namespace) -> DataFrame:
@@ -116,11 +116,13 @@ def _monitor(store: Store, args: argparse.Namespace) -> DataFrame | None:
 def _partitions(store: Store, args: argparse.Namespace) -> DataFrame:
     """Name the weeks that the fact tables lack, up to some weeks ahead."""
     coverage = weeks.week_coverage(archive.whole_facts(store), _now(args).date(), args.weeks_ahead)
-    return coverage.where("is_missing").select("partition_name", "week_start", "is_upcoming").orderBy("week_start", ascending=False)
+    missing = coverage.where("is_missing").select("partition_name", "week_start", "is_upcoming")
+    return missing.orderBy("week_start", ascending=False)
 
 
 def _archive(store: Store, args: argparse.Namespace) -> DataFrame:
-    """Export old weeks, verify them and list them in the manifest."""
+    """Summarize the live weeks, then export the old ones, verify them and list them in the manifest."""
+    archive.sketch_weeks(store)
     manifest = archive.archive_weeks(store, _now(args), args.location, args.after_months)
     if args.shrink:
         archive.shrink_live_tables(store)
@@ -176,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_stream, landed, tagged, recorded)
     option("job", choices=STREAMS)
     option("--once", action="store_true", help="stop after what has landed so far")
+    option("--interval", type=int, default=60, metavar="SECONDS", help="how often to look for new files")
     command(_poll, landed)
     option = command(_backfill, landed, tagged)
     option("--series", nargs="+", help="recover these series instead of the tagged ones")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from oddslake.functions import times
 from oddslake.operators.keyed import stack, summarize
+from oddslake.operators.sketches import weekly_sketches
 from oddslake.operators.weeks import ARCHIVE_AFTER_MONTHS, PARTITION_NAME
 from oddslake.session import together
 from oddslake.sources.scratch import stage
@@ -70,7 +71,9 @@ class Archive:
 
     def whole(self) -> DataFrame:
         """Live and archived weeks as one table, with `is_archived`."""
-        return stack([self.live.selectExpr("*", "false AS is_archived"), self.archived.selectExpr("*", "true AS is_archived")])
+        return stack(
+            [self.live.selectExpr("*", "false AS is_archived"), self.archived.selectExpr("*", "true AS is_archived")]
+        )
 
     def late_rows(self) -> DataFrame:
         """Rows that were stored in a week after it had been archived."""
@@ -79,7 +82,15 @@ class Archive:
 
 def whole_facts(store: Store) -> DataFrame:
     """Like `Store.facts`, but with the archived weeks."""
-    return stack(Archive(store, name).whole().selectExpr(f"'{name}' AS table_name", *FACT_COLUMNS) for name in FACT_TABLES)
+    return stack(
+        Archive(store, name).whole().selectExpr(f"'{name}' AS table_name", *FACT_COLUMNS) for name in FACT_TABLES
+    )
+
+
+def sketch_weeks(store: Store) -> DataFrame:
+    """Save a summary of every live week of trades, and return all summaries. Those of archived weeks are kept."""
+    store.revise("weekly_sketches", weekly_sketches(Archive(store, "trades").live))
+    return store.read("weekly_sketches")
 
 
 def archive_weeks(

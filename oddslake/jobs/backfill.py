@@ -12,7 +12,7 @@ from oddslake.jobs.settlements import record_settlements
 from oddslake.jobs.trades import record_trades
 from oddslake.operators import catalog, settlements
 from oddslake.operators.catalog import DEFAULT_TAGS
-from oddslake.operators.keyed import stack, summarize
+from oddslake.operators.keyed import look_up, stack, summarize
 from oddslake.session import together
 from oddslake.sources.pages import CATALOG_TYPES, called_by, decode_items
 from oddslake.sources.scratch import stage
@@ -28,8 +28,10 @@ def backfill_settlements(
     catalog. The `backfill_counts` table gets the number of markets written per series and in total.
     """
     with admitted(store, decode_items(called_by(pages, "backfill"), CATALOG_TYPES)) as items:
-        tagged = catalog.tagged_series(items, tags).where(str(series is None))
-        chosen = tagged if series is None else store.spark.createDataFrame([(s,) for s in series], "ticker string")
+        chosen = tagged = catalog.tagged_series(items, tags)
+        if series is not None:
+            chosen = store.spark.createDataFrame([(ticker,) for ticker in series], "ticker string")
+            tagged = tagged.limit(0)
         markets = settlements.backfilled_markets(items, chosen, store.read("market_events"))
         markets = stage(settlements.with_backfill_action(markets, store.read("markets"), store.read("settlements")))
         written = markets.where("NOT is_orphan")
@@ -40,7 +42,8 @@ def backfill_settlements(
             lambda: record_settlements(store, settlements.from_backfill(written)),
             lambda: set_aside(store, markets.where("is_orphan"), "parent", "the event is unknown"),
             lambda: store.replace(
-                "backfill_counts", counts.selectExpr("*", "series_ticker IS NULL AS is_total", "count AS markets_written")
+                "backfill_counts",
+                counts.selectExpr("*", "series_ticker IS NULL AS is_total", "count AS markets_written"),
             ),
         )
     return markets.selectExpr(
@@ -54,8 +57,10 @@ def backfill_settlements(
 def _parent_events(items: DataFrame, markets: DataFrame) -> DataFrame:
     """The items of these markets' events. An event that names no series gets that of its markets."""
     parents = summarize(markets, ["event_ticker"], child_series="min(series_ticker)")
-    events = catalog.events_with_series(items).join(parents, "event_ticker")
-    return events.selectExpr("* EXCEPT (series_ticker, child_series)", "coalesce(series_ticker, child_series) AS series_ticker")
+    events = look_up(catalog.events_with_series(items), parents, "event_ticker")
+    return events.selectExpr(
+        "* EXCEPT (series_ticker, child_series)", "coalesce(series_ticker, child_series) AS series_ticker"
+    )
 
 
 def backfill_trades(store: Store, pages: DataFrame) -> DataFrame:

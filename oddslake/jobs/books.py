@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddslake.jobs.intake import admitted, current_watch_list, set_aside
 from oddslake.operators import books, stored_books
-from oddslake.operators.keyed import stack
+from oddslake.operators.keyed import look_up, stack
 from oddslake.session import in_background
 from oddslake.sources.frames import BOOK_TYPES, decode_frames
 from oddslake.sources.pages import called_by, decode_items
@@ -16,7 +16,9 @@ from oddslake.sources.scratch import stage
 from oddslake.sources.store import Store
 
 
-def load_books(store: Store, frames: DataFrame, pages: DataFrame | None = None, batch_no: int | None = None) -> DataFrame:
+def load_books(
+    store: Store, frames: DataFrame, pages: DataFrame | None = None, batch_no: int | None = None
+) -> DataFrame:
     """Continue the book history with landed frames and, if pages are given, polled books. Returns the books added."""
     decoded = decode_frames(frames, BOOK_TYPES)
     if pages is not None:
@@ -39,7 +41,7 @@ def record_books(store: Store, records: DataFrame, watch: DataFrame, batch_no: i
     elif store.exists("orderbook_snapshots"):
         history = store.read("orderbook_snapshots")
         if batch_no is None:
-            history = history.join(messages.select("market_id").distinct(), "market_id", "left_semi")
+            history = look_up(history, messages.select("market_id").distinct(), "market_id", "left_semi")
         seeds = stage(books.last_stored_books(history))
     else:
         seeds = None

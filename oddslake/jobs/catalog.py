@@ -15,7 +15,9 @@ from oddslake.sources.records import of_type
 from oddslake.sources.scratch import stage
 from oddslake.sources.store import Store
 
-_MERGES = {"market_series": catalog.merge_series, "market_events": catalog.merge_events, "markets": catalog.merge_markets}
+_MERGES = {
+    "market_series": catalog.merge_series, "market_events": catalog.merge_events, "markets": catalog.merge_markets
+}
 
 
 def upsert(store: Store, name: str, items: DataFrame) -> DataFrame:

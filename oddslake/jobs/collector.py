@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from oddslake import __version__
 from oddslake.jobs.books import record_books
 from oddslake.jobs.catalog import record_discoveries, upsert_catalog
-from oddslake.jobs.intake import admitted, current_watch_list
+from oddslake.jobs.intake import admitted
 from oddslake.jobs.logs import save_progress
 from oddslake.jobs.settlements import record_settlements
 from oddslake.jobs.trades import record_trades
@@ -24,6 +24,7 @@ from oddslake.operators.keyed import stack, summarize
 from oddslake.session import together
 from oddslake.sources.frames import decode_frames
 from oddslake.sources.pages import CATALOG_TYPES, called_by, decode_items
+from oddslake.sources.records import of_type
 from oddslake.sources.scratch import stage
 from oddslake.sources.store import Store
 from oddslake.sources.tables import FACT_TABLES, MARKET_TABLES
@@ -32,7 +33,9 @@ ENVIRONMENTS = ("demo", "prod")
 CALLERS = ("discovery", "metadata", "sweep")
 
 
-def collect(store: Store, frames: DataFrame, pages: DataFrame, scope: Scope = Scope(), batch_no: int | None = None) -> None:
+def collect(
+    store: Store, frames: DataFrame, pages: DataFrame, scope: Scope = Scope(), batch_no: int | None = None
+) -> None:
     """Apply one stretch of traffic to the store, as if each record were handled in turn in arrival order.
 
     Discovery comes first because it decides from which arrival on each new market is watched. With that known,
@@ -40,7 +43,8 @@ def collect(store: Store, frames: DataFrame, pages: DataFrame, scope: Scope = Sc
     """
     with admitted(store, decode_items(called_by(pages, *CALLERS), CATALOG_TYPES)) as items:
         found, _ = record_discoveries(store, items, scope)
-        watch = stage(current_watch_list(store))
+        markets = catalog.merge_markets(store.read("markets"), of_type(found, "market"))
+        watch = stage(catalog.watch_list(markets, store.read("discoveries")))
         listed = catalog.watched(items, watch)
         polls = called_by(listed, "metadata")
         with admitted(store, decode_frames(frames), watch) as messages:

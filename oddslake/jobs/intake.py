@@ -35,6 +35,12 @@ def set_aside(store: Store, records: DataFrame, stage_name: str, reason: str) ->
     """Quarantine valid records that cannot be used, keeping their decoded fields as JSON."""
     fields = "to_json(struct(* EXCEPT (source, arrival_no, item_no, received_ts)))"
     refused = records.selectExpr(
-        "source", "arrival_no", "item_no", f"'{stage_name}' AS stage", "received_ts", f"'{reason}' AS reason", f"{fields} AS raw"
+        "source",
+        "arrival_no",
+        "item_no",
+        f"'{stage_name}' AS stage",
+        "received_ts",
+        f"'{reason}' AS reason",
+        f"{fields} AS raw",
     )
     return store.append("quarantine", refused)

@@ -37,7 +37,9 @@ def raise_alerts(store: Store, cycle: Cycle) -> DataFrame:
     return store.append("alerts", alerts.selectExpr("*", f"{literal(cycle.as_of)} AS as_of"))
 
 
-def serve(store: Store, next_cycle: Callable[[], Cycle], stop: threading.Event, interval_seconds: float = TICK_SECONDS) -> None:
+def serve(
+    store: Store, next_cycle: Callable[[], Cycle], stop: threading.Event, interval_seconds: float = TICK_SECONDS
+) -> None:
     """Repeat the cycle until `stop` is set. A cycle that fails is logged, and the next one runs on time."""
     while not stop.is_set():
         started = time.monotonic()

@@ -41,5 +41,11 @@ def poll_trades(store: Store, pages: DataFrame) -> DataFrame:
         store.append("trades", trades.distinct_trades(kept), times_of=kept)
         save_progress(store, trades.mark_writes(totals))
     return totals.join(added, "ticker", "left").selectExpr(
-        "ticker", "polls", "items_kept", "items_skipped", "coalesce(trades_added, 0) AS trades_added", "mark_before", "mark_after"
+        "ticker",
+        "polls",
+        "items_kept",
+        "items_skipped",
+        "coalesce(trades_added, 0) AS trades_added",
+        "mark_before",
+        "mark_after",
     )

@@ -21,12 +21,17 @@ def calibrate_prices(store: Store, trained_before: datetime) -> DataFrame:
     """Fit the calibration on markets that closed before a time. Its log loss on the later ones is saved with it."""
     closing = closing_prices(store.read("markets"), store.read("trades"), store.read("settlements"))
     closing = stage(
-        closing.selectExpr("ticker", "closing_price", "settled_yes", f"close_time < {literal(trained_before)} AS in_training")
+        closing.selectExpr(
+            "ticker", "closing_price", "settled_yes", f"close_time < {literal(trained_before)} AS in_training"
+        )
     )
     model = calibration.fit(closing.where("in_training"))
     scored = calibration.score(closing, model)
     report = calibration.log_losses(scored.where("NOT in_training")).selectExpr(
-        "*", f"{model.intercept}D AS intercept", f"{model.slope}D AS slope", f"{literal(trained_before)} AS trained_before"
+        "*",
+        f"{model.intercept}D AS intercept",
+        f"{model.slope}D AS slope",
+        f"{literal(trained_before)} AS trained_before",
     )
     log.info("Fitted the price calibration: %s", store.replace("calibration_model", report).first().asDict())
     return scored

@@ -23,9 +23,15 @@ _SUMS = {axis: f"CAST(sum(CAST({axis} AS decimal(18,14))) AS DOUBLE)" for axis i
 
 def market_activity(markets: DataFrame, snapshots: DataFrame, trades: DataFrame) -> DataFrame:
     """The books, trades and volume of each known market that has any."""
-    rows = stack([snapshots.selectExpr("market_id", "1 AS book"), trades.selectExpr("market_id", "1 AS trade", "quantity")])
+    rows = stack(
+        [snapshots.selectExpr("market_id", "1 AS book"), trades.selectExpr("market_id", "1 AS trade", "quantity")]
+    )
     totals = summarize(
-        rows, ["market_id"], snapshots="count(book)", trade_count="count(trade)", volume=f"CAST(sum(greatest(quantity, 0)) AS {VOLUME})"
+        rows,
+        ["market_id"],
+        snapshots="count(book)",
+        trade_count="count(trade)",
+        volume=f"CAST(sum(greatest(quantity, 0)) AS {VOLUME})",
     )
     return with_ticker(totals, markets)
 
@@ -54,21 +60,28 @@ def _volume_quantile_means(points: DataFrame, tiers: int) -> list[Centre]:
     return [tuple(centre) for centre in (sums / edges[1]).round(12).tolist()]
 
 
+def _farthest_point(points: DataFrame, centres: list[Centre]) -> Centre | None:
+    """The point that the centres serve worst, or None if every point lies on one."""
+    worst = f"max(struct(array_min({_distances(centres)}), {', '.join(AXES)}))"
+    squared_distance, *point = points.selectExpr(worst).first()[0]
+    return tuple(point) if squared_distance > 1e-24 else None
+
+
 def fit(activity: DataFrame, tiers: int = 4) -> list[Centre]:
     """The centres of the tiers, by rising volume. There are fewer only if there are fewer distinct markets."""
     points = _points(activity)
     centres, earlier = _volume_quantile_means(points, tiers), None
     while centres:
+        # `centres` are the means of the clusters around the `earlier` centres, so this pass tests those clusters.
         moved = f"count_if({_nearest(centres)} <> {_nearest(earlier)})" if earlier else "count(*)"
-        clusters = sorted(summarize(points, [f"{_nearest(centres)} AS tier"], size="count(*)", moved=moved, **_SUMS).collect())
+        tallies = summarize(points, [f"{_nearest(centres)} AS tier"], size="count(*)", moved=moved, **_SUMS)
+        clusters = sorted(tallies.collect())
         if sum(cluster.moved for cluster in clusters) <= _SETTLED_SHARE * sum(cluster.size for cluster in clusters):
-            return [centre for _, centre in sorted(zip((mean[::-1] for mean in centres), earlier))]
+            return [centre for _, centre in sorted(zip((mean[-1] for mean in centres), earlier))]
         earlier = [centres[cluster.tier] for cluster in clusters]
         centres = [tuple(cluster[axis] / cluster.size for axis in AXES) for cluster in clusters]
-        if len(centres) < tiers:
-            gap, *farthest = points.selectExpr(f"max(struct(array_min({_distances(centres)}), {', '.join(AXES)}))").first()[0]
-            if gap > 1e-24:
-                centres, earlier = [*centres, tuple(farthest)], None
+        if len(centres) < tiers and (outlier := _farthest_point(points, centres)):
+            centres, earlier = [*centres, outlier], None
     return []
 
 

@@ -45,25 +45,26 @@ def learn(history: DataFrame) -> DataFrame:
 
 def score(windows: DataFrame, baselines: DataFrame) -> DataFrame:
     """Add `<measure>_z`: how many standard deviations each window lies from what is usual for its market."""
-    pooled = baselines.drop("market_id").groupBy().sum().toDF(*baselines.columns[1:]).first()
-    scores = []
-    for name, least_deviation in MEASURES.items():
-        mean, square = (
-            f"((coalesce({name}_{power}, 0) + {_PRIOR_WINDOWS * pooled[f'{name}_{power}'] / pooled[f'{name}_0']}D)"
-            f" / (coalesce({name}_0, 0) + {_PRIOR_WINDOWS}))"
-            if pooled[f"{name}_0"]
-            else "CAST(NULL AS DOUBLE)"
-            for power in (1, 2)
-        )
-        deviation = f"sqrt(greatest({square} - pow({mean}, 2), {least_deviation**2}D))"
-        scores.append(f"({name} - {mean}) / {deviation} AS {name}_z")
-    return windows.join(baselines, "market_id", "left").selectExpr(*windows.columns, *scores)
+    pooled = summarize(baselines, [], **{moment: f"sum({moment})" for moment in baselines.columns[1:]}).first()
+
+    def usual(name: str, power: int) -> str:
+        """A measure's mean (power 1) or mean square (2) for the market, drawn towards that of all markets."""
+        if not pooled[f"{name}_0"]:
+            return "CAST(NULL AS DOUBLE)"
+        prior = _PRIOR_WINDOWS * pooled[f"{name}_{power}"] / pooled[f"{name}_0"]
+        return f"((coalesce({name}_{power}, 0) + {prior}D) / (coalesce({name}_0, 0) + {_PRIOR_WINDOWS}))"
+
+    def z_score(name: str) -> str:
+        variance = f"greatest({usual(name, 2)} - pow({usual(name, 1)}, 2), {MEASURES[name] ** 2}D)"
+        return f"({name} - {usual(name, 1)}) / sqrt({variance}) AS {name}_z"
+
+    return windows.join(baselines, "market_id", "left").selectExpr(*windows.columns, *map(z_score, MEASURES))
 
 
 def flagged_stretches(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Join adjacent windows that score beyond the threshold, and name the measure that stood out most."""
     worst = "greatest(" + ", ".join(f"struct(abs({name}_z) AS score, '{name}' AS symptom)" for name in MEASURES) + ")"
-    flagged = scored.selectExpr("market_id", "window_ts", "changes", f"{worst} AS worst").where(f"worst.score > {threshold}")
+    flagged = scored.selectExpr("*", f"{worst} AS worst").where(f"worst.score > {threshold}")
     stretches = flagged.groupBy("market_id", F.session_window("window_ts", f"{WINDOW_SECONDS} seconds")).agg(
         F.count("*").alias("windows"), F.sum("changes").alias("book_changes"), F.max("worst").alias("worst")
     )

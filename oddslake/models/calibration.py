@@ -48,7 +48,9 @@ def fit(closing: DataFrame) -> Calibration:
 
 def score(closing: DataFrame, model: Calibration) -> DataFrame:
     """Add the model's `probability` of YES to rows that have a `closing_price`."""
-    return closing.selectExpr("*", f"1 / (1 + exp(-({model.intercept}D) - ({model.slope}D) * {_LOG_ODDS})) AS probability")
+    return closing.selectExpr(
+        "*", f"1 / (1 + exp(-({model.intercept}D) - ({model.slope}D) * {_LOG_ODDS})) AS probability"
+    )
 
 
 def log_losses(scored: DataFrame) -> DataFrame:
@@ -57,4 +59,6 @@ def log_losses(scored: DataFrame) -> DataFrame:
     def loss(chance: str) -> str:
         return f"avg(-ln(IF(settled_yes, {chance}, 1 - {chance})))"
 
-    return summarize(scored, [], later_markets="count(*)", model_log_loss=loss("probability"), price_log_loss=loss(_CLIPPED_PRICE))
+    return summarize(
+        scored, [], later_markets="count(*)", model_log_loss=loss("probability"), price_log_loss=loss(_CLIPPED_PRICE)
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from oddslake.operators.book_audits import levels_at_resync, with_last_gap, with_stretch
 from oddslake.operators.books import book_messages, books_at
-from oddslake.operators.keyed import stack, summarize
+from oddslake.operators.keyed import look_up, stack, summarize
 from oddslake.operators.replay import DELTA, PROBE, SIDES, SNAPSHOT
 from oddslake.sources import frames
 from oddslake.sources.records import of_type
@@ -40,7 +40,7 @@ def repaired_books(records: DataFrame) -> DataFrame:
 
     repaired = summarize(restored, _STRETCH, from_no="min(arrival_no)", confirmed_no="max(confirmed_no)")
     opened = received.selectExpr("* EXCEPT (since)", f"IF(kind = {SNAPSHOT}, arrival_no, since) AS since")
-    affected = opened.join(repaired, _STRETCH)
+    affected = look_up(opened, repaired, _STRETCH)
     moments = summarize(
         stack([restored, affected.where("arrival_no >= from_no")]),
         ["market_id", "arrival_no"],
@@ -50,8 +50,8 @@ def repaired_books(records: DataFrame) -> DataFrame:
         confirmed_no="max(confirmed_no)",
     )
     # At one arrival the restored deltas come before the frame (item -1), and the book is read after it.
-    replayed = stack([affected, restored.selectExpr("*", "-2 AS item_no", f"{DELTA} AS kind")]).select(*messages.columns)
-    books = books_at(moments.selectExpr("*", "0 AS item_no"), replayed)
+    replayed = stack([affected, restored.selectExpr("*", "-2 AS item_no", f"{DELTA} AS kind")])
+    books = books_at(stage(moments).selectExpr("*", "0 AS item_no"), stage(replayed.select(*messages.columns)))
     return books.select(*moments.columns, *SIDES)
 
 
@@ -63,10 +63,11 @@ def _lost_deltas(received: DataFrame, trades: DataFrame, gaps: DataFrame) -> Dat
         last_gap="max(last_gap)",
     ).where("confirmed_no IS NOT NULL")
     traded = trades.selectExpr(
-        "* EXCEPT (side, price)",
-        "inline(array(struct('yes' AS side, yes_price_dollars AS price), struct('no' AS side, no_price_dollars AS price)))",
+        "* EXCEPT (side, price)", "stack(2, 'yes', yes_price_dollars, 'no', no_price_dollars) AS (side, price)"
+    )
+    last_trades = summarize(
+        traded, [*_STRETCH, "side", "price"], last_trade="max(struct(arrival_no, ingest_ts AS received_ts))"
     )
-    last_trades = summarize(traded, [*_STRETCH, "side", "price"], last_trade="max(struct(arrival_no, ingest_ts AS received_ts))")
     wrong = levels_at_resync(received).where("NOT rebuilt <=> sent").join(stretches, _STRETCH)
     dated = wrong.join(last_trades, [*_STRETCH, "side", "price"], "left").selectExpr(
         "*",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from oddslake.functions.text import endpoint_class
-from oddslake.operators.keyed import stack, summarize
+from oddslake.operators.keyed import look_up, stack, summarize
 from oddslake.operators.requests import distinct_requests
 
 SLOW_FACTOR = 3
@@ -43,7 +43,7 @@ def fit(training: DataFrame) -> DataFrame:
     overall = summarize(training, [], factor=f"coalesce({_median('latency_ms')}, 1)")
     excess = _median("round(ln(latency_ms / factor), 2)")
     conditions = summarize(
-        training.join(classes, "endpoint_class"),
+        look_up(training, classes, "endpoint_class"),
         ["condition"],
         factor=f"exp({excess} * count(*) / (count(*) + {_PRIOR_REQUESTS}))",
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from oddslake.operators.keyed import stack, summarize
+from oddslake.operators.keyed import look_up, stack, summarize
 from oddslake.sources.scratch import stage
 
 # Up to this many teams, their ratings make one vector (8 MB) that can be sent to every executor.
@@ -29,14 +29,13 @@ def matchups(markets: DataFrame) -> DataFrame:
 
 def circuits(markets: DataFrame) -> DataFrame:
     """Each team's circuit: all teams joined to it by a chain of matchups, named after the first of them."""
-    links = stage(
-        matchups(markets).selectExpr("greatest(yes_team, no_team) AS team", "least(yes_team, no_team) AS other").distinct()
-    )
+    pairs = matchups(markets).selectExpr("greatest(yes_team, no_team) AS team", "least(yes_team, no_team) AS other")
+    links = stage(pairs.distinct())
     teams = summarize(_both_ways(links), ["team"], opponents="count(*)")
     stars = _contract_to_stars(links)
     sizes = summarize(stars, ["other AS circuit"], circuit_teams="count(*) + 1")
     placed = teams.join(stars, "team", "left").selectExpr("team", "coalesce(other, team) AS circuit", "opponents")
-    return placed.join(sizes, "circuit").select("team", "circuit", "circuit_teams", "opponents")
+    return look_up(placed, sizes, "circuit").select("team", "circuit", "circuit_teams", "opponents")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -52,16 +51,18 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
     while True:
         around = _both_ways(links)
         least = summarize(around, ["team"], least="least(min(other), team)")
-        pulled = around.where("other > team").join(least, "team").selectExpr("other AS team", "least AS other")
+        pulled = look_up(around.where("other > team"), least, "team").selectExpr("other AS team", "least AS other")
         least = summarize(pulled, ["team"], least="min(other)")
-        merged = pulled.join(least, "team").selectExpr("IF(other = least, team, other) AS team", "least AS other")
+        merged = look_up(pulled, least, "team").selectExpr("IF(other = least, team, other) AS team", "least AS other")
         links = stage(merged.distinct())
         roles = summarize(_both_ways(links), ["team"], parents="count_if(other < team)", links="count(*)")
         if roles.where("parents > 0 AND links > 1").isEmpty():
             return links
 
 
-def strength_ratings(markets: DataFrame, settlements: DataFrame, max_teams_in_vector: int = MAX_TEAMS_IN_VECTOR) -> DataFrame:
+def strength_ratings(
+    markets: DataFrame, settlements: DataFrame, max_teams_in_vector: int = MAX_TEAMS_IN_VECTOR
+) -> DataFrame:
     """Each team's games, wins and Bradley-Terry strength, with a standard normal prior on its logarithm."""
     outcomes = settlements.where("result IN ('yes', 'no')").selectExpr("market_id", "result = 'yes' AS yes_won")
     results = stage(
@@ -101,7 +102,9 @@ def _fit_as_vector(results: DataFrame, teams: DataFrame, team_count: int, game_c
     model = LogisticRegression(
         weightCol="weight", fitIntercept=False, standardization=False, regParam=1 / game_count, tol=0.0, maxIter=10_000
     ).fit(stage(examples))
-    ratings = results.sparkSession.createDataFrame(pa.table({"slot": range(team_count), "rating": model.coefficients.toArray()}))
+    ratings = results.sparkSession.createDataFrame(
+        pa.table({"slot": range(team_count), "rating": model.coefficients.toArray()})
+    )
     return numbered.join(ratings, "slot")
 
 
@@ -126,7 +129,12 @@ def _fit_by_joins(results: DataFrame, teams: DataFrame, most_games: int) -> Data
         stepped = sloped.selectExpr("*", "ahead - gradient / (1 + games / 2) AS better")
         state = stage(
             stepped.selectExpr(
-                "team", "games", "wins", "gradient", "better AS rating", f"better + {momentum}D * (better - rating) AS ahead"
+                "team",
+                "games",
+                "wins",
+                "gradient",
+                "better AS rating",
+                f"better + {momentum}D * (better - rating) AS ahead",
             )
         )
         if state.where(f"abs(gradient) > {_GRADIENT_TOLERANCE}D * sqrt(games)").isEmpty():

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from oddslake.functions.ids import landed_id
 from oddslake.functions.ladders import EMPTY_LADDER, LADDER, best_bid, canonical, checksum, opposite_price
-from oddslake.operators.keyed import last_per, stack
+from oddslake.operators.keyed import last_per, look_up, stack
 from oddslake.operators.replay import DELTA, PROBE, SEED, SIDES, SNAPSHOT, replay_batches
 from oddslake.operators.timeline import SLICE, Timeline, latest, neighbour
 from oddslake.sources import frames
@@ -57,7 +57,13 @@ def book_history(messages: DataFrame, seeds: DataFrame | None = None) -> DataFra
     """
     books = _replay_in_slices(messages.selectExpr("*", "false AS wanted"), seeds, changes=True)
     return books.selectExpr(
-        f"{landed_id()} AS id", "market_id", "event_ts", "ingest_ts", *SIDES, f"{checksum(*SIDES)} AS checksum", *POSITION
+        f"{landed_id()} AS id",
+        "market_id",
+        "event_ts",
+        "ingest_ts",
+        *SIDES,
+        f"{checksum(*SIDES)} AS checksum",
+        *POSITION,
     )
 
 
@@ -98,7 +104,7 @@ def mark_applied(messages: DataFrame, seeds: DataFrame) -> DataFrame:
     """Add `applied`: whether a message lies at or before the position that its market's seed has reached."""
     position = f"struct({', '.join(POSITION)})"
     reached = seeds.where("arrival_no IS NOT NULL").selectExpr("market_id", f"{position} AS _reached")
-    joined = messages.join(reached, "market_id", "left")
+    joined = look_up(messages, reached, "market_id", "left")
     return joined.selectExpr(*messages.columns, f"({position} <= _reached) IS TRUE AS applied")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from oddslake.functions.ids import landed_id, market_id
 from oddslake.functions.text import first_filled, json_or_null
-from oddslake.operators.keyed import first_per, merge, stack, summarize
+from oddslake.operators.keyed import first_per, look_up, merge, stack, summarize
 from oddslake.sources.records import of_type, valid
 from oddslake.sources.tables import POSITION
 
@@ -34,29 +34,22 @@ def watch_list(markets: DataFrame, discoveries: DataFrame | None = None) -> Data
 
     A market that discovery added is watched only after the page that found it, given as `watched_after`.
     """
-    known = markets.selectExpr("ticker", "id", "series_ticker", "CAST(NULL AS BIGINT) AS found_at")
-    if discoveries is not None:
-        found = new_markets(discoveries).selectExpr("ticker", "series_ticker", "arrival_no AS found_at")
-        known = stack([known, found])
-    return summarize(
-        known,
-        ["ticker"],
-        market_id=f"coalesce(min(id), {market_id('ticker')})",
-        known_series="coalesce(max_by(series_ticker, found_at), min(series_ticker))",
-        watched_after="max(found_at)",
-    )
+    known = markets.selectExpr("ticker", "id AS market_id", "series_ticker AS known_series")
+    if discoveries is None:
+        return known.selectExpr("*", "CAST(NULL AS BIGINT) AS watched_after")
+    return known.join(new_markets(discoveries).selectExpr("ticker", "arrival_no AS watched_after"), "ticker", "left")
 
 
 def with_market(decoded: DataFrame, watch: DataFrame) -> DataFrame:
     """Add `market_id` to decoded records. It is null unless the record is valid and its ticker was being watched."""
-    joined = decoded.join(watch.select("ticker", "market_id", "watched_after"), "ticker", "left")
+    joined = look_up(decoded, watch, "ticker", "left")
     counts = "reason IS NULL AND (arrival_no > watched_after) IS NOT FALSE"
     return joined.selectExpr(*decoded.columns, f"IF({counts}, market_id, NULL) AS market_id")
 
 
 def watched(decoded: DataFrame, watch: DataFrame) -> DataFrame:
     """The valid records of watched markets, with their `market_id`."""
-    joined = valid(decoded).join(watch.select("ticker", "market_id", "watched_after"), "ticker")
+    joined = look_up(valid(decoded), watch.drop("known_series"), "ticker")
     return joined.where("(arrival_no > watched_after) IS NOT FALSE").drop("watched_after")
 
 
@@ -84,8 +77,8 @@ def markets_with_series(market_items: DataFrame, events: DataFrame, event_items:
         event_items.select("event_ticker", "series_ticker", *POSITION),
     ])
     parent = first_per(parents.where("series_ticker <> ''"), ["event_ticker"])
-    joined = market_items.join(parent.selectExpr("event_ticker", "series_ticker AS _inherited"), "event_ticker", "left")
-    return _inherit_series(joined)
+    inherited = parent.selectExpr("event_ticker", "series_ticker AS _inherited")
+    return _inherit_series(look_up(market_items, inherited, "event_ticker", "left"))
 
 
 def _inherit_series(items: DataFrame) -> DataFrame:
@@ -106,7 +99,7 @@ def discover(items: DataFrame, earlier: DataFrame, scope: Scope = Scope()) -> Da
         first = first_per(sightings, ["ticker"]).selectExpr(
             f"ticker AS {kind}_ticker", "arrival_no AS _parent_no", "series_ticker AS _inherited"
         )
-        found = candidates.join(first, f"{kind}_ticker").where("_parent_no < arrival_no")
+        found = look_up(candidates, first, f"{kind}_ticker").where("_parent_no < arrival_no")
         return _inherit_series(found.drop("_parent_no"))
 
     series = tagged_series(items, scope.tags).withColumn("series_ticker", F.col("ticker"))
@@ -177,8 +170,8 @@ def merge_markets(current: DataFrame, items: DataFrame) -> DataFrame:
 
 def polled_markets(records: DataFrame, watch: DataFrame) -> DataFrame:
     """The market items among watched records. One that names no series keeps the series it is known under."""
-    known = watch.selectExpr("ticker", "known_series AS _inherited")
-    return _inherit_series(of_type(records, "market").join(known, "ticker"))
+    known = watch.selectExpr("market_id", "known_series AS _inherited")
+    return _inherit_series(of_type(records, "market").join(known, "market_id"))
 
 
 def market_updates(records: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from oddslake.functions.times import SECOND_US, floor_to, literal, micros_between
@@ -23,7 +25,9 @@ def _pauses(spans: DataFrame) -> DataFrame:
     )
 
 
-def stale_episodes(markets: DataFrame, snapshots: DataFrame, as_of, stale_after_seconds: int = STALE_AFTER_SECONDS) -> DataFrame:
+def stale_episodes(
+    markets: DataFrame, snapshots: DataFrame, as_of: datetime, stale_after_seconds: int = STALE_AFTER_SECONDS
+) -> DataFrame:
     """Every stretch, while a market was open and up to `as_of`, in which no book was stored for too long."""
     limit_us = stale_after_seconds * SECOND_US
     windows = markets.where("close_time IS NOT NULL").selectExpr(
@@ -38,7 +42,11 @@ def stale_episodes(markets: DataFrame, snapshots: DataFrame, as_of, stale_after_
     bucket = f"{floor_to('unix_micros(ts)', limit_us)} AS bucket"
     spans = summarize(points, ["ticker", "end_ts", bucket], first_ts="min(ts)", last_ts="max(ts)")
     episodes = _pauses(spans).selectExpr(
-        "ticker", "from_ts", "to_ts", f"{micros_between('from_ts', 'to_ts')} AS silent_us", "to_ts < end_ts AS recovered"
+        "ticker",
+        "from_ts",
+        "to_ts",
+        f"{micros_between('from_ts', 'to_ts')} AS silent_us",
+        "to_ts < end_ts AS recovered",
     )
     return episodes.where(f"silent_us > {limit_us}")
 
@@ -57,7 +65,9 @@ def silence_alarms(spans: DataFrame, markets: DataFrame, stale_after_seconds: in
     return timed.where("open_time <= alarm_ts AND alarm_ts <= close_time").select(*overdue.columns)
 
 
-def pause_quantiles(snapshots: DataFrame, markets: DataFrame, stale_after_seconds: int = STALE_AFTER_SECONDS) -> DataFrame:
+def pause_quantiles(
+    snapshots: DataFrame, markets: DataFrame, stale_after_seconds: int = STALE_AFTER_SECONDS
+) -> DataFrame:
     """Per series, how long its markets normally pause between stored books, to within 0.01% in rank."""
     times = snapshots.select("market_id", "ingest_ts", "id")
     paired = Timeline(times, ["market_id"], ["ingest_ts", "id"]).forward(times, before_ts=neighbour("ingest_ts"))

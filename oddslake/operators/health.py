@@ -125,7 +125,9 @@ def check_partitions(facts: DataFrame, cycle: Cycle) -> DataFrame:
     names = f"array_join(sort_array(transform(tables, t -> {times.partition_name('t', literal(week))})), ', ')"
     message = f"""IF(array_size(tables) = 0, 'Partitions ready for {week:%G-W%V}',
         concat('Missing partitions for upcoming week: ', {names}))"""
-    return _results(missing, "missing_partitions", "IF(array_size(tables) = 0, 'ok', 'error')", "array_size(tables)", message)
+    return _results(
+        missing, "missing_partitions", "IF(array_size(tables) = 0, 'ok', 'error')", "array_size(tables)", message
+    )
 
 
 def check_schema_drift(quality_events: DataFrame, cycle: Cycle) -> DataFrame:
@@ -135,7 +137,9 @@ def check_schema_drift(quality_events: DataFrame, cycle: Cycle) -> DataFrame:
     return _results(drift, "schema_drift", "IF(events = 0, 'ok', 'warning')", "events", message)
 
 
-def health_report(recent: DataFrame, ages: DataFrame, facts: DataFrame, quality_events: DataFrame, cycle: Cycle) -> DataFrame:
+def health_report(
+    recent: DataFrame, ages: DataFrame, facts: DataFrame, quality_events: DataFrame, cycle: Cycle
+) -> DataFrame:
     """The results of all six checks, with a `check_no` that gives their order."""
     checks = (
         check_failure_rate(recent, cycle),

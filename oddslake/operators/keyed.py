@@ -1,6 +1,6 @@
-"""One row per key: first wins, last wins, and the merge behind every upsert.
+"""Working by key: grouping, looking up, first wins, last wins, and the merge behind every upsert.
 
-All of these are aggregations, so a key with very many rows is reduced in every task before anything is shuffled.
+Picking and merging are aggregations, so a key with very many rows is reduced in every task before it is shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +24,18 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows in which one key may dominate to a table that has one row per key.
+
+    Spark broadcasts the table if it is small enough, and otherwise splits the hot key over many tasks, but only
+    if both sides come straight from a shuffle. A table that was just grouped or joined by the keys would not, so
+    its keys are passed through a generator, which hides how it is partitioned.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    others = [column for column in table.columns if column not in keys]
+    return rows.join(table.selectExpr(*others, f"inline(array(struct({', '.join(keys)})))"), keys, how)
+
+
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = POSITION) -> DataFrame:
     """Each key's first row, by default in arrival order."""
     return _pick("min_by", rows, keys, order)
@@ -49,8 +61,8 @@ def merge(current: DataFrame, writes: DataFrame, keys: Sequence[str], insert_onl
     """
     columns = current.columns
     overwritten = [column for column in columns if column not in (*keys, *insert_only)]
-    rows = stack([current.selectExpr("*", "false AS _is_write"),
-                  writes.selectExpr(*columns, *POSITION, "true AS _is_write")])
+    incoming = writes.selectExpr(*columns, *POSITION, "true AS _is_write")
+    rows = stack([current.selectExpr("*", "false AS _is_write"), incoming])
     order = f"struct(_is_write, {', '.join(POSITION)})"
     merged = summarize(
         rows,

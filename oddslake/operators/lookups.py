@@ -52,7 +52,9 @@ def active_by_category(markets: DataFrame, series: DataFrame, category: str) ->
     parts = stage(ordered.selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS row_id"))
     sizes = summarize(parts, ["part"], size="count(*)", last_row_id="max(row_id)")
     offsets = sizes.selectExpr("part", "sum(size) OVER (ORDER BY part) - last_row_id AS offset")
-    return parts.join(offsets, "part").selectExpr("ticker", "row_id + offset AS rank_no", "title", "status", "close_time")
+    return parts.join(offsets, "part").selectExpr(
+        "ticker", "row_id + offset AS rank_no", "title", "status", "close_time"
+    )
 
 
 def active_markets(markets: DataFrame, count: int = 10) -> DataFrame:

@@ -12,7 +12,9 @@ from oddslake.operators.trade_history import VOLUME, with_standing_book
 def quote_reconciliation(updates: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per market, how often the polled best bids differ from those of the book stored at that time."""
     matched = with_standing_book(updates.select("id", "market_id", "event_ts", "yes_bid", "no_bid"), snapshots)
-    differences = matched.selectExpr("*", "abs(yes_bid - book.yes_bid) AS yes_off", "abs(no_bid - book.no_bid) AS no_off")
+    differences = matched.selectExpr(
+        "*", "abs(yes_bid - book.yes_bid) AS yes_off", "abs(no_bid - book.no_bid) AS no_off"
+    )
     return summarize(
         differences,
         ["market_id"],
@@ -25,7 +27,7 @@ def quote_reconciliation(updates: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def volume_reconciliation(updates: DataFrame, trades: DataFrame) -> DataFrame:
-    """The intervals between two polls in which the exchange's running volume moved by other than the trades captured."""
+    """The intervals between two polls in which the exchange's running volume and the captured trades disagree."""
     moments = stack([
         trades.selectExpr("id", "market_id", "event_ts", "false AS is_poll", "quantity"),
         updates.where("volume IS NOT NULL").selectExpr("id", "market_id", "event_ts", "true AS is_poll", "volume"),
@@ -50,8 +52,10 @@ def volume_reconciliation(updates: DataFrame, trades: DataFrame) -> DataFrame:
     )
 
 
-def market_coverage(markets: DataFrame, facts: DataFrame, settlements: DataFrame, quality_events: DataFrame) -> DataFrame:
-    """Per market, how much of each kind was recorded, and whether its outcome is settled, pending, missing or in conflict."""
+def market_coverage(
+    markets: DataFrame, facts: DataFrame, settlements: DataFrame, quality_events: DataFrame
+) -> DataFrame:
+    """Per market, what was recorded, and whether its outcome is settled, pending, missing or in conflict."""
     counts = {
         "snapshots": "count_if(table_name = 'orderbook_snapshots')",
         "trade_count": "count_if(table_name = 'trades')",

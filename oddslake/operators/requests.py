@@ -14,11 +14,15 @@ TICK_SECONDS = 30
 # A request without a reply has a null status. It counts as a request but not as a failure.
 FAILED = "status_code >= 400"
 RATE_LIMITED = "status_code = 429"
-REQUEST_COUNTS = {"requests": "count(*)", "failures": f"count_if({FAILED})", "rate_limited": f"count_if({RATE_LIMITED})"}
+REQUEST_COUNTS = {
+    "requests": "count(*)", "failures": f"count_if({FAILED})", "rate_limited": f"count_if({RATE_LIMITED})"
+}
 
 # Alert thresholds, all strict: a failure share over 5% warns and over 10% is an error; any rate-limit hit warns
 # and more than 50 are an error.
-FAILURE_LEVEL = "CASE WHEN failures > 0.10 * requests THEN 'error' WHEN failures > 0.05 * requests THEN 'warning' ELSE 'ok' END"
+FAILURE_LEVEL = (
+    "CASE WHEN failures > 0.10 * requests THEN 'error' WHEN failures > 0.05 * requests THEN 'warning' ELSE 'ok' END"
+)
 RATE_LIMIT_LEVEL = "CASE WHEN rate_limited > 50 THEN 'error' WHEN rate_limited > 0 THEN 'warning' ELSE 'ok' END"
 
 _TICK_US = TICK_SECONDS * SECOND_US

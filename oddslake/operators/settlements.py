@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from oddslake.functions.ids import hashed_id, market_id
 from oddslake.functions.text import first_filled
-from oddslake.operators.keyed import last_per, merge, stack, summarize
+from oddslake.operators.keyed import last_per, look_up, merge, stack, summarize
 from oddslake.sources.frames import LIFECYCLE
 from oddslake.sources.records import of_type, valid
 from oddslake.sources.tables import POSITION
@@ -56,10 +56,13 @@ def merge_settlements(current: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def historical_markets(items: DataFrame, series: DataFrame) -> DataFrame:
     """One item per market from the listings of the given series. A recently finalized item beats a historical one."""
-    listed = valid(items, "market").selectExpr("*", "params.series_ticker AS _asked", "endpoint = '/markets' AS _recent")
-    candidates = listed.join(series.selectExpr("ticker AS _asked"), "_asked", "left_semi")
+    listed = valid(items, "market").selectExpr(
+        "*", "params.series_ticker AS _asked", "endpoint = '/markets' AS _recent"
+    )
+    candidates = look_up(listed, series.selectExpr("ticker AS _asked").distinct(), "_asked", "left_semi")
     return last_per(candidates, ["ticker"], ["_recent", *POSITION]).selectExpr(
-        "* EXCEPT (series_ticker, _asked, _recent)", f"coalesce({first_filled('series_ticker')}, _asked) AS series_ticker"
+        "* EXCEPT (series_ticker, _asked, _recent)",
+        f"coalesce({first_filled('series_ticker')}, _asked) AS series_ticker",
     )
 
 
@@ -67,7 +70,7 @@ def backfilled_markets(items: DataFrame, series: DataFrame, events: DataFrame) -
     """The historical markets that have a result. `is_orphan` marks those whose event is neither stored nor landed."""
     parents = stack([events.selectExpr("ticker AS event_ticker"), valid(items, "event").select("event_ticker")])
     decided = historical_markets(items, series).where("result <> ''")
-    joined = decided.join(parents.distinct().selectExpr("*", "true AS _has_event"), "event_ticker", "left")
+    joined = look_up(decided, parents.distinct().selectExpr("*", "true AS _has_event"), "event_ticker", "left")
     return joined.selectExpr(*decided.columns, "_has_event IS NULL AS is_orphan")
 
 

@@ -46,7 +46,11 @@ def checksum_mismatches(snapshots: DataFrame) -> DataFrame:
     """The books whose stored checksum is not the one that their ladders give."""
     # A generator keeps the comparison from being pushed down, which would compute every checksum twice.
     recomputed = _canonical(spread(snapshots, "id")).selectExpr(
-        "id", "market_id", "event_ts", "checksum AS stored_checksum", f"explode(array({checksum(*SIDES)})) AS expected_checksum"
+        "id",
+        "market_id",
+        "event_ts",
+        "checksum AS stored_checksum",
+        f"explode(array({checksum(*SIDES)})) AS expected_checksum",
     )
     return recomputed.where("NOT stored_checksum <=> expected_checksum")
 

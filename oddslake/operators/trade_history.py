@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddslake.functions.ladders import opposite_price
 from oddslake.functions.times import micros_between
-from oddslake.operators.keyed import summarize
+from oddslake.operators.keyed import look_up, summarize
 from oddslake.operators.stored_books import with_best_bids
 from oddslake.operators.timeline import Timeline, as_of_join, total
 
@@ -81,7 +81,7 @@ def volume_rollup(trades: DataFrame, markets: DataFrame) -> DataFrame:
     )
     levels = ("series_ticker", "event_ticker", "ticker")
     totals = per_market.join(markets.select("id", *levels), "id").rollup(*levels).agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'market' WHEN 1 THEN 'event' WHEN 3 THEN 'series' ELSE 'total' END AS grain"),
+        F.expr("array('market', 'event', 'series', 'total')[bit_count(grouping_id())] AS grain"),
         F.expr("count(*) AS market_count"),
         F.expr("sum(trade_count) AS trade_count"),
         F.expr(f"CAST(sum(volume) AS {VOLUME}) AS volume"),
@@ -123,7 +123,7 @@ def closing_prices(markets: DataFrame, trades: DataFrame, settlements: DataFrame
     """For each market that settled yes or no, the price of its last trade up to its close, and its outcome."""
     outcomes = settlements.where("result IN ('yes', 'no')").selectExpr("market_id", "result = 'yes' AS settled_yes")
     settled = markets.selectExpr("id AS market_id", "ticker", "series_ticker", "close_time").join(outcomes, "market_id")
-    in_time = trades.select("id", "market_id", "event_ts", "yes_price").join(settled, "market_id")
+    in_time = look_up(trades.select("id", "market_id", "event_ts", "yes_price"), settled, "market_id")
     return summarize(
         in_time.where("event_ts <= close_time"),
         ["market_id", "ticker", "series_ticker", "close_time", "settled_yes"],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from oddslake.functions.ids import landed_id
 from oddslake.functions.text import first_filled
-from oddslake.operators.keyed import first_per, stack, summarize
+from oddslake.operators.keyed import first_per, look_up, stack, summarize
 from oddslake.operators.timeline import Timeline, greatest
 from oddslake.sources.frames import TRADE
 from oddslake.sources.records import of_type
@@ -65,14 +65,14 @@ def apply_marks(polled: DataFrame, marks: DataFrame) -> DataFrame:
     ordered = Timeline(polled, ["market_id"], POSITION).forward(
         polls.selectExpr("*", "poll.*"), newest_before=greatest("newest", exclusive=True)
     )
-    bounds = ordered.join(marks, "market_id", "left").selectExpr(
+    bounds = look_up(ordered, marks, "market_id", "left").selectExpr(
         "market_id",
         "request_id",
         "poll",
         "mark_before",
         "date_trunc('second', greatest(mark_before, newest_before)) AS bound",
     )
-    return polled.join(bounds, ["market_id", "request_id"]).selectExpr(
+    return look_up(polled, bounds, ["market_id", "request_id"]).selectExpr(
         "* EXCEPT (bound)", f"{position} = poll AS opens_poll", "(event_ts >= bound) IS NOT FALSE AS keeps"
     )
 

@@ -28,7 +28,9 @@ def readable_history(added: DataFrame, store: Store, *leading: str) -> DataFrame
 
 def feed_messages(tables: Store) -> DataFrame:
     """The book messages that the feed holds for watched markets."""
-    return books.book_messages(watched(decode_frames(tables.read("feed_frames"), BOOK_TYPES), current_watch_list(tables)))
+    return books.book_messages(
+        watched(decode_frames(tables.read("feed_frames"), BOOK_TYPES), current_watch_list(tables))
+    )
 
 
 def book_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,9 @@ def book_gap_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each market's deltas were applied to a book that may have missed messages."""
     tables = Store(spark, data_dir)
     decoded = decode_frames(tables.read("feed_frames"))
-    outline = stage(decoded.select("arrival_no", "received_ts", "run_id", "sid", "seq", "record_type", "ticker", "reason"))
+    outline = stage(
+        decoded.select("arrival_no", "received_ts", "run_id", "sid", "seq", "record_type", "ticker", "reason")
+    )
     return book_audits.gap_exposure(outline).join(tables.read("markets"), "ticker", "left_semi")
 
 

@@ -37,7 +37,9 @@ def catalog_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_by_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last landed record of each series that carries a followed tag."""
     tagged = catalog.tagged_series(decode_items(Store(spark, data_dir).read("rest_pages"), ["series"]))
-    return last_per(tagged, ["ticker"]).selectExpr("ticker", "title", "category", "array_join(tags, '|') AS tags", "received_ts")
+    return last_per(tagged, ["ticker"]).selectExpr(
+        "ticker", "title", "category", "array_join(tags, '|') AS tags", "received_ts"
+    )
 
 
 def catalog_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,9 @@ def resolve_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Store(spark, data_dir)
     messages = of_type(decode_frames(tables.read("feed_frames")), *MESSAGE_TYPES)
     records = catalog.watched(messages, current_watch_list(tables))
-    return summarize(records, ["ticker", "market_id", "record_type"], frames="count(*)", last_arrival_no="max(arrival_no)")
+    return summarize(
+        records, ["ticker", "market_id", "record_type"], frames="count(*)", last_arrival_no="max(arrival_no)"
+    )
 
 
 def series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +86,16 @@ def market_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market table after merging the landed markets; the last record wins, but ids and events stay."""
     store = Store(spark, data_dir).branch()
     return jobs.upsert_markets(store, store.read("rest_pages")).select(
-        "ticker", "id", "event_ticker", "series_ticker", "title", "status", "result", "open_time", "close_time", *_MERGED
+        "ticker",
+        "id",
+        "event_ticker",
+        "series_ticker",
+        "title",
+        "status",
+        "result",
+        "open_time",
+        "close_time",
+        *_MERGED,
     )
 
 
@@ -91,4 +104,6 @@ def metadata_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, data_dir).branch()
     tickers = store.read("markets").selectExpr("id AS market_id", "ticker")
     added = jobs.poll_metadata(store, store.read("rest_pages")).join(tickers, "market_id")
-    return added.select("arrival_no", "item_no", "market_id", "ticker", "event_ts", "status", "result", *_PRICES, *_SIZES)
+    return added.select(
+        "arrival_no", "item_no", "market_id", "ticker", "event_ts", "status", "result", *_PRICES, *_SIZES
+    )

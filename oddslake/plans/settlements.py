@@ -14,7 +14,9 @@ from oddslake.sources.pages import called_by, decode_items
 from oddslake.sources.records import valid
 from oddslake.sources.store import Store
 
-SETTLEMENT_COLUMNS = ("market_id", "result", "settlement_value", "settled_ts", "ingest_ts", "coalesce(source, 'stored') AS source")
+SETTLEMENT_COLUMNS = (
+    "market_id", "result", "settlement_value", "settled_ts", "ingest_ts", "coalesce(source, 'stored') AS source"
+)
 
 
 def _market_items(tables: Store, caller: str) -> DataFrame:
@@ -37,7 +39,8 @@ def settlements_from_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def settlement_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settlement table after merging the outcomes from the feed and from sweeps."""
     store = Store(spark, data_dir).branch()
-    return capture_settlements(store, store.read("feed_frames"), store.read("rest_pages")).selectExpr(*SETTLEMENT_COLUMNS)
+    merged = capture_settlements(store, store.read("feed_frames"), store.read("rest_pages"))
+    return merged.selectExpr(*SETTLEMENT_COLUMNS)
 
 
 def historical_markets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,9 @@ def weekly_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return weeks.week_summaries(store.facts())
 
 
-def partition_upkeep(spark: SparkSession, data_dir: str, today: date = TODAY, weeks_ahead: int = weeks.WEEKS_AHEAD) -> DataFrame:
+def partition_upkeep(
+    spark: SparkSession, data_dir: str, today: date = TODAY, weeks_ahead: int = weeks.WEEKS_AHEAD
+) -> DataFrame:
     """Every fact table's weeks from the first on record to some weeks ahead, and which of them are missing."""
     return weeks.week_coverage(Store(spark, data_dir).facts(), today, weeks_ahead)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddslake.jobs import backfill
+from oddslake.jobs import archive, backfill
 from oddslake.jobs import trades as jobs
 from oddslake.operators import sketches, trade_history, trades
 from oddslake.operators.keyed import stack
@@ -28,7 +28,9 @@ def _streamed_and_polled(tables: Store) -> list[DataFrame]:
 
 def trade_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid streamed and polled trade in one shape, repeats and unwatched markets included."""
-    return stack(_streamed_and_polled(Store(spark, data_dir))).selectExpr(SOURCE, "arrival_no", "item_no", *TRADE_COLUMNS)
+    return stack(_streamed_and_polled(Store(spark, data_dir))).selectExpr(
+        SOURCE, "arrival_no", "item_no", *TRADE_COLUMNS
+    )
 
 
 def trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +82,4 @@ def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct markets and trade ids per week and trailing four weeks, estimated from saved weekly sketches."""
-    store = Store(spark, data_dir).branch()
-    saved = store.replace("weekly_sketches", sketches.weekly_sketches(store.read("trades")))
-    return sketches.trailing_estimates(saved, weeks=4)
+    return sketches.trailing_estimates(archive.sketch_weeks(Store(spark, data_dir).branch()), weeks=4)

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from oddslake.functions.strict_json import document_object, field, is_object_document, object_type, parse_document, parse_object, tagged
+from oddslake.functions import strict_json
 from oddslake.session import spread
 from oddslake.sources.records import declared_fields, decode
 
@@ -20,8 +20,8 @@ ROUTES = {SNAPSHOT: "book", DELTA: "book", TRADE: "trade", LIFECYCLE: "lifecycle
 BOOK_TYPES = (SNAPSHOT, DELTA)
 MESSAGE_TYPES = tuple(ROUTES)
 
-_TEXT = tagged("raw")
-_MESSAGE_TEXT = field(parse_object(_TEXT, object_type(["msg"])), "msg")
+_TEXT = strict_json.tagged("raw")
+_MESSAGE_TEXT = strict_json.field(strict_json.parse_object(_TEXT, strict_json.object_type(["msg"])), "msg")
 
 
 def decode_envelopes(frames: DataFrame, message_fields: Iterable[str] = ("market_ticker",)) -> DataFrame:
@@ -29,18 +29,17 @@ def decode_envelopes(frames: DataFrame, message_fields: Iterable[str] = ("market
 
     All four are null for a rejected frame, which has a `reason` and a `stage` (json or envelope) instead.
     """
-    envelope = object_type(declared_fields(["envelope"]), {"msg": object_type(message_fields)})
-    parsed = spread(frames, "arrival_no").selectExpr("*", "'envelope' AS record_type", f"{parse_document(_TEXT, envelope)} AS doc")
-    parsed = parsed.selectExpr("* EXCEPT (doc)", f"{document_object('doc')} AS fields")
-    # The envelope fails to parse both if the frame is no object and if its message is none.
-    stage = f"""CASE WHEN reason IS NULL THEN NULL
-        WHEN fields IS NULL AND NOT {is_object_document(_TEXT)} THEN 'json' ELSE 'envelope' END"""
-    checked = decode(parsed, ["envelope"], _TEXT, "raw").selectExpr("*", f"{field('fields', 'msg')} AS msg", f"{stage} AS stage")
-    return checked.selectExpr(
+    envelope = strict_json.object_type(declared_fields(["envelope"]), {"msg": strict_json.object_type(message_fields)})
+    documents = spread(frames, "arrival_no").selectExpr("*", f"{strict_json.parse_document(_TEXT, envelope)} AS doc")
+    parsed = documents.selectExpr(
+        *frames.columns, "'envelope' AS record_type", f"{strict_json.document_object('doc')} AS fields"
+    )
+    return decode(parsed, ["envelope"], _TEXT, "raw").selectExpr(
         *frames.columns,
-        *(f"IF(reason IS NULL, {c}, NULL) AS {c}" for c in ("frame_type", "sid", "seq", "msg", "unlisted")),
-        "stage",
-        "reason",
+        *(f"IF(reason IS NULL, {column}, NULL) AS {column}" for column in ("frame_type", "sid", "seq", "unlisted")),
+        f"IF(reason IS NULL, {strict_json.field('fields', 'msg')}, NULL) AS msg",
+        f"IF(reason IS NULL, NULL, IF({strict_json.is_object_document(_TEXT)}, 'envelope', 'json')) AS stage",
+        "IF(fields IS NULL, 'the frame and its msg must be JSON objects', reason) AS reason",
     )
 
 

@@ -8,8 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddslake.functions import let
-from oddslake.functions.strict_json import as_object, as_string, document_object, field, is_object_document, object_type, parse_document, tagged, untagged
+from oddslake.functions import let, strict_json
 from oddslake.session import spread
 from oddslake.sources.records import declared_fields, decode
 
@@ -31,8 +30,9 @@ class Endpoint(NamedTuple):
     def body(self) -> str:
         """SQL for a page's cursor and the text of its items, or null if the page has another shape."""
         nested = {self.body_field: "array<string>"} if self.is_list else None
-        parsed = parse_document("text", object_type(["cursor", self.body_field], nested))
-        cursor, content = (field(document_object("doc"), name) for name in ("cursor", self.body_field))
+        parsed = strict_json.parse_document("text", strict_json.object_type(["cursor", self.body_field], nested))
+        page = strict_json.document_object("doc")
+        cursor, content = strict_json.field(page, "cursor"), strict_json.field(page, self.body_field)
         items = content if self.is_list else f"IF({content} IS NULL, NULL, array({content}))"
         return let("doc", parsed, f"named_struct('cursor', {cursor}, 'items', {items})")
 
@@ -67,13 +67,14 @@ def decode_pages(pages: DataFrame, record_types: Sequence[str] = ITEM_TYPES) ->
         f"WHEN {e.matches} THEN struct('{e.record_type}' AS record_type, {e.is_list} AS is_list, {e.body} AS body)"
         for e in endpoints
     )
-    parsed = spread(pages, "arrival_no").selectExpr("*", f"{tagged('raw')} AS text").selectExpr("*", f"inline(array(CASE {described} END))")
+    texts = spread(pages, "arrival_no").selectExpr("*", f"{strict_json.tagged('raw')} AS text")
+    parsed = texts.selectExpr("*", f"inline(array(CASE {described} END))")
     return parsed.selectExpr(
         *pages.columns,
         "record_type",
         "is_list IS TRUE AS is_list",
-        f"IF(array_size(body.items) > 0, false, NOT {is_object_document('text')}) AS unreadable",
-        f"nullif({as_string('body.cursor')}, '') AS next_cursor",
+        f"IF(array_size(body.items) > 0, false, NOT {strict_json.is_object_document('text')}) AS unreadable",
+        f"nullif({strict_json.as_string('body.cursor')}, '') AS next_cursor",
         "coalesce(body.items, array()) AS items",
     )
 
@@ -85,16 +86,17 @@ def decode_items(pages: DataFrame, record_types: Sequence[str] = ITEM_TYPES) ->
     does not name its market, so its `ticker` is the one that was asked for.
     """
     items = decode_pages(pages, record_types).selectExpr(
-        "* EXCEPT (raw, items, is_list, next_cursor)", "posexplode(IF(unreadable, array(raw), items)) AS (position, item)"
+        "* EXCEPT (raw, items, is_list, next_cursor)",
+        "posexplode(IF(unreadable, array(raw), items)) AS (position, item)",
     )
-    fields = as_object("IF(unreadable, NULL, item)", object_type(declared_fields(record_types)))
+    fields = strict_json.as_object("IF(unreadable, NULL, item)", strict_json.object_type(declared_fields(record_types)))
     decoded = decode(items.selectExpr("*", f"{fields} AS fields"), record_types, "item", "item").selectExpr(
         "'page' AS source",
         "IF(unreadable, -1, position) AS item_no",
         "* EXCEPT (unreadable, position, item, fields, reason)",
         "CASE WHEN unreadable THEN 'json' WHEN reason IS NOT NULL THEN 'item' END AS stage",
         "IF(unreadable, 'page: must be an object', reason) AS reason",
-        f"CASE WHEN unreadable THEN item WHEN reason IS NOT NULL THEN ltrim({untagged('item')}) END AS raw",
+        f"CASE WHEN unreadable THEN item WHEN reason IS NOT NULL THEN ltrim({strict_json.untagged('item')}) END AS raw",
     )
     if "polled_book" not in record_types:
         return decoded

@@ -210,12 +210,14 @@ def decode(rows: DataFrame, record_types: Sequence[str], text: str, within: str)
         within: A column whose text contains the record's. Without the word null in it, no field is null.
     """
     fields, names = declared_fields(record_types), strict_json.field_names(text)
-    with_defaults = [name for name in record_types if any(field.default for field in RECORDS[name])]
-    may_matter = f"record_type IN ({_quoted(with_defaults)}) AND contains({within}, 'null')" if with_defaults else "false"
+    with_defaults = [name for name in RECORDS if any(field.default for field in RECORDS[name])]
+    may_matter = f"record_type IN ({_quoted(with_defaults)}) AND contains({within}, 'null')"
     named = rows.selectExpr("*", f"IF({may_matter}, {names}, NULL) AS _names_sent")
     typed = named.selectExpr("*", *(f"{_value(field)} AS _{name}" for name, field in fields.items()))
     reason = " ".join(f"WHEN '{name}' THEN {_first_problem(name)}" for name in record_types)
-    listed = " ".join(f"WHEN '{name}' THEN array({_quoted([' ' + f.name for f in RECORDS[name]])})" for name in record_types)
+    listed = " ".join(
+        f"WHEN '{name}' THEN array({_quoted([' ' + f.name for f in RECORDS[name]])})" for name in record_types
+    )
     outputs = [f"_{name} AS {field.column or name}" for name, field in fields.items() if field.used]
     # The columns leave through a generator because filters are not pushed below one. Otherwise every filter on
     # a decoded column would get its own copy of the JSON parse.

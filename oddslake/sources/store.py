@@ -16,11 +16,10 @@ import re
 import threading
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from oddslake.functions.times import week_start
-from oddslake.operators.keyed import last_per, stack
+from oddslake.operators.keyed import last_per, stack, summarize
 from oddslake.session import configure
 from oddslake.sources.files import Folder
 from oddslake.sources.scratch import scratch_path
@@ -84,7 +83,9 @@ class Store:
     def read_own(self, name: str) -> DataFrame:
         """The rows that were written to this store, without those that it adopted."""
         version, loads = self._loads(name)
-        return self._read_loads(name, version, loads).selectExpr(*self._columns(name)) if loads else self.read(name).limit(0)
+        if not loads:
+            return self.read(name).limit(0)
+        return self._read_loads(name, version, loads).selectExpr(*self._columns(name))
 
     def read_around(self, name: str, rows: DataFrame, margin_us: int = 0) -> DataFrame:
         """At least those rows of a weekly table whose time is within a margin of that of any of `rows`.
@@ -93,9 +94,8 @@ class Store:
         that returns one row per week.
         """
         ts = TABLES[name].weekly_by
-        weekly = rows.groupBy(F.expr(week_start(ts))).agg(F.expr(f"min(unix_micros({ts})) AS low"),
-                                                          F.expr(f"max(unix_micros({ts})) AS high"))
-        weeks = sorted(weekly.select("low", "high").collect())
+        weekly = summarize(rows, [week_start(ts)], low=f"min(unix_micros({ts}))", high=f"max(unix_micros({ts}))")
+        weeks = sorted(weekly.collect())
         step = max(1, math.ceil(len(weeks) / _MAX_TIME_RANGES))
         ranges = [
             (f"timestamp_micros({group[0].low - margin_us})", f"timestamp_micros({group[-1].high + margin_us})")
@@ -192,7 +192,7 @@ class Store:
         return self._read_loads(name, version, [load]).selectExpr(*self._columns(name))
 
 
-def by_week(rows: DataFrame, name: str):
+def by_week(rows: DataFrame, name: str) -> DataFrameWriter:
     """A writer that partitions a weekly table by week and sorts its files by market and time.
 
     Rebalancing gives a quiet week one file and spreads a busy week over as many tasks as its size calls for.

@@ -151,7 +151,9 @@ OPERATIONAL_TABLES = {
         key=("partition_name",),
         revised=True,
     ),
-    "weekly_sketches": Table("week_start date, trade_rows bigint, markets binary, trade_ids binary", ("week_start",)),
+    "weekly_sketches": Table(
+        "week_start date, trade_rows bigint, markets binary, trade_ids binary", key=("week_start",), revised=True
+    ),
 }
 
 _HELD_BOOKS = Table(f"market_id bigint, {_ORIGIN}, {_BOOK}, batch_no bigint", key=("market_id",))

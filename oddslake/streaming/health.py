@@ -55,7 +55,9 @@ def request_health(store: Store, records: DataFrame, look_back_minutes: int = LO
     return each_batch(store, "request_health", records, handle)
 
 
-def market_silences(store: Store, frames: DataFrame, stale_after_seconds: int = STALE_AFTER_SECONDS) -> DataStreamWriter:
+def market_silences(
+    store: Store, frames: DataFrame, stale_after_seconds: int = STALE_AFTER_SECONDS
+) -> DataStreamWriter:
     """Keep in `silences` an alarm for each time that an open market sent no book message for too long.
 
     The stream's state is one session per spell of activity. Other frames form the sessions of a null ticker and

@@ -9,6 +9,7 @@ from oddslake.functions.times import MINUTE_US
 from oddslake.jobs.books import hold_books, set_aside_late
 from oddslake.jobs.intake import admitted, current_watch_list
 from oddslake.operators import books, feed, trade_history, trades
+from oddslake.operators.keyed import look_up
 from oddslake.sources.frames import BOOK_TYPES, LIFECYCLE, TRADE, decode_frames
 from oddslake.sources.records import valid
 from oddslake.sources.scratch import stage
@@ -48,7 +49,7 @@ def trade_candles(store: Store, frames: DataFrame) -> DataStreamWriter:
             store.append("candle_trades", trades.distinct_trades(arrived), times_of=arrived)
             minute = "date_trunc('minute', event_ts) AS minute"
             nearby = store.read_around("candle_trades", arrived, MINUTE_US).selectExpr("*", minute)
-            touched = nearby.join(arrived.selectExpr("ticker", minute).distinct(), ["ticker", "minute"], "left_semi")
+            touched = look_up(nearby, arrived.selectExpr("ticker", minute).distinct(), ["ticker", "minute"])
             store.revise("minute_candles", trade_history.candles(touched, "ticker", "minute", "arrival_no"))
 
     return each_batch(store, "trade_candles", frames, handle)
@@ -62,7 +63,9 @@ def trade_quotes(store: Store, frames: DataFrame) -> DataStreamWriter:
         with admitted(store, decode_frames(batch, [*BOOK_TYPES, TRADE]), watch) as records:
             held = store.read("quote_books") if store.exists("quote_books") else None
             messages = books.book_messages(records)
-            arrived = trades.normalize_trades(records).select("market_id", *POSITION, *trades.TRADE_KEY, "ticker", "yes_price")
+            arrived = trades.normalize_trades(records).select(
+                "market_id", *POSITION, *trades.TRADE_KEY, "ticker", "yes_price"
+            )
             quoted = trades.distinct_trades(books.quotes_at(arrived, messages, held))
             store.append("quoted_trades", quoted, times_of=arrived)
             if held is not None:

@@ -25,7 +25,9 @@ def landed_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(LANDED_TABLES[name].ddl).parquet(f"{folder}/{name}.parquet")
 
 
-def each_batch(store: Store, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+def each_batch(
+    store: Store, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
     """A writer that hands every micro-batch to `handle`, and keeps its offsets in the store under the given name.
 
     Spark repeats a batch that it had not finished, so `handle` must change nothing when it sees one again.

@@ -18,13 +18,31 @@ EVENTS = ["E1", "E2", "E3", "E4", "E5", "E6", "E7"]
 STORED = ["HOT", "M2", "M3", "m3", "Ünï-4", "M5", "M6", "M7", "M8", "\U0001f3ae", "Ｍ11", "M'12"]
 TICKERS = [*STORED, "NEW1", "NEW2", "NEW3", " hot ", ""]
 TEAMS = ["Ants", " ants ", "Bees", "İris", "Crows", "Deer", "Eels", "Föxes", "FÖXES", "", None]
-STATUSES = ["active", "active", "open", "initialized", "inactive", "closed", "finalized", "finalized", "Active", "", None]
+STATUSES = [
+    "active", "active", "open", "initialized", "inactive", "closed", "finalized", "finalized", "Active", "", None
+]
 RESULTS = ["yes", "yes", "no", "no", "YES", "scalar", "unknown", "", None]
 
 # Values of every JSON type that replace a field at random. Some happen to be valid for the field that they hit.
 ODD_VALUES = [
     *(None, True, 0, 7, -1, 1.0, 0.5, 2**63, 253402300800, 253402300799999, 253402300800000),
-    *("", " ", "7", "007", "-7", "abc", "1e2", "NaN", " 1", "1\n", "true", "0.00004", "-0.001", "0.12345", "999999.99995"),
+    *(
+        "",
+        " ",
+        "7",
+        "007",
+        "-7",
+        "abc",
+        "1e2",
+        "NaN",
+        " 1",
+        "1\n",
+        "true",
+        "0.00004",
+        "-0.001",
+        "0.12345",
+        "999999.99995",
+    ),
     *("9999999999.995", "2025-12-24", "2025-12-24T18:00:00", "2025-02-30T00:00:00Z", "2025-12-24T18:00+05:30"),
     *([], [[]], [None], ["a"], ["a", 1], [{}], [{}, None], [["0.5", "1"], None], [["0.5", 1]], [["0.5", ""]]),
     *([["0.5", "1", "2"]], [["0.5", "1"], ["0.50", "0"]], {}, {"a": {"b": 1}}),
@@ -39,13 +57,17 @@ class _Maker(random.Random):
         return pool[0] if self.random() < 0.4 else self.choice(pool)
 
     def time(self, hours=6):
-        return NOW + timedelta(minutes=5 * self.randint(-12 * hours, 4 * hours), microseconds=self.one(0, 0, 0, 1, -1, 500_000))
+        return NOW + timedelta(
+            minutes=5 * self.randint(-12 * hours, 4 * hours), microseconds=self.one(0, 0, 0, 1, -1, 500_000)
+        )
 
     def fact_time(self):
         return self.time() - timedelta(days=self.one(*[0] * 12, 1, 1, 7, 21, 359, 366, 1094, 1096, 1102, -6, -40))
 
     def millis(self):
-        return self.one(0, *[int(NOW.timestamp()) * 1000 + 400 * self.randint(0, 12) + 60_000 * self.randint(0, 2)] * 20)
+        return self.one(
+            0, *[int(NOW.timestamp()) * 1000 + 400 * self.randint(0, 12) + 60_000 * self.randint(0, 2)] * 20
+        )
 
     def price(self):
         return self.one("0.01", "0.40", "0.4000", "0.45", "0.5", "0.55", "0.60", "0.99", "1.25")
@@ -111,13 +133,19 @@ class _Maker(random.Random):
         timed = {"open_time": self.one(None, self.time().isoformat()), "close_time": self.time().isoformat()}
         if kind == "series":
             tags = self.one(["Esports"], ["x", "Video games"], ["esports"], [])
-            record = shared | {"ticker": self.choice(SERIES), "tags": tags, "settlement_sources": self.one(None, [], [{"u": 1}])}
+            record = shared | {
+                "ticker": self.choice(SERIES), "tags": tags, "settlement_sources": self.one(None, [], [{"u": 1}])
+            }
         elif kind in ("events", "event"):
             parents = {"event_ticker": self.choice(EVENTS[:-1]), "series_ticker": self.one(*SERIES, "S9", "")}
             record = shared | timed | parents | {"status": self.one("open", "open", "closed"), "markets": []}
         elif kind == "markets":
             parents = {"event_ticker": self.choice(EVENTS), "series_ticker": self.one(*SERIES, "S9", "", None, None)}
-            quotes = {"last_price_dollars": self.one(self.price(), ""), "yes_bid_dollars": self.price(), "volume_fp": self.qty()}
+            quotes = {
+                "last_price_dollars": self.one(self.price(), ""),
+                "yes_bid_dollars": self.price(),
+                "volume_fp": self.qty(),
+            }
             state = {"ticker": self.hot(TICKERS), "status": self.choice(STATUSES), "result": self.choice(RESULTS)}
             record = shared | timed | parents | quotes | state
         elif kind == "trades":
@@ -131,7 +159,9 @@ class _Maker(random.Random):
     def frames(self, count):
         seq = {}
         for arrival_no in sorted(self.sample(range(3 * count), count)):
-            kind = self.one(*["orderbook_delta"] * 7, "orderbook_snapshot", "trade", "trade", "market_lifecycle_v2", "TRADE")
+            kind = self.one(
+                *["orderbook_delta"] * 7, "orderbook_snapshot", "trade", "trade", "market_lifecycle_v2", "TRADE"
+            )
             run_id, sid = self.hot([(1, 1), (1, 2), (2, 1), (None, 1), (3, None)])
             seq[run_id, sid] = seq.get((run_id, sid), 0) + self.one(*[1] * 25, 0, 2, 15, -3)
             envelope = {"type": kind, "sid": sid, "seq": seq[run_id, sid], "msg": self.spoil(self.message(kind))}
@@ -141,14 +171,24 @@ class _Maker(random.Random):
     def pages(self, count, arrivals):
         calls = [
             *(("discovery", endpoint) for endpoint in ("/series", "/events", "/markets", "/markets")),
-            *(("backfill", endpoint) for endpoint in ("/series", "/historical/markets", "/markets", "/events/E", "/historical/trades")),
-            *(("metadata", "/markets"), ("sweep", "/markets"), ("sweep", "/unknown"), ("book_poll", "/markets/M/orderbook")),
+            *(
+                ("backfill", endpoint)
+                for endpoint in ("/series", "/historical/markets", "/markets", "/events/E", "/historical/trades")
+            ),
+            *(
+                ("metadata", "/markets"),
+                ("sweep", "/markets"),
+                ("sweep", "/unknown"),
+                ("book_poll", "/markets/M/orderbook"),
+            ),
             *[("trade_poll", "/markets/trades")] * 2,
         ]
         for arrival_no in self.sample(range(arrivals), count):
             caller, endpoint = self.choice(calls)
             name = {"/events/E": "event", "/markets/M/orderbook": "orderbook_fp"}.get(endpoint, endpoint.split("/")[-1])
-            content = [self.item(name) for _ in range(self.one(0, *range(1, 8)))] if name.endswith("s") else self.item(name)
+            content = [
+                self.item(name) for _ in range(self.one(0, *range(1, 8)))
+            ] if name.endswith("s") else self.item(name)
             page_no = self.one(1, 1, 2, 2, 3, self.randint(1, 30))
             body = {name: content, "cursor": self.one(*[f"c{page_no + 1}"] * 8, "c2", "", None)}
             cursor = f"c{page_no}" if page_no > 1 else None
@@ -171,7 +211,9 @@ class _Maker(random.Random):
     def facts(self, count, columns):
         for row_id in self.sample(range(10 * count), count):
             market_id = self.hot(range(len(STORED) + 2))
-            yield {"id": row_id, "market_id": market_id, "event_ts": self.fact_time(), "ingest_ts": self.fact_time()} | columns()
+            yield {
+                "id": row_id, "market_id": market_id, "event_ts": self.fact_time(), "ingest_ts": self.fact_time()
+            } | columns()
 
     def stored_trades(self, count):
         def terms():
@@ -186,11 +228,23 @@ class _Maker(random.Random):
                 "is_block_trade": self.one(True, False, False),
             } | ({"event_ts": datetime.fromtimestamp(self.millis() / 1000, UTC)} if self.random() < 0.2 else {})
 
-        before_polls = (t for t in self.facts(count, terms) if t["market_id"] % 2 or t["event_ts"] < NOW + timedelta(seconds=3))
-        return {(trade["trade_id"], trade["event_ts"]): trade for trade in before_polls if trade["event_ts"].year > 1970}.values()
+        before_polls = (
+            t for t in self.facts(count, terms) if t["market_id"] % 2 or t["event_ts"] < NOW + timedelta(seconds=3)
+        )
+        return {
+            (trade["trade_id"], trade["event_ts"]): trade for trade in before_polls if trade["event_ts"].year > 1970
+        }.values()
 
     def requests(self, count):
-        urls = ["/markets?a=1?b", "https://h.example/events/X", "/events/", "http://h?x=/y", "/markets/A/orderbook?d", "", None]
+        urls = [
+            "/markets?a=1?b",
+            "https://h.example/events/X",
+            "/events/",
+            "http://h?x=/y",
+            "/markets/A/orderbook?d",
+            "",
+            None,
+        ]
         for request_no in range(count):
             ts = self.one(self.time(1), self.time(30))
             record = {
@@ -238,8 +292,14 @@ def write_hostile_tables(folder, seed: int) -> str:
         }
 
     def run_record():
-        details = {"env": make.one("demo", "prod", None), "version": make.one("1", None), "host": make.hot(["a", "A", "b", None])}
-        return details | {"run_id": make.randint(1, 25), "kind": make.one("start", "start", "stop", "START"), "ts": make.time(1)}
+        details = {
+            "env": make.one("demo", "prod", None),
+            "version": make.one("1", None),
+            "host": make.hot(["a", "A", "b", None]),
+        }
+        return details | {
+            "run_id": make.randint(1, 25), "kind": make.one("start", "start", "stop", "START"), "ts": make.time(1)
+        }
 
     return write_tables(
         folder,
@@ -247,7 +307,10 @@ def write_hostile_tables(folder, seed: int) -> str:
         rest_pages=make.pages(500, 7500),
         request_records=make.requests(1000),
         run_records=[run_record() for _ in range(90)],
-        market_series=[seen | {"ticker": t, "category": c, "tags": ["a", None]} for t, c in zip(SERIES, ("esports", "Esports", None))],
+        market_series=[
+            seen | {"ticker": t, "category": c, "tags": ["a", None]}
+            for t, c in zip(SERIES, ("esports", "Esports", None))
+        ],
         market_events=[seen | {"ticker": ticker, "series_ticker": make.choice(SERIES)} for ticker in EVENTS[:3]],
         markets=[market(*numbered) for numbered in enumerate(STORED)],
         market_updates=make.facts(400, update),

@@ -42,7 +42,9 @@ def assert_same_rows(actual, expected) -> None:
 
     extra, missing = (sorted(bag.elements(), key=exact_part) for bag in (found - wanted, wanted - found))
     differing = [(a, b) for a, b in zip(extra, missing) if len(a) != len(b) or not all(map(close, a, b))]
-    assert len(extra) == len(missing), f"{len(extra)} extra, e.g. {extra[:2]}; {len(missing)} missing, e.g. {missing[:2]}"
+    assert len(extra) == len(
+        missing
+    ), f"{len(extra)} extra, e.g. {extra[:2]}; {len(missing)} missing, e.g. {missing[:2]}"
     assert not differing, f"{len(differing)} rows differ, e.g. {differing[0]}"
 
 

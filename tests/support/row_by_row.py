@@ -86,7 +86,9 @@ def outcome(record):
     """The result, value and time that a feed message or sweep item settles a market with, or None."""
     if record.type == LIFECYCLE and record["event_type"] == "settled":
         value, time = record["settlement_value"], record["settled_ts"]
-    elif record.type == "market" and pick(record, "caller", "status") == ("sweep", "finalized") and record["result"] is not None:
+    elif record.type == "market" and pick(
+        record, "caller", "status"
+    ) == ("sweep", "finalized") and record["result"] is not None:
         value, time = record["last_price_dollars"], record["close_time"] and record["close_time"].replace(microsecond=0)
     else:
         return None
@@ -126,7 +128,9 @@ class RowByRow:
 
     def feed_route(self):
         routes = {SNAPSHOT: "book", DELTA: "book", TRADE: "trade", LIFECYCLE: "lifecycle", None: "dropped"}
-        return [(e["arrival_no"], routes.get(e["type"], "ignored"), *pick(e, "type", "sid", "seq")) for e in self._envelopes]
+        return [
+            (e["arrival_no"], routes.get(e["type"], "ignored"), *pick(e, "type", "sid", "seq")) for e in self._envelopes
+        ]
 
     def record_quarantine(self):
         bad = [("frame", e, "json" if e.sent is None else "envelope") for e in self._envelopes if not e.fields]
@@ -163,7 +167,11 @@ class RowByRow:
 
     def quality_log(self):
         stored = Counter((event["ts"].date(), event["event_type"]) for event in self._table("quality_events"))
-        found = {"validation": self.record_quarantine, "schema_drift": self.detect_schema_drift, "gap": self.detect_sequence_gaps}
+        found = {
+            "validation": self.record_quarantine,
+            "schema_drift": self.detect_schema_drift,
+            "gap": self.detect_sequence_gaps,
+        }
         new = Counter((row[-1].date(), kind) for kind, rows in found.items() for row in rows())
         return [(*key, stored[key], new[key]) for key in stored | new]
 
@@ -177,15 +185,20 @@ class RowByRow:
         for ticker, frames in grouped(self._valid(*MESSAGE_TYPES), lambda m: m.ticker).items():
             if ticker not in self._markets:
                 types, times = Counter(m.type for m in frames), [m["received_ts"] for m in frames]
-                near = min((t for t in self._markets if t.strip(" ").upper() == ticker.strip(" ").upper()), default=None)
-                yield ticker, types[SNAPSHOT] + types[DELTA], types[TRADE], types[LIFECYCLE], min(times), max(times), near
+                near = min(
+                    (t for t in self._markets if t.strip(" ").upper() == ticker.strip(" ").upper()), default=None
+                )
+                yield ticker, types[SNAPSHOT] + types[DELTA], types[TRADE], types[LIFECYCLE], min(times), max(
+                    times
+                ), near
 
     def resolve_markets(self):
         groups = grouped(self._watched(*MESSAGE_TYPES), lambda m: (m.ticker, self._id(m), m.type))
         return [(*key, len(frames), frames[-1]["arrival_no"]) for key, frames in groups.items()]
 
     def lifecycle_decode(self):
-        fields = "event_type received_ts open_ts close_ts determination_ts settled_ts result settlement_value is_deactivated"
+        times = "received_ts open_ts close_ts determination_ts settled_ts"
+        fields = f"event_type {times} result settlement_value is_deactivated"
         return [(m["arrival_no"], self._id(m), m.ticker, *pick(m, *fields.split())) for m in self._watched(LIFECYCLE)]
 
     def stream_market_status(self):
@@ -193,7 +206,9 @@ class RowByRow:
         for ticker, frames in grouped(self._watched(LIFECYCLE), lambda m: m.ticker).items():
             status, result, close = pick(self._markets[ticker], "status", "result", "close_time")
             for m in frames:
-                status, result, close = after.get(m["event_type"], status), m["result"] or result, m["close_ts"] or close
+                status, result, close = after.get(
+                    m["event_type"], status
+                ), m["result"] or result, m["close_ts"] or close
             yield ticker, status, result, close, len(frames), frames[-1]["received_ts"]
 
     def channel_progress(self):
@@ -202,7 +217,9 @@ class RowByRow:
         return [(*key, m["seq"], m["received_ts"]) for key, m in last.items()]
 
     def _listings(self):
-        return grouped((page for page in self._pages if page["endpoint"] in LIST_ENDPOINTS), lambda page: page["request_id"])
+        return grouped(
+            (page for page in self._pages if page["endpoint"] in LIST_ENDPOINTS), lambda page: page["request_id"]
+        )
 
     @staticmethod
     def _next_cursor(page):
@@ -274,9 +291,15 @@ class RowByRow:
             yield kind, ticker, seen[-1][1], len(seen), *times, ticker not in stored[kind]
 
     def new_markets(self):
-        new = [(item, series) for item, series in self._found() if item.type == "market" and item.ticker not in self._markets]
+        new = [
+            (item, series)
+            for item, series in self._found()
+            if item.type == "market" and item.ticker not in self._markets
+        ]
         for (item, series), *_ in grouped(new, lambda found: found[0].ticker).values():
-            yield item.ticker, *pick(item, "arrival_no", "received_ts", "event_ticker"), series, *pick(item, "title", "close_time")
+            yield item.ticker, *pick(item, "arrival_no", "received_ts", "event_ticker"), series, *pick(
+                item, "title", "close_time"
+            )
 
     stream_discovery = new_markets
 
@@ -308,36 +331,61 @@ class RowByRow:
         writes = [(item, {name: compact(item[name]) if item[name] else None for name in free_form}) for item in tagged]
         for row in self._upsert("market_series", writes, ()):
             row["tags"] = "|".join(tag for tag in row["tags"] if tag is not None)
-            yield pick(row, "ticker", "title", "category", "tags", "frequency", *free_form, "ingest_ts", "last_seen_ts", "action")
+            yield pick(
+                row,
+                "ticker",
+                "title",
+                "category",
+                "tags",
+                "frequency",
+                *free_form,
+                "ingest_ts",
+                "last_seen_ts",
+                "action",
+            )
 
     def event_upsert(self):
         events = [(item, item["series_ticker"] or item.param("series_ticker")) for item in self._valid("event")]
-        rows = self._upsert("market_events", [(item, {"series_ticker": s}) for item, s in events if s], ["series_ticker"])
+        rows = self._upsert(
+            "market_events", [(item, {"series_ticker": s}) for item, s in events if s], ["series_ticker"]
+        )
         columns = "ticker series_ticker title category status open_time close_time ingest_ts last_seen_ts action"
         return [pick(row, *columns.split()) for row in rows]
 
     def market_upsert(self):
-        parents = {item.ticker: item["series_ticker"] for item in reversed(self._valid("event")) if item["series_ticker"]}
+        parents = {
+            item.ticker: item["series_ticker"] for item in reversed(self._valid("event")) if item["series_ticker"]
+        }
         parents |= {row["ticker"]: row["series_ticker"] for row in self._table("market_events") if row["series_ticker"]}
         writes = [
             (item, {"series_ticker": series, "id": 1 + int(hashlib.sha256(item.ticker.encode()).hexdigest()[:15], 16)})
             for item in self._valid("market", callers=["discovery", "metadata", "backfill"])
             if (series := item["series_ticker"] or parents.get(item["event_ticker"]))
         ]
-        columns = "ticker id event_ticker series_ticker title status result open_time close_time ingest_ts last_seen_ts action"
+        times = "open_time close_time ingest_ts last_seen_ts"
+        columns = f"ticker id event_ticker series_ticker title status result {times} action"
         return [pick(row, *columns.split()) for row in self._upsert("markets", writes, ["id", "event_ticker"])]
 
     def metadata_poll(self):
         return [
-            (*item.position, self._id(item), item.ticker, *pick(item, "received_ts", "status", "result", *PRICES, *SIZES))
+            (
+                *item.position,
+                self._id(item),
+                item.ticker,
+                *pick(item, "received_ts", "status", "result", *PRICES, *SIZES),
+            )
             for item in self._watched("market", callers=["metadata"])
         ]
 
     def _stored_books(self):
         books = {}
         for row in sorted(self._table("orderbook_snapshots"), key=lambda row: pick(row, "ingest_ts", "id")):
-            levels = {side: [pick(level, "price", "qty") for level in row[f"{side}_bids"] if level] for side in ("yes", "no")}
-            books[self._tickers.get(row["market_id"])] = {s: dict(p for p in levels[s] if None not in p) for s in levels}
+            levels = {
+                side: [pick(level, "price", "qty") for level in row[f"{side}_bids"] if level] for side in ("yes", "no")
+            }
+            books[self._tickers.get(row["market_id"])] = {
+                s: dict(p for p in levels[s] if None not in p) for s in levels
+            }
         return books
 
     @staticmethod
@@ -359,7 +407,9 @@ class RowByRow:
     stream_book_history = book_history
 
     def book_history_resume(self):
-        return [self._book_row(*change) for change in self._changes(self._watched(SNAPSHOT, DELTA), self._stored_books())]
+        return [
+            self._book_row(*change) for change in self._changes(self._watched(SNAPSHOT, DELTA), self._stored_books())
+        ]
 
     def book_polled_history(self):
         messages = self._watched(SNAPSHOT, DELTA, "polled_book", callers=["book_poll"])
@@ -370,7 +420,9 @@ class RowByRow:
             if m.type == DELTA:
                 kind, content = "delta", (side_of(m), m["price_dollars"], m["delta_fp"], None, None)
             else:
-                sides = ([[f"{price:.4f}", f"{qty:.2f}"] for price, qty in listed_levels(m, side)] for side in ("yes", "no"))
+                sides = (
+                    [[f"{price:.4f}", f"{qty:.2f}"] for price, qty in listed_levels(m, side)] for side in ("yes", "no")
+                )
                 kind, content = "snapshot", (None, None, None, *map(json.dumps, sides))
             yield source(m), m["arrival_no"], self._id(m), kind, book_time(m), m["received_ts"], *content
 
@@ -378,7 +430,9 @@ class RowByRow:
         books, messages = {}, self._watched(SNAPSHOT, DELTA)
         list(self._changes(messages, books))
         last = {m.ticker: m["arrival_no"] for m in messages}
-        return [(ticker, last[ticker], ladder_text(book["yes"]), ladder_text(book["no"])) for ticker, book in books.items()]
+        return [
+            (ticker, last[ticker], ladder_text(book["yes"]), ladder_text(book["no"])) for ticker, book in books.items()
+        ]
 
     def book_level_lifetimes(self):
         standing = defaultdict(dict)
@@ -429,7 +483,9 @@ class RowByRow:
         return [first for key, (first, *_) in grouped(records, trade_key).items() if key not in known]
 
     def trade_normalize(self):
-        return [(source(t), *t.position, *trade_row(t)) for t in self._valid(TRADE, "polled_trade", callers=["trade_poll"])]
+        return [
+            (source(t), *t.position, *trade_row(t)) for t in self._valid(TRADE, "polled_trade", callers=["trade_poll"])
+        ]
 
     def trade_ingest(self):
         records = self._watched(TRADE, "polled_trade", callers=["trade_poll"])
@@ -440,14 +496,18 @@ class RowByRow:
 
     def trade_backfill(self):
         tickers = {*self._markets, *(row[0] for row in self.settlement_backfill() if row[-1] != "orphan")}
-        records = [t for t in self._valid("polled_trade") if t["endpoint"] == "/historical/trades" and t.ticker in tickers]
+        records = [
+            t for t in self._valid("polled_trade") if t["endpoint"] == "/historical/trades" and t.ticker in tickers
+        ]
         for trade in self._new_trades(records):
             day = trade_key(trade)[1].date()
             yield *trade_row(trade), day - timedelta(days=day.weekday())
 
     def trades_incremental(self):
         stored = self._table("trades")
-        known, by_market = {pick(row, "trade_id", "event_ts") for row in stored}, grouped(stored, lambda row: row["market_id"])
+        known, by_market = {pick(row, "trade_id", "event_ts") for row in stored}, grouped(
+            stored, lambda row: row["market_id"]
+        )
         for ticker, items in grouped(self._watched("polled_trade", callers=["trade_poll"]), lambda t: t.ticker).items():
             before = mark = max((row["event_ts"] for row in by_market[self._markets[ticker]["id"]]), default=None)
             polls, kept = grouped(items, lambda t: t["request_id"]), []
@@ -459,8 +519,12 @@ class RowByRow:
 
     def trade_capture_audit(self):
         terms = ("yes_price_dollars", "no_price_dollars", "count_fp")
-        for ticker, records in grouped(self._valid(TRADE, "polled_trade", callers=["trade_poll"]), lambda t: t.ticker).items():
-            feed, poll = ({t["trade_id"]: t for t in reversed(records) if source(t) == path} for path in ("feed", "poll"))
+        for ticker, records in grouped(
+            self._valid(TRADE, "polled_trade", callers=["trade_poll"]), lambda t: t.ticker
+        ).items():
+            feed, poll = (
+                {t["trade_id"]: t for t in reversed(records) if source(t) == path} for path in ("feed", "poll")
+            )
             both = feed.keys() & poll
             times = sum(trade_key(feed[i]) != trade_key(poll[i]) for i in both)
             values = sum(pick(feed[i], *terms) != pick(poll[i], *terms) for i in both)
@@ -468,7 +532,9 @@ class RowByRow:
                 yield ticker, len(both), len(feed) - len(both), len(poll) - len(both), times, values
 
     def stream_trade_candles(self):
-        trades = sorted(self._new_trades(self._watched(TRADE), against_store=False), key=lambda t: pick(t, "ts_ms", "arrival_no"))
+        trades = sorted(
+            self._new_trades(self._watched(TRADE), against_store=False), key=lambda t: pick(t, "ts_ms", "arrival_no")
+        )
         for key, group in grouped(trades, lambda t: (t.ticker, t["ts_ms"].replace(second=0, microsecond=0))).items():
             prices = [t["yes_price_dollars"] for t in group]
             yield *key, prices[0], max(prices), min(prices), prices[-1], len(group), sum(t["count_fp"] for t in group)
@@ -516,26 +582,42 @@ class RowByRow:
 
     def historical_markets(self):
         return [
-            (item.ticker, item["event_ticker"], series, *pick(item, "status", "result", "last_price_dollars", "endpoint"))
+            (
+                item.ticker,
+                item["event_ticker"],
+                series,
+                *pick(item, "status", "result", "last_price_dollars", "endpoint"),
+            )
             for item, series in self._winners()
         ]
 
     def settlement_backfill(self):
-        events = {*self._by_ticker("market_events"), *(item.ticker for item in self._valid("event", callers=["backfill"]))}
+        events = {
+            *self._by_ticker("market_events"), *(item.ticker for item in self._valid("event", callers=["backfill"]))
+        }
         settled = {self._tickers.get(row["market_id"]) for row in self._table("settlements")}
         for item, series in self._winners():
-            action = "orphan" if item["event_ticker"] not in events else "updated" if item.ticker in settled else "inserted"
+            written = "updated" if item.ticker in settled else "inserted"
+            action = written if item["event_ticker"] in events else "orphan"
             if item["result"]:
-                yield item.ticker, item["event_ticker"], series, *pick(item, "result", "last_price_dollars", "received_ts"), action
+                yield item.ticker, item["event_ticker"], series, *pick(
+                    item, "result", "last_price_dollars", "received_ts"
+                ), action
 
     def settlement_conflicts(self):
         said = [("stored", self._tickers.get(row["market_id"]), row) for row in self._table("settlements")]
-        said += [("feed" if r.type == LIFECYCLE else "sweep", r.ticker, r) for r in self._valid(LIFECYCLE, "market") if outcome(r)]
+        said += [
+            ("feed" if r.type == LIFECYCLE else "sweep", r.ticker, r)
+            for r in self._valid(LIFECYCLE, "market")
+            if outcome(r)
+        ]
         said += [("backfill", item.ticker, item) for item in self._valid("market", callers=["backfill"])]
         words = defaultdict(lambda: dict.fromkeys(("stored", "feed", "sweep", "backfill"), (None, None)))
         for name, ticker, row in said:
             if ticker is not None and row["result"] not in (None, "", "unknown"):
-                words[ticker][name] = pick(row, "result", "settlement_value" if name in ("stored", "feed") else "last_price_dollars")
+                words[ticker][name] = pick(
+                    row, "result", "settlement_value" if name in ("stored", "feed") else "last_price_dollars"
+                )
         for ticker, word in words.items():
             results, values = zip(*word.values())
             conflicts = len(set(results) - {None}) > 1, len(set(values) - {None}) > 1

@@ -150,7 +150,9 @@ class Record:
     def ticker(self):
         if self.type == "polled_book":
             return self.param("ticker")
-        return self["market_ticker" if self.type in MESSAGE_TYPES else "event_ticker" if self.type == "event" else "ticker"]
+        if self.type in MESSAGE_TYPES:
+            return self["market_ticker"]
+        return self["event_ticker" if self.type == "event" else "ticker"]
 
     def param(self, name):
         return (self.landed["params"] or {}).get(name)
@@ -161,8 +163,13 @@ def page_items(page):
     body, endpoint = parse_object(page["raw"]) or {}, page["endpoint"]
     if endpoint in LIST_ENDPOINTS:
         listed = body.get(endpoint.rsplit("/")[-1])
-        return [Record(page, n, LIST_ENDPOINTS[endpoint], item) for n, item in enumerate(listed if type(listed) is list else [])]
-    for pattern, name, record_type in (("/events/[^/]+", "event", "event"), ("/markets/[^/]+/orderbook", "orderbook_fp", "polled_book")):
+        return [
+            Record(page, n, LIST_ENDPOINTS[endpoint], item)
+            for n, item in enumerate(listed if type(listed) is list else [])
+        ]
+    for pattern, name, record_type in (
+        ("/events/[^/]+", "event", "event"), ("/markets/[^/]+/orderbook", "orderbook_fp", "polled_book")
+    ):
         if re.fullmatch(pattern, endpoint) and body.get(name) is not None:
             return [Record(page, 0, record_type, body[name])]
     return []

@@ -21,7 +21,12 @@ ONLY_TRADES = {"names": ("trades",)}
 
 
 def stored_trade(row_id, day):
-    return {"id": row_id, "trade_id": str(row_id), "market_id": 1, "event_ts": datetime.fromisoformat(day).replace(tzinfo=UTC)}
+    return {
+        "id": row_id,
+        "trade_id": str(row_id),
+        "market_id": 1,
+        "event_ts": datetime.fromisoformat(day).replace(tzinfo=UTC),
+    }
 
 
 @pytest.fixture
@@ -84,6 +89,13 @@ def test_late_rows_of_an_archived_week_are_kept_and_join_it_in_the_next_run(stor
     assert places(store) == [(0, True), (1, True), (2, True), (3, False), (9, True)]
 
 
+def test_weekly_summaries_outlive_archiving(store):
+    archive.sketch_weeks(store)
+    archive_weeks(store, NOW, **ONLY_TRADES)
+    shrink_live_tables(store, **ONLY_TRADES)
+    assert rows(archive.sketch_weeks(store).orderBy("week_start"), "trade_rows") == [(1,), (2,), (1,)]
+
+
 def test_views_split_a_table_at_the_manifest(spark, store):
     archive_weeks(store, NOW, **ONLY_TRADES)
     assert {"t_markets", "t_archive_manifest"} <= set(register_views(store, prefix="t_"))
@@ -99,7 +111,10 @@ def test_archive_and_live_tables_hold_every_row_unchanged(spark, data_dir):
         assert_same_rows(Archive(store, name).archived.unionByName(store.read(name)), tables.read(name))
 
 
-FACTS = " UNION ALL ".join(f"SELECT '{name}' AS name, market_id, date_trunc('week', event_ts)::DATE AS week FROM {name}" for name in FACT_TABLES)
+FACTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS name, market_id, date_trunc('week', event_ts)::DATE AS week FROM {name}"
+    for name in FACT_TABLES
+)
 
 
 def test_the_manifest_lists_every_old_week(spark, data_dir):

@@ -61,7 +61,9 @@ def history(make_store, *frames, **tables):
 
 def test_the_rules_of_a_replay(make_store):
     frames = [f | {"raw": f["raw"].replace('"M"', f'"{name}"')} for name, (sent, _) in CASES.items() for f in sent]
-    stored = rows(history(make_store, *frames, markets=[market(*case) for case in enumerate(CASES)]), "market_id", "yes_bids")
+    stored = rows(
+        history(make_store, *frames, markets=[market(*case) for case in enumerate(CASES)]), "market_id", "yes_bids"
+    )
     for number, (name, (_, ladders)) in enumerate(CASES.items()):
         expected = [tuple((Decimal(price), qty) for price, qty in ladder) for ladder in ladders]
         assert [ladder for market_id, ladder in stored if market_id == number] == expected, name
@@ -85,7 +87,9 @@ def test_a_delta_without_a_time_is_timed_by_its_receipt_and_ids_follow_arrival(m
 def test_resuming_starts_from_the_book_stored_last_not_the_latest_by_exchange_time(make_store):
     def stored(row_id, qty, event_ts, ingest_ts):
         ladders = {"yes_bids": [{"price": Decimal("0.5"), "qty": Decimal(qty)}], "no_bids": []}
-        return {"id": row_id, "market_id": 1, "event_ts": event_ts, "ingest_ts": ingest_ts, "checksum": "wrong"} | ladders
+        return {
+            "id": row_id, "market_id": 1, "event_ts": event_ts, "ingest_ts": ingest_ts, "checksum": "wrong"
+        } | ladders
 
     books = [stored(1, 7, at(-50), at(-1)), stored(2, 9, NOW, at(-2))]
     added = history(make_store, delta("0.5", "7"), delta("0.4", "1"), orderbook_snapshots=books)
@@ -122,7 +126,15 @@ def test_deep_books_leave_the_task_in_batches_of_bounded_size(monkeypatch):
 def test_compaction_keeps_every_column_and_is_done_after_one_pass(make_store):
     zero_level = [{"price": Decimal("0.5"), "qty": Decimal(0)}]
     books = [
-        {"id": n, "market_id": 1, "event_ts": NOW, "ingest_ts": at(n), "yes_bids": yes, "no_bids": [], "checksum": str(n)}
+        {
+            "id": n,
+            "market_id": 1,
+            "event_ts": NOW,
+            "ingest_ts": at(n),
+            "yes_bids": yes,
+            "no_bids": [],
+            "checksum": str(n),
+        }
         for n, yes in enumerate([[], [], zero_level, []])
     ]
     store = make_store(orderbook_snapshots=books)

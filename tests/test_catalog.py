@@ -14,7 +14,9 @@ from tests.support.results import assert_same_rows, rows
 
 def test_discovery_reports_each_market_once(make_store):
     markets = [{"ticker": ticker, "event_ticker": event, "status": "active"} for ticker, event in ("AE", "BE", "CF")]
-    events = [{"event_ticker": event, "series_ticker": series, "status": "open"} for event, series in (("E", ""), ("F", "T"))]
+    events = [
+        {"event_ticker": event, "series_ticker": series, "status": "open"} for event, series in (("E", ""), ("F", "T"))
+    ]
     store = make_store(
         **traffic(
             page("discovery", "/markets", {"ticker": "EARLY", "event_ticker": "E", "status": "active"}),
@@ -44,7 +46,9 @@ def test_a_null_overwrites_but_an_event_keeps_its_series(make_store):
     items = [{"event_ticker": "E", "series_ticker": "S", "title": "Final"}, {"event_ticker": "E", "series_ticker": "T"}]
     store = make_store(**traffic(page("discovery", "/events", *items)))
     for action in ("inserted", "updated"):
-        assert rows(upsert_events(store, store.read("rest_pages")), "series_ticker", "title", "action") == [("S", None, action)]
+        assert rows(
+            upsert_events(store, store.read("rest_pages")), "series_ticker", "title", "action"
+        ) == [("S", None, action)]
 
 
 def test_a_market_inherits_its_series_or_is_quarantined(make_store):
@@ -66,9 +70,13 @@ def test_a_merge_in_which_two_tickers_share_an_id_is_not_published(make_store):
 
 
 def test_every_poll_is_logged_once_and_the_last_refreshes_the_market(make_store):
-    polls = [{"ticker": t, "event_ticker": "E", "status": s, "additional_metadata": {}} for t, s in ("Ma", "Ma", "Mb", "Xc")]
+    polls = [
+        {"ticker": t, "event_ticker": "E", "status": s, "additional_metadata": {}} for t, s in ("Ma", "Ma", "Mb", "Xc")
+    ]
     store = make_store(markets=[market()], **traffic(page("metadata", "/markets", *polls)))
     for _ in range(2):
         poll_metadata(store, store.read("rest_pages"))
-    assert sorted(rows(store.read("market_updates"), "status", "additional_metadata")) == [("a", None), ("a", None), ("b", None)]
+    assert sorted(
+        rows(store.read("market_updates"), "status", "additional_metadata")
+    ) == [("a", None), ("a", None), ("b", None)]
     assert rows(store.read("markets"), "ticker", "series_ticker", "status") == [("M", "S", "b")]

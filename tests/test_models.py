@@ -24,14 +24,19 @@ def played(data_dir):
     """Each head-to-head market's two teams and its settled result."""
     sql = """SELECT yes_sub_title, no_sub_title, s.result
         FROM markets m LEFT JOIN settlements s ON s.market_id = m.id WHERE market_type = 'binary'"""
-    named = [((yes or "").strip(" ").lower(), (no or "").strip(" ").lower(), result) for yes, no, result in duck(data_dir, sql).fetchall()]
+    named = [
+        ((yes or "").strip(" ").lower(), (no or "").strip(" ").lower(), result)
+        for yes, no, result in duck(data_dir, sql).fetchall()
+    ]
     return [(yes, no, result) for yes, no, result in named if yes and no and yes != no]
 
 
 def league(make_store, pairs):
     """A store in which the first team of each pair beat the second."""
     return make_store(
-        markets=[market(n, str(n), market_type="binary", yes_sub_title=a, no_sub_title=b) for n, (a, b) in enumerate(pairs)],
+        markets=[
+            market(n, str(n), market_type="binary", yes_sub_title=a, no_sub_title=b) for n, (a, b) in enumerate(pairs)
+        ],
         settlements=[{"market_id": n, "result": "yes"} for n in range(len(pairs))],
     )
 
@@ -47,7 +52,9 @@ def ridge_logistic(features, labels):
 
 
 def assert_optimal_ratings(ratings, data_dir):
-    games = [(yes, no) if result == "yes" else (no, yes) for yes, no, result in played(data_dir) if result in ("yes", "no")]
+    games = [
+        (yes, no) if result == "yes" else (no, yes) for yes, no, result in played(data_dir) if result in ("yes", "no")
+    ]
     names = sorted({team for game in games for team in game})
     signs = np.array([[(team == winner) - (team == loser) for team in names] for winner, loser in games], dtype=float)
     signs = signs.reshape(len(games), len(names))
@@ -78,7 +85,9 @@ def test_team_ratings(spark, data_dir):
 @pytest.mark.parametrize("max_teams_in_vector", [0, 100])
 def test_both_solvers_rate_a_team_that_wins_every_game(make_store, max_teams_in_vector):
     store = league(make_store, [("A", "b"), (" a", "B"), ("a", "c")])
-    assert_optimal_ratings(teams.strength_ratings(store.read("markets"), store.read("settlements"), max_teams_in_vector), store.root)
+    assert_optimal_ratings(
+        teams.strength_ratings(store.read("markets"), store.read("settlements"), max_teams_in_vector), store.root
+    )
 
 
 def test_team_circuits(spark, data_dir):
@@ -109,8 +118,13 @@ def test_the_saved_calibration_beats_overconfident_prices_on_later_markets(make_
     prices = [draw.choice(["0.02", "0.98"]) for _ in range(400)]
     store = make_store(
         markets=[market(n, str(n), close_time=at(n)) for n in range(400)],
-        trades=[{"id": n, "market_id": n, "event_ts": NOW, "yes_price": Decimal(price)} for n, price in enumerate(prices)],
-        settlements=[{"market_id": n, "result": "yes" if (p > "0.5") == (draw.random() < 0.7) else "no"} for n, p in enumerate(prices)],
+        trades=[
+            {"id": n, "market_id": n, "event_ts": NOW, "yes_price": Decimal(price)} for n, price in enumerate(prices)
+        ],
+        settlements=[
+            {"market_id": n, "result": "yes" if (p > "0.5") == (draw.random() < 0.7) else "no"}
+            for n, p in enumerate(prices)
+        ],
     )
     training.calibrate_prices(store, at(200))
     saved = store.read("calibration_model").first()
@@ -148,14 +162,17 @@ def test_tiers_are_never_empty_and_do_not_depend_on_partitioning(spark, books, t
 def latency_errors(data_dir, predictions):
     """The mean absolute log error of the predictions, and of each class's median latency."""
     sql = r"""SELECT DISTINCT request_no, regexp_replace(regexp_replace(regexp_replace(split_part(url, '?', 1),
-            '^https?://[^/]*', ''), '^/markets/[^/]+/orderbook$', '/markets/*/orderbook'), '^/events/[^/]+$', '/events/*'),
-            latency_ms, ts < '2025-12-24 18:00:00'
+            '^https?://[^/]*', ''), '^/markets/[^/]+/orderbook$', '/markets/*/orderbook'),
+            '^/events/[^/]+$', '/events/*'), latency_ms, ts < '2025-12-24 18:00:00'
         FROM request_records WHERE url <> '' AND latency_ms > 0"""
     timed = grouped(duck(data_dir, sql).fetchall(), lambda request: request[3])
     assert_same_rows([row[:3] for row in predictions], [request[:3] for request in timed[False]])
     assert all(expected > 0 and is_slow == (ms > 3 * expected) for *_, ms, expected, is_slow in predictions)
     classes = grouped(timed[True], lambda request: request[1])
-    medians = {name: median_low(request[2] for request in classes[name] or timed[True]) for name in {row[1] for row in predictions}}
+    medians = {
+        name: median_low(request[2] for request in classes[name] or timed[True])
+        for name in {row[1] for row in predictions}
+    }
     errors = [(abs(np.log(ms / expected)), abs(np.log(ms / medians[name]))) for _, name, ms, expected, _ in predictions]
     return np.mean(errors or [(0, 0)], axis=0)
 
@@ -169,9 +186,17 @@ def test_latency_predictions_are_no_worse_than_class_medians(spark, data_dir):
 def test_the_latency_model_learns_that_retries_are_slow(make_store):
     draw = random.Random(1)
     records = [
-        {"request_no": n, "ts": at(n - 3000), "url": url, "retry_count": retries, "latency_ms": round(base * 4**retries * draw.lognormvariate(0, 0.2))}
+        {
+            "request_no": n,
+            "ts": at(n - 3000),
+            "url": url,
+            "retry_count": retries,
+            "latency_ms": round(base * 4**retries * draw.lognormvariate(0, 0.2)),
+        }
         for n in range(4000)
-        for (url, base), retries in [(draw.choice([("/series", 500), (f"/events/E{n}", 40)]), int(draw.random() < 0.25))]
+        for (url, base), retries in [
+            (draw.choice([("/series", 500), (f"/events/E{n}", 40)]), int(draw.random() < 0.25))
+        ]
     ]
     store = make_store(request_records=[*records, {"request_no": -1, "ts": NOW, "url": "/unseen", "latency_ms": 100}])
     error, baseline = latency_errors(store.root, rows(training.model_latency(store, NOW)))
@@ -184,16 +209,29 @@ def test_only_the_stretches_with_a_made_up_fault_are_flagged(spark, make_store):
         return [{"price": Decimal(price), "qty": Decimal(1)}]
 
     history = [
-        {"id": n, "market_id": n % 3, "event_ts": ts, "ingest_ts": ts, "yes_bids": level("0.49"), "no_bids": level("0.49")}
+        {
+            "id": n,
+            "market_id": n % 3,
+            "event_ts": ts,
+            "ingest_ts": ts,
+            "yes_bids": level("0.49"),
+            "no_bids": level("0.49"),
+        }
         for n in range(900)
         for ts in [at(-100 * (n + 1))]
     ]
-    calm = [(300 * n, delta("0.49", str(n + 2), ticker=ticker)) for n in range(30) for ticker in ("CALM", "STORM", "CROSS")]
+    calm = [
+        (300 * n, delta("0.49", str(n + 2), ticker=ticker)) for n in range(30) for ticker in ("CALM", "STORM", "CROSS")
+    ]
     storm = [(1800 + 5 * n, delta("0.48", str(n + 1), ticker="STORM")) for n in range(360)]
     lost_delete = [(4500, delta("0.90", "1", ticker="CROSS")), (5399, delta("0.90", "0", ticker="CROSS"))]
-    frames = [frame | {"received_ts": at(s)} for s, frame in sorted(calm + storm + lost_delete, key=lambda timed: timed[0])]
+    frames = [
+        frame | {"received_ts": at(s)} for s, frame in sorted(calm + storm + lost_delete, key=lambda timed: timed[0])
+    ]
     markets = [market(*numbered) for numbered in enumerate(["CALM", "STORM", "CROSS"])]
-    flagged = models.feed_anomaly_detection(spark, make_store(markets=markets, orderbook_snapshots=history, **traffic(*frames)).root)
+    flagged = models.feed_anomaly_detection(
+        spark, make_store(markets=markets, orderbook_snapshots=history, **traffic(*frames)).root
+    )
     assert sorted(rows(flagged, "ticker", "from_ts", "to_ts", "symptom")) == [
         ("CROSS", at(4500), at(5400), "spread"),
         ("STORM", at(1800), at(3600), "rate"),
@@ -215,8 +253,12 @@ def test_repair_recovers_the_books_behind_held_out_deltas(spark, make_store):
         levels = [[p, q] for p, q in book.items() if q != "0"]
         frames.append(delta(price, qty, seq=seq) if seq % 20 else snapshot(levels, seq=seq))
     complete = traffic(*frames)["feed_frames"]
-    lossy = make_store(markets=[market()], feed_frames=[f for f in complete if "snapshot" in f["raw"] or draw.random() > 0.03])
-    true_books, rebuilt_books = (RowByRow(s.root).book_history() for s in (make_store(markets=[market()], feed_frames=complete), lossy))
+    lossy = make_store(
+        markets=[market()], feed_frames=[f for f in complete if "snapshot" in f["raw"] or draw.random() > 0.03]
+    )
+    true_books, rebuilt_books = (
+        RowByRow(s.root).book_history() for s in (make_store(markets=[market()], feed_frames=complete), lossy)
+    )
 
     def standing(books, arrival_no):
         return [book[4] for book in books if book[0] <= arrival_no][-1]
@@ -230,13 +272,21 @@ def test_repair_recovers_the_books_behind_held_out_deltas(spark, make_store):
 
 
 def test_in_an_outage_a_trade_dates_the_change_that_a_poll_reveals(spark, make_store):
-    poll = page("book_poll", "/markets/M/orderbook", ticker="M") | {"raw": json.dumps({"orderbook_fp": {"yes_dollars": [["0.5", "1"]]}})}
-    store = make_store(markets=[market()], **traffic(snapshot([["0.6", "1"], ["0.5", "1"]]), trade("t", 0, "0.6"), poll))
-    assert rows(models.book_gap_repair(spark, store.root)) == [("M", 2, at(2), "trade", 1, 3, '[["0.5000", "1.00"]]', "[]")]
+    poll = page("book_poll", "/markets/M/orderbook", ticker="M") | {
+        "raw": json.dumps({"orderbook_fp": {"yes_dollars": [["0.5", "1"]]}})
+    }
+    store = make_store(
+        markets=[market()], **traffic(snapshot([["0.6", "1"], ["0.5", "1"]]), trade("t", 0, "0.6"), poll)
+    )
+    assert rows(models.book_gap_repair(spark, store.root)) == [
+        ("M", 2, at(2), "trade", 1, 3, '[["0.5000", "1.00"]]', "[]")
+    ]
 
 
 def test_repairs_lie_before_what_confirms_them(spark, data_dir):
     repaired = rows(models.book_gap_repair(spark, data_dir), "ticker", "arrival_no", "confirmed_no")
     assert len({row[:2] for row in repaired}) == len(repaired)
     assert all(arrival_no <= confirmed_no for _, arrival_no, confirmed_no in repaired)
-    assert {row[0] for row in repaired} <= {ticker for (ticker,) in rows(Store(spark, data_dir).read("markets"), "ticker")}
+    assert {row[0] for row in repaired} <= {
+        ticker for (ticker,) in rows(Store(spark, data_dir).read("markets"), "ticker")
+    }

@@ -37,8 +37,12 @@ def test_rate_limit_thresholds_are_strict(spark):
 
 
 def test_the_look_back_includes_both_ends_and_counts_a_request_once(make_table):
-    attempts = [(1, -3600.000001, 500), (2, -3600, 429), (2, -3600, 429), (3, -5, None), (4, 0, 399), (5, 0.000001, 500)]
-    records = make_table("request_records", [{"request_no": n, "ts": at(s), "status_code": code} for n, s, code in attempts])
+    attempts = [
+        (1, -3600.000001, 500), (2, -3600, 429), (2, -3600, 429), (3, -5, None), (4, 0, 399), (5, 0.000001, 500)
+    ]
+    records = make_table(
+        "request_records", [{"request_no": n, "ts": at(s), "status_code": code} for n, s, code in attempts]
+    )
     assert rows(health.recent_requests(records, CYCLE)) == [(3, 1, 1)]
 
 
@@ -66,15 +70,21 @@ def test_missing_partitions_are_named_by_iso_year(make_store):
 def test_a_healthy_store_logs_six_results_and_raises_nothing(make_store):
     store = make_store(**dict.fromkeys(FACT_TABLES, [{"event_ts": datetime(2025, 12, 29, tzinfo=UTC)}]))
     assert rows(monitor.raise_alerts(store, CYCLE)) == []
-    names = ["api_failure_rate", "rate_limit_hits", "stale_markets", "ingestion_lag", "missing_partitions", "schema_drift"]
-    assert rows(store.read("health_log").orderBy("check_no"), "name", "ok", "level") == [(n, True, "warning") for n in names]
+    names = [
+        "api_failure_rate", "rate_limit_hits", "stale_markets", "ingestion_lag", "missing_partitions", "schema_drift"
+    ]
+    assert rows(
+        store.read("health_log").orderBy("check_no"), "name", "ok", "level"
+    ) == [(n, True, "warning") for n in names]
 
 
 def test_alert_texts_are_cut_to_what_the_webhook_takes(spark):
     results = spark.range(1).selectExpr(
         "repeat('n', 300) AS name", "'' AS ticker", "false AS ok", "'odd' AS level", "repeat('m', 5000) AS message"
     )
-    assert rows(health.alerts(results), "title", "description", "colour") == [("[ODD] " + "n" * 250, "m" * 4096, 0xAAAAAA)]
+    assert rows(health.alerts(results), "title", "description", "colour") == [
+        ("[ODD] " + "n" * 250, "m" * 4096, 0xAAAAAA)
+    ]
 
 
 def test_the_service_survives_a_failed_cycle_and_repeats_its_alerts(make_store):
@@ -89,4 +99,6 @@ def test_the_service_survives_a_failed_cycle_and_repeats_its_alerts(make_store):
         return Cycle(as_of)
 
     monitor.serve(store, next_cycle, stop, interval_seconds=0)
-    assert sorted(rows(store.read("alerts"), "as_of", "title")) == [(ts, "[ERROR] missing_partitions") for ts in (NOW, at(60))]
+    assert sorted(rows(store.read("alerts"), "as_of", "title")) == [
+        (ts, "[ERROR] missing_partitions") for ts in (NOW, at(60))
+    ]

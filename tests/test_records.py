@@ -29,7 +29,10 @@ def test_frames_are_rejected_at_the_first_stage_that_fails(make_table):
         ('{"type":"x","msg":{"market_ticker":[tru],"side":"yes"}}', "json"),
         *((raw, "envelope") for raw in ("{}", '{"type":7}', '{"Type":"x"}', '{"type":"x","type":null}')),
         *((f'{{"type":"x","seq":{seq}}}', "envelope") for seq in ("1.0", "1e3", "true", '"-1"', '""', 2**63)),
-        *((json.dumps({"type": "orderbook_delta", "msg": m}), "envelope") for m in (None, [], 7, "", json.dumps(message))),
+        *(
+            (json.dumps({"type": "orderbook_delta", "msg": m}), "envelope")
+            for m in (None, [], 7, "", json.dumps(message))
+        ),
         ('{"type":"trade"}', "message"),
         *((delta(price, "1"), "message") for price in (0.5, "", "abc", "1e-1", " 0.5", "NaN", "999999.99995")),
         *((snapshot(yes=levels), "message") for levels in (None, "[]", [["0.5"]], [["0.5", 1]], [["0.5", "1"], None])),
@@ -88,7 +91,9 @@ def test_asking_for_one_type_loses_no_frame_of_it(make_table):
 
 def test_routing_looks_at_the_envelope_only(make_table):
     frames = landed(make_table, delta("abc", "1"), '{"type":"trade"}', '{"type":"TRADE"}', '{"type":"trade","sid":"x"}')
-    assert rows(route_frames(frames).orderBy("arrival_no"), "route") == [("book",), ("trade",), ("ignored",), ("dropped",)]
+    assert rows(route_frames(frames).orderBy("arrival_no"), "route") == [
+        ("book",), ("trade",), ("ignored",), ("dropped",)
+    ]
 
 
 def test_drift_counts_null_fields_but_not_nested_ones(make_table):

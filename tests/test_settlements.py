@@ -13,7 +13,9 @@ from tests.support.results import assert_same_rows, rows
 
 
 def finalized(ticker, result, event="E", **more):
-    return {"ticker": ticker, "event_ticker": event, "status": "finalized", "result": result, "last_price_dollars": "0.99"} | more
+    return {
+        "ticker": ticker, "event_ticker": event, "status": "finalized", "result": result, "last_price_dollars": "0.99"
+    } | more
 
 
 def test_a_sweep_overwrites_the_feed_but_not_the_first_ingest_time(make_store):

@@ -63,7 +63,9 @@ def test_files_of_a_load_that_was_never_marked_complete_are_not_read(make_store,
 def test_the_newest_revision_wins_before_and_after_compaction(make_store, make_table):
     store = make_store()
     for states in ({"A": "active", "B": "active"}, {"A": None}):
-        store.revise("market_states", make_table("market_states", [{"ticker": t, "status": s} for t, s in states.items()]))
+        store.revise(
+            "market_states", make_table("market_states", [{"ticker": t, "status": s} for t, s in states.items()])
+        )
     assert sorted(rows(store.read("market_states"), "ticker", "status")) == [("A", None), ("B", "active")]
     store.compact("market_states")
     store.revise("market_states", make_table("market_states", [{"ticker": "B", "status": "closed"}]))

@@ -35,7 +35,12 @@ def feed(spark, tmp_path):
 @pytest.mark.parametrize(
     ("module", "job", "sources", "tables"),
     [
-        (ingest, "collector", ("feed_frames", "rest_pages"), (*MARKET_TABLES, "quarantine", "current_books", "discoveries")),
+        (
+            ingest,
+            "collector",
+            ("feed_frames", "rest_pages"),
+            (*MARKET_TABLES, "quarantine", "current_books", "discoveries"),
+        ),
         (markets, "market_status", ("feed_frames",), ("market_states",)),
         (markets, "trade_candles", ("feed_frames",), ("minute_candles",)),
         (markets, "trade_quotes", ("feed_frames",), ("quoted_trades", "quote_books", "quarantine")),
@@ -87,7 +92,11 @@ def test_an_alarm_is_raised_closed_and_withdrawn_as_frames_come(make_store, feed
         ([(delta("0.5", "1"), 1200)], []),
     ]
     for number, (frames, alarms) in enumerate(steps):
-        feed(store, health.market_silences, **traffic(*(f | {"received_ts": at(s)} for f, s in frames), first=10 * number))
+        feed(
+            store,
+            health.market_silences,
+            **traffic(*(f | {"received_ts": at(s)} for f, s in frames), first=10 * number),
+        )
         assert rows(store.read("silences"), "from_ts", "alarm_ts", "to_ts") == alarms
 
 

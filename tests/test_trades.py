@@ -19,7 +19,9 @@ def test_the_first_arrival_of_an_id_and_time_wins(make_store):
     landed = traffic(trade(7, 0, "0.1"), polled(("7", 0, "0.2"), ("7", 0.5, "0.3")), trade("8", 0, ticker="UNWATCHED"))
     store = make_store(markets=[market()], **landed)
     for added in ([(Decimal("0.1"),), (Decimal("0.3"),)], []):
-        assert sorted(rows(ingest_trades(store, store.read("feed_frames"), store.read("rest_pages")), "yes_price")) == added
+        assert sorted(
+            rows(ingest_trades(store, store.read("feed_frames"), store.read("rest_pages")), "yes_price")
+        ) == added
 
 
 def test_a_later_run_starts_from_the_saved_mark(make_store):
@@ -27,7 +29,9 @@ def test_a_later_run_starts_from_the_saved_mark(make_store):
     store = make_store(markets=[market()], **landed)
     poll_trades(store, store.read("rest_pages").where("arrival_no = 1"))
     ingest_trades(store, store.read("feed_frames"))
-    assert rows(poll_trades(store, store.read("rest_pages").where("arrival_no = 2"))) == [("M", 1, 1, 1, 1, at(10.9), at(10.2))]
+    assert rows(
+        poll_trades(store, store.read("rest_pages").where("arrival_no = 2"))
+    ) == [("M", 1, 1, 1, 1, at(10.9), at(10.2))]
     assert rows(store.read("channel_progress"), "channel", "last_ts") == [("poll_trades", at(10.2))]
     assert sorted(rows(store.read("trades"), "trade_id")) == [("a",), ("b",), ("c",), ("newer",)]
 
