@@ -32,7 +32,7 @@ def circuits(markets: DataFrame) -> DataFrame:
     pairs = matchups(markets).selectExpr("greatest(yes_team, no_team) AS team", "least(yes_team, no_team) AS other")
     links = stage(pairs.distinct())
     teams = summarize(_both_ways(links), ["team"], opponents="count(*)")
-    stars = _contract_to_stars(links)
+    stars = _collapse_to_stars(links)
     sizes = summarize(stars, ["other AS circuit"], circuit_teams="count(*) + 1")
     placed = teams.join(stars, "team", "left").selectExpr("team", "coalesce(other, team) AS circuit", "opponents")
     return look_up(placed, sizes, "circuit").select("team", "circuit", "circuit_teams", "opponents")
@@ -42,7 +42,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("inline(array(struct(team, other), struct(other AS team, team AS other)))")
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
+def _collapse_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links, each from a greater to a smaller team, until every team points at its circuit's smallest.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and

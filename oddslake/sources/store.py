@@ -66,26 +66,15 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows. A table that does not exist yet is empty."""
-        table = TABLES[name]
-        version, loads = self._loads(name)
-        parts = [self._read_loads(name, version, loads)] if loads else []
-        if version == 0 and (adopted := self._read_adopted(name)) is not None:
-            if not loads:
-                return adopted
-            parts.append(adopted.selectExpr("*", "-1 AS load"))
-        if not parts:
-            return self.conform(name, self.spark.range(1).limit(0).select())
-        rows = stack(parts)
-        if table.revised and (len(loads) > 1 or len(parts) > 1):
-            rows = last_per(rows, [*table.key, *(["week_start"] if table.weekly_by else [])], ["load"])
-        return rows.selectExpr(*self._columns(name))
+        rows = self._read(name)
+        return self.conform(name, self.spark.range(0).select().limit(0)) if rows is None else rows
 
     def read_own(self, name: str) -> DataFrame:
         """The rows that were written to this store, without those that it adopted."""
         version, loads = self._loads(name)
         if not loads:
             return self.read(name).limit(0)
-        return self._read_loads(name, version, loads).selectExpr(*self._columns(name))
+        return self._read_loads(name, version, loads).drop("load")
 
     def read_around(self, name: str, rows: DataFrame, margin_us: int = 0) -> DataFrame:
         """At least those rows of a weekly table whose time is within a margin of that of any of `rows`.
@@ -168,13 +157,27 @@ class Store:
         base = self._bases.get(name)
         return bool(self._loads(name)[1] or (base and base._was_written(name)))
 
+    def _read(self, name: str) -> DataFrame | None:
+        table = TABLES[name]
+        version, loads = self._loads(name)
+        adopted = self._read_adopted(name) if version == 0 else None
+        if not loads:
+            return adopted
+        rows = self._read_loads(name, version, loads)
+        if adopted is not None:
+            rows = stack([rows, adopted])
+        if table.revised and (len(loads) > 1 or adopted is not None):
+            rows = last_per(rows, [*table.key, *(["week_start"] if table.weekly_by else [])], ["load"])
+            return rows.selectExpr(*self._columns(name))
+        return rows.drop("load")
+
     def _read_adopted(self, name: str) -> DataFrame | None:
         table = TABLES[name]
         if self._folder.exists(f"{name}.parquet"):
             rows = self.spark.read.schema(table.ddl).parquet(f"{self.root}/{name}.parquet")
             return rows.selectExpr("*", f"{week_start(table.weekly_by)} AS week_start") if table.weekly_by else rows
         base = self._bases.get(name)
-        return base.read(name) if base and base.exists(name) else None
+        return base._read(name) if base else None
 
     def _read_loads(self, name: str, version: int, loads: list[int]) -> DataFrame:
         table = TABLES[name]
@@ -189,7 +192,7 @@ class Store:
         writer = by_week(rows, name) if table.weekly_by else rows.write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.root}/{name}/version={version}/load={load}")
-        return self._read_loads(name, version, [load]).selectExpr(*self._columns(name))
+        return self._read_loads(name, version, [load]).drop("load")
 
 
 def by_week(rows: DataFrame, name: str) -> DataFrameWriter:

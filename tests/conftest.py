@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from contextlib import contextmanager, nullcontext
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
@@ -35,6 +36,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "3g")
         .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.ui.explainMode", "simple")
         .config(map=STARTUP_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -69,9 +71,14 @@ def table_folder(spark, table_set, tmp_path_factory):
     return os.path.join(os.environ["TEST_DATA_DIR"], table_set)
 
 
+@pytest.fixture(scope="session")
+def table_settings(spark, table_set):
+    return partial(_tiny_slices, spark) if table_set.startswith("hostile-") else nullcontext
+
+
 @pytest.fixture
-def data_dir(spark, table_set, table_folder):
-    with _tiny_slices(spark) if table_set.startswith("hostile-") else nullcontext():
+def data_dir(table_folder, table_settings):
+    with table_settings():
         yield table_folder
 
 

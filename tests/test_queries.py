@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from oddslake.plans import equivalent_sql, named_queries
@@ -12,18 +14,30 @@ QUERIES = named_queries()
 SQL = equivalent_sql()
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
+def results(request, spark, table_folder, table_settings):
+    """The future result of every selected query. Small Spark jobs mostly wait, so they run side by side."""
+    names = dict.fromkeys(test.callspec.params["name"] for test in request.session.items if test.path == request.path)
+    with table_settings(), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda n: QUERIES[n](spark, table_folder).toArrow(), name) for name in names}
+
+
+@pytest.fixture(scope="module")
 def row_by_row(table_folder):
     return RowByRow(table_folder)
 
 
-@pytest.mark.parametrize("name", sorted(SQL))
-def test_query_equals_its_sql(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), duck(data_dir, SQL[name])
-    assert result.columns == [column for column, *_ in expected.description]
-    assert_same_rows(result, expected.fetchall())
+@pytest.mark.parametrize("name", sorted(QUERY_NAMES))
+def test_query_equals_handling_each_record_in_turn(results, row_by_row, name):
+    result = results[name].result()
+    if name == "record_quarantine":
+        assert all(result["reason"].to_pylist())
+        result = result.drop_columns("reason")
+    assert_same_rows(result.to_pylist(), getattr(row_by_row, name)())
 
 
-@pytest.mark.parametrize("name", QUERY_NAMES)
-def test_query_equals_handling_each_record_in_turn(spark, data_dir, row_by_row, name):
-    assert_same_rows(QUERIES[name](spark, data_dir).drop("reason"), getattr(row_by_row, name)())
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_query_equals_its_sql(results, table_folder, name):
+    result, expected = results[name].result(), duck(table_folder, SQL[name])
+    assert result.column_names == [column for column, *_ in expected.description]
+    assert_same_rows(result.to_pylist(), expected.fetchall())
