@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from oddslake.jobs.intake import admitted, current_watch_list, set_aside
 from oddslake.operators import books, stored_books
 from oddslake.operators.keyed import look_up, stack
-from oddslake.session import in_background
 from oddslake.sources.frames import BOOK_TYPES, decode_frames
 from oddslake.sources.pages import called_by, decode_items
 from oddslake.sources.records import of_type
@@ -34,25 +33,38 @@ def record_books(store: Store, records: DataFrame, watch: DataFrame, batch_no: i
     A stream passes its `batch_no`. The store then also holds every watched market's book in `current_books`, so
     that later batches need not search the history for it.
     """
-    messages = books.book_messages(records)
     holds_books = store.exists("current_books")
     if holds_books:
         seeds = store.read("current_books")
     elif store.exists("orderbook_snapshots"):
         history = store.read("orderbook_snapshots")
         if batch_no is None:
-            history = look_up(history, messages.select("market_id").distinct(), "market_id", "left_semi")
+            history = look_up(history, records.select("market_id").distinct(), "market_id", "left_semi")
         seeds = stage(books.last_stored_books(history))
     else:
         seeds = None
-    late = [lambda: set_aside_late(store, records, seeds, batch_no)] if holds_books and batch_no is not None else []
-    with in_background(store.spark, *late):
-        added = store.append("orderbook_snapshots", books.book_history(messages, seeds), times_of=messages)
+    messages = fresh_messages(store, records, seeds, batch_no if holds_books else None)
+    added = store.append("orderbook_snapshots", books.book_history(messages, seeds), times_of=messages)
     if holds_books or batch_no is not None:
         hold_books(store, "current_books", messages, seeds, watch, batch_no)
     return added
 
 
+def fresh_messages(store: Store, records: DataFrame, seeds: DataFrame | None, batch_no: int | None) -> DataFrame:
+    """The book messages among admitted records that come after their market's seed.
+
+    In a batch job, or a micro-batch that is being repeated, the others were simply loaded before. In a new
+    micro-batch they have come too late to be applied, and are quarantined.
+    """
+    if seeds is None or not books.may_overlap(records, seeds):
+        return books.book_messages(records)
+    marked = stage(books.mark_applied(records, seeds))
+    if batch_no is not None and seeds.where(f"batch_no = {batch_no}").isEmpty():
+        late = of_type(marked, *BOOK_TYPES).where("applied").drop("applied")
+        set_aside(store, late, "order", "the book has moved past this message")
+    return books.book_messages(marked.where("NOT applied"))
+
+
 def hold_books(
     store: Store, name: str, messages: DataFrame, seeds: DataFrame | None, watch: DataFrame, batch_no: int | None
 ) -> None:
@@ -64,12 +76,6 @@ def hold_books(
     store.replace(name, books.closing_books(messages, still_watched).withColumn("batch_no", F.lit(batch_no)))
 
 
-def set_aside_late(store: Store, records: DataFrame, held: DataFrame, batch_no: int) -> None:
-    """Quarantine book messages that come after later ones were applied. A repeat of the same batch is not late."""
-    marked = books.mark_applied(of_type(records, *BOOK_TYPES), held.where(f"NOT batch_no <=> {batch_no}"))
-    set_aside(store, marked.where("applied").drop("applied"), "order", "the book has moved past this message")
-
-
 def compact_books(store: Store) -> DataFrame:
     """Drop the stored books that repeat the one before. Returns the books kept, with how many followed each."""
     snapshots = store.read("orderbook_snapshots")

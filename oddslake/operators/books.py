@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from oddslake.functions.ids import landed_id
@@ -52,8 +53,8 @@ def book_history(messages: DataFrame, seeds: DataFrame | None = None) -> DataFra
 
     Args:
         messages: Rows of `book_messages`, from a staged table because they are read more than once.
-        seeds: The books to start from, one per market, with the position that each has reached. Messages up to
-            that position are skipped. A market without a seed starts empty, and its first message gives a row.
+        seeds: The books to start from, one per market, each at a position before that market's messages.
+            A market without a seed starts empty, and its first message always gives a row.
     """
     books = _replay_in_slices(messages.selectExpr("*", "false AS wanted"), seeds, changes=True)
     return books.selectExpr(
@@ -89,7 +90,7 @@ def quotes_at(probes: DataFrame, messages: DataFrame, seeds: DataFrame | None =
 
 def closing_books(messages: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
     """Each market's book after its last message, with that message's position: the seeds for what follows."""
-    rows = _after_seeds(messages, seeds).selectExpr("*", f"0 AS {SLICE}")
+    rows = messages.selectExpr("*", f"0 AS {SLICE}")
     return _books_after_slices(_with_seeds(rows, seeds)).select("market_id", *POSITION, *SIDES)
 
 
@@ -100,6 +101,11 @@ def last_stored_books(snapshots: DataFrame) -> DataFrame:
     return last.selectExpr("market_id", *POSITION, *CANONICAL_SIDES)
 
 
+def may_overlap(messages: DataFrame, seeds: DataFrame) -> bool:
+    """Whether any seed has reached the first of the messages. Normally none has, which spares `mark_applied`."""
+    return not seeds.where(F.col("arrival_no") >= messages.selectExpr("min(arrival_no)").scalar()).isEmpty()
+
+
 def mark_applied(messages: DataFrame, seeds: DataFrame) -> DataFrame:
     """Add `applied`: whether a message lies at or before the position that its market's seed has reached."""
     position = f"struct({', '.join(POSITION)})"
@@ -108,12 +114,6 @@ def mark_applied(messages: DataFrame, seeds: DataFrame) -> DataFrame:
     return joined.selectExpr(*messages.columns, f"({position} <= _reached) IS TRUE AS applied")
 
 
-def _after_seeds(messages: DataFrame, seeds: DataFrame | None) -> DataFrame:
-    if seeds is None:
-        return messages
-    return mark_applied(messages, seeds).where(f"NOT applied OR kind = {PROBE}").drop("applied")
-
-
 def _with_seeds(sliced: DataFrame, seeds: DataFrame | None, seed_slice: int = 0) -> DataFrame:
     if seeds is None:
         return sliced
@@ -124,7 +124,7 @@ def _with_seeds(sliced: DataFrame, seeds: DataFrame | None, seed_slice: int = 0)
 def _replay_in_slices(messages: DataFrame, seeds: DataFrame | None, changes: bool) -> DataFrame:
     """Replay every market in one shuffle. Each slice of a hot market is replayed apart, from a seed of its own."""
     timeline = Timeline(messages, ["market_id"], POSITION)
-    rows = timeline.sliced(_after_seeds(messages, seeds))
+    rows = timeline.sliced(messages)
     if timeline.has_hot_keys:
         hot = _with_seeds(rows, seeds, seed_slice=-1).where(timeline.is_hot)
         openings = _books_after_slices(hot).where("next_slice IS NOT NULL").selectExpr(

@@ -12,7 +12,7 @@ import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from oddslake.operators.keyed import stack, summarize
 
@@ -76,9 +76,11 @@ class Timeline:
         self._key_hash = f"xxhash64({', '.join(keys)})"
         self._point = f"array({self._key_hash}, {', '.join(numbers)})"
         self.row_count = rows.count()
-        self._cuts = self._find_cuts(rows)
+        cuts = self._find_cuts(rows)
+        self._cuts = sorted(cut.point for cut in cuts)
+        self._hot_values = {cut.leading_key for cut in cuts}
 
-    def _find_cuts(self, rows: DataFrame) -> list[list[int]]:
+    def _find_cuts(self, rows: DataFrame) -> list[Row]:
         """Every so many sampled rows of a key make a cut, so there are about `_MAX_SLICES` at the very most."""
         settings = rows.sparkSession.conf
         unsliced_rows = int(settings.get(UNSLICED_ROWS_SETTING, str(_UNSLICED_ROWS)))
@@ -90,9 +92,10 @@ class Timeline:
         sample = rows.select(*self.keys, *self.order).sample(step / slice_rows, seed=0)
         numbered = sample.selectExpr(
             f"{self._point} AS point",
+            f"{self.keys[0]} AS leading_key",
             f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(self.order)}) AS n",
         )
-        return sorted(row.point for row in numbered.where(f"n % {step} = 0").collect())
+        return numbered.where(f"n % {step} = 0").collect()
 
     @property
     def has_hot_keys(self) -> bool:
@@ -101,9 +104,14 @@ class Timeline:
 
     @property
     def is_hot(self) -> str:
-        """SQL that tells whether a row's key is cut."""
-        hashes = ", ".join(f"{key_hash}L" for key_hash in sorted({cut[0] for cut in self._cuts}))
-        return f"{self._key_hash} IN ({hashes})" if hashes else "false"
+        """SQL that tells whether a row's key is cut. Integer keys are spelt out, so that scans can skip by them."""
+        if not self._cuts:
+            return "false"
+        choices = {self._key_hash: {cut[0] for cut in self._cuts}}
+        if all(isinstance(value, int) for value in self._hot_values):
+            choices[self.keys[0]] = self._hot_values
+        tests = (f"{column} IN ({', '.join(f'{n}L' for n in sorted(numbers))})" for column, numbers in choices.items())
+        return f"({' AND '.join(tests)})"
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the `SLICE` column, which never falls along a key's order."""

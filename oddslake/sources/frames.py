@@ -15,9 +15,9 @@ DELTA = "orderbook_delta"
 TRADE = "trade"
 LIFECYCLE = "market_lifecycle_v2"
 
-# The channel that handles each message type.
-ROUTES = {SNAPSHOT: "book", DELTA: "book", TRADE: "trade", LIFECYCLE: "lifecycle"}
-BOOK_TYPES = (SNAPSHOT, DELTA)
+# The channel that handles each message type, the most frequent type first.
+ROUTES = {DELTA: "book", TRADE: "trade", SNAPSHOT: "book", LIFECYCLE: "lifecycle"}
+BOOK_TYPES = (DELTA, SNAPSHOT)
 MESSAGE_TYPES = tuple(ROUTES)
 
 _TEXT = strict_json.tagged("raw")
@@ -85,4 +85,4 @@ def _may_be(message_types: Sequence[str]) -> str:
     """
     wanted = " OR ".join(f"contains(raw, '{name}')" for name in message_types)
     other = " OR ".join(f"contains(raw, '{name}')" for name in MESSAGE_TYPES if name not in message_types)
-    return f"({other}) IS NOT TRUE OR {wanted} OR contains(raw, concat(chr(92), 'u'))"
+    return f"{wanted} OR ({other}) IS NOT TRUE OR contains(raw, concat(chr(92), 'u'))"

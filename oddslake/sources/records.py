@@ -210,8 +210,13 @@ def decode(rows: DataFrame, record_types: Sequence[str], text: str, within: str)
         within: A column whose text contains the record's. Without the word null in it, no field is null.
     """
     fields, names = declared_fields(record_types), strict_json.field_names(text)
-    with_defaults = [name for name in RECORDS if any(field.default for field in RECORDS[name])]
-    may_matter = f"record_type IN ({_quoted(with_defaults)}) AND contains({within}, 'null')"
+    lacks_a_value = [
+        f"record_type = '{name}' AND {strict_json.field('fields', field.name)} IS NULL"
+        for name in record_types
+        for field in RECORDS[name]
+        if field.default
+    ]
+    may_matter = f"({' OR '.join(lacks_a_value) or 'false'}) AND contains({within}, 'null')"
     named = rows.selectExpr("*", f"IF({may_matter}, {names}, NULL) AS _names_sent")
     typed = named.selectExpr("*", *(f"{_value(field)} AS _{name}" for name, field in fields.items()))
     reason = " ".join(f"WHEN '{name}' THEN {_first_problem(name)}" for name in record_types)
