@@ -23,7 +23,7 @@ from oddslake.operators.requests import LOOK_BACK_MINUTES, TICK_SECONDS
 from oddslake.plans import named_queries
 from oddslake.session import STARTUP_SETTINGS
 from oddslake.sources.store import Store
-from oddslake.sources.tables import TABLES
+from oddslake.sources.tables import LANDED_TABLES, TABLES
 from oddslake.streaming import health, ingest, markets
 from oddslake.streaming.runtime import catch_up, landed_stream, run_until
 
@@ -196,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--after-months", type=int, default=weeks.ARCHIVE_AFTER_MONTHS)
     option("--shrink", action="store_true", help="also write the live tables anew without the archived weeks")
     option = command(_compact)
-    option("tables", nargs="+", choices=TABLES, metavar="TABLE")
+    option("tables", nargs="+", choices=sorted(TABLES.keys() - LANDED_TABLES), metavar="TABLE")
     command(_train, timed)
     option = command(_sql)
     option("statement")

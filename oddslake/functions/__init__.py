@@ -1,6 +1 @@
 """Scalar expressions. Each takes and returns Spark SQL text, for `selectExpr`, `where`, `expr` or your own SQL."""
-
-
-def let(name: str, value: str, body: str) -> str:
-    """Evaluate `value` once, however often `body` refers to it by `name`."""
-    return f"transform(array({value}), {name} -> {body})[0]"

@@ -6,8 +6,6 @@ A book has bids only. A NO bid at p is a YES ask at 1 - p, and the reverse. Exce
 
 from __future__ import annotations
 
-from oddslake.functions import let
-
 PRICE = "decimal(10,4)"
 QUANTITY = "decimal(16,2)"
 LADDER = f"array<struct<price:{PRICE},qty:{QUANTITY}>>"
@@ -27,7 +25,7 @@ def canonical(ladder: str) -> str:
     last_per_price = """transform(
         filter(ranked, (level, i) -> NOT level.price <=> get(ranked, i - 1).price),
         level -> named_struct('price', level.price, 'qty', level.qty))"""
-    return f"IF({in_order}, {ladder}, {let('ranked', ranked, last_per_price)})"
+    return f"IF({in_order}, {ladder}, transform(array({ranked}), ranked -> {last_per_price})[0])"
 
 
 def resting(ladder: str) -> str:
@@ -44,7 +42,8 @@ def best_bid(ladder: str) -> str:
 
 def depth(ladder: str) -> str:
     """The sum of the quantities above zero."""
-    return f"aggregate({resting(ladder)}, 0D, (total, level) -> total + CAST(level.qty AS DOUBLE))"
+    add = "(total, qty) -> CAST(total + greatest(qty, 0) AS decimal(28,2))"
+    return f"aggregate({ladder}.qty, CAST(0 AS decimal(28,2)), {add})"
 
 
 def opposite_price(price: str) -> str:

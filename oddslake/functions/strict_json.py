@@ -48,9 +48,13 @@ def parse_document(tagged_json: str, struct_type: str) -> str:
     return f"from_json({wrapped}, 'values array<{element}>, bad string', {_STRICT})"
 
 
-def document_object(document: str) -> str:
-    """The struct in a parsed document, or null unless its text was exactly one object that fits the type."""
-    return f"IF({document}.bad IS NULL AND get({document}.values, 1).last = 1, {document}.values[0], NULL)"
+def document_object(document: str, fits_anyway: str = "false") -> str:
+    """The struct in a parsed document, or null unless its text was exactly one object that fits the type.
+
+    The parser also complains of a misfit that a repeat of the same name overrides. `fits_anyway` can excuse that.
+    """
+    fits = f"({document}.bad IS NULL OR {fits_anyway}) AND get({document}.values, 1).last = 1"
+    return f"IF({fits}, {document}.values[0], NULL)"
 
 
 def is_object_document(tagged_json: str) -> str:

@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+
+def quoted(names: Iterable[str]) -> str:
+    """Fixed names as a list of SQL literals. They are not escaped, so this is not for values from outside."""
+    return ", ".join(f"'{name}'" for name in names)
+
 
 def first_filled(*texts: str) -> str:
     """The first text that is neither null nor empty, or null."""

@@ -132,7 +132,7 @@ def time_weighted_liquidity(snapshots: DataFrame) -> DataFrame:
         covered_us="sum(stood_us)",
         two_sided_us=two_sided_us,
         mean_spread=f"try_divide(CAST(sum(spread * stood_us) AS DOUBLE), {two_sided_us})",
-        mean_depth="try_divide(sum(depth * stood_us), sum(stood_us))",
+        mean_depth="try_divide(CAST(sum(depth * stood_us) AS DOUBLE), sum(stood_us))",
     )
 
 

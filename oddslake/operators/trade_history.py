@@ -134,10 +134,10 @@ def closing_prices(markets: DataFrame, trades: DataFrame, settlements: DataFrame
 def price_calibration(closing: DataFrame) -> DataFrame:
     """Per series and tenth of the price range, how often `closing_prices` came true, and their Brier score."""
     return summarize(
-        closing,
+        closing.selectExpr("*", "closing_price - IF(settled_yes, 1, 0) AS error"),
         ["series_ticker", "CAST(least(greatest(floor(10 * closing_price), 0), 9) AS INT) AS bucket"],
         market_count="count(*)",
         yes_count="count_if(settled_yes)",
         mean_price="CAST(sum(closing_price) AS DOUBLE) / count(*)",
-        brier="avg(pow(closing_price - IF(settled_yes, 1, 0), 2))",
+        brier="CAST(sum(error * error) AS DOUBLE) / count(*)",
     )

@@ -6,7 +6,7 @@ WITH closing AS (
     QUALIFY row_number() OVER (PARTITION BY m.id ORDER BY t.event_ts DESC, t.id DESC) = 1
 )
 SELECT series_ticker, CAST(least(greatest(floor(10 * price), 0), 9) AS INT) AS bucket, count(*) AS market_count,
-    count(*) FILTER (outcome = 1) AS yes_count, avg(CAST(price AS DOUBLE)) AS mean_price,
-    avg(pow(price - outcome, 2)) AS brier
+    count(*) FILTER (outcome = 1) AS yes_count, sum(price) / count(*) AS mean_price,
+    sum(CAST(price - outcome AS DECIMAL(20, 4)) * (price - outcome)) / count(*) AS brier
 FROM closing
 GROUP BY ALL

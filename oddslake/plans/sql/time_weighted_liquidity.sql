@@ -7,6 +7,6 @@ WITH $books, standing AS (
 SELECT market_id, CAST(sum(stood_us) AS BIGINT) AS covered_us,
     CAST(coalesce(sum(stood_us) FILTER (spread IS NOT NULL), 0) AS BIGINT) AS two_sided_us,
     sum(spread * stood_us) / nullif(two_sided_us, 0) AS mean_spread,
-    sum(CAST(depth AS DOUBLE) * stood_us) / nullif(covered_us, 0) AS mean_depth
+    sum(depth * stood_us) / nullif(covered_us, 0) AS mean_depth
 FROM standing
 GROUP BY market_id

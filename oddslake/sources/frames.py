@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from oddslake.functions import strict_json
+from oddslake.functions.text import quoted
 from oddslake.session import spread
 from oddslake.sources.records import declared_fields, decode
 
@@ -31,8 +32,9 @@ def decode_envelopes(frames: DataFrame, message_fields: Iterable[str] = ("market
     """
     envelope = strict_json.object_type(declared_fields(["envelope"]), {"msg": strict_json.object_type(message_fields)})
     documents = spread(frames, "arrival_no").selectExpr("*", f"{strict_json.parse_document(_TEXT, envelope)} AS doc")
+    last_msg_fits = f"{strict_json.is_object_document(_TEXT)} AND {strict_json.is_object(_MESSAGE_TEXT)}"
     parsed = documents.selectExpr(
-        *frames.columns, "'envelope' AS record_type", f"{strict_json.document_object('doc')} AS fields"
+        *frames.columns, "'envelope' AS record_type", f"{strict_json.document_object('doc', last_msg_fits)} AS fields"
     )
     return decode(parsed, ["envelope"], _TEXT, "raw").selectExpr(
         *frames.columns,
@@ -53,15 +55,16 @@ def route_frames(frames: DataFrame) -> DataFrame:
 def decode_frames(frames: DataFrame, message_types: Sequence[str] = MESSAGE_TYPES) -> DataFrame:
     """One row per frame, with a typed column for every field of the given message types.
 
-    `record_type` is the message type. A rejected frame has a `reason`, a `stage` (json, envelope or message) and
-    its `raw` text. When only some types are asked for, frames that are plainly of the others are left out.
+    `record_type` is the message type, or null if it is none of these. A rejected frame has a `reason`, a `stage`
+    (json, envelope or message) and its `raw` text. When only some types are asked for, frames that are plainly
+    of the others are left out.
     """
     if set(message_types) != set(MESSAGE_TYPES):
         frames = frames.where(_may_be(message_types))
     landed = frames.select("arrival_no", "received_ts", "run_id", "raw")
     messages = decode_envelopes(landed, declared_fields(message_types)).selectExpr(
         "* EXCEPT (frame_type, msg, unlisted, stage, reason)",
-        "frame_type AS record_type",
+        f"IF(frame_type IN ({quoted(message_types)}), frame_type, NULL) AS record_type",
         "msg AS fields",
         "unlisted AS envelope_unlisted",
         "stage AS envelope_stage",

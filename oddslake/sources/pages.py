@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddslake.functions import let, strict_json
+from oddslake.functions import strict_json
 from oddslake.session import spread
 from oddslake.sources.records import declared_fields, decode
 
@@ -26,16 +26,6 @@ class Endpoint(NamedTuple):
         """SQL that tells whether a page is from this endpoint."""
         return rf"endpoint RLIKE r'^({self.pattern})\z'"
 
-    @property
-    def body(self) -> str:
-        """SQL for a page's cursor and the text of its items, or null if the page has another shape."""
-        nested = {self.body_field: "array<string>"} if self.is_list else None
-        parsed = strict_json.parse_document("text", strict_json.object_type(["cursor", self.body_field], nested))
-        page = strict_json.document_object("doc")
-        cursor, content = strict_json.field(page, "cursor"), strict_json.field(page, self.body_field)
-        items = content if self.is_list else f"IF({content} IS NULL, NULL, array({content}))"
-        return let("doc", parsed, f"named_struct('cursor', {cursor}, 'items', {items})")
-
 
 # The exchange's endpoints.
 ENDPOINTS = (
@@ -63,19 +53,27 @@ def decode_pages(pages: DataFrame, record_types: Sequence[str] = ITEM_TYPES) ->
     endpoints = [endpoint for endpoint in ENDPOINTS if endpoint.record_type in record_types]
     if len(endpoints) < len(ENDPOINTS):
         pages = pages.where(" OR ".join(endpoint.matches for endpoint in endpoints))
+    body_type = strict_json.object_type(["cursor", *(endpoint.body_field for endpoint in endpoints)])
+    document = strict_json.parse_document(strict_json.tagged("raw"), body_type)
     described = " ".join(
-        f"WHEN {e.matches} THEN struct('{e.record_type}' AS record_type, {e.is_list} AS is_list, {e.body} AS body)"
+        f"WHEN {e.matches} THEN struct('{e.record_type}' AS record_type, {e.is_list} AS is_list, "
+        f"{strict_json.field('body', e.body_field)} AS content)"
         for e in endpoints
     )
-    texts = spread(pages, "arrival_no").selectExpr("*", f"{strict_json.tagged('raw')} AS text")
-    parsed = texts.selectExpr("*", f"inline(array(CASE {described} END))")
+    parsed = (
+        spread(pages, "arrival_no")
+        .selectExpr("*", f"{document} AS doc")
+        .selectExpr("*", f"{strict_json.document_object('doc')} AS body")
+        .selectExpr("*", f"inline(array(CASE {described} END))")
+    )
+    items = f"CASE WHEN is_list THEN {strict_json.as_list('content')} WHEN content IS NOT NULL THEN array(content) END"
     return parsed.selectExpr(
         *pages.columns,
         "record_type",
         "is_list IS TRUE AS is_list",
-        f"IF(array_size(body.items) > 0, false, NOT {strict_json.is_object_document('text')}) AS unreadable",
-        f"nullif({strict_json.as_string('body.cursor')}, '') AS next_cursor",
-        "coalesce(body.items, array()) AS items",
+        "body IS NULL AS unreadable",
+        f"nullif({strict_json.as_string(strict_json.field('body', 'cursor'))}, '') AS next_cursor",
+        f"coalesce({items}, array()) AS items",
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from oddslake.functions import strict_json
 from oddslake.functions.ladders import EMPTY_LADDER, PRICE, QUANTITY
 from oddslake.functions.strict_json import as_list, as_string, untagged
+from oddslake.functions.text import quoted
 
 
 @dataclass(frozen=True)
@@ -221,7 +222,7 @@ def decode(rows: DataFrame, record_types: Sequence[str], text: str, within: str)
     typed = named.selectExpr("*", *(f"{_value(field)} AS _{name}" for name, field in fields.items()))
     reason = " ".join(f"WHEN '{name}' THEN {_first_problem(name)}" for name in record_types)
     listed = " ".join(
-        f"WHEN '{name}' THEN array({_quoted([' ' + f.name for f in RECORDS[name]])})" for name in record_types
+        f"WHEN '{name}' THEN array({quoted([' ' + f.name for f in RECORDS[name]])})" for name in record_types
     )
     outputs = [f"_{name} AS {field.column or name}" for name, field in fields.items() if field.used]
     # The columns leave through a generator because filters are not pushed below one. Otherwise every filter on
@@ -241,7 +242,7 @@ def valid(decoded: DataFrame, *record_types: str) -> DataFrame:
 
 def of_type(decoded: DataFrame, *record_types: str) -> DataFrame:
     """The records of the given types."""
-    return decoded.where(f"record_type IN ({_quoted(record_types)})")
+    return decoded.where(f"record_type IN ({quoted(record_types)})")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
@@ -251,10 +252,6 @@ def rejected(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _quoted(names: Sequence[str]) -> str:
-    return ", ".join(f"'{name}'" for name in names)
-
-
 def _value(field: Field) -> str:
     sent = strict_json.field("fields", field.name)
     value = field.kind.read.format(v=sent)

@@ -7,11 +7,13 @@ from datetime import UTC, datetime
 from decimal import Decimal
 
 from oddslake.operators.quality import schema_drift
+from oddslake.plans import landing
 from oddslake.sources.frames import TRADE, decode_frames, route_frames
 from oddslake.sources.pages import decode_items
 from oddslake.sources.records import rejected, valid
 from tests.support.made_up import delta, page, snapshot, trade, traffic
-from tests.support.results import rows
+from tests.support.results import assert_same_rows, rows
+from tests.support.row_by_row import RowByRow
 
 
 def landed(make_table, *records):
@@ -48,6 +50,30 @@ def test_frames_are_rejected_at_the_first_stage_that_fails(make_table):
     assert list(zip(cases, rows(decoded, "stage"))) == [(case, (case[1],)) for case in cases]
 
 
+def test_every_cut_and_typo_is_judged_as_a_strict_parser_would(spark, make_store):
+    def damaged(record):
+        text = record["raw"]
+        for position in range(len(text)):
+            yield record | {"raw": text[:position]}
+            for replacement in ("", *'"\\,:{}[]0- '):
+                yield record | {"raw": text[:position] + replacement + text[position + 1 :]}
+
+    series = {"ticker": 'S "1"\\', "tags": ["a"], "settlement_sources": [{"u": None}]}
+    records = [snapshot([["0.5", "1"]], seq=12), trade("é", 0, is_block_trade=True), page("x", "/series", series, {})]
+    folder = make_store(**traffic(*(variant for record in records for variant in damaged(record)))).root
+    expected = RowByRow(folder)
+    assert_same_rows(landing.record_quarantine(spark, folder).drop("reason"), expected.record_quarantine())
+    assert_same_rows(landing.detect_schema_drift(spark, folder), expected.detect_schema_drift())
+
+
+def test_a_repeated_name_keeps_its_last_value_even_if_the_first_is_of_another_type(make_table):
+    frame, listing = delta("0.5", "1"), page("discovery", "/series", {"ticker": "S"})
+    frames = landed(make_table, *(f'{{"msg": {first}, {frame["raw"][1:]}' for first in ("7", "[1]", "null", "{}")))
+    pages = landed(make_table, listing | {"raw": '{"series": {"a": 1}, ' + listing["raw"][1:]})
+    assert rows(decode_frames(frames), "reason", "ticker") == [(None, "M")] * 4
+    assert rows(decode_items(pages), "reason", "ticker") == [(None, "S")]
+
+
 def test_strings_survive_quotes_backslashes_and_spaces(make_table):
     titles = [" padded ", 'say "hi" ', "back\\", '\\" ', '" ', "", "\U0001f3ae\n", '{"a": 1}', "\\u0022"]
     markets = [{"ticker": "M", "event_ticker": "E", "title": t, "additional_metadata": {t: [t, 1]}} for t in titles]
