@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from oddslake.functions.times import literal
@@ -12,7 +13,6 @@ from oddslake.models import activity, calibration, latency
 from oddslake.operators.trade_history import closing_prices
 from oddslake.sources.scratch import stage
 from oddslake.sources.store import Store
-from oddslake.sources.tables import TABLES
 
 log = logging.getLogger(__name__)
 
@@ -41,8 +41,8 @@ def tier_markets(store: Store, tiers: int = 4) -> DataFrame:
     """Cluster the markets by activity, and save the centres for assigning new markets."""
     measured = stage(activity.market_activity(*map(store.read, ("markets", "orderbook_snapshots", "trades"))))
     centres = activity.fit(measured, tiers)
-    rows = [(cluster, *centre) for cluster, centre in enumerate(centres)]
-    store.replace("activity_centres", store.spark.createDataFrame(rows, TABLES["activity_centres"].ddl))
+    axes = {axis: [centre[number] for centre in centres] for number, axis in enumerate(activity.AXES)}
+    store.replace("activity_centres", store.spark.createDataFrame(pa.table({"cluster": range(len(centres))} | axes)))
     return activity.assign(measured, centres)
 
 

@@ -40,13 +40,15 @@ def _points(activity: DataFrame) -> DataFrame:
     return activity.selectExpr("*", *(f"{value} AS {axis}" for axis, value in AXES.items()))
 
 
-def _distances(centres: list[Centre]) -> str:
-    squared = (" + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(AXES, centre)) for centre in centres)
-    return f"array({', '.join(squared)})"
-
-
 def _nearest(centres: list[Centre]) -> str:
-    return f"CAST(array_position({_distances(centres)}, array_min({_distances(centres)})) - 1 AS INT)"
+    """SQL for the `tier` of a point's nearest centre and its squared `distance`.
+
+    The centres are one constant, so every pass reuses the same generated code.
+    """
+    constant = ", ".join("array(" + ", ".join(f"{at}D" for at in centre) + ")" for centre in centres)
+    distance = " + ".join(f"pow({axis} - centre[{number}], 2)" for number, axis in enumerate(AXES))
+    candidate = f"named_struct('distance', {distance}, 'tier', number)"
+    return f"array_min(transform(array({constant}), (centre, number) -> {candidate}))"
 
 
 def _volume_quantile_means(points: DataFrame, tiers: int) -> list[Centre]:
@@ -62,7 +64,7 @@ def _volume_quantile_means(points: DataFrame, tiers: int) -> list[Centre]:
 
 def _farthest_point(points: DataFrame, centres: list[Centre]) -> Centre | None:
     """The point that the centres serve worst, or None if every point lies on one."""
-    worst = f"max(struct(array_min({_distances(centres)}), {', '.join(AXES)}))"
+    worst = f"max(struct({_nearest(centres)}.distance, {', '.join(AXES)}))"
     squared_distance, *point = points.selectExpr(worst).first()[0]
     return tuple(point) if squared_distance > 1e-24 else None
 
@@ -73,9 +75,11 @@ def fit(activity: DataFrame, tiers: int = 4) -> list[Centre]:
     centres, earlier = _volume_quantile_means(points, tiers), None
     while centres:
         # `centres` are the means of the clusters around the `earlier` centres, so this pass tests those clusters.
-        moved = f"count_if({_nearest(centres)} <> {_nearest(earlier)})" if earlier else "count(*)"
-        tallies = summarize(points, [f"{_nearest(centres)} AS tier"], size="count(*)", moved=moved, **_SUMS)
-        clusters = sorted(tallies.collect())
+        before = f"{_nearest(earlier)}.tier" if earlier else "-1"
+        placed = points.selectExpr("*", f"{_nearest(centres)}.tier AS tier", f"{before} AS before")
+        clusters = sorted(
+            summarize(placed, ["tier"], size="count(*)", moved="count_if(tier <> before)", **_SUMS).collect()
+        )
         if sum(cluster.moved for cluster in clusters) <= _SETTLED_SHARE * sum(cluster.size for cluster in clusters):
             return [centre for _, centre in sorted(zip((mean[-1] for mean in centres), earlier))]
         earlier = [centres[cluster.tier] for cluster in clusters]
@@ -87,5 +91,5 @@ def fit(activity: DataFrame, tiers: int = 4) -> list[Centre]:
 
 def assign(activity: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add the `cluster` whose centre is nearest. This serves new markets as well as those that were fitted."""
-    cluster = _nearest(centres) if centres else "CAST(NULL AS INT)"
+    cluster = f"{_nearest(centres)}.tier" if centres else "CAST(NULL AS INT)"
     return _points(activity).selectExpr(*activity.columns, f"{cluster} AS cluster")

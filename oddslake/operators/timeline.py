@@ -18,10 +18,11 @@ from oddslake.operators.keyed import stack, summarize
 
 SLICE = "_slice"
 
-# Input with no more rows than this session setting is not worth cutting.
-UNSLICED_ROWS_SETTING = "spark.oddslake.unslicedRows"
-_UNSLICED_ROWS = 50_000
-_SLICES_PER_PARTITION = 8
+# A key is hot if it alone would fill two even shuffle partitions or has a fifth of all rows, but only once it has
+# more rows than this session setting.
+MIN_HOT_ROWS_SETTING = "spark.oddslake.minHotKeyRows"
+_MIN_HOT_ROWS = 5_000
+_SLICES_OF_A_BARELY_HOT_KEY = 16
 _MAX_SLICES = 32_768
 _SAMPLED_PER_SLICE = 32
 
@@ -81,21 +82,22 @@ class Timeline:
         self._hot_values = {cut.leading_key for cut in cuts}
 
     def _find_cuts(self, rows: DataFrame) -> list[Row]:
-        """Every so many sampled rows of a key make a cut, so there are about `_MAX_SLICES` at the very most."""
+        """Every so many sampled rows of a hot key make a cut, so there are about `_MAX_SLICES` at the very most."""
         settings = rows.sparkSession.conf
-        unsliced_rows = int(settings.get(UNSLICED_ROWS_SETTING, str(_UNSLICED_ROWS)))
-        if self.row_count <= unsliced_rows:
+        hot_share = min(2 / int(settings.get("spark.sql.shuffle.partitions")), 1 / 5)
+        hot_rows = max(int(hot_share * self.row_count), int(settings.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))))
+        if self.row_count <= hot_rows:
             return []
-        slices = min(_SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
-        slice_rows = max(self.row_count // slices, unsliced_rows // _SLICES_PER_PARTITION, 2)
+        slice_rows = max(hot_rows // _SLICES_OF_A_BARELY_HOT_KEY, self.row_count // _MAX_SLICES, 2)
         step = min(_SAMPLED_PER_SLICE, slice_rows)
-        sample = rows.select(*self.keys, *self.order).sample(step / slice_rows, seed=0)
-        numbered = sample.selectExpr(
+        per_key = f"PARTITION BY {', '.join(self.keys)}"
+        numbered = rows.selectExpr(*self.keys, *self.order).sample(step / slice_rows, seed=0).selectExpr(
             f"{self._point} AS point",
             f"{self.keys[0]} AS leading_key",
-            f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(self.order)}) AS n",
+            f"row_number() OVER ({per_key} ORDER BY {', '.join(self.order)}) AS n",
+            f"count(*) OVER ({per_key}) AS sampled",
         )
-        return numbered.where(f"n % {step} = 0").collect()
+        return numbered.where(f"sampled > {step * hot_rows // slice_rows} AND n % {step} = 0").collect()
 
     @property
     def has_hot_keys(self) -> bool:

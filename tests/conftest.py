@@ -9,7 +9,7 @@ from functools import partial
 import pytest
 from pyspark.sql import SparkSession
 
-from oddslake.operators.timeline import UNSLICED_ROWS_SETTING
+from oddslake.operators.timeline import MIN_HOT_ROWS_SETTING
 from oddslake.session import STARTUP_SETTINGS, configure
 from oddslake.sources.store import Store
 from tests.support.hostile import write_hostile_tables
@@ -48,7 +48,7 @@ def spark():
 @contextmanager
 def _tiny_slices(spark):
     """Make small tables take the paths of huge ones: hot keys are cut, and books span many Arrow batches."""
-    settings = {UNSLICED_ROWS_SETTING: "0", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    settings = {MIN_HOT_ROWS_SETTING: "0", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield

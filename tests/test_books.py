@@ -99,7 +99,9 @@ def test_resuming_starts_from_the_book_stored_last_not_the_latest_by_exchange_ti
 @pytest.mark.usefixtures("tiny_slices")
 def test_a_hot_market_without_snapshots_loads_alike_in_overlapping_ranges(make_store):
     draw = random.Random(1).choice
-    frames = [delta(f"0.{draw(range(10, 60))}", draw("0123"), draw(["yes", "no"]), draw("MMMN")) for _ in range(900)]
+    frames = [
+        delta(f"0.{draw(range(10, 60))}", draw("0123"), draw(["yes", "no"]), draw("MMMMMMMMMN")) for _ in range(900)
+    ]
     store = make_store(markets=[market(), market(2, "N")], **traffic(*frames))
     for arrivals in ("arrival_no <= 300", "arrival_no > 200"):
         load_books(store, store.read("feed_frames").where(arrivals))

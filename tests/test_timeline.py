@@ -15,7 +15,7 @@ def skewed(spark):
     """Half of the rows have one key, most of those one time, and values are so sparse that whole slices lack one."""
     return spark.range(4000).selectExpr(
         "id",
-        "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 5 = 0 THEN NULL ELSE string(id % 300) END AS key",
+        "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 5 < 2 THEN NULL ELSE string(id % 300) END AS key",
         "timestamp_seconds(IF(id % 3 = 0, hash(id) % 50, 7)) AS ts",
         "IF(hash(id) % 90 = 0, hash(id, 1) % 100, NULL) AS value",
     )
