@@ -18,7 +18,7 @@ from oddslake.operators.keyed import stack, summarize
 
 SLICE = "_slice"
 
-# A key is hot if it alone would fill two even shuffle partitions or has a fifth of all rows, but only once it has
+# A key is hot if it alone would fill two even shuffle partitions or has a sixth of all rows, but only once it has
 # more rows than this session setting.
 MIN_HOT_ROWS_SETTING = "spark.oddslake.minHotKeyRows"
 _MIN_HOT_ROWS = 5_000
@@ -84,7 +84,7 @@ class Timeline:
     def _find_cuts(self, rows: DataFrame) -> list[Row]:
         """Every so many sampled rows of a hot key make a cut, so there are about `_MAX_SLICES` at the very most."""
         settings = rows.sparkSession.conf
-        hot_share = min(2 / int(settings.get("spark.sql.shuffle.partitions")), 1 / 5)
+        hot_share = min(2 / int(settings.get("spark.sql.shuffle.partitions")), 1 / 6)
         hot_rows = max(int(hot_share * self.row_count), int(settings.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))))
         if self.row_count <= hot_rows:
             return []
