@@ -31,6 +31,8 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
+# On a single machine these default to one task per core, rather than to hundreds of tiny ones.
+_LOCAL_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 # These can only be given when a session is created. A stream runs the same few hundred generated classes in every
 # batch, far more than Spark keeps compiled by default.
@@ -50,8 +52,10 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. Opening a `Store` does this for you."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    preferred = PREFERRED_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else {})
-    preferred["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(spark.sparkContext.defaultParallelism)
+    cores = str(spark.sparkContext.defaultParallelism)
+    preferred = dict(PREFERRED_SETTINGS)
+    if is_local(spark):
+        preferred |= LOCAL_SETTINGS | dict.fromkeys(_LOCAL_TASK_COUNTS, cores)
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -2,7 +2,7 @@
 
 Every write goes to a new folder, `<table>/version=V/load=L`, and counts only once Spark has marked it complete.
 A table is the complete loads of its highest version. Nothing is overwritten or deleted, so a job may read the
-table that it is writing, and a job that dies leaves every table as it was. One process writes a store at a time.
+table that it is writing, and a write that dies leaves its table as it was. One process writes a table at a time.
 
 A store can adopt existing data without copying it: a plain `<table>.parquet` in its folder, or the tables of
 another folder, are the rows that version 0 starts from.
@@ -51,8 +51,11 @@ class Store:
         """Open a store, making it first if need be. A new one starts with the `adopt` tables of `base`."""
         folder = Folder(spark, root)
         folder.create()
-        if base is not None and not folder.glob("*"):
-            folder.write_text(_BASE_FILE, json.dumps({"root": cls(spark, base).root, "tables": list(adopt)}))
+        base_folder = Folder(spark, root if base is None else base)
+        if not base_folder.exists():
+            raise FileNotFoundError(f"No such folder: {base}")
+        if base_folder.path != folder.path and not folder.glob("*"):
+            folder.write_text(_BASE_FILE, json.dumps({"root": base_folder.path, "tables": list(adopt)}))
         return cls(spark, root)
 
     def branch(self, adopt: Iterable[str] = TABLES) -> Store:
