@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections import deque
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from oddslake.operators.keyed import look_up, stack, summarize
 from oddslake.sources.scratch import stage
 
-# Up to this many teams, their ratings make one vector (8 MB) that can be sent to every executor.
-MAX_TEAMS_IN_VECTOR = 1_000_000
-_GRADIENT_TOLERANCE = 1e-7
+# Up to this many teams, their ratings make one vector (2 MB) that can be sent to every task.
+MAX_TEAMS_IN_VECTOR = 250_000
+
+# Thanks to the prior, no rating is further from its optimum than the largest entry of the gradient. The second
+# term allows for the rounding error in a sum over very many games.
+_GRADIENT_TOLERANCE = 1e-8
+_TOLERANCE_PER_GAME = 1e-14
+_REMEMBERED_STEPS = 30
 
 
 def matchups(markets: DataFrame) -> DataFrame:
@@ -74,38 +79,66 @@ def strength_ratings(
     )
     sides = results.selectExpr("games", "posexplode(array(loser, winner)) AS (won, team)")
     teams = summarize(sides, ["team"], games="sum(games)", wins="sum(games * won)")
-    size = teams.selectExpr("count(*) AS teams", "sum(wins) AS games", "max(games) AS most_games").first()
+    size = teams.selectExpr("count(*) AS teams", "max(games) AS most_games").first()
     if size.teams == 0:
         return teams.selectExpr("*", "1D AS strength")
     if size.teams <= max_teams_in_vector:
-        rated = _fit_as_vector(results, teams, size.teams, size.games)
+        rated = _fit_as_vector(results, teams, size.teams)
     else:
         rated = _fit_by_joins(results, teams, size.most_games)
     return rated.selectExpr("team", "games", "wins", "exp(rating) AS strength")
 
 
-def _fit_as_vector(results: DataFrame, teams: DataFrame, team_count: int, game_count: int) -> DataFrame:
-    """The ratings are the coefficients of a logistic regression on +1 for one team and -1 for the other."""
+def _fit_as_vector(results: DataFrame, teams: DataFrame, team_count: int) -> DataFrame:
+    """Keep the ratings as one vector, and let Spark sum their gradient over the results in every pass."""
     numbered = stage(teams.selectExpr("*", "row_number() OVER (ORDER BY team) - 1 AS slot"))
-    slots = results.join(numbered.selectExpr("team AS winner", "slot AS winner_slot"), "winner").join(
-        numbered.selectExpr("team AS loser", "slot AS loser_slot"), "loser"
-    )
-    # Every result is given from both sides, because the solver ignores a feature that never varies.
-    both_sides = slots.selectExpr("*", "explode(array(1D, -1D)) AS sign")
-    sparse = f"""to_json(named_struct('features', named_struct('type', 0, 'size', {team_count},
-        'indices', array_sort(array(winner_slot, loser_slot)), 'values', array(sign, -sign))))"""
-    examples = both_sides.select(
-        F.from_json(F.expr(sparse), StructType([StructField("features", VectorUDT())]))["features"].alias("features"),
-        F.expr("CAST((winner_slot < loser_slot) = (sign > 0) AS DOUBLE) AS label"),
-        F.expr("games / 2 AS weight"),
-    )
-    model = LogisticRegression(
-        weightCol="weight", fitIntercept=False, standardization=False, regParam=1 / game_count, tol=0.0, maxIter=10_000
-    ).fit(stage(examples))
-    ratings = results.sparkSession.createDataFrame(
-        pa.table({"slot": range(team_count), "rating": model.coefficients.toArray()})
-    )
-    return numbered.join(ratings, "slot")
+    slots = results
+    for role in ("winner", "loser"):
+        slots = slots.join(numbered.selectExpr(f"team AS {role}", f"slot AS {role}_slot"), role).drop(role)
+    slots = stage(slots)
+
+    def with_ratings(rows: DataFrame, ratings: np.ndarray) -> DataFrame:
+        return rows.withColumn("ratings", F.expr(f"from_json('{json.dumps(ratings.tolist())}', 'array<double>')"))
+
+    def derivatives(ratings: np.ndarray) -> np.ndarray:
+        pulls = _pulls(with_ratings(slots, ratings), "{}_slot", "ratings[{}_slot]")
+        sums = summarize(
+            pulls, ["team"], pull="sum(pull)", bend="sum(abs(pull) * (1 - abs(pull) / played))", games="sum(played)"
+        )
+        _, pull, bend, games = np.array(sorted(sums.collect())).T
+        return np.array([pull + ratings, bend + 1, _GRADIENT_TOLERANCE + _TOLERANCE_PER_GAME * games])
+
+    best = _minimize(derivatives, np.zeros(team_count))
+    return with_ratings(numbered, best).selectExpr("team", "games", "wins", "ratings[slot] AS rating")
+
+
+def _pulls(results: DataFrame, team: str, rating: str) -> DataFrame:
+    """What each result adds to its two teams' gradients. `team` and `rating` are SQL with `{}` for the role."""
+    surprise = f"games / (1 + exp({rating.format('winner')} - {rating.format('loser')}))"
+    both_teams = f"stack(2, {team.format('winner')}, -{surprise}, {team.format('loser')}, {surprise}) AS (team, pull)"
+    return results.selectExpr(both_teams, "games AS played")
+
+
+def _minimize(derivatives: Callable[[np.ndarray], np.ndarray], ratings: np.ndarray) -> np.ndarray:
+    """L-BFGS, given each rating's gradient, curvature and tolerance.
+
+    It never looks at the loss itself: a large loss hides small gains, which would stop the search early.
+    """
+    slope, curvature, tolerance = derivatives(ratings)
+    steps = deque(maxlen=_REMEMBERED_STEPS)
+    while (np.abs(slope) > tolerance).any():
+        move, weights = -slope, []
+        for moved, bent in reversed(steps):
+            weights.append(moved @ move / (moved @ bent))
+            move = move - weights[-1] * bent
+        move = move / curvature
+        for moved, bent in steps:
+            move = move + (weights.pop() - bent @ move / (moved @ bent)) * moved
+        while (there := derivatives(ratings + move))[0] @ move > -0.9 * (slope @ move):
+            move = move / 2
+        steps.append((move, there[0] - slope))
+        ratings, (slope, curvature, tolerance) = ratings + move, there
+    return ratings
 
 
 def _fit_by_joins(results: DataFrame, teams: DataFrame, most_games: int) -> DataFrame:
@@ -120,10 +153,7 @@ def _fit_by_joins(results: DataFrame, teams: DataFrame, most_games: int) -> Data
         rated = results.join(state.selectExpr("team AS winner", "ahead AS winner_at"), "winner").join(
             state.selectExpr("team AS loser", "ahead AS loser_at"), "loser"
         )
-        surprise = "games / (1 + exp(winner_at - loser_at))"
-        pulls = rated.selectExpr(
-            f"inline(array(struct(winner AS team, -{surprise} AS pull), struct(loser AS team, {surprise} AS pull)))"
-        )
+        pulls = _pulls(rated, "{}", "{}_at")
         kept = {name: f"max({name})" for name in ("games", "wins", "rating", "ahead")}
         sloped = summarize(stack([state, pulls]), ["team"], **kept, gradient="sum(pull) + max(ahead)")
         stepped = sloped.selectExpr("*", "ahead - gradient / (1 + games / 2) AS better")
@@ -137,5 +167,5 @@ def _fit_by_joins(results: DataFrame, teams: DataFrame, most_games: int) -> Data
                 f"better + {momentum}D * (better - rating) AS ahead",
             )
         )
-        if state.where(f"abs(gradient) > {_GRADIENT_TOLERANCE}D * sqrt(games)").isEmpty():
+        if state.where(f"abs(gradient) > {_GRADIENT_TOLERANCE}D + {_TOLERANCE_PER_GAME}D * games").isEmpty():
             return state

@@ -60,7 +60,7 @@ def assert_optimal_ratings(ratings, data_dir):
     signs = signs.reshape(len(games), len(names))
     found = sorted(rows(ratings))
     assert [row[:3] for row in found] == list(zip(names, (signs != 0).sum(axis=0), (signs > 0).sum(axis=0)))
-    assert [row[3] for row in found] == pytest.approx(np.exp(ridge_logistic(signs, 1)), rel=1e-6)
+    assert [row[3] for row in found] == pytest.approx(np.exp(ridge_logistic(signs, 1)), rel=2e-8)
 
 
 def assert_right_circuits(circuits, data_dir):
