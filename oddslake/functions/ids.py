@@ -14,10 +14,10 @@ def hashed_id(*parts: str) -> str:
 
 
 def landed_id(arrival_no: str = "arrival_no", item_no: str = "item_no") -> str:
-    """The id of the row that one landed record gives.
+    """The id of the row that one landed record gives, above 2^62. It says nothing about order.
 
-    The record's position is packed above 2^62, so ids are unique and break ties in arrival order.
-    A position too large to pack is hashed instead.
+    Item numbers are spread evenly over the 62 bits by the golden ratio and the arrival number is added, so ids are
+    unique as long as the span of arrival numbers times the longest page stays below 2^60.
     """
-    fits = f"{arrival_no} >= 0 AND {arrival_no} < {2**46} AND {item_no} < {2**16 - 1}"
-    return f"IF({fits}, {2**62} + {arrival_no} * {2**16} + {item_no} + 1, {hashed_id(arrival_no, item_no)})"
+    item_offset = f"shiftleft((({item_no} + 1L) * 1327217885) & {2**31 - 1}, 31)"
+    return f"({2**62} | (({arrival_no} & {2**62 - 1}) + {item_offset}))"

@@ -16,6 +16,7 @@ from oddslake.operators.replay import SIDES
 from oddslake.operators.runs import runs
 from oddslake.operators.timeline import Timeline, total
 from oddslake.sources.scratch import stage
+from oddslake.sources.tables import WRITE_ORDER
 
 
 def _of_ticker(facts: DataFrame, markets: DataFrame, ticker: str | None) -> DataFrame:
@@ -27,8 +28,8 @@ def _of_ticker(facts: DataFrame, markets: DataFrame, ticker: str | None) -> Data
 
 def latest_book(snapshots: DataFrame, markets: DataFrame, ticker: str | None = None) -> DataFrame:
     """The newest book by exchange time, of one ticker or of all."""
-    books = _of_ticker(snapshots, markets, ticker).select("market_id", "id", "event_ts", *SIDES)
-    newest = last_per(books, ["market_id"], ["event_ts", "id"]).selectExpr(
+    books = _of_ticker(snapshots, markets, ticker).select("market_id", *WRITE_ORDER, "event_ts", *SIDES)
+    newest = last_per(books, ["market_id"], ["event_ts", *WRITE_ORDER]).selectExpr(
         "market_id", "id AS snapshot_id", "event_ts", *CANONICAL_SIDES
     )
     as_text = newest.selectExpr("* EXCEPT (yes_bids, no_bids)", *(f"{ladder_text(side)} AS {side}" for side in SIDES))
@@ -38,8 +39,8 @@ def latest_book(snapshots: DataFrame, markets: DataFrame, ticker: str | None = N
 def trades_since(trades: DataFrame, markets: DataFrame, day: date, ticker: str | None = None) -> DataFrame:
     """The trades from the start of a day on, numbered per market from the oldest, of one ticker or of all."""
     terms = ("event_ts", "yes_price", "no_price", "quantity", "taker_side")
-    recent = _of_ticker(trades, markets, ticker).where(times.since(day)).select("id", "market_id", *terms)
-    numbered = Timeline(recent, ["market_id"], ["event_ts", "id"]).forward(recent, trade_no=total("1L"))
+    recent = _of_ticker(trades, markets, ticker).where(times.since(day)).select(*WRITE_ORDER, "market_id", *terms)
+    numbered = Timeline(recent, ["market_id"], ["event_ts", *WRITE_ORDER]).forward(recent, trade_no=total("1L"))
     return with_ticker(numbered.select("id", "market_id", "trade_no", *terms), markets)
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from oddslake.operators.keyed import stack, summarize
 from oddslake.operators.timeline import Timeline, latest
 from oddslake.operators.trade_history import VOLUME, with_standing_book
+from oddslake.sources.tables import WRITE_ORDER
 
 
 def quote_reconciliation(updates: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per market, how often the polled best bids differ from those of the book stored at that time."""
-    matched = with_standing_book(updates.select("id", "market_id", "event_ts", "yes_bid", "no_bid"), snapshots)
+    matched = with_standing_book(updates.select(*WRITE_ORDER, "market_id", "event_ts", "yes_bid", "no_bid"), snapshots)
     differences = matched.selectExpr(
         "*", "abs(yes_bid - book.yes_bid) AS yes_off", "abs(no_bid - book.no_bid) AS no_off"
     )
@@ -28,12 +29,13 @@ def quote_reconciliation(updates: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def volume_reconciliation(updates: DataFrame, trades: DataFrame) -> DataFrame:
     """The intervals between two polls in which the exchange's running volume and the captured trades disagree."""
+    place = (*WRITE_ORDER, "market_id", "event_ts")
     moments = stack([
-        trades.selectExpr("id", "market_id", "event_ts", "false AS is_poll", "quantity"),
-        updates.where("volume IS NOT NULL").selectExpr("id", "market_id", "event_ts", "true AS is_poll", "volume"),
+        trades.selectExpr(*place, "false AS is_poll", "quantity"),
+        updates.where("volume IS NOT NULL").selectExpr(*place, "true AS is_poll", "volume"),
     ])
     # The trades of an interval and the poll that closes it all have the same poll before them.
-    opened = Timeline(moments, ["market_id"], ["event_ts", "is_poll", "id"]).forward(
+    opened = Timeline(moments, ["market_id"], ["event_ts", "is_poll", *WRITE_ORDER]).forward(
         moments, opening=latest("IF(is_poll, struct(id, event_ts, volume), NULL)", exclusive=True)
     )
     intervals = summarize(

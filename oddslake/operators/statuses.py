@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from oddslake.operators.keyed import summarize
 from oddslake.operators.timeline import Timeline, neighbour, total
+from oddslake.sources.tables import WRITE_ORDER
 
 # A market's lifecycle. It may pause and resume, which is why two statuses share a stage.
 STAGES = {
@@ -22,8 +23,8 @@ STAGES = {
 
 def status_changes(updates: DataFrame) -> DataFrame:
     """Each market's first update and those that change its status or result, with how long each held."""
-    polls = updates.select("id", "market_id", "event_ts", "status", "result")
-    timeline = Timeline(polls, ["market_id"], ["event_ts", "id"])
+    polls = updates.select(*WRITE_ORDER, "market_id", "event_ts", "status", "result")
+    timeline = Timeline(polls, ["market_id"], ["event_ts", *WRITE_ORDER])
     state = "struct(status, result)"
     changes = timeline.forward(polls, before=neighbour(state)).where(f"NOT before <=> {state}")
     numbered = timeline.backward(timeline.forward(changes, change_no=total("1L")), until_ts=neighbour("event_ts"))
@@ -36,8 +37,9 @@ def status_changes(updates: DataFrame) -> DataFrame:
 
 def transition_audit(updates: DataFrame) -> DataFrame:
     """Count the observed transitions and judge each: allowed (polls may skip stages), backward or unknown."""
-    polls = updates.where("status IS NOT NULL").selectExpr("id", "market_id", "event_ts", "status AS to_status")
-    steps = Timeline(updates, ["market_id"], ["event_ts", "id"]).forward(polls, from_status=neighbour("to_status"))
+    polls = updates.selectExpr(*WRITE_ORDER, "market_id", "event_ts", "status AS to_status")
+    timeline = Timeline(polls, ["market_id"], ["event_ts", *WRITE_ORDER])
+    steps = timeline.forward(polls.where("to_status IS NOT NULL"), from_status=neighbour("to_status"))
     counted = summarize(
         steps.where("from_status <> to_status"),
         ["from_status", "to_status"],

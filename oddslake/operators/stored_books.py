@@ -12,9 +12,10 @@ from oddslake.operators.keyed import summarize
 from oddslake.operators.replay import SIDES
 from oddslake.operators.timeline import Timeline, latest, neighbour
 from oddslake.session import spread
+from oddslake.sources.tables import WRITE_ORDER
 
-_AS_STORED = ("ingest_ts", "id")
-_BY_EXCHANGE_TIME = ("event_ts", "id")
+_AS_STORED = ("ingest_ts", *WRITE_ORDER)
+_BY_EXCHANGE_TIME = ("event_ts", *WRITE_ORDER)
 
 
 def _canonical(snapshots: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def changed_books(snapshots: DataFrame) -> DataFrame:
 
 def repeats_after(kept: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each of the `kept` snapshots, how many of the others directly follow it."""
-    marked = snapshots.select("id", "market_id", "event_ts", "ingest_ts").join(
+    marked = snapshots.select(*WRITE_ORDER, "market_id", "event_ts", "ingest_ts").join(
         kept.selectExpr("id", "true AS is_kept"), "id", "left"
     )
     owned = Timeline(snapshots, ["market_id"], _AS_STORED).forward(marked, kept_id=latest("IF(is_kept, id, NULL)"))
@@ -79,7 +80,7 @@ def repeats_after(kept: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def level_changes(snapshots: DataFrame) -> DataFrame:
     """The single-level differences between consecutive books. A null quantity means that the level is absent."""
-    books = _canonical(snapshots.select("id", "market_id", "event_ts", "ingest_ts", *SIDES))
+    books = _canonical(snapshots.select(*WRITE_ORDER, "market_id", "event_ts", "ingest_ts", *SIDES))
     pairs = Timeline(snapshots, ["market_id"], _AS_STORED).forward(
         books, old_yes_bids=neighbour("yes_bids"), old_no_bids=neighbour("no_bids")
     )
@@ -96,7 +97,7 @@ def level_changes(snapshots: DataFrame) -> DataFrame:
 
 
 def _until_next_book(snapshots: DataFrame, *columns: str) -> DataFrame:
-    quotes = _canonical(with_best_bids(snapshots)).selectExpr("id", "market_id", "event_ts", *columns)
+    quotes = _canonical(with_best_bids(snapshots)).selectExpr(*WRITE_ORDER, "market_id", "event_ts", *columns)
     return Timeline(snapshots, ["market_id"], _BY_EXCHANGE_TIME).backward(quotes, until_ts=neighbour("event_ts"))
 
 
@@ -138,7 +139,8 @@ def time_weighted_liquidity(snapshots: DataFrame) -> DataFrame:
 
 def crossed_episodes(snapshots: DataFrame) -> DataFrame:
     """The runs of consecutive books whose best bids sum to 1 or more, which no real book does for long."""
-    books = with_best_bids(snapshots).selectExpr("id", "market_id", "event_ts", "yes_bid + no_bid - 1 AS overlap")
+    overlap = "yes_bid + no_bid - 1 AS overlap"
+    books = with_best_bids(snapshots).selectExpr(*WRITE_ORDER, "market_id", "event_ts", overlap)
     # The books of one run are those that share the same next sound book.
     ended = Timeline(snapshots, ["market_id"], _BY_EXCHANGE_TIME).backward(
         books, next_sound=latest("IF(overlap >= 0, NULL, struct(id, event_ts))")
@@ -146,7 +148,7 @@ def crossed_episodes(snapshots: DataFrame) -> DataFrame:
     runs = summarize(
         ended.where("overlap >= 0"),
         ["market_id", "next_sound.id AS sound_id", "next_sound.event_ts AS to_ts"],
-        first="min(struct(event_ts, id))",
+        first=f"min(struct({', '.join(_BY_EXCHANGE_TIME)}))",
         snapshots="count(*)",
         max_overlap="CAST(max(overlap) AS decimal(12,4))",
     )

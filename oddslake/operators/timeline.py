@@ -67,13 +67,15 @@ class Timeline:
         rows: Rows to size the slices by. They are counted and sampled at once, so pass a scan or a staged table.
             The timeline can then be applied to any rows with the same key and order columns.
         keys: The columns that group rows.
-        order: Timestamp, integer or boolean columns, never null, that order a key's rows without ties.
+        order: Timestamp, integer or boolean columns that order a key's rows without ties. The first is never
+            null; in the others a null is the smallest value.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self.keys, self.order = list(keys), list(order)
         types = dict(rows.dtypes)
         numbers = [f"unix_micros({c})" if types[c] == "timestamp" else f"CAST({c} AS BIGINT)" for c in order]
+        numbers = [f"coalesce({number}, {-(2**63)}L)" for number in numbers]
         self._key_hash = f"xxhash64({', '.join(keys)})"
         self._point = f"array({self._key_hash}, {', '.join(numbers)})"
         self.row_count = rows.count()
@@ -135,7 +137,7 @@ class Timeline:
 
     def _run(self, rows: DataFrame, columns: dict[str, Running], direction: str, last_by: str) -> DataFrame:
         def windows(partition: list[str], order: list[str], exclusive: bool = False) -> list[str]:
-            ordering = ", ".join(f"{column} {direction} NULLS FIRST" for column in order)
+            ordering = ", ".join([f"{order[0]} {direction} NULLS FIRST", *(f"{c} {direction}" for c in order[1:])])
             return [
                 f"{running.window.format(x=name)} OVER (PARTITION BY {', '.join(partition)} ORDER BY {ordering} "
                 f"{_BEFORE_ROW if exclusive and running.frame else running.frame}) AS {name}"
@@ -155,16 +157,18 @@ class Timeline:
         return both.selectExpr(*rows.columns, *windows(group, self.order)).where(f"{self.order[0]} IS NOT NULL")
 
 
-def as_of_join(left: DataFrame, right: DataFrame, key: str, ts: str, name: str) -> DataFrame:
+def as_of_join(
+    left: DataFrame, right: DataFrame, key: str, ts: str, name: str, ties: Sequence[str] = ("id",)
+) -> DataFrame:
     """Attach to each left row, as the struct `name`, its key's last right row at or before its time.
 
-    Both sides need a unique `id`, which orders right rows of equal time. The struct is null without such a row.
+    Both sides need the `ties` columns, which order rows of equal time. The struct is null without such a row.
     The two sides are interleaved and scanned once, so no pairs of rows are ever formed.
     """
     payload = ", ".join(column for column in right.columns if column != key)
     both = stack([
         left.selectExpr("*", "true AS _is_left"),
-        right.selectExpr(key, ts, "id", "false AS _is_left", f"struct({payload}) AS _right"),
+        right.selectExpr(key, ts, *ties, "false AS _is_left", f"struct({payload}) AS _right"),
     ])
-    matched = Timeline(both, [key], [ts, "_is_left", "id"]).forward(both, **{name: latest("_right")})
+    matched = Timeline(both, [key], [ts, "_is_left", *ties]).forward(both, **{name: latest("_right")})
     return matched.where("_is_left").select(*left.columns, name)

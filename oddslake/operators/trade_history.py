@@ -10,6 +10,7 @@ from oddslake.functions.times import micros_between
 from oddslake.operators.keyed import look_up, summarize
 from oddslake.operators.stored_books import with_best_bids
 from oddslake.operators.timeline import Timeline, as_of_join, total
+from oddslake.sources.tables import WRITE_ORDER
 
 VOLUME = "decimal(28,2)"
 
@@ -18,9 +19,9 @@ def _volume(condition: str = "true") -> str:
     return f"CAST(sum(IF({condition}, quantity, 0)) AS {VOLUME})"
 
 
-def candles(trades: DataFrame, key: str, period: str, tie_breaker: str) -> DataFrame:
+def candles(trades: DataFrame, key: str, period: str, *tie_breakers: str) -> DataFrame:
     """YES price candles per `key` and calendar `period` (minute, hour or day), starting at `<period>_ts`."""
-    order = f"struct(event_ts, {tie_breaker})"
+    order = f"struct(event_ts, {', '.join(tie_breakers)})"
     return summarize(
         trades,
         [key, f"date_trunc('{period}', event_ts) AS {period}_ts"],
@@ -95,15 +96,15 @@ def volume_rollup(trades: DataFrame, markets: DataFrame) -> DataFrame:
 
 def with_standing_book(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Attach as `book` the id, time and best bids of the market's last snapshot at or before each row's time."""
-    quotes = with_best_bids(snapshots).select("id", "market_id", "event_ts", "yes_bid", "no_bid")
-    return as_of_join(rows, quotes, "market_id", "event_ts", "book")
+    quotes = with_best_bids(snapshots).select(*WRITE_ORDER, "market_id", "event_ts", "yes_bid", "no_bid")
+    return as_of_join(rows, quotes, "market_id", "event_ts", "book", WRITE_ORDER)
 
 
 def trades_with_quotes(trades: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each trade with the best quotes that stood when it took place, and where its price lay among them."""
-    matched = with_standing_book(trades.select("id", "market_id", "event_ts", "yes_price"), snapshots)
+    matched = with_standing_book(trades.select(*WRITE_ORDER, "market_id", "event_ts", "yes_price"), snapshots)
     quoted = matched.selectExpr(
-        "* EXCEPT (book)",
+        "* EXCEPT (arrival_no, item_no, book)",
         "book.id AS snapshot_id",
         f"{micros_between('book.event_ts', 'event_ts')} AS book_age_us",
         "book.yes_bid",
@@ -123,11 +124,11 @@ def closing_prices(markets: DataFrame, trades: DataFrame, settlements: DataFrame
     """For each market that settled yes or no, the price of its last trade up to its close, and its outcome."""
     outcomes = settlements.where("result IN ('yes', 'no')").selectExpr("market_id", "result = 'yes' AS settled_yes")
     settled = markets.selectExpr("id AS market_id", "ticker", "series_ticker", "close_time").join(outcomes, "market_id")
-    in_time = look_up(trades.select("id", "market_id", "event_ts", "yes_price"), settled, "market_id")
+    in_time = look_up(trades.select(*WRITE_ORDER, "market_id", "event_ts", "yes_price"), settled, "market_id")
     return summarize(
         in_time.where("event_ts <= close_time"),
         ["market_id", "ticker", "series_ticker", "close_time", "settled_yes"],
-        closing_price="max_by(yes_price, struct(event_ts, id))",
+        closing_price=f"max_by(yes_price, struct(event_ts, {', '.join(WRITE_ORDER)}))",
     )
 
 

@@ -13,6 +13,7 @@ from oddslake.sources.frames import TRADE, decode_frames
 from oddslake.sources.pages import called_by, decode_items
 from oddslake.sources.records import valid
 from oddslake.sources.store import Store
+from oddslake.sources.tables import WRITE_ORDER
 
 TRADE_COLUMNS = (
     *("trade_id", "event_ts", "ticker", "ingest_ts", "yes_price", "no_price", "quantity"),
@@ -60,7 +61,7 @@ def trade_capture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly candles of price, volume and taker flow for every market."""
-    return trade_history.candles(Store(spark, data_dir).read("trades"), "market_id", "hour", "id")
+    return trade_history.candles(Store(spark, data_dir).read("trades"), "market_id", "hour", *WRITE_ORDER)
 
 
 def trades_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

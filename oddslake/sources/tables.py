@@ -33,6 +33,9 @@ class Table:
 # Where a record stands in arrival order. Frames have item_no -1, so a frame precedes a page of the same number.
 POSITION = ("arrival_no", "item_no")
 
+# What orders facts of equal time. Adopted rows have no position, so they come first and go by their ids.
+WRITE_ORDER = (*POSITION, "id")
+
 # Facts remember the landed record that they came from. Rows adopted from an earlier store have nulls here.
 _ORIGIN = "arrival_no bigint, item_no int"
 _TWO_CLOCKS = "event_ts timestamp, ingest_ts timestamp"
