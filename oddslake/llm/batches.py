@@ -118,16 +118,16 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return hashes
 
 
-def hash_runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Hash each run of `inside` bytes, broken at the `cuts`. Also give each text's offset in the hashes."""
-    starts, ends = runs_of(inside, cuts)
-    return hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets)
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The `word_spans` of texts as hashes, and each text's offset in them."""
+    data, starts, lengths, offsets = word_spans(texts)
+    return hash_spans(data, starts, lengths), offsets
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """The words of texts as hashes, ignoring case and punctuation, and each text's offset in them.
+def word_spans(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Texts as lower-case bytes, the start and length of each word in them, and each text's offset in the words.
 
-    Chinese and Japanese are written without spaces, so each of their characters is a word.
+    Punctuation separates words. Chinese and Japanese have no spaces, so each of their characters is a word.
     """
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     inside = np.frombuffer(bytearray(data).translate(_WORD_BYTES), bool)
@@ -137,4 +137,5 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, ...]:
     wide_signs = leads[(first == 0xE2) | ((first == 0xE3) & (second == 0x80)) | ((first == 0xEF) & (second == 0xBC))]
     inside[np.add.outer(latin_signs, range(2))] = inside[np.add.outer(wide_signs, range(3))] = False
     ideographs = leads[(first >= 0xE3) & (first <= 0xE9)]
-    return hash_runs(data, offsets, inside, np.concatenate([offsets, ideographs, ideographs + 3]))
+    starts, ends = runs_of(inside, np.concatenate([offsets, ideographs, ideographs + 3]))
+    return data, starts, ends - starts, np.searchsorted(starts, offsets)

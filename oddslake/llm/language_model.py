@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddslake.llm.batches import flat_bytes, hash_runs
+from oddslake.llm.batches import flat_bytes, hash_spans, runs_of
 from oddslake.llm.context_tree import gram_log_probabilities, grams
 from oddslake.llm.corpus import texts
 from oddslake.llm.keyed_sums import count_keys, sum_values
@@ -22,8 +22,8 @@ from oddslake.llm.keyed_sums import count_keys, sum_values
 
 def _words(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(pc.ascii_lower(batch))
-    hashes, offsets = hash_runs(data, offsets, (data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)
-    return hashes.view(np.int64), offsets
+    starts, ends = runs_of((data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)
+    return hash_spans(data, starts, ends - starts).view(np.int64), np.searchsorted(starts, offsets)
 
 
 def _grams(depth: int, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:

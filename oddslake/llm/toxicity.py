@@ -10,7 +10,7 @@ then scores every document in one pass without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,14 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddslake.llm.batches import chunks, cut_bytes, cut_list, flat_bytes, run_sums, word_hashes
+from oddslake.llm.batches import chunked, chunks, cut_bytes, flat_bytes, hash_spans, run_sums, word_spans
 from oddslake.llm.boosting import sigmoid
-from oddslake.llm.corpus import settle, texts, whole_text
+from oddslake.llm.corpus import document_key, settle, texts, whole_text
 from oddslake.operators.keyed import summarize
 
 _TERM_BITS = 31
-# A term is telling if its G statistic against the label passes this, which chance does once in 100,000 terms.
-_MIN_EVIDENCE = 19.5
+_STEM_BYTES = 6
+# A term is telling if its G statistic against the label passes this, which chance does once in 10,000 terms.
+_MIN_EVIDENCE = 15.1
+# Saying a term more often than this adds nothing.
+_MAX_REPEATS = 7
 _BATCH_ROWS = 256
 
 
@@ -35,17 +38,18 @@ class Training:
     """How the model is fitted.
 
     At most `max_examples` labelled documents are used, picked by a hash of their id. Each reaches the driver as one
-    bit per term of the vocabulary, which has the `telling_terms` that say most about the label and the
+    byte per term of the vocabulary, which has the `telling_terms` that say most about the label and the
     `common_terms` that are most frequent. The latter let the model find pairs of terms that say nothing alone.
     """
 
     max_examples: int = 30_000
-    telling_terms: int = 4096
+    telling_terms: int = 2048
     common_terms: int = 512
     rank: int = 8
-    steps: int = 800
-    learning_rate: float = 0.05
-    weight_decay: float = 1e-4
+    steps: int = 600
+    learning_rate: float = 0.1
+    telling_decay: float = 1e-4
+    common_decay: float = 1e-2
     factor_decay: float = 2e-3
 
 
@@ -71,40 +75,46 @@ class ToxicityModel:
 
         return toxicity(F.coalesce(text, F.lit("")))
 
-    def _probabilities(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _probabilities(self, slots: np.ndarray, repeats: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         common = np.repeat(run_sums(~self.telling[slots], offsets), np.diff(offsets))
-        values = _term_values(self.telling[slots], common)
+        values = _term_values(repeats, self.telling[slots], common)
         vectors = self.factors[slots] * values[:, None]
         alone = self.weights[slots] * values - np.einsum("ij,ij->i", vectors, vectors) / 2
         return sigmoid(self.bias + run_sums(alone, offsets) + (run_sums(vectors, offsets) ** 2).sum(axis=1) / 2)
 
 
-def _term_values(telling: np.ndarray, common_in_text: np.ndarray) -> np.ndarray:
-    """A telling term counts 1. A text's common terms share a length of 1, so that long texts do not drown it out."""
-    return np.where(telling, 1, np.maximum(common_in_text, 1) ** -0.5)
+def _term_values(repeats: np.ndarray, telling: np.ndarray, common_in_text: np.ndarray) -> np.ndarray:
+    """A telling term counts 1, and more if repeated. Common terms share a length of 1, so as not to drown it out."""
+    return np.where(telling, np.sqrt(repeats, dtype=np.float32), (repeats > 0) * np.maximum(common_in_text, 1) ** -0.5)
 
 
-def _distinct_per_text(terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct terms, leaving out negative ones, and each text's offset in them."""
+def _counted_per_text(terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's distinct terms but for negative ones, their repeats, and each text's offset in both."""
     rows = np.arange(len(offsets), dtype=np.int64) << _TERM_BITS
-    pairs = np.sort((np.repeat(rows[:-1], np.diff(offsets)) | terms)[terms >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs & (2**_TERM_BITS - 1), np.searchsorted(pairs, rows)
+    pairs, repeats = np.unique((np.repeat(rows[:-1], np.diff(offsets)) | terms)[terms >= 0], return_counts=True)
+    return pairs & (2**_TERM_BITS - 1), np.minimum(repeats, _MAX_REPEATS), np.searchsorted(pairs, rows)
 
 
 def _terms(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, offsets = word_hashes(batch)
-    return (words >> 64 - _TERM_BITS).view(np.int64), offsets
+    """Two terms for each word: itself, and its first bytes, which its inflections and compounds share."""
+    data, starts, lengths, offsets = word_spans(batch)
+    hashes = np.stack([hash_spans(data, starts, cut) for cut in (lengths, np.minimum(lengths, _STEM_BYTES))], axis=1)
+    return (hashes.ravel() >> 64 - _TERM_BITS).view(np.int64), 2 * offsets
 
 
-def _known_terms(batch: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+def _known_terms(batch: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, ...]:
     terms, offsets = _terms(batch)
-    return _distinct_per_text(vocabulary.get_indexer(terms), offsets)
+    return _counted_per_text(vocabulary.get_indexer(terms), offsets)
 
 
-def _term_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _texts_per_term(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.concat_arrays([cut_list(*_distinct_per_text(*_terms(batch[rows]))) for rows in chunks(batch)])
+        marked = []
+        for chunk in chunked([batch]):
+            terms, _, offsets = _counted_per_text(*_terms(chunk["text"]))
+            marked.append(2 * terms + np.repeat(chunk["toxic"].to_numpy(zero_copy_only=False), np.diff(offsets)))
+        marks, counts = np.unique(np.concatenate(marked), return_counts=True)
+        yield pa.record_batch({"term": marks >> 1, "texts": counts, "hits": counts * (marks & 1)})
 
 
 def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -114,38 +124,35 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     one that has several texts counts once. Without any labels the model calls nothing toxic.
     """
     known = labels.where("toxic IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "int(toxic) != 0 AS toxic")
+    one_text = summarize(docs.select(document_key().alias("key")), ["key.doc_id"], text_hash="min(key.text_hash)")
     chosen = settle(
-        summarize(known, ["doc_id"], toxic="bool_or(toxic)")
-        .join(texts(docs).select("doc_id").distinct(), "doc_id")
+        one_text.join(summarize(known, ["doc_id"], toxic="bool_or(toxic)"), "doc_id")
         .orderBy(F.xxhash64("doc_id"))
         .limit(training.max_examples)
     )
-    hashed = texts(docs).join(F.broadcast(chosen), "doc_id")
-    hashed = hashed.withColumn("terms", F.arrow_udf(_term_lists, "array<long>")("text"))
-    examples = settle(summarize(hashed, ["doc_id", "toxic"], terms="min(terms)"))
+    examples = texts(docs).withColumn("text_hash", F.xxhash64("text")).join(F.broadcast(chosen), ["doc_id", "text_hash"])
+    examples = settle(examples.dropDuplicates(["doc_id"]))
     terms, telling = _vocabulary(examples, training)
 
-    @F.arrow_udf("binary")
-    def presence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            slots = pd.Index(terms).get_indexer(batch.flatten().to_numpy())
-            # Terms outside the vocabulary have slot -1, and land in a spare last column.
-            present = np.zeros((len(batch), len(terms) + 1), bool)
-            present[batch.value_parent_indices().to_numpy(), slots] = True
-            bits = np.packbits(present, axis=1)
-            yield cut_bytes(bits.ravel(), np.arange(len(batch) + 1) * bits.shape[1])
+    def term_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = pd.Index(terms)
+        for batch in chunked(batches):
+            slots, repeats, offsets = _known_terms(batch["text"], vocabulary)
+            dense = np.zeros((len(batch), len(terms)), np.uint8)
+            dense[np.repeat(np.arange(len(batch)), np.diff(offsets)), slots] = repeats
+            rows = cut_bytes(dense.ravel(), np.arange(len(batch) + 1) * len(terms))
+            yield batch.select(["doc_id", "toxic"]).append_column("repeats", rows)
 
-    sample = examples.select("doc_id", "toxic", presence("terms").alias("bits")).toArrow().sort_by("doc_id")
-    bits = flat_bytes(sample["bits"].combine_chunks())[0].reshape(len(sample), len(terms) // 8 + 1)
-    return ToxicityModel(terms, telling, *_descend(bits, sample["toxic"].to_numpy(), telling, training))
+    sample = examples.mapInArrow(term_repeats, "doc_id long, toxic boolean, repeats binary").toArrow().sort_by("doc_id")
+    repeats = flat_bytes(sample["repeats"].combine_chunks())[0].reshape(len(sample), len(terms))
+    return ToxicityModel(terms, telling, *_descend(repeats, sample["toxic"].to_numpy(), telling, training))
 
 
 def _vocabulary(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """The sorted terms that the model will know, and which of them are telling."""
     rows, toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
-    counts = summarize(
-        examples.selectExpr("toxic", "explode(terms) AS term"), ["term"], texts="count(*)", hits="count_if(toxic)"
-    )
+    partial_counts = examples.mapInArrow(_texts_per_term, "term long, texts long, hits long")
+    counts = summarize(partial_counts, ["term"], texts="sum(texts)", hits="sum(hits)")
 
     def entropy(hits: str, total: str) -> str:
         parts = (f"coalesce(({part}) * ln(try_divide({total}, {part})), 0)" for part in (hits, f"({total}) - ({hits})"))
@@ -162,7 +169,7 @@ def _vocabulary(examples: DataFrame, training: Training) -> tuple[np.ndarray, np
 
 
 def _descend(
-    bits: np.ndarray, toxic: np.ndarray, telling: np.ndarray, training: Training
+    repeats: np.ndarray, toxic: np.ndarray, telling: np.ndarray, training: Training
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """Minimize the log loss with Adam, and give the bias, the weights and the factors."""
     random = np.random.default_rng(0)
@@ -171,14 +178,13 @@ def _descend(
     parameters = [(value, np.zeros_like(value), np.zeros_like(value)) for value in (bias, weights, factors)]
     for step in range(1, training.steps + 1 if len(toxic) else 0):
         rows = random.integers(len(toxic), size=_BATCH_ROWS)
-        present = np.unpackbits(bits[rows], axis=1, count=len(telling)).view(bool)
-        x = present * _term_values(telling, (present & ~telling).sum(axis=1, keepdims=True))
+        x = _term_values(repeats[rows], telling, np.count_nonzero(repeats[rows] * ~telling, axis=1, keepdims=True))
         squares, sums = x * x, x @ factors
         margin = bias + x @ weights + ((sums**2).sum(axis=1) - squares @ (factors**2).sum(axis=1)) / 2
         error = (sigmoid(margin) - toxic[rows]) / _BATCH_ROWS
         gradients = (
             error.sum(),
-            error @ x + training.weight_decay * weights,
+            error @ x + np.where(telling, training.telling_decay, training.common_decay) * weights,
             x.T @ (error[:, None] * sums) + (training.factor_decay - error @ squares)[:, None] * factors,
         )
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
