@@ -67,11 +67,12 @@ class MinHash:
         """The value of the first filled bin in `bin`'s probe order, which is the same for every text.
 
         The order starts with hashed draws. If they all miss it goes on through every bin by a hashed rank, so that
-        even a text with one shingle needs a bounded number of steps.
+        even a text with one shingle needs a bounded number of steps. The value is scrambled with the bin's number, or
+        else all bins that borrow it would share their low bits and agree by chance all at once.
         """
         draws = [f"minima[hash(bin, {attempt}) & {self.bins - 1}]" for attempt in range(_DIRECT_PROBES)]
         ranked = f"transform(filled, other -> (xxhash64(bin, shiftright(other, {bin_shift})) AS rank, other AS hash))"
-        return ", ".join([*draws, f"array_min({ranked}).hash"])
+        return f"xxhash64(bin, coalesce({', '.join(draws)}, array_min({ranked}).hash))"
 
     def likeness(self, left: str, right: str) -> Column:
         """The Jaccard similarity of two texts' shingles, from 0 to 1, estimated from two fingerprint columns."""
