@@ -6,11 +6,11 @@ strings, in a way that keeps equal windows together:
 
 1. A window's *anchor* is the smallest hash of its pieces of up to 64 bytes, so equal windows have equal anchors. A
    *fragment* is a run of windows with one anchor, and is less than two windows long.
-2. A fragment that is alone with its anchor has no repeat. Equal fragments, known by a hash, are merged into one
-   that is repeated throughout, so that a group of copies costs as much as one document.
-3. The fragments that differ under one anchor are packed into collections, whose transforms and common prefixes
-   are built one column per round. The rounds run in passes. Each pass streams the partial arrays from the files
-   that the last one wrote to shared storage, and writes the next ones.
+2. A fragment that is alone with its anchor has no repeat, unless it is *periodic*: it has the anchor twice. Equal
+   fragments, known by a hash, are merged into one that is repeated throughout, so copies cost one document.
+3. The fragments that are left are packed by anchor into collections, whose transforms and common prefixes are
+   built one column per round. The rounds run in passes. Each pass streams the partial arrays from the files that
+   the last one wrote to shared storage, and writes the next ones.
 4. A suffix that shares a whole window with a neighbour in the sorted order starts a repeat.
 
 An anchor with too many different fragments for one collection, as in a passage that countless documents quote, is
@@ -35,7 +35,7 @@ from oddslake.operators.keyed import look_up, stack, summarize
 
 _ANCHOR_BLOCK = 1 << 15
 _COLLECTION_STRINGS = 1024
-_FRAGMENTS = f"key {DOCUMENT_KEY_TYPE}, start int, length int, anchor long, digest long"
+_FRAGMENTS = f"key {DOCUMENT_KEY_TYPE}, start int, length int, anchor long, digest long, periodic boolean"
 _SPANS = f"key {DOCUMENT_KEY_TYPE}, start int, length int"
 _COLLECTIONS = (
     f"keys array<{DOCUMENT_KEY_TYPE}>, starts array<int>, lengths array<int>, text binary, "
@@ -87,9 +87,11 @@ def repeated_spans(corpus: DataFrame, min_bytes: int, columns_per_pass: int, max
     if min(min_bytes, columns_per_pass, max_variants) < 1:
         raise ValueError("min_bytes, columns_per_pass and max_variants must be positive.")
     fragments = settle(corpus.mapInArrow(partial(_find_fragments, min_bytes), _FRAGMENTS))
-    shared = settle(look_up(fragments, _seen_twice(fragments, "anchor"), "anchor"))
-    variants = summarize(shared, ["anchor", "digest"], first="min((key, start, length))")
-    contested = summarize(variants, ["anchor"], variants="count(*)").where("variants > 1")
+    periodic = {"periodic": "bool_or(periodic)"}
+    recurring = summarize(fragments, ["anchor"], uses="count(*)", **periodic).where("uses > 1 OR periodic")
+    shared = settle(look_up(fragments, recurring.select("anchor"), "anchor"))
+    variants = summarize(shared, ["anchor", "digest"], first="min((key, start, length))", **periodic)
+    contested = summarize(variants, ["anchor"], variants="count(*)", **periodic).where("variants > 1 OR periodic")
     wanted = summarize(
         look_up(variants, contested, "anchor"),
         ["first.key AS key"],
@@ -131,8 +133,11 @@ def _piece_bytes(min_bytes: int) -> int:
     return min(64, 1 << max(min_bytes.bit_length() - 2, 0))
 
 
-def _anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:
-    """The anchor of each window. Both the hashes and their sliding minimum are built by doubling their width."""
+def _anchors(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each window, and the windows that begin with theirs.
+
+    Both the hashes and their sliding minimum are built by doubling their width.
+    """
     piece = _piece_bytes(min_bytes)
     width = min(piece, 8)
     values = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=(1,)).astype(np.uint64)
@@ -140,11 +145,12 @@ def _anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:
     while width < piece:
         values = (values[:-width] ^ (values[:-width] >> 29)) * np.uint64(0xBF58476D1CE4E5B9) + values[width:]
         width *= 2
+    pieces = values
     while width < min_bytes:
         step = min(width - piece + 1, min_bytes - width)
         values = np.minimum(values[:-step], values[step:])
         width += step
-    return values.view(np.int64)
+    return values.view(np.int64), np.flatnonzero(values == pieces[: len(values)])
 
 
 def _digests(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -156,10 +162,11 @@ def _find_fragments(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterat
     most_windows = min_bytes - _piece_bytes(min_bytes) + 1
     for batch in chunked(batches):
         data, offsets = flat_bytes(batch["text"])
-        runs = []
+        runs, leading = [], []
         for row, (begin, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
             for block in range(begin, end - min_bytes + 1, _ANCHOR_BLOCK):
-                anchors = _anchors(data[block : min(block + _ANCHOR_BLOCK + min_bytes - 1, end)], min_bytes)
+                anchors, led = _anchors(data[block : min(block + _ANCHOR_BLOCK + min_bytes - 1, end)], min_bytes)
+                leading.append(block + led)
                 cuts = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, [len(anchors)]])
                 runs.append((np.full(len(cuts) - 1, row), block + cuts[:-1], cuts[1:] - cuts[:-1], anchors[cuts[:-1]]))
         if not runs:
@@ -170,11 +177,14 @@ def _find_fragments(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterat
         run, skipped = np.repeat(np.arange(len(parts)), parts), ranks_within(parts) * most_windows
         rows, starts = rows[run], starts[run] + skipped
         lengths = np.minimum(windows[run] - skipped, most_windows) + min_bytes - 1
+        # If a window begins with the anchor and the next window still has it, it is there twice.
+        before_first, before_last = np.searchsorted(np.concatenate(leading), [starts, starts + lengths - min_bytes])
         yield pa.record_batch(
             {
                 **_spans(batch["key"].take(rows), starts - offsets[rows], lengths),
                 "anchor": anchors[run],
                 "digest": _digests(data, starts, lengths),
+                "periodic": before_first < before_last,
             }
         )
 
