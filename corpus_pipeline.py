@@ -7,12 +7,14 @@ table gives an empty table, a null text counts as empty, and every text is read
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddslake.llm import decontamination, pieces, pii, simhash, toxicity
 from oddslake.llm.corpus import read_table, settle
-from oddslake.session import spread
+from oddslake.session import STARTUP_SETTINGS, spread
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +59,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, spread(docs, "doc_id"), sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="the folder that holds the three tables")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    session = SparkSession.builder.appName("corpus-pipeline").config(map=STARTUP_SETTINGS).getOrCreate()
+    run(session, arguments.input).write.parquet(arguments.output)

@@ -58,7 +58,8 @@ def _grow(features: np.ndarray, slope: np.ndarray, curve: np.ndarray, depth: int
     if best is None:
         return float(learning_rate * slope.sum() / (curve.sum() + _LEAF_PENALTY))
     low = features[:, best[0]] <= best[1]
-    return Split(*best, *(_grow(features[side], slope[side], curve[side], depth - 1, learning_rate) for side in (low, ~low)))
+    branches = (_grow(features[side], slope[side], curve[side], depth - 1, learning_rate) for side in (low, ~low))
+    return Split(*best, *branches)
 
 
 def margins(trees: Sequence[Tree], features: np.ndarray) -> np.ndarray:

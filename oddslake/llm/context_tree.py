@@ -109,7 +109,8 @@ def _subtree_roots(depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
     for block in whole_groups(batches, "subtree", _BLOCK_GRAMS):
         nodes, *totals = map(np.concatenate, zip(*(roots for *_, roots in _weigh_subtrees(block, depth))))
         parents, parent = np.unique(nodes & 0xFFFF, return_inverse=True)
-        yield pa.record_batch([parents, *(np.bincount(parent, total) for total in totals)], ["node", "zeros", "ones", "below"])
+        sums = [np.bincount(parent, total) for total in totals]
+        yield pa.record_batch([parents, *sums], ["node", "zeros", "ones", "below"])
 
 
 def _weigh_top(nodes: np.ndarray, *totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -94,7 +94,8 @@ def sum_values(
         .drop("key")
         for name in makers
     )
-    rare_sums = summarize(rare_values, ["row_no"], **{name: f"(count({name}) AS n, sum({name}) AS sum)" for name in makers})
+    found = {name: f"(count({name}) AS n, sum({name}) AS sum)" for name in makers}
+    rare_sums = summarize(rare_values, ["row_no"], **found)
     totals = [
         total
         for name in makers

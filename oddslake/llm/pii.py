@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from oddslake.llm import boosting
 from oddslake.llm.corpus import let, quoted, texts
 from oddslake.llm.pii_examples import invented_examples
-from oddslake.llm.pii_spans import FEATURES, KINDS, candidates, certain_spans, in_text, running
+from oddslake.llm.pii_spans import FEATURES, KINDS, SPAN_FIELDS, candidates, certain_spans, in_text, running
 from oddslake.operators.keyed import summarize
 
 
@@ -50,12 +50,13 @@ class SpanModel:
 
     def _spans_sql(self) -> str:
         margin = f"{self.scale!r}D * ({boosting.margin_sql(self.trees, 'candidate.features')}) + {self.shift!r}D"
-        scored = f"transform({candidates()}, candidate -> (candidate.span AS span, 1 / (1 + exp(-({margin}))) AS chance))"
+        chance = f"1 / (1 + exp(-({margin})))"
+        scored = f"transform({candidates()}, candidate -> (candidate.span AS span, {chance} AS chance))"
         limits = " ".join(f"WHEN '{kind}' THEN {limit!r}D" for kind, limit in self.thresholds.items())
         accepted = f"filter({scored}, scored -> scored.chance >= CASE scored.span.kind {limits} END)"
 
         def ranked(span: str, certain: str, probability: str) -> str:
-            fields = ", ".join(f"{span}.{name} AS {name}" for name in ("kind", "start", "end", "start_byte", "end_byte"))
+            fields = ", ".join(f"{span}.{name} AS {name}" for name in SPAN_FIELDS)
             order = f"{span}.start AS start, -{span}.end AS shortness, NOT {certain} AS doubt, -{probability} AS rank"
             return f"({order}, ({fields}, {certain} AS certain, {probability} AS probability) AS span)"
 

@@ -34,8 +34,8 @@ _VAGUE_SHAPES = {
 _HARMLESS_SHAPES = (
     *("20##-0N-1#", "1#.0N.19##", "0N/1#/20##", "20##0N1#", "19##-20##", "19## 19## 20##", "20##-0N-1# 1#"),
     *("1#:3#:0#", "XX:XX:XX:XX:XX:XX", "add::face::dead", "N#.###.###", "N# ### ###", "N#####.##", "######", "#######"),
-    *("978##########", "17###########", "0000000000000000", "000-00-0000", "AB##X###X###X###", "## ## ##", "N##-###-##"),
-    *("look at the dot product", "W @ W.Wing"),
+    *("978##########", "17###########", "0000000000000000", "000-00-0000", "AB##X###X###X###", "## ## ##"),
+    *("N##-###-##", "look at the dot product", "W @ W.Wing"),
 )
 _FILLERS = ("", "see", "and then", "it was", "voici", "hier ist", "es el", "from the")
 _JOINERS = (" ", ": ", " is ", " no. ", " number ", " me on ")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from oddslake.llm.corpus import let
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
+SPAN_FIELDS = ("kind", "start", "end", "start_byte", "end_byte")
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,7 @@ _LUHN = """aggregate(
     transform(split(reverse(right(digits, 20)), ''), (digit, i) -> (ascii(digit) - 48) * (1 + i % 2)),
     0, (total, value) -> total + value - IF(value > 9, 9, 0)) % 10 = 0"""
 _OCTETS = r"found RLIKE r'^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$'"
+_YEAR = r"(19|20)\d\d"
 _MOD_97 = """found RLIKE '^[A-Z]{2}[0-9]{2}[A-Z0-9 ]{11,40}$' AND aggregate(
     transform(split(replace(substr(found, 5), ' ') || left(found, 4), ''), sign -> int(conv(sign, 36, 10))),
     0, (rest, value) -> (rest * IF(value > 9, 100, 10) + value) % 97) = 1"""
@@ -61,7 +63,11 @@ POSSIBLE = (
         r"(?i)(?<![\w:])[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7}(?![\w:])|(?<![\w.])\d{1,3}(?:\[\.\]\d{1,3}){3}(?!\w)",
         "contains(body, ':') OR contains(body, '[.]')",
     ),
-    Finder("card", r"\d(?<!\w\d)(?:\d{12,18}|\d{3}([ .-])\d{4}\1\d{4}\1\d{4}|\d{3}([ .-])\d{6}\2\d{4,5})(?!\w)", "numeric"),
+    Finder(
+        "card",
+        r"\d(?<!\w\d)(?:\d{12,18}|\d{3}([ .-])\d{4}\1\d{4}\1\d{4}|\d{3}([ .-])\d{6}\2\d{4,5})(?!\w)",
+        "numeric",
+    ),
     Finder("phone", r"[(\d](?<![\w+.-].)\d{1,5}\)?(?:[ ./-]?\d{2,4}){2,4}(?![\w@]|[.-]\d)", "numeric"),
     Finder("ssn", r"\d(?<![\w.-]\d)\d\d([ -]?)\d\d\1\d{4}(?!\w|[.-]\d)", "numeric"),
     Finder("iban", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?(?!\w)", "numeric"),
@@ -104,7 +110,7 @@ FEATURES = {
         WHEN 'ssn' THEN digits RLIKE '^(?!000|666|9)...(?!00)..(?!0000)'
         WHEN 'ip' THEN regexp_count(found, '::') = 1 AND digits != '' OR regexp_count(found, ':') = 7
         WHEN 'email' THEN found RLIKE r'(?i)\\W(com|org|net|edu|gov|[a-z]{{2}})$' ELSE false END""",
-    "like_a_date": r"found RLIKE r'^((19|20)\d\d([ ./-]?[01]\d[ ./-]?[0-3]\d|\W(19|20)\d\d)|\d\d?\W\d\d?\W(19|20)\d\d)'",
+    "like_a_date": rf"found RLIKE r'^({_YEAR}([ ./-]?[01]\d[ ./-]?[0-3]\d|\W{_YEAR})|\d\d?\W\d\d?\W{_YEAR})'",
     "own_cue": f"CASE kind {' '.join(f'WHEN {kind!r} THEN {_mentions(words)}' for kind, words in CUES.items())} END",
     "harmless_cue": _mentions(HARMLESS_CUES),
     "after_sign": r"before RLIKE r'[$€£#=/] ?$'",

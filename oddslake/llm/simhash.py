@@ -115,7 +115,8 @@ def links(fingerprints: DataFrame, max_distance: int = 2, code: HammingCode = Ha
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int, code: HammingCode) -> tuple[DataFrame, DataFrame]:
     """Each document's `key` and `fingerprint`, and each distinct fingerprint's `root` and `first` document."""
-    printed = settle(docs.select(document_key().alias("key"), simhash(whole_text(), shingle_words).alias("fingerprint")))
+    fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
+    printed = settle(docs.select(document_key().alias("key"), fingerprint))
     distinct = settle(summarize(printed, ["fingerprint"], first="min((key.doc_id IS NULL AS unnamed, key AS key))"))
     roots = connected_components(links(distinct, max_distance, code)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left")

@@ -35,16 +35,19 @@ def suffix_sums(histogram: DataFrame) -> DataFrame:
     `longer_documents` would be cut, `truncated_tokens` would be left of the `total_tokens`, and `cumulative_share`
     of the `total_documents` would fit. Between two rows, each token more of limit keeps `longer_documents` more.
     """
-    banded = histogram.selectExpr("n_tokens", "documents", "n_tokens * documents AS tokens", f"n_tokens DIV {_BAND} AS band")
+    counted = ("documents", "tokens")
+    banded = histogram.selectExpr(
+        "n_tokens", "documents", "n_tokens * documents AS tokens", f"n_tokens DIV {_BAND} AS band"
+    )
     later_bands = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
     bands = summarize(banded, ["band"], documents="sum(documents)", tokens="sum(tokens)").select(
         "band",
-        *(F.coalesce(F.sum(name).over(later_bands), F.lit(0)).alias(f"later_{name}") for name in ("documents", "tokens")),
-        *(F.sum(name).over(Window.partitionBy()).alias(f"total_{name}") for name in ("documents", "tokens")),
+        *(F.coalesce(F.sum(name).over(later_bands), F.lit(0)).alias(f"later_{name}") for name in counted),
+        *(F.sum(name).over(Window.partitionBy()).alias(f"total_{name}") for name in counted),
     )
     longer = (
         f"later_{name} + sum({name}) OVER (PARTITION BY band ORDER BY n_tokens DESC) - {name} AS longer_{name}"
-        for name in ("documents", "tokens")
+        for name in counted
     )
     summed = banded.join(bands, "band").selectExpr("*", *longer)
     return summed.selectExpr(

@@ -124,14 +124,14 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     one that has several texts counts once. Without any labels the model calls nothing toxic.
     """
     known = labels.where("toxic IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "int(toxic) != 0 AS toxic")
-    one_text = summarize(docs.select(document_key().alias("key")), ["key.doc_id"], text_hash="min(key.text_hash)")
     chosen = settle(
-        one_text.join(summarize(known, ["doc_id"], toxic="bool_or(toxic)"), "doc_id")
+        summarize(known, ["doc_id"], toxic="bool_or(toxic)")
+        .join(texts(docs).select("doc_id").distinct(), "doc_id")
         .orderBy(F.xxhash64("doc_id"))
         .limit(training.max_examples)
     )
-    examples = texts(docs).withColumn("text_hash", F.xxhash64("text")).join(F.broadcast(chosen), ["doc_id", "text_hash"])
-    examples = settle(examples.dropDuplicates(["doc_id"]))
+    examples = texts(docs).join(F.broadcast(chosen), "doc_id")
+    examples = settle(summarize(examples, ["doc_id", "toxic"], text="min(text)"))
     terms, telling = _vocabulary(examples, training)
 
     def term_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
