@@ -1,17 +1,17 @@
-"""Stretches in which a market's rebuilt book behaves unlike its stored history, which suggests a feed fault.
+"""Stretches in which a market's feed behaves unlike itself, which suggests a fault.
 
-Three things are measured in each window in which a book changed: how often it changed, its mean spread, and how
-far its mid price ranged. A flood of changes points to a message storm, a spread far off or below zero to lost
-deltas, and a wide range to bad prices.
+Its message rate is learnt from the feed, redeliveries included, by quartiles that a few faulty windows do not move.
+A flood points to a storm, and silence in an open market that usually speaks to an outage. Its spread and the range
+of its mid price are learnt from the stored books. A spread far off or below zero points to lost deltas, and a wide
+range to bad prices.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from oddslake.functions.times import floor_to
-from oddslake.operators.keyed import summarize
+from oddslake.functions.times import ceil_to, floor_to
+from oddslake.operators.keyed import stack, summarize
 from oddslake.operators.stored_books import with_best_bids
 
 WINDOW_SECONDS = 900
@@ -19,19 +19,25 @@ THRESHOLD = 4.0
 
 # Each measure with the least standard deviation assumed for it, so that a market which never varied is not flagged
 # for a single tick.
-MEASURES = {"rate": 0.5, "spread": 0.01, "move": 0.01}
+MEASURES = {"spread": 0.01, "move": 0.01}
+_MIN_LOG_RATE_DEVIATION = 0.5
+
+# Quiet markets idle for hours, so a silence grows no more suspicious after this many seconds.
+_TELLING_SILENCE_S = 900
 
 # A market's own history outweighs that of all markets once it has more windows than this.
 _PRIOR_WINDOWS = 20
 
 
-def window_measures(books: DataFrame) -> DataFrame:
-    """The measures of each market and window. `rate` is the logarithm of the number of book changes."""
+def _window(ts: str, seconds: int) -> str:
+    return f"{floor_to(f'unix_seconds({ts})', seconds)} AS from_s"
+
+
+def window_measures(books: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """The measures of each market and window in which its book changed. `from_s` is in epoch seconds."""
     return summarize(
         with_best_bids(books).selectExpr("*", "CAST(1 + yes_bid - no_bid AS DOUBLE) / 2 AS mid"),
-        ["market_id", f"timestamp_seconds({floor_to('unix_seconds(ingest_ts)', WINDOW_SECONDS)}) AS window_ts"],
-        changes="count(*)",
-        rate="ln(count(*))",
+        ["market_id", _window("ingest_ts", window_seconds)],
         spread="CAST(avg(1 - yes_bid - no_bid) AS DOUBLE)",
         move="max(mid) - min(mid)",
     )
@@ -44,7 +50,7 @@ def learn(history: DataFrame) -> DataFrame:
 
 
 def score(windows: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Add `<measure>_z`: how many standard deviations each window lies from what is usual for its market."""
+    """A `score` per window and `symptom`: how many standard deviations it lies from what is usual for its market."""
     pooled = summarize(baselines, [], **{moment: f"sum({moment})" for moment in baselines.columns[1:]}).first()
 
     def usual(name: str, power: int) -> str:
@@ -56,24 +62,72 @@ def score(windows: DataFrame, baselines: DataFrame) -> DataFrame:
 
     def z_score(name: str) -> str:
         variance = f"greatest({usual(name, 2)} - pow({usual(name, 1)}, 2), {MEASURES[name] ** 2}D)"
-        return f"({name} - {usual(name, 1)}) / sqrt({variance}) AS {name}_z"
+        return f"'{name}', abs({name} - {usual(name, 1)}) / sqrt({variance})"
+
+    scores = f"stack({len(MEASURES)}, {', '.join(map(z_score, MEASURES))}) AS (symptom, score)"
+    return windows.join(baselines, "market_id", "left").selectExpr("market_id", "from_s", scores)
+
 
-    return windows.join(baselines, "market_id", "left").selectExpr(*windows.columns, *map(z_score, MEASURES))
+def message_counts(messages: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """The number of `messages` of each market and window that has any, whether or not they changed the book."""
+    return summarize(messages, ["market_id", _window("ingest_ts", window_seconds)], messages="count(*)")
 
 
-def flagged_stretches(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Join adjacent windows that score beyond the threshold, and name the measure that stood out most."""
-    worst = "greatest(" + ", ".join(f"struct(abs({name}_z) AS score, '{name}' AS symptom)" for name in MEASURES) + ")"
-    flagged = scored.selectExpr("*", f"{worst} AS worst").where(f"worst.score > {threshold}")
-    stretches = flagged.groupBy("market_id", F.session_window("window_ts", f"{WINDOW_SECONDS} seconds")).agg(
-        F.count("*").alias("windows"), F.sum("changes").alias("book_changes"), F.max("worst").alias("worst")
+def score_traffic(counts: DataFrame, markets: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Score the `rate` of every window of `message_counts`, and each run of empty ones, up to `to_s`, as an `outage`.
+
+    Empty windows count from a market's first message to the feed's last, while the market is open. Their score is
+    the deviation that is as unlikely as no message at all, at the market's usual rate over that whole time.
+    """
+    opening = markets.selectExpr(
+        "id AS market_id",
+        f"{ceil_to('unix_seconds(open_time)', window_seconds)} AS open_s",
+        f"{floor_to('unix_seconds(close_time)', window_seconds)} AS close_s",
+    )
+    timed = counts.join(opening, "market_id").withColumn("last_s", counts.selectExpr("max(from_s)").scalar())
+    silent_from = f"greatest(from_s + {window_seconds}, open_s)"
+    silent_to = "least(lead(from_s) OVER (PARTITION BY market_id ORDER BY from_s), close_s, last_s)"
+    followed = timed.selectExpr(
+        "*",
+        f"{silent_from} AS silent_from",
+        f"IF(open_s <= close_s, greatest({silent_to} - {silent_from}, 0), 0) AS silent_s",
+    ).selectExpr(
+        "*",
+        "percentile(ln(messages), array(0.25, 0.5, 0.75)) OVER (PARTITION BY market_id) AS usual",
+        f"{window_seconds} / avg({window_seconds} + silent_s) OVER (PARTITION BY market_id) AS speaking_share",
+    )
+    deviation = f"greatest((usual[2] - usual[0]) / 1.349, {_MIN_LOG_RATE_DEVIATION})"
+    rates = followed.selectExpr(
+        "market_id", "from_s", "'rate' AS symptom", f"abs(ln(messages) - usual[1]) / {deviation} AS score"
     )
-    return stretches.selectExpr(
+    outages = followed.where("silent_s > 0").selectExpr(
         "market_id",
-        "session_window.start AS from_ts",
-        "session_window.end AS to_ts",
-        "windows",
-        "book_changes",
-        "worst.symptom",
-        "worst.score AS peak_score",
+        "silent_from AS from_s",
+        "silent_from + silent_s AS to_s",
+        "'outage' AS symptom",
+        f"sqrt(2 * exp(usual[1]) * speaking_share * least(silent_s, {_TELLING_SILENCE_S}) / {window_seconds}) AS score",
     )
+    return stack([rates, outages])
+
+
+def flagged_stretches(
+    scored: DataFrame, window_seconds: int = WINDOW_SECONDS, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Join adjacent windows that score beyond the threshold, and name the symptom that stood out most."""
+    windows = summarize(
+        scored.where(f"score > {threshold}"),
+        ["market_id", "from_s"],
+        to_s=f"coalesce(max(to_s), from_s + {window_seconds})",
+        worst="max((score, symptom))",
+    )
+    # Adjacent windows are exactly those whose end less the flagged time up to them is the same.
+    stretch = "to_s - sum(to_s - from_s) OVER (PARTITION BY market_id ORDER BY from_s) AS stretch"
+    return summarize(
+        windows.selectExpr("*", stretch),
+        ["market_id", "stretch"],
+        from_ts="timestamp_seconds(min(from_s))",
+        to_ts="timestamp_seconds(max(to_s))",
+        windows=f"sum(to_s - from_s) DIV {window_seconds}",
+        symptom="max(worst).symptom",
+        peak_score="max(worst).score",
+    ).drop("stretch")

@@ -3,25 +3,18 @@
 from __future__ import annotations
 
 import json
-import math
-from collections import deque
-from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from oddslake.operators.keyed import look_up, stack, summarize
+from oddslake.operators.keyed import look_up, summarize
 from oddslake.sources.scratch import stage
 
-# Up to this many teams, their ratings make one vector (2 MB) that can be sent to every task.
-MAX_TEAMS_IN_VECTOR = 250_000
-
 # Thanks to the prior, no rating is further from its optimum than the largest entry of the gradient. The second
 # term allows for the rounding error in a sum over very many games.
 _GRADIENT_TOLERANCE = 1e-8
 _TOLERANCE_PER_GAME = 1e-14
-_REMEMBERED_STEPS = 30
+_REMEMBERED_STEPS = 12
 
 
 def matchups(markets: DataFrame) -> DataFrame:
@@ -65,107 +58,82 @@ def _collapse_to_stars(links: DataFrame) -> DataFrame:
             return links
 
 
-def strength_ratings(
-    markets: DataFrame, settlements: DataFrame, max_teams_in_vector: int = MAX_TEAMS_IN_VECTOR
-) -> DataFrame:
-    """Each team's games, wins and Bradley-Terry strength, with a standard normal prior on its logarithm."""
+def strength_ratings(markets: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Each team's games, wins and Bradley-Terry strength, with a standard normal prior on its logarithm.
+
+    The ratings are fitted by quasi-Newton steps that start from each team's own curvature. Ratings, gradients and
+    past steps stay in a table with a row per team, and the driver sees only the dot products between them (Chen,
+    Wang and Zhou, "Large-scale L-BFGS using MapReduce", 2014). The search never looks at the loss itself: a large
+    loss hides small gains, which would stop it early.
+    """
     outcomes = settlements.where("result IN ('yes', 'no')").selectExpr("market_id", "result = 'yes' AS yes_won")
-    results = stage(
-        summarize(
-            matchups(markets).join(outcomes, "market_id"),
-            ["IF(yes_won, yes_team, no_team) AS winner", "IF(yes_won, no_team, yes_team) AS loser"],
-            games="count(*)",
-        )
+    sides = matchups(markets).join(outcomes, "market_id").selectExpr(
+        "stack(2, yes_team, no_team, yes_won, no_team, yes_team, NOT yes_won) AS (team, other, won)"
     )
-    sides = results.selectExpr("games", "posexplode(array(loser, winner)) AS (won, team)")
-    teams = summarize(sides, ["team"], games="sum(games)", wins="sum(games * won)")
-    size = teams.selectExpr("count(*) AS teams", "max(games) AS most_games").first()
-    if size.teams == 0:
-        return teams.selectExpr("*", "1D AS strength")
-    if size.teams <= max_teams_in_vector:
-        rated = _fit_as_vector(results, teams, size.teams)
-    else:
-        rated = _fit_by_joins(results, teams, size.most_games)
-    return rated.selectExpr("team", "games", "wins", "exp(rating) AS strength")
-
-
-def _fit_as_vector(results: DataFrame, teams: DataFrame, team_count: int) -> DataFrame:
-    """Keep the ratings as one vector, and let Spark sum their gradient over the results in every pass."""
-    numbered = stage(teams.selectExpr("*", "row_number() OVER (ORDER BY team) - 1 AS slot"))
-    slots = results
-    for role in ("winner", "loser"):
-        slots = slots.join(numbered.selectExpr(f"team AS {role}", f"slot AS {role}_slot"), role).drop(role)
-    slots = stage(slots)
-
-    def with_ratings(rows: DataFrame, ratings: np.ndarray) -> DataFrame:
-        return rows.withColumn("ratings", F.expr(f"from_json('{json.dumps(ratings.tolist())}', 'array<double>')"))
-
-    def derivatives(ratings: np.ndarray) -> np.ndarray:
-        pulls = _pulls(with_ratings(slots, ratings), "{}_slot", "ratings[{}_slot]")
-        sums = summarize(
-            pulls, ["team"], pull="sum(pull)", bend="sum(abs(pull) * (1 - abs(pull) / played))", games="sum(played)"
-        )
-        _, pull, bend, games = np.array(sorted(sums.collect())).T
-        return np.array([pull + ratings, bend + 1, _GRADIENT_TOLERANCE + _TOLERANCE_PER_GAME * games])
-
-    best = _minimize(derivatives, np.zeros(team_count))
-    return with_ratings(numbered, best).selectExpr("team", "games", "wins", "ratings[slot] AS rating")
-
-
-def _pulls(results: DataFrame, team: str, rating: str) -> DataFrame:
-    """What each result adds to its two teams' gradients. `team` and `rating` are SQL with `{}` for the role."""
-    surprise = f"games / (1 + exp({rating.format('winner')} - {rating.format('loser')}))"
-    both_teams = f"stack(2, {team.format('winner')}, -{surprise}, {team.format('loser')}, {surprise}) AS (team, pull)"
-    return results.selectExpr(both_teams, "games AS played")
-
-
-def _minimize(derivatives: Callable[[np.ndarray], np.ndarray], ratings: np.ndarray) -> np.ndarray:
-    """L-BFGS, given each rating's gradient, curvature and tolerance.
-
-    It never looks at the loss itself: a large loss hides small gains, which would stop the search early.
-    """
-    slope, curvature, tolerance = derivatives(ratings)
-    steps = deque(maxlen=_REMEMBERED_STEPS)
-    while (np.abs(slope) > tolerance).any():
-        move, weights = -slope, []
-        for moved, bent in reversed(steps):
-            weights.append(moved @ move / (moved @ bent))
-            move = move - weights[-1] * bent
-        move = move / curvature
-        for moved, bent in steps:
-            move = move + (weights.pop() - bent @ move / (moved @ bent)) * moved
-        while (there := derivatives(ratings + move))[0] @ move > -0.9 * (slope @ move):
-            move = move / 2
-        steps.append((move, there[0] - slope))
-        ratings, (slope, curvature, tolerance) = ratings + move, there
-    return ratings
-
-
-def _fit_by_joins(results: DataFrame, teams: DataFrame, most_games: int) -> DataFrame:
-    """Accelerated gradient descent with the ratings kept as a table: slower, but for any number of teams.
-
-    A team's curvature is at most 1 + games / 2, so dividing its gradient by that never overshoots.
-    """
-    root = math.sqrt(1 + most_games / 2)
-    momentum = (root - 1) / (root + 1)
-    state = stage(teams.selectExpr("*", "0D AS rating", "0D AS ahead"))
-    while True:
-        rated = results.join(state.selectExpr("team AS winner", "ahead AS winner_at"), "winner").join(
-            state.selectExpr("team AS loser", "ahead AS loser_at"), "loser"
-        )
-        pulls = _pulls(rated, "{}", "{}_at")
-        kept = {name: f"max({name})" for name in ("games", "wins", "rating", "ahead")}
-        sloped = summarize(stack([state, pulls]), ["team"], **kept, gradient="sum(pull) + max(ahead)")
-        stepped = sloped.selectExpr("*", "ahead - gradient / (1 + games / 2) AS better")
-        state = stage(
-            stepped.selectExpr(
-                "team",
-                "games",
-                "wins",
-                "gradient",
-                "better AS rating",
-                f"better + {momentum}D * (better - rating) AS ahead",
-            )
-        )
-        if state.where(f"abs(gradient) > {_GRADIENT_TOLERANCE}D + {_TOLERANCE_PER_GAME}D * games").isEmpty():
-            return state
+    pairs = stage(summarize(sides, ["team", "other"], played="count(*)", won="count_if(won)"))
+    teams = summarize(pairs, ["team"], games="sum(played)", wins="sum(won)")
+    untried = (f"CAST(array() AS array<double>) AS {history}" for history in ("moves", "bends"))
+    at_zero = ("0D AS rating", "games / 2 - wins AS slope", "1 + games / 4 AS curve")
+    state = stage(teams.selectExpr("*", *at_zero, *untried))
+    by_move, by_bend, settled = _dot_products(state)
+    while not settled:
+        move, shrink = _next_move(by_move, by_bend), 1
+        while True:
+            moved = stage(_after_move(state, pairs, f"({move}) / {shrink}"))
+            by_move, by_bend, settled = _dot_products(moved)
+            rise, slope_there = by_move[-1, -2:]
+            if settled or slope_there <= 0.9 * (rise - slope_there):
+                break
+            shrink *= 2
+        state = moved
+    return state.selectExpr("team", "games", "wins", "exp(rating) AS strength")
+
+
+def _after_move(state: DataFrame, pairs: DataFrame, move: str) -> DataFrame:
+    """The teams with their ratings moved, the `slope` and `curve` of the loss there, and the step remembered."""
+    there = state.selectExpr("*", f"{move} AS move").selectExpr("* EXCEPT (rating)", "rating + move AS rating")
+    rated = look_up(pairs, there.selectExpr("team AS other", "rating AS theirs"), "other")
+    chances = look_up(rated, there.select("team", "rating"), "team").selectExpr(
+        "team", "played", "won", "1 / (1 + exp(theirs - rating)) AS chance"
+    )
+    sums = summarize(chances, ["team"], pull="sum(played * chance - won)", bend="sum(played * chance * (1 - chance))")
+
+    def remembered(history: str, newest: str) -> str:
+        kept = f"least(size({history}) + 1, {_REMEMBERED_STEPS})"
+        return f"slice({history} || array({newest}), -{kept}, {kept}) AS {history}"
+
+    return there.join(sums, "team").selectExpr(
+        *("team", "games", "wins", "rating"),
+        "pull + rating AS slope",
+        "bend + 1 AS curve",
+        remembered("moves", "move"),
+        remembered("bends", "pull + rating - slope"),
+    )
+
+
+def _dot_products(state: DataFrame) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Each remembered move, and each bend over the curve, times every bend and the slope; and whether all is flat."""
+    scaled = "moves || transform(bends, bend -> bend / curve)"
+    products = f"flatten(transform({scaled}, a -> transform(bends || array(slope), b -> a * b)))"
+    unsettled = f"double(abs(slope) > {_GRADIENT_TOLERANCE}D + {_TOLERANCE_PER_GAME}D * games)"
+    cells = state.selectExpr(f"posexplode(array({unsettled}) || {products}) AS (cell, value)")
+    sums = np.array([total for _, total in sorted(summarize(cells, ["cell"], total="sum(value)").collect())])
+    steps = int(np.sqrt(len(sums) // 2))
+    return *sums[1:].reshape(2, steps, steps + 1), not sums[:1].any()
+
+
+def _next_move(by_move: np.ndarray, by_bend: np.ndarray) -> str:
+    """The two loops of L-BFGS, run on the weights of the remembered vectors, and their sum as SQL."""
+    steps = len(by_move)
+    of_moves, of_bends = np.zeros(steps), np.append(np.zeros(steps), -1)
+    for step in reversed(range(steps)):
+        of_bends[step] = -by_move[step] @ of_bends / by_move[step, step]
+    for step in range(steps):
+        bent = by_bend[step] @ of_bends + by_move[:, step] @ of_moves
+        of_moves[step] = -of_bends[step] - bent / by_move[step, step]
+
+    def weighted(vectors: str, weights: np.ndarray) -> str:
+        terms = f"zip_with({vectors}, from_json('{json.dumps(weights.tolist())}', 'array<double>'), (v, w) -> v * w)"
+        return f"aggregate({terms}, 0D, (total, term) -> total + term)"
+
+    return f"{weighted('moves', of_moves)} + {weighted('bends || array(slope)', of_bends)} / curve"

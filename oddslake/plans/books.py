@@ -26,11 +26,9 @@ def readable_history(added: DataFrame, store: Store, *leading: str) -> DataFrame
     return with_ticker(shown, store.read("markets"))
 
 
-def feed_messages(tables: Store) -> DataFrame:
+def feed_messages(tables: Store, source: str = "feed_frames") -> DataFrame:
     """The book messages that the feed holds for watched markets."""
-    return books.book_messages(
-        watched(decode_frames(tables.read("feed_frames"), BOOK_TYPES), current_watch_list(tables))
-    )
+    return books.book_messages(watched(decode_frames(tables.read(source), BOOK_TYPES), current_watch_list(tables)))
 
 
 def book_history(spark: SparkSession, data_dir: str) -> DataFrame:

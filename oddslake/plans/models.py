@@ -50,7 +50,7 @@ def request_latency_model(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def feed_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of the feed in which a market's rate, spread or price moves were unlike its stored history."""
+    """The stretches of the feed in which a market fell silent, flooded, or had an unusual spread or price move."""
     tables = Store(spark, data_dir)
     history = tables.read("orderbook_snapshots")
     messages, seeds, baselines = together(
@@ -59,8 +59,22 @@ def feed_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: stage(books.last_stored_books(history)),
         lambda: stage(anomalies.learn(anomalies.window_measures(history))),
     )
-    scored = anomalies.score(anomalies.window_measures(books.book_history(messages, seeds)), baselines)
-    return with_ticker(anomalies.flagged_stretches(scored), tables.read("markets"))
+    windows = anomalies.window_measures(books.book_history(messages, seeds))
+    return _anomalies(tables, messages, anomalies.score(windows, baselines), anomalies.WINDOW_SECONDS)
+
+
+def match_anomaly_detection(spark: SparkSession, data_dir: str, window_seconds: int = 120) -> DataFrame:
+    """The same for the capture of live play, in short windows. Nothing stored resembles it, so it is its own norm."""
+    tables = Store(spark, data_dir)
+    messages = stage(feed_messages(tables, "match_frames"))
+    windows = stage(anomalies.window_measures(books.book_history(messages), window_seconds))
+    return _anomalies(tables, messages, anomalies.score(windows, anomalies.learn(windows)), window_seconds)
+
+
+def _anomalies(tables: Store, messages: DataFrame, book_scores: DataFrame, window_seconds: int) -> DataFrame:
+    markets, counts = tables.read("markets"), stage(anomalies.message_counts(messages, window_seconds))
+    scores = stack([book_scores, anomalies.score_traffic(counts, markets, window_seconds)])
+    return with_ticker(anomalies.flagged_stretches(scores, window_seconds), markets)
 
 
 def book_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,13 @@ from oddslake.session import STARTUP_SETTINGS, configure
 from oddslake.sources.store import Store
 from tests.support.hostile import write_hostile_tables
 from tests.support.made_up import arrow_table, write_tables
+from tests.support.results import sample_folder
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.001,hostile-1",
+        default="sf0.001,hostile-1" if "TEST_DATA_DIR" in os.environ else "hostile-1",
         help="comma-separated: folders under TEST_DATA_DIR, hostile-<seed> for made-up dirty tables, or empty",
     )
 
@@ -68,7 +69,7 @@ def table_folder(spark, table_set, tmp_path_factory):
         return write_tables(tmp_path_factory.mktemp("empty"))
     if table_set.startswith("hostile-"):
         return write_hostile_tables(tmp_path_factory.mktemp("hostile"), seed=int(table_set.removeprefix("hostile-")))
-    return os.path.join(os.environ["TEST_DATA_DIR"], table_set)
+    return sample_folder(table_set)
 
 
 @pytest.fixture(scope="session")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 from datetime import UTC, datetime
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from oddslake.sources.tables import LANDED_TABLES, MARKET_TABLES
@@ -14,6 +16,13 @@ from oddslake.sources.tables import LANDED_TABLES, MARKET_TABLES
 INPUT_TABLES = (*LANDED_TABLES, *MARKET_TABLES, "quality_events")
 
 
+def sample_folder(name: str) -> str:
+    """A folder of sample tables. The test is skipped if there are none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def plain(value):
     """A value in a form that compares and hashes alike whichever engine it came from."""
     if isinstance(value, datetime):

@@ -12,11 +12,11 @@ import numpy as np
 import pytest
 
 from oddslake.jobs import training
-from oddslake.models import activity, teams
+from oddslake.models import activity
 from oddslake.plans import models
 from oddslake.sources.store import Store
 from tests.support.made_up import NOW, at, delta, market, page, snapshot, trade, traffic
-from tests.support.results import assert_same_rows, duck, rows
+from tests.support.results import assert_same_rows, duck, rows, sample_folder
 from tests.support.row_by_row import RowByRow, grouped
 
 
@@ -82,12 +82,16 @@ def test_team_ratings(spark, data_dir):
     assert_optimal_ratings(models.team_strength_ratings(spark, data_dir), data_dir)
 
 
-@pytest.mark.parametrize("max_teams_in_vector", [0, 100])
-def test_both_solvers_rate_a_team_that_wins_every_game(make_store, max_teams_in_vector):
+def test_a_team_that_wins_every_game_is_rated(spark, make_store):
     store = league(make_store, [("A", "b"), (" a", "B"), ("a", "c")])
-    assert_optimal_ratings(
-        teams.strength_ratings(store.read("markets"), store.read("settlements"), max_teams_in_vector), store.root
-    )
+    assert_optimal_ratings(models.team_strength_ratings(spark, store.root), store.root)
+
+
+def test_a_league_with_one_very_busy_team_is_rated(spark, make_store):
+    draw = random.Random(1)
+    busy = [("hub", f"t{draw.randrange(60)}")[:: draw.choice((1, 1, -1))] for _ in range(3000)]
+    store = league(make_store, busy + [tuple(f"t{n}" for n in draw.sample(range(80), 2)) for _ in range(300)])
+    assert_optimal_ratings(models.team_strength_ratings(spark, store.root), store.root)
 
 
 def test_team_circuits(spark, data_dir):
@@ -183,6 +187,12 @@ def test_latency_predictions_are_no_worse_than_class_medians(spark, data_dir):
     assert len(predictions) < 1000 or error <= 1.01 * baseline
 
 
+def test_the_latency_bound_holds_on_enough_requests_to_tell(spark):
+    predictions = rows(models.request_latency_model(spark, sample_folder("sf0.01")))
+    error, baseline = latency_errors(sample_folder("sf0.01"), predictions)
+    assert len(predictions) >= 1000 and error <= 1.01 * baseline
+
+
 def test_the_latency_model_learns_that_retries_are_slow(make_store):
     draw = random.Random(1)
     records = [
@@ -238,6 +248,25 @@ def test_only_the_stretches_with_a_made_up_fault_are_flagged(spark, make_store):
     ]
 
 
+@pytest.mark.parametrize(
+    ("query", "source"),
+    [(models.feed_anomaly_detection, "feed_frames"), (models.match_anomaly_detection, "match_frames")],
+)
+def test_an_outage_and_a_storm_of_redeliveries_are_flagged(spark, make_store, query, source):
+    steady = [
+        (second, delta("0.49", str(second % 7 + 1), ticker=ticker))
+        for second in range(0, 18_000, 9)
+        for ticker in ("CALM", "DEAD", "ECHO", "OVER")
+        if not (ticker == "DEAD" and 3600 <= second < 14_400 or ticker == "OVER" and second >= 3600)
+    ]
+    echoes = [(1800.5, delta("0.49", "2", ticker="ECHO"))] * 5000
+    frames = [frame | {"received_ts": at(s)} for s, frame in sorted(steady + echoes, key=lambda timed: timed[0])]
+    markets = [market(1, "CALM"), market(2, "DEAD"), market(3, "ECHO"), market(4, "OVER", close_time=at(3600))]
+    flagged = query(spark, make_store(markets=markets, **{source: traffic(*frames)["feed_frames"]}).root)
+    dead, echo = sorted(rows(flagged, "ticker", "from_ts", "symptom", "to_ts"))
+    assert dead == ("DEAD", at(3600), "outage", at(14_400)) and echo[:3] == ("ECHO", at(1800), "rate")
+
+
 def test_flagged_stretches_of_a_market_never_touch(spark, data_dir):
     flagged = sorted(rows(models.feed_anomaly_detection(spark, data_dir), "ticker", "from_ts", "to_ts"))
     assert all(a[0] != b[0] or a[2] < b[1] for a, b in zip(flagged, flagged[1:]))
