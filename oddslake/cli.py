@@ -19,18 +19,22 @@ from oddslake.operators import weeks
 from oddslake.operators.catalog import DEFAULT_TAGS, Scope
 from oddslake.operators.freshness import STALE_AFTER_SECONDS
 from oddslake.operators.health import Cycle
+from oddslake.operators.keyed import stack
 from oddslake.operators.requests import LOOK_BACK_MINUTES, TICK_SECONDS
 from oddslake.plans import named_queries
 from oddslake.session import STARTUP_SETTINGS
 from oddslake.sources.store import Store
 from oddslake.sources.tables import LANDED_TABLES, TABLES
 from oddslake.streaming import health, ingest, markets
+from oddslake.streaming.monitor import Watch, monitored_collector
 from oddslake.streaming.runtime import catch_up, landed_stream, run_until
 
 # Each streaming job with the landed tables that it reads.
 STREAMS = {
     "collector": (ingest.collector, "feed_frames", "rest_pages"),
+    "monitored": (monitored_collector, "feed_frames", "rest_pages", "request_records"),
     "books": (ingest.book_history, "feed_frames"),
+    "polled-books": (ingest.polled_books, "feed_frames", "rest_pages"),
     "trades": (ingest.trades, "feed_frames"),
     "settlements": (ingest.settlements, "feed_frames"),
     "discovery": (ingest.discovery, "rest_pages"),
@@ -47,6 +51,10 @@ def _now(args: argparse.Namespace) -> datetime:
     return in_utc(args.as_of) if args.as_of else datetime.now(UTC)
 
 
+def _scope(args: argparse.Namespace) -> Scope:
+    return Scope(tuple(args.tags), polled_books=not args.feed_books_only)
+
+
 def _accepted_by(function: Callable, **options: object) -> dict[str, object]:
     parameters = inspect.signature(function).parameters
     return {name: value for name, value in options.items() if name in parameters and value is not None}
@@ -61,14 +69,16 @@ def _stop_signal() -> threading.Event:
 
 def _collect(store: Store, args: argparse.Namespace) -> DataFrame:
     """Apply the landed frames and pages to all seven market tables."""
-    return collector.run_collector(store, Store(store.spark, args.input), args.env, Scope(tuple(args.tags)))
+    return collector.run_collector(store, Store(store.spark, args.input), args.env, _scope(args))
 
 
 def _stream(store: Store, args: argparse.Namespace) -> None:
     """Run a streaming job over files as they land."""
     job, *sources = STREAMS[args.job]
     streams = [landed_stream(store.spark, args.input, name) for name in sources]
-    writer = job(store, *streams, **_accepted_by(job, scope=Scope(tuple(args.tags))))
+    if sources[-1] == "request_records":
+        streams[-1] = stack([streams[-1], *(landed_stream(store.spark, more, sources[-1]) for more in args.requests)])
+    writer = job(store, *streams, **_accepted_by(job, scope=_scope(args), watch=Watch(_now(args))))
     with collector.recorded_run(store, args.env):
         if args.once:
             catch_up(writer)
@@ -115,7 +125,7 @@ def _monitor(store: Store, args: argparse.Namespace) -> DataFrame | None:
 
 def _partitions(store: Store, args: argparse.Namespace) -> DataFrame:
     """Name the weeks that the fact tables lack, up to some weeks ahead."""
-    coverage = weeks.week_coverage(archive.whole_facts(store), _now(args).date(), args.weeks_ahead)
+    coverage = weeks.week_coverage(store.facts(), _now(args).date(), args.weeks_ahead)
     missing = coverage.where("is_missing").select("partition_name", "week_start", "is_upcoming")
     return missing.orderBy("week_start", ascending=False)
 
@@ -167,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     timed.add_argument("--as-of", type=datetime.fromisoformat, help="an ISO date or time to use instead of now")
     tagged.add_argument("--tags", nargs="+", default=DEFAULT_TAGS, help="follow the series with any of these tags")
     recorded.add_argument("--env", choices=collector.ENVIRONMENTS, default="demo", help="recorded with the run")
+    recorded.add_argument("--feed-books-only", action="store_true", help="leave polled books out of the history")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> Callable:
         name = run.__name__.removeprefix("_")
@@ -175,10 +186,11 @@ def _parser() -> argparse.ArgumentParser:
         return added.add_argument
 
     command(_collect, landed, tagged, recorded)
-    option = command(_stream, landed, tagged, recorded)
+    option = command(_stream, landed, tagged, recorded, timed)
     option("job", choices=STREAMS)
     option("--once", action="store_true", help="stop after what has landed so far")
     option("--interval", type=int, default=60, metavar="SECONDS", help="how often to look for new files")
+    option("--requests", nargs="+", default=[], metavar="FOLDER", help="more landing folders with request records")
     command(_poll, landed)
     option = command(_backfill, landed, tagged)
     option("--series", nargs="+", help="recover these series instead of the tagged ones")
@@ -194,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_archive, timed)
     option("--location", help="the folder for archive files; default: inside the store")
     option("--after-months", type=int, default=weeks.ARCHIVE_AFTER_MONTHS)
-    option("--shrink", action="store_true", help="also write the live tables anew without the archived weeks")
+    option("--shrink", action="store_true", help="also lay adopted plain files out by week, less the archived weeks")
     option = command(_compact)
     option("tables", nargs="+", choices=sorted(TABLES.keys() - LANDED_TABLES), metavar="TABLE")
     command(_train, timed)

@@ -52,6 +52,12 @@ def before(day: date) -> str:
     return f"(week_start < {literal(day)} AND event_ts < TIMESTAMP '{day.isoformat()}')"
 
 
+def ends_since(moment: datetime, end: str = "to_ts") -> str:
+    """Stretches that end at or after a time or have no end yet, in a form that prunes the weeks of their ends."""
+    since_week = f"week_start IS NULL OR week_start >= {week_start(literal(moment))}"
+    return f"(({since_week}) AND ({end} IS NULL OR {end} >= {literal(moment)}))"
+
+
 def in_utc(moment: datetime) -> datetime:
     """The same instant in UTC. A time without a zone is taken to be UTC already."""
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)

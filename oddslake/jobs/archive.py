@@ -1,6 +1,6 @@
 """The weekly layout of the fact tables, and moving their old weeks to compressed archive files.
 
-The manifest decides where a week lives: once it lists a week, readers take that week from the archive only.
+The manifest decides where a week lives: once it lists a week, readers take its rows from the archive only.
 An export that was cut short or did not verify is never listed, so it is never read.
 """
 
@@ -8,11 +8,10 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections import defaultdict
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddslake.functions import times
@@ -21,8 +20,8 @@ from oddslake.operators.sketches import weekly_sketches
 from oddslake.operators.weeks import ARCHIVE_AFTER_MONTHS, PARTITION_NAME
 from oddslake.session import together
 from oddslake.sources.scratch import stage
-from oddslake.sources.store import Store, by_week
-from oddslake.sources.tables import FACT_COLUMNS, FACT_TABLES, TABLES
+from oddslake.sources.store import Store, by_week, read_exports
+from oddslake.sources.tables import FACT_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -41,55 +40,23 @@ def write_weeks(store: Store, name: str, rows: DataFrame) -> DataFrame:
     return store.append(name, rows)
 
 
-def _listed_weeks(store: Store, name: str) -> list[Row]:
-    if not store.exists("archive_manifest"):
-        return []
-    return store.read("archive_manifest").where(f"table_name = '{name}'").select("week_start", "path").collect()
-
-
-def _read_exports(store: Store, name: str, table_folder: str, paths: list[str]) -> DataFrame:
-    schema = f"{TABLES[name].ddl}, export string, week_start date"
-    return store.spark.read.schema(schema).option("basePath", table_folder).parquet(*paths).drop("export")
-
-
-class Archive:
-    """One fact table, as the manifest divides it between the live store and the archive."""
-
-    def __init__(self, store: Store, name: str) -> None:
-        self._name = name
-        self._stored = store.read(name)
-        weeks = _listed_weeks(store, name)
-        self.is_empty = not weeks
-        listed = ", ".join(times.literal(week.week_start) for week in weeks)
-        self._is_listed = f"week_start IN ({listed})" if weeks else "false"
-        by_folder = defaultdict(list)
-        for week in weeks:
-            by_folder[week.path.rsplit("/", 2)[0]].append(week.path)
-        exports = [_read_exports(store, name, folder, paths) for folder, paths in by_folder.items()]
-        self.archived = stack(exports or [self._stored.limit(0)])
-        self.live = self._stored.where(f"NOT {self._is_listed}")
+def with_place(store: Store, name: str) -> DataFrame:
+    """A whole fact table, with `is_archived` to say where each row is read from."""
+    live, archived = store.read_live(name), store.read_archived(name)
+    return stack([live.selectExpr("*", "false AS is_archived"), archived.selectExpr("*", "true AS is_archived")])
 
-    def whole(self) -> DataFrame:
-        """Live and archived weeks as one table, with `is_archived`."""
-        return stack(
-            [self.live.selectExpr("*", "false AS is_archived"), self.archived.selectExpr("*", "true AS is_archived")]
-        )
 
-    def late_rows(self) -> DataFrame:
-        """Rows that were stored in a week after it had been archived."""
-        return self._stored.where(self._is_listed).join(self.archived, _identity(self._name), "left_anti")
-
-
-def whole_facts(store: Store) -> DataFrame:
-    """Like `Store.facts`, but with the archived weeks."""
-    return stack(
-        Archive(store, name).whole().selectExpr(f"'{name}' AS table_name", *FACT_COLUMNS) for name in FACT_TABLES
-    )
+def _whole_weeks(store: Store, name: str, live: DataFrame) -> DataFrame:
+    """Some live weeks, together with what the archive holds of them. Only the list of weeks is collected."""
+    if not store.exists("archive_manifest"):
+        return live
+    weeks = [week for (week,) in live.select("week_start").distinct().collect()]
+    return stack([live, store.read_archived(name).where(F.col("week_start").isin(weeks))])
 
 
 def sketch_weeks(store: Store) -> DataFrame:
-    """Save a summary of every live week of trades, and return all summaries. Those of archived weeks are kept."""
-    store.revise("weekly_sketches", weekly_sketches(Archive(store, "trades").live))
+    """Save a summary of every week that has live trades, and return all summaries. Those of other weeks are kept."""
+    store.revise("weekly_sketches", weekly_sketches(_whole_weeks(store, "trades", store.read_live("trades"))))
     return store.read("weekly_sketches")
 
 
@@ -112,29 +79,29 @@ def archive_weeks(
     for week in counted.where("live_rows <> archived_rows").collect():
         log.error("%s stays live: exported %d of its %d rows", week.partition_name, week.archived_rows, week.live_rows)
     store.revise("archive_manifest", counted.where("live_rows = archived_rows"))
-    return store.read("archive_manifest")
+    return store.read("archive_manifest").drop("version", "last_load")
 
 
 def _export(store: Store, name: str, is_due: str, table_folder: str) -> DataFrame:
     """Write a table's due weeks as ZSTD Parquet, and count each week's rows at the source and in the files."""
-    table = Archive(store, name)
-    due = table.live.where(is_due)
-    if not table.is_empty:
-        late = stage(table.late_rows())
-        due = stack([due, late, table.archived.join(late.select("week_start").distinct(), "week_start", "left_semi")])
+    last_load, live = store.last_load(name), store.read_live(name)
+    while last_load != store.last_load(name):
+        last_load, live = store.last_load(name), store.read_live(name)
+    due = _whole_weeks(store, name, live.where(is_due))
     path = f"{table_folder}/export={uuid.uuid4().hex}"
     by_week(due, name).option("compression", "zstd").parquet(path)
-    exported = _read_exports(store, name, table_folder, [path])
+    exported = read_exports(store.spark, name, table_folder, [path])
     both = stack([due.selectExpr("week_start", "1 AS live"), exported.selectExpr("week_start", "1 AS exported")])
     counts = summarize(both, ["week_start"], live_rows="count(live)", archived_rows="count(exported)")
-    return counts.withColumns({"table_name": F.lit(name), "path": F.concat(F.lit(f"{path}/week_start="), "week_start")})
+    constants = {"table_name": name, "version": last_load.version, "last_load": last_load.number}
+    described = counts.withColumns({column: F.lit(value) for column, value in constants.items()})
+    return described.withColumn("path", F.concat(F.lit(f"{path}/week_start="), "week_start"))
 
 
 def shrink_live_tables(store: Store, names: tuple[str, ...] = FACT_TABLES) -> None:
-    """Write a new version of each fact table without its archived rows. The old version's files are left in place."""
+    """See to it that reading the live tables touches no archived row.
 
-    def shrink(name: str) -> None:
-        table = Archive(store, name)
-        store.replace(name, table.live.unionByName(table.late_rows()))
-
-    together(store.spark, *(partial(shrink, name) for name in names))
+    A table that still lies in plain adopted files is laid out by week, once and without its archived weeks. Any
+    other needs no work, since its readers skip the folders of archived weeks.
+    """
+    together(store.spark, *(partial(store.compact, name) for name in names if not store.is_laid_out(name)))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddslake.jobs.archive import with_place
 from oddslake.jobs.intake import admitted, current_watch_list, set_aside
 from oddslake.operators import books, stored_books
 from oddslake.operators.keyed import look_up, stack
+from oddslake.session import in_background
 from oddslake.sources.frames import BOOK_TYPES, decode_frames
 from oddslake.sources.pages import called_by, decode_items
 from oddslake.sources.records import of_type
@@ -30,54 +35,50 @@ def load_books(
 def record_books(store: Store, records: DataFrame, watch: DataFrame, batch_no: int | None = None) -> DataFrame:
     """Append the books that admitted records change, each market starting from its last known book.
 
-    A stream passes its `batch_no`. The store then also holds every watched market's book in `current_books`, so
-    that later batches need not search the history for it.
+    The history is searched for those books once. From then on the store holds them in `current_books`.
     """
-    holds_books = store.exists("current_books")
-    if holds_books:
-        seeds = store.read("current_books")
-    elif store.exists("orderbook_snapshots"):
-        history = store.read("orderbook_snapshots")
-        if batch_no is None:
-            history = look_up(history, records.select("market_id").distinct(), "market_id", "left_semi")
-        seeds = stage(books.last_stored_books(history))
-    else:
-        seeds = None
-    messages = fresh_messages(store, records, seeds, batch_no if holds_books else None)
-    added = store.append("orderbook_snapshots", books.book_history(messages, seeds), times_of=messages)
-    if holds_books or batch_no is not None:
-        hold_books(store, "current_books", messages, seeds, watch, batch_no)
-    return added
-
-
-def fresh_messages(store: Store, records: DataFrame, seeds: DataFrame | None, batch_no: int | None) -> DataFrame:
-    """The book messages among admitted records that come after their market's seed.
-
-    In a batch job, or a micro-batch that is being repeated, the others were simply loaded before. In a new
-    micro-batch they have come too late to be applied, and are quarantined.
+    if not store.exists("current_books"):
+        history = look_up(store.read("orderbook_snapshots"), watch.select("market_id"), "market_id", "left_semi")
+        store.replace("current_books", books.last_stored_books(history))
+    with advancing_books(store, "current_books", records, watch, batch_no) as (messages, seeds):
+        return store.append("orderbook_snapshots", books.book_history(messages, seeds), times_of=messages)
+
+
+@contextmanager
+def advancing_books(
+    store: Store, name: str, records: DataFrame, watch: DataFrame, batch_no: int | None
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Yield the new book messages among admitted records, and the books that their markets start from.
+
+    If the block succeeds, the table `name` then holds those markets' new books, so that the messages are not
+    applied again, and lets go of the books of markets that are no longer watched. No other book is rewritten.
     """
-    if seeds is None or not books.may_overlap(records, seeds):
-        return books.book_messages(records)
-    marked = stage(books.mark_applied(records, seeds))
-    if batch_no is not None and seeds.where(f"batch_no = {batch_no}").isEmpty():
-        late = of_type(marked, *BOOK_TYPES).where("applied").drop("applied")
-        set_aside(store, late, "order", "the book has moved past this message")
-    return books.book_messages(marked.where("NOT applied"))
+    arrived, held = of_type(records, *BOOK_TYPES, "polled_book"), store.read(name)
+    seeds = held.join(arrived.select("market_id").distinct(), "market_id", "left_semi")
+    messages = books.book_messages(_still_applicable(store, arrived, held, batch_no))
+    with in_background(store.spark, lambda: stage(books.held_books(messages, seeds))) as (closing,):
+        yield messages, seeds
+    unwatched = held.select("market_id").join(watch, "market_id", "left_anti")
+    store.revise(name, closing.result().withColumn("batch_no", F.lit(batch_no)), replacing=unwatched)
 
 
-def hold_books(
-    store: Store, name: str, messages: DataFrame, seeds: DataFrame | None, watch: DataFrame, batch_no: int | None
-) -> None:
-    """Save each watched market's book after the messages, and let go of the books of markets no longer watched.
+def _still_applicable(store: Store, arrived: DataFrame, held: DataFrame, batch_no: int | None) -> DataFrame:
+    """The records that their market's book has not passed. The others are quarantined unless they were loaded before.
 
-    Call this last: messages up to the saved position are not applied again.
+    A batch job tells that by how far the record's own source, feed or poll, had come. A stream passes its
+    `batch_no`, because nothing in a micro-batch was loaded before unless that very batch is being repeated.
     """
-    still_watched = None if seeds is None else seeds.join(watch, "market_id", "left_semi")
-    store.replace(name, books.closing_books(messages, still_watched).withColumn("batch_no", F.lit(batch_no)))
+    if not books.may_overlap(arrived, held):
+        return arrived
+    marked = stage(books.mark_passed(arrived, held))
+    is_new_batch = batch_no is not None and held.where(f"batch_no = {batch_no}").isEmpty()
+    late = marked.where("passed" if is_new_batch else "passed AND NOT loaded")
+    set_aside(store, late.drop("passed", "loaded"), "order", "the book has moved past this message")
+    return marked.where("NOT passed")
 
 
 def compact_books(store: Store) -> DataFrame:
-    """Drop the stored books that repeat the one before. Returns the books kept, with how many followed each."""
-    snapshots = store.read("orderbook_snapshots")
-    kept = store.replace("orderbook_snapshots", stored_books.changed_books(snapshots))
-    return stored_books.repeats_after(kept, snapshots)
+    """Drop the live books that repeat the one before. Returns the books kept, with how many followed each."""
+    snapshots = with_place(store, "orderbook_snapshots")
+    store.replace("orderbook_snapshots", stored_books.changed_books(snapshots).where("NOT is_archived"))
+    return stored_books.repeats_after(store.read("orderbook_snapshots"), snapshots)

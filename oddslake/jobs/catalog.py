@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from oddslake.jobs.intake import admitted, current_watch_list, set_aside
 from oddslake.operators import catalog
 from oddslake.operators.catalog import DEFAULT_TAGS, Scope
+from oddslake.operators.keyed import with_actions
 from oddslake.session import together
 from oddslake.sources.pages import CATALOG_TYPES, called_by, decode_items
 from oddslake.sources.records import of_type
@@ -21,10 +22,13 @@ _MERGES = {
 
 
 def upsert(store: Store, name: str, items: DataFrame) -> DataFrame:
-    """Merge items into one of the three catalog tables, and return its rows with the `action` taken on each."""
-    merged = _MERGES[name](store.read(name), items)
-    store.replace(name, merged)
-    return merged
+    """Merge items into one of the three catalog tables, writing only the rows that they touch. Returns those."""
+    return store.revise(name, _MERGES[name](store.read(name), items))
+
+
+def _upsert_and_report(store: Store, name: str, items: DataFrame) -> DataFrame:
+    before = store.read(name)
+    return with_actions(before, upsert(store, name, items), "ticker")
 
 
 def upsert_catalog(store: Store, items: DataFrame) -> None:
@@ -68,13 +72,13 @@ def discover_catalog(store: Store, pages: DataFrame, scope: Scope = Scope()) ->
 def upsert_series(store: Store, pages: DataFrame, tags: Sequence[str] = DEFAULT_TAGS) -> DataFrame:
     """Merge every landed series that carries one of the tags."""
     with admitted(store, decode_items(pages, ["series"])) as items:
-        return upsert(store, "market_series", catalog.tagged_series(items, tags))
+        return _upsert_and_report(store, "market_series", catalog.tagged_series(items, tags))
 
 
 def upsert_events(store: Store, pages: DataFrame) -> DataFrame:
     """Merge every landed event whose series can be told."""
     with admitted(store, decode_items(pages, ["event"])) as items:
-        return upsert(store, "market_events", catalog.events_with_series(items))
+        return _upsert_and_report(store, "market_events", catalog.events_with_series(items))
 
 
 def upsert_markets(store: Store, pages: DataFrame) -> DataFrame:
@@ -84,7 +88,7 @@ def upsert_markets(store: Store, pages: DataFrame) -> DataFrame:
         markets = catalog.markets_with_series(listed, store.read("market_events"), of_type(items, "event"))
         merged, _ = together(
             store.spark,
-            lambda: upsert(store, "markets", markets),
+            lambda: _upsert_and_report(store, "markets", markets.where("series_ticker IS NOT NULL")),
             lambda: set_aside(store, markets.where("series_ticker IS NULL"), "parent", "the series is unknown"),
         )
     return merged
@@ -94,9 +98,10 @@ def poll_metadata(store: Store, pages: DataFrame) -> DataFrame:
     """Log every poll of a watched market and refresh the market table. Returns the updates appended."""
     watch = current_watch_list(store)
     with admitted(store, decode_items(called_by(pages, "metadata"), ["market"]), watch) as polls:
+        markets = catalog.polled_markets(polls, store.read("market_events"), store.read("discoveries"))
         added, _ = together(
             store.spark,
             lambda: store.append("market_updates", catalog.market_updates(polls)),
-            lambda: upsert(store, "markets", catalog.polled_markets(polls, watch)),
+            lambda: upsert(store, "markets", markets),
         )
     return added

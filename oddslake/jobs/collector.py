@@ -7,24 +7,25 @@ import socket
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddslake import __version__
 from oddslake.jobs.books import record_books
-from oddslake.jobs.catalog import record_discoveries, upsert_catalog
-from oddslake.jobs.intake import admitted
-from oddslake.jobs.logs import save_progress
+from oddslake.jobs.catalog import record_discoveries, upsert
+from oddslake.jobs.intake import current_watch_list, screened
+from oddslake.jobs.logs import follow_subscriptions, save_progress
 from oddslake.jobs.settlements import record_settlements
 from oddslake.jobs.trades import record_trades
-from oddslake.operators import catalog, feed, settlements
+from oddslake.operators import catalog, feed, quality, settlements
 from oddslake.operators.catalog import Scope
 from oddslake.operators.keyed import stack, summarize
 from oddslake.session import together
-from oddslake.sources.frames import decode_frames
-from oddslake.sources.pages import CATALOG_TYPES, called_by, decode_items
-from oddslake.sources.records import of_type
+from oddslake.sources.frames import BOOK_TYPES, LIFECYCLE, TRADE, decode_frames
+from oddslake.sources.pages import called_by, decode_items
+from oddslake.sources.records import of_type, valid
 from oddslake.sources.scratch import stage
 from oddslake.sources.store import Store
 from oddslake.sources.tables import FACT_TABLES, MARKET_TABLES
@@ -33,30 +34,64 @@ ENVIRONMENTS = ("demo", "prod")
 CALLERS = ("discovery", "metadata", "sweep")
 
 
+class Collected(NamedTuple):
+    """What a stretch of traffic brought: the rows `added` to fact tables, and the `market_items` that were merged."""
+
+    added: dict[str, DataFrame]
+    market_items: DataFrame
+
+
 def collect(
     store: Store, frames: DataFrame, pages: DataFrame, scope: Scope = Scope(), batch_no: int | None = None
-) -> None:
+) -> Collected:
     """Apply one stretch of traffic to the store, as if each record were handled in turn in arrival order.
 
     Discovery comes first because it decides from which arrival on each new market is watched. With that known,
-    the tables no longer depend on each other and are written side by side.
+    the tables no longer depend on each other and are written side by side. A table for which nothing has come is
+    neither read nor written. Refused records, unlisted fields and lost frames are logged as quality events.
     """
-    with admitted(store, decode_items(called_by(pages, *CALLERS), CATALOG_TYPES)) as items:
-        found, _ = record_discoveries(store, items, scope)
-        markets = catalog.merge_markets(store.read("markets"), of_type(found, "market"))
-        watch = stage(catalog.watch_list(markets, store.read("discoveries")))
+    pages = called_by(pages, *CALLERS, *(["book_poll"] if scope.polled_books else []))
+    with screened(store, decode_items(pages)) as items:
+        found, watch = _discover(store, valid(items), scope)
         listed = catalog.watched(items, watch)
         polls = called_by(listed, "metadata")
-        with admitted(store, decode_frames(frames), watch) as messages:
-            together(
+        polled = catalog.polled_markets(polls, store.read("market_events"), store.read("discoveries"))
+        market_items = stack([of_type(found, "market"), polled])
+        with screened(store, decode_frames(frames), watch) as decoded:
+            messages, everything = decoded.where("market_id IS NOT NULL"), stack([decoded, items])
+            book_records = stack([messages, called_by(listed, "book_poll")]) if scope.polled_books else messages
+            outcomes = settlements.from_feed(messages), settlements.from_sweep(listed)
+            # Each table's step, with the message types or callers that feed it.
+            steps = {
+                "orderbook_snapshots": (
+                    (*BOOK_TYPES, "book_poll"), lambda: record_books(store, book_records, watch, batch_no)
+                ),
+                "trades": ([TRADE], lambda: record_trades(store, messages)),
+                "market_series": (["discovery"], lambda: upsert(store, "market_series", of_type(found, "series"))),
+                "market_events": (["discovery"], lambda: upsert(store, "market_events", of_type(found, "event"))),
+                "markets": (["discovery", "metadata"], lambda: upsert(store, "markets", market_items)),
+                "market_updates": (["metadata"], lambda: store.append("market_updates", catalog.market_updates(polls))),
+                "settlements": ([LIFECYCLE, "sweep"], lambda: record_settlements(store, *outcomes)),
+                "channel_progress": (
+                    (*BOOK_TYPES, TRADE), lambda: save_progress(store, feed.progress_writes(messages))
+                ),
+            }
+            present = {kind for (kind,) in everything.selectExpr("coalesce(caller, record_type)").distinct().collect()}
+            due = {name: step for name, (sources, step) in steps.items() if present.intersection(sources)}
+            *written, _ = together(
                 store.spark,
-                lambda: record_books(store, messages, watch, batch_no),
-                lambda: record_trades(store, messages),
-                lambda: upsert_catalog(store, stack([found, catalog.polled_markets(polls, watch)])),
-                lambda: store.append("market_updates", catalog.market_updates(polls)),
-                lambda: record_settlements(store, settlements.from_feed(messages), settlements.from_sweep(listed)),
-                lambda: save_progress(store, feed.progress_writes(messages)),
+                *due.values(),
+                lambda: follow_subscriptions(store, everything, quality.record_events(everything, watch)),
             )
+    return Collected({name: rows for name, rows in zip(due, written) if name in FACT_TABLES}, market_items)
+
+
+def _discover(store: Store, items: DataFrame, scope: Scope) -> tuple[DataFrame, DataFrame]:
+    """The items that discovery finds, and the watch list that includes them."""
+    if called_by(items, "discovery").isEmpty():
+        return items.limit(0), stage(current_watch_list(store))
+    found, _ = record_discoveries(store, items, scope)
+    return found, stage(catalog.watch_list(catalog.market_ids(store.read("markets"), found), store.read("discoveries")))
 
 
 @contextmanager
@@ -79,27 +114,28 @@ def run_collector(store: Store, landed: Store, env: str = "demo", scope: Scope =
     """Collect everything in `landed` as one recorded run, and report how each market table grew."""
     before = {name: store.read(name) for name in MARKET_TABLES}
     with recorded_run(store, env):
-        collect(store, landed.read("feed_frames"), landed.read("rest_pages"), scope)
-    return table_growth(before, {name: store.read(name) for name in MARKET_TABLES})
+        collected = collect(store, landed.read("feed_frames"), landed.read("rest_pages"), scope)
+    return _table_growth(before, {name: store.read(name) for name in MARKET_TABLES}, collected.added)
+
 
+def _table_growth(before: dict[str, DataFrame], after: dict[str, DataFrame], added: dict[str, DataFrame]) -> DataFrame:
+    """Per table, its rows at two moments, and how many rows and distinct markets or tickers were added in between.
 
-def table_growth(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    """Per table, its rows at two moments, and how many rows and distinct markets or tickers were added in between."""
+    Of the stored facts only the files' row counts are read.
+    """
 
-    def subjects(tables: dict[str, DataFrame], counter: str) -> Iterator[DataFrame]:
-        for name, rows in tables.items():
-            subject = "market_id" if name in (*FACT_TABLES, "settlements") else "ticker"
-            yield rows.selectExpr(f"'{name}' AS table_name", subject, f"1 AS {counter}")
+    def marked(tables: dict[str, DataFrame], column: str) -> list[DataFrame]:
+        return [rows.selectExpr(f"'{name}' AS table_name", column) for name, rows in tables.items()]
 
     spark = before["markets"].sparkSession
-    every_table = spark.range(0, 1, 1, 1).selectExpr(f"explode(array{tuple(before)}) AS table_name")
-    rows = stack([every_table, *subjects(before, "was"), *subjects(after, "now")])
-    per_subject = summarize(rows, ["table_name", "ticker", "market_id"], was="count(was)", now="count(now)")
+    names = f"explode(array{tuple(before)}) AS table_name"
+    every_table = spark.range(0, 1, 1, 1).selectExpr(names, "NULL AS market_id")
+    rows = stack([every_table, *marked(before, "1 AS was"), *marked(after, "1 AS now"), *marked(added, "market_id")])
     return summarize(
-        per_subject,
+        rows,
         ["table_name"],
-        rows_before="sum(was)",
-        rows_added="sum(now - was)",
-        rows_after="sum(now)",
-        tickers_added="count_if(now > was)",
+        rows_before="count(was)",
+        rows_added="count(now) - count(was)",
+        rows_after="count(now)",
+        tickers_added=f"IF(table_name IN {FACT_TABLES}, count(DISTINCT market_id), count(now) - count(was))",
     )

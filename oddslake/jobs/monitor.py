@@ -6,13 +6,16 @@ import logging
 import threading
 import time
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from oddslake.functions.times import literal
-from oddslake.operators import health
+from oddslake.functions.times import ends_since, literal, micros_between
+from oddslake.operators import freshness, health
 from oddslake.operators.health import Cycle
+from oddslake.operators.keyed import stack, summarize
 from oddslake.operators.requests import TICK_SECONDS
+from oddslake.sources.loads import Load
 from oddslake.sources.scratch import short_lived, stage
 from oddslake.sources.store import Store
 
@@ -20,10 +23,14 @@ log = logging.getLogger(__name__)
 
 
 def run_checks(store: Store, cycle: Cycle) -> DataFrame:
-    """Run all health checks, and append every result, failed or not, to the health log."""
+    """Run all health checks, and append every result, failed or not, to the health log.
+
+    Requests count once each, whether they are in the request log or among the records that the store adopted.
+    """
+    requests = stack(cycle.recent(store.read(name)).drop("week_start") for name in ("api_requests", "request_records"))
     report = health.health_report(
-        health.recent_requests(store.read("request_records"), cycle),
-        stage(health.book_ages(store.read("markets"), store.read("orderbook_snapshots"), cycle)),
+        health.recent_requests(requests, cycle),
+        _book_ages(store, cycle),
         store.facts(),
         store.read("quality_events"),
         cycle,
@@ -31,6 +38,46 @@ def run_checks(store: Store, cycle: Cycle) -> DataFrame:
     return store.append("health_log", report.selectExpr("*", f"{literal(cycle.as_of)} AS as_of"))
 
 
+def _book_ages(store: Store, cycle: Cycle) -> DataFrame:
+    """The ages of the open markets' books. The history is searched only if one is newer than the cycle."""
+    markets = store.read("markets")
+    last_books = health.open_markets(markets, cycle).join(_last_books(store), "market_id", "left")
+    ages = stage(last_books.selectExpr("ticker", f"{micros_between('ingest_ts', literal(cycle.as_of))} AS age_us"))
+    if ages.where("age_us < 0").isEmpty():
+        return ages
+    return stage(health.book_ages(markets, store.read("orderbook_snapshots"), cycle))
+
+
+def _last_books(store: Store) -> DataFrame:
+    """When each market's last book was stored, brought up to date from the loads written since the last cycle."""
+    known, newest = store.read("last_books"), store.last_load("orderbook_snapshots")
+    seen = None
+    if store.exists("last_books"):
+        seen = Load.noted_in(known.selectExpr("max((version, last_load))").first()[0])
+    if seen == newest:
+        return known
+    fresh = store.read_since("orderbook_snapshots", seen).selectExpr("market_id", "ingest_ts", "true AS is_fresh")
+    anew = seen is None or seen.version != newest.version
+    latest = summarize(
+        fresh if anew else stack([known, fresh]), ["market_id"], ingest_ts="max(ingest_ts)", moved="any(is_fresh)"
+    )
+    moved = latest.where("moved").selectExpr("*", f"{newest.version} AS version", f"{newest.number} AS last_load")
+    (store.replace if anew else store.revise)("last_books", moved)
+    return store.read("last_books")
+
+
+def keep_pauses(store: Store, name: str, signs: DataFrame, longer_than_seconds: int) -> datetime | None:
+    """Cut a table of pauses by new signs of life, each a key and a `ts`. Returns from when on it may have changed."""
+    spans = stage(freshness.activity_spans(signs, longer_than_seconds))
+    earliest = spans.selectExpr("min(unix_seconds(first_ts))").first()[0]
+    if earliest is None:
+        return None
+    since = datetime.fromtimestamp(earliest, UTC)
+    stored = store.read(name).where(ends_since(since))
+    store.revise(name, freshness.cut_pauses(stored, spans, longer_than_seconds), replacing=stored)
+    return since
+
+
 def raise_alerts(store: Store, cycle: Cycle) -> DataFrame:
     """Run one cycle and append an alert for each failure, even if an earlier cycle raised the same one."""
     alerts = health.alerts(run_checks(store, cycle))

@@ -13,8 +13,9 @@ from oddslake.sources.store import Store
 
 
 def record_settlements(store: Store, *outcomes: DataFrame) -> DataFrame:
-    """Merge outcomes into the settlement table, and return the table as written."""
-    return store.replace("settlements", settlements.merge_settlements(store.read("settlements"), stack(outcomes)))
+    """Merge outcomes into the settlement table, writing only their markets. Returns the whole table."""
+    store.revise("settlements", settlements.merge_settlements(store.read("settlements"), stack(outcomes)))
+    return store.read("settlements")
 
 
 def capture_settlements(store: Store, frames: DataFrame, pages: DataFrame | None = None) -> DataFrame:

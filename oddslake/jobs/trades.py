@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from oddslake.jobs.intake import admitted, current_watch_list
 from oddslake.jobs.logs import save_progress
 from oddslake.operators import trades
-from oddslake.operators.keyed import stack, summarize
+from oddslake.operators.keyed import look_up, stack, summarize
 from oddslake.sources.frames import TRADE, decode_frames
 from oddslake.sources.pages import called_by, decode_items
 from oddslake.sources.scratch import stage
@@ -33,7 +33,7 @@ def poll_trades(store: Store, pages: DataFrame) -> DataFrame:
     """Load polled trades from each market's high-water mark on, move the marks, and report per ticker."""
     decoded = decode_items(called_by(pages, "trade_poll"), ["polled_trade"])
     with admitted(store, decoded, current_watch_list(store)) as records:
-        marks = trades.starting_marks(store.read("trades"), store.read("channel_progress"))
+        marks = _starting_marks(store, records)
         marked = stage(trades.apply_marks(trades.normalize_trades(records), marks))
         kept, totals = marked.where("keeps"), trades.poll_totals(marked)
         unstored = kept.join(store.read_around("trades", kept), list(trades.TRADE_KEY), "left_anti")
@@ -49,3 +49,11 @@ def poll_trades(store: Store, pages: DataFrame) -> DataFrame:
         "mark_before",
         "mark_after",
     )
+
+
+def _starting_marks(store: Store, records: DataFrame) -> DataFrame:
+    """The marks of the polled markets. The trade history is read only for those that have no saved mark."""
+    saved = store.read("channel_progress").where(f"channel = '{trades.POLL_CHANNEL}'")
+    unmarked = records.select("market_id").distinct().join(saved, "market_id", "left_anti")
+    history = look_up(store.read("trades"), unmarked, "market_id", "left_semi")
+    return trades.starting_marks(history.limit(0) if unmarked.isEmpty() else history, saved)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from oddslake.jobs.archive import Archive
+from oddslake.jobs.archive import with_place
 from oddslake.sources.store import Store
 from oddslake.sources.tables import FACT_TABLES, MARKET_TABLES, TABLES
 
@@ -16,8 +16,8 @@ def register_views(store: Store, prefix: str = "") -> list[str]:
     views = {}
     for name in TABLES:
         if name in FACT_TABLES:
-            table = Archive(store, name)
-            views |= {name: table.whole(), f"{name}_live": table.live, f"{name}_archive": table.archived}
+            views[name] = with_place(store, name)
+            views |= {f"{name}_live": store.read_live(name), f"{name}_archive": store.read_archived(name)}
         elif name in (*MARKET_TABLES, "quality_events") or store.exists(name):
             views[name] = store.read(name)
     for name, rows in views.items():

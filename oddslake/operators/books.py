@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from oddslake.functions.ids import landed_id
 from oddslake.functions.ladders import EMPTY_LADDER, LADDER, best_bid, canonical, checksum, opposite_price
-from oddslake.operators.keyed import last_per, look_up, stack
+from oddslake.operators.keyed import last_per, look_up, stack, summarize
 from oddslake.operators.replay import DELTA, PROBE, SEED, SIDES, SNAPSHOT, replay_batches
 from oddslake.operators.timeline import SLICE, Timeline, latest, neighbour
 from oddslake.sources import frames
@@ -27,6 +27,8 @@ from oddslake.sources.tables import POSITION
 
 CANONICAL_SIDES = tuple(f"{canonical(side)} AS {side}" for side in SIDES)
 
+# How far a market's frames and its polled books have each been loaded.
+_PROGRESS = {"last_frame_no": "IF(item_no < 0, arrival_no, NULL)", "last_poll_no": "IF(item_no < 0, NULL, arrival_no)"}
 _MIN_MESSAGES_PER_TASK = 10_000
 
 
@@ -94,24 +96,39 @@ def closing_books(messages: DataFrame, seeds: DataFrame | None = None) -> DataFr
     return _books_after_slices(_with_seeds(rows, seeds)).select("market_id", *POSITION, *SIDES)
 
 
+def held_books(messages: DataFrame, held: DataFrame) -> DataFrame:
+    """`closing_books` from the books held so far, with how far each source has been loaded."""
+    progress = {name: f"max(coalesce({name}, {own}))" for name, own in _PROGRESS.items()}
+    loaded = summarize(stack([messages, held.select("market_id", *_PROGRESS)]), ["market_id"], **progress)
+    return closing_books(messages, held).join(loaded, "market_id")
+
+
 def last_stored_books(snapshots: DataFrame) -> DataFrame:
     """Each market's most recently stored book, as a seed. The exchange's time has no bearing."""
-    stored = snapshots.select("market_id", *POSITION, "ingest_ts", "id", *SIDES)
-    last = last_per(stored, ["market_id"], [*POSITION, "ingest_ts", "id"])
-    return last.selectExpr("market_id", *POSITION, *CANONICAL_SIDES)
+    position = ", ".join(POSITION)
+    last = summarize(
+        snapshots,
+        ["market_id"],
+        book=f"max_by(struct({position}, {', '.join(SIDES)}), struct({position}, ingest_ts, id))",
+        **{name: f"max({own})" for name, own in _PROGRESS.items()},
+    )
+    return last.select("*", "book.*").selectExpr("market_id", *POSITION, *CANONICAL_SIDES, *_PROGRESS)
 
 
 def may_overlap(messages: DataFrame, seeds: DataFrame) -> bool:
-    """Whether any seed has reached the first of the messages. Normally none has, which spares `mark_applied`."""
+    """Whether any seed has reached the first of the messages. Normally none has, which spares `mark_passed`."""
     return not seeds.where(F.col("arrival_no") >= messages.selectExpr("min(arrival_no)").scalar()).isEmpty()
 
 
-def mark_applied(messages: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Add `applied`: whether a message lies at or before the position that its market's seed has reached."""
+def mark_passed(messages: DataFrame, held: DataFrame) -> DataFrame:
+    """Add whether a market's book has `passed` a message, and whether the message's source was `loaded` that far."""
     position = f"struct({', '.join(POSITION)})"
-    reached = seeds.where("arrival_no IS NOT NULL").selectExpr("market_id", f"{position} AS _reached")
-    joined = look_up(messages, reached, "market_id", "left")
-    return joined.selectExpr(*messages.columns, f"({position} <= _reached) IS TRUE AS applied")
+    reached = held.where("arrival_no IS NOT NULL").selectExpr("market_id", f"{position} AS _reached", *_PROGRESS)
+    return look_up(messages, reached, "market_id", "left").selectExpr(
+        *messages.columns,
+        f"({position} <= _reached) IS TRUE AS passed",
+        "(arrival_no <= IF(item_no < 0, last_frame_no, last_poll_no)) IS TRUE AS loaded",
+    )
 
 
 def _with_seeds(sliced: DataFrame, seeds: DataFrame | None, seed_slice: int = 0) -> DataFrame:

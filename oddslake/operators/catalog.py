@@ -22,11 +22,15 @@ _METADATA = f"{json_or_null('additional_metadata')} AS additional_metadata"
 
 @dataclass(frozen=True)
 class Scope:
-    """Which part of the exchange to follow. Every value is matched exactly."""
+    """Which part of the exchange to follow. Every value is matched exactly.
+
+    With `polled_books`, the collector also takes the books that the polling fallback fetched.
+    """
 
     tags: tuple[str, ...] = DEFAULT_TAGS
     event_statuses: tuple[str, ...] = ("open",)
     market_statuses: tuple[str, ...] = ("open", "active")
+    polled_books: bool = False
 
 
 def watch_list(markets: DataFrame, discoveries: DataFrame | None = None) -> DataFrame:
@@ -34,12 +38,18 @@ def watch_list(markets: DataFrame, discoveries: DataFrame | None = None) -> Data
 
     A market that discovery added is watched only after the page that found it, given as `watched_after`.
     """
-    known = markets.selectExpr("ticker", "id AS market_id", "series_ticker AS known_series")
+    known = markets.selectExpr("ticker", "id AS market_id")
     if discoveries is None:
         return known.selectExpr("*", "CAST(NULL AS BIGINT) AS watched_after")
     return known.join(new_markets(discoveries).selectExpr("ticker", "arrival_no AS watched_after"), "ticker", "left")
 
 
+def market_ids(markets: DataFrame, found: DataFrame) -> DataFrame:
+    """The `ticker` and `id` of the stored markets and of those that discovery is about to add."""
+    both = stack([markets.select("ticker", "id"), of_type(found, "market").select("ticker")])
+    return summarize(both, ["ticker"], id=f"coalesce(max(id), {market_id('ticker')})")
+
+
 def with_market(decoded: DataFrame, watch: DataFrame) -> DataFrame:
     """Add `market_id` to decoded records. It is null unless the record is valid and its ticker was being watched."""
     joined = look_up(decoded, watch, "ticker", "left")
@@ -49,7 +59,7 @@ def with_market(decoded: DataFrame, watch: DataFrame) -> DataFrame:
 
 def watched(decoded: DataFrame, watch: DataFrame) -> DataFrame:
     """The valid records of watched markets, with their `market_id`."""
-    joined = look_up(valid(decoded), watch.drop("known_series"), "ticker")
+    joined = look_up(valid(decoded), watch, "ticker")
     return joined.where("(arrival_no > watched_after) IS NOT FALSE").drop("watched_after")
 
 
@@ -133,7 +143,7 @@ def new_markets(discoveries: DataFrame) -> DataFrame:
 
 
 def merge_series(current: DataFrame, items: DataFrame) -> DataFrame:
-    """Merge series items into the series table."""
+    """The rows of the series table that these items insert or update."""
     writes = items.selectExpr(
         "* EXCEPT (settlement_sources, additional_metadata)",
         f"{json_or_null('settlement_sources')} AS settlement_sources",
@@ -144,7 +154,7 @@ def merge_series(current: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def merge_events(current: DataFrame, items: DataFrame) -> DataFrame:
-    """Merge event items that have a series into the event table. An event never changes its series."""
+    """The rows of the event table that items with a series insert or update. An event never changes its series."""
     writes = items.where("series_ticker IS NOT NULL").selectExpr(
         "event_ticker AS ticker",
         *("series_ticker", "title", "category", "status", "open_time", "close_time"),
@@ -156,22 +166,34 @@ def merge_events(current: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def merge_markets(current: DataFrame, items: DataFrame) -> DataFrame:
-    """Merge market items that have a series into the market table. A market never changes its id or its event.
+    """The rows of the market table that these items insert or update.
 
-    Evaluating the result fails if two tickers would share an id, so such a table is never published.
+    A market never changes its id or its event, and keeps its series if an item has none. Evaluating the result
+    fails if two tickers would share an id, so such rows are never published.
     """
-    writes = items.where("series_ticker IS NOT NULL").selectExpr(
-        "* EXCEPT (additional_metadata)", f"{market_id('ticker')} AS id", _METADATA, *_SEEN_NOW
-    )
-    merged = merge(current, writes, ["ticker"], insert_only=["id", "event_ticker", "ingest_ts"])
+    writes = items.selectExpr("* EXCEPT (additional_metadata)", f"{market_id('ticker')} AS id", _METADATA, *_SEEN_NOW)
+    merged = merge(current, writes, ["ticker"], ["id", "event_ticker", "ingest_ts"], keep_if_null=["series_ticker"])
+    owned = merged.join(current.selectExpr("id", "ticker AS _owner"), "id", "left")
+    shared = "_owner <> ticker OR count(*) OVER (PARTITION BY id) > 1"
     clash = "raise_error(concat('Market ', ticker, ' shares the id ', id, ' with another ticker'))"
-    return merged.withColumn("id", F.expr(f"IF(count(*) OVER (PARTITION BY id) > 1, {clash}, id)"))
+    return owned.withColumn("id", F.expr(f"IF({shared}, {clash}, id)")).drop("_owner")
+
 
+def polled_markets(records: DataFrame, events: DataFrame, discoveries: DataFrame) -> DataFrame:
+    """The market items among watched records. One that names no series takes that of its event, if known by then.
 
-def polled_markets(records: DataFrame, watch: DataFrame) -> DataFrame:
-    """The market items among watched records. One that names no series keeps the series it is known under."""
-    known = watch.selectExpr("market_id", "known_series AS _inherited")
-    return _inherit_series(of_type(records, "market").join(known, "market_id"))
+    An event that discovery added is known only after the page that found it, wherever a batch begins.
+    """
+    added = discoveries.where("kind = 'event' AND is_new").select("ticker", "series_ticker", "arrival_no")
+    known = summarize(
+        stack([events.select("ticker", "series_ticker"), added]),
+        ["ticker AS event_ticker"],
+        _inherited="max(series_ticker)",
+        _known_after="max(arrival_no)",
+    )
+    joined = look_up(of_type(records, "market"), known, "event_ticker", "left")
+    in_time = joined.withColumn("_inherited", F.expr("IF(arrival_no <= _known_after, NULL, _inherited)"))
+    return _inherit_series(in_time.drop("_known_after"))
 
 
 def market_updates(records: DataFrame) -> DataFrame:

@@ -51,13 +51,39 @@ def stale_episodes(
     return episodes.where(f"silent_us > {limit_us}")
 
 
-def silence_alarms(spans: DataFrame, markets: DataFrame, stale_after_seconds: int = STALE_AFTER_SECONDS) -> DataFrame:
-    """The pauses between spans of activity that outlast the threshold while their market is open.
+def activity_spans(signs: DataFrame, seconds: int) -> DataFrame:
+    """The first and last `ts` of each key, which is the first column, in every period of so many seconds."""
+    period = f"{floor_to('unix_micros(ts)', seconds * SECOND_US)} AS period"
+    return summarize(signs, [signs.columns[0], period], first_ts="min(ts)", last_ts="max(ts)").drop("period")
 
-    The latest time in any span is the present, so a market that stays silent is alarmed with a null `to_ts`.
+
+def cut_pauses(pauses: DataFrame, spans: DataFrame, longer_than_seconds: int) -> DataFrame:
+    """What is left of each key's latest long pauses once new `activity_spans` are taken out of them.
+
+    The pause before a key's first sign has a null `from_ts`, and that after its last a null `to_ts`. Shorter pauses
+    need not be kept, since no later sign can lengthen one. Taking out the same spans again changes nothing.
+    """
+    key = spans.columns[0]
+    # A key was active from the end of each of its pauses to the start of the next.
+    active = pauses.selectExpr(
+        key, f"lag(to_ts) OVER (PARTITION BY {key} ORDER BY from_ts) AS first_ts", "from_ts AS last_ts"
+    ).where("last_ts IS NOT NULL")
+    along = f"OVER (PARTITION BY {key} ORDER BY first_ts, last_ts)"
+    followed = stack([active, spans]).selectExpr(
+        "*", f"row_number() {along} AS n", f"max(last_ts) {along} AS until", f"lead(first_ts) {along} AS next"
+    )
+    both = followed.selectExpr(key, "stack(2, until, next, NULL, IF(n = 1, first_ts, NULL)) AS (from_ts, to_ts)")
+    is_long = f"({micros_between('from_ts', 'to_ts')} > {longer_than_seconds * SECOND_US}) IS NOT FALSE"
+    return both.where(f"coalesce(from_ts, to_ts) IS NOT NULL AND {is_long}")
+
+
+def silence_alarms(pauses: DataFrame, markets: DataFrame, stale_after_seconds: int = STALE_AFTER_SECONDS) -> DataFrame:
+    """The pauses of tickers that outlast the threshold while their market is open.
+
+    The start of the latest pause is the present, so a market that stays silent is alarmed with a null `to_ts`.
     """
     limit_us = stale_after_seconds * SECOND_US
-    pauses = _pauses(spans).withColumn("now_ts", spans.selectExpr("max(last_ts)").scalar())
+    pauses = pauses.withColumn("now_ts", pauses.selectExpr("max(from_ts)").scalar())
     overdue = pauses.where(f"{micros_between('from_ts', 'coalesce(to_ts, now_ts)')} > {limit_us}").selectExpr(
         "ticker", "from_ts", f"timestamp_micros(unix_micros(from_ts) + {limit_us}) AS alarm_ts", "to_ts"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from oddslake.functions import times
 from oddslake.functions.times import SECOND_US, literal
 from oddslake.operators.freshness import STALE_AFTER_SECONDS
-from oddslake.operators.keyed import stack, summarize
+from oddslake.operators.keyed import look_up, stack, summarize
 from oddslake.operators.requests import (
     FAILURE_LEVEL,
     LOOK_BACK_MINUTES,
@@ -26,6 +26,7 @@ from oddslake.sources.tables import FACT_TABLES
 
 LAG_WARNING_SECONDS = 300
 LAG_ERROR_SECONDS = 900
+IS_TRADING = "status IN ('active', 'initialized')"
 
 # What the chat webhook that receives alerts expects: a colour per level, and limits on the two texts.
 LEVEL_COLOURS = {"info": 0x5865F2, "warning": 0xFEE75C, "error": 0xED4245}
@@ -48,11 +49,16 @@ class Cycle:
         """The Monday of the week whose partitions must exist."""
         return times.monday(self.week) if self.week else times.monday(times.in_utc(self.as_of).date(), weeks_ahead=1)
 
-    @property
-    def is_recent(self) -> str:
-        """SQL that tells whether `ts` lies in the look-back, both ends included."""
-        start = self.as_of - timedelta(minutes=self.look_back_minutes)
-        return f"ts >= {literal(start)} AND ts <= {literal(self.as_of)}"
+    def recent(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `ts` lies in the look-back, both ends included. Other weeks of a weekly table stay unread."""
+        return between(rows, self.as_of - timedelta(minutes=self.look_back_minutes), self.as_of)
+
+
+def between(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The rows whose `ts` lies between two times, both included, in a form that prunes weeks if there are any."""
+    if "week_start" in rows.columns:
+        rows = rows.where(f"week_start BETWEEN {times.week_start(literal(start))} AND {times.week_start(literal(end))}")
+    return rows.where(f"ts >= {literal(start)} AND ts <= {literal(end)}")
 
 
 def _results(rows: DataFrame, name: str, level: str, observed: str, message: str, ticker: str = "''") -> DataFrame:
@@ -73,15 +79,21 @@ def _or_all_clear(failures: DataFrame, name: str, message: str) -> DataFrame:
 
 def recent_requests(request_records: DataFrame, cycle: Cycle) -> DataFrame:
     """One row that counts the requests, failures and rate-limit hits of the look-back."""
-    return summarize(distinct_requests(request_records.where(cycle.is_recent), "status_code"), [], **REQUEST_COUNTS)
+    return summarize(distinct_requests(cycle.recent(request_records), "status_code"), [], **REQUEST_COUNTS)
+
+
+def open_markets(markets: DataFrame, cycle: Cycle) -> DataFrame:
+    """The `market_id` and `ticker` of the markets that should be sending books."""
+    now = literal(cycle.as_of)
+    is_open = f"{IS_TRADING} AND open_time <= {now} AND {now} <= close_time"
+    return markets.where(is_open).selectExpr("id AS market_id", "ticker")
 
 
 def book_ages(markets: DataFrame, snapshots: DataFrame, cycle: Cycle) -> DataFrame:
     """Each open market's `age_us`: how long ago its last book was stored, or null if none ever was."""
-    now = literal(cycle.as_of)
-    is_open = f"status IN ('active', 'initialized') AND open_time <= {now} AND {now} <= close_time"
-    last_books = summarize(snapshots.where(f"ingest_ts <= {now}"), ["market_id"], last_ts="max(ingest_ts)")
-    joined = markets.where(is_open).selectExpr("id AS market_id", "ticker").join(last_books, "market_id", "left")
+    now, wanted = literal(cycle.as_of), open_markets(markets, cycle)
+    own_books = look_up(snapshots.where(f"ingest_ts <= {now}"), wanted.select("market_id"), "market_id", "left_semi")
+    joined = wanted.join(summarize(own_books, ["market_id"], last_ts="max(ingest_ts)"), "market_id", "left")
     return joined.selectExpr("ticker", f"{times.micros_between('last_ts', now)} AS age_us")
 
 
@@ -132,7 +144,7 @@ def check_partitions(facts: DataFrame, cycle: Cycle) -> DataFrame:
 
 def check_schema_drift(quality_events: DataFrame, cycle: Cycle) -> DataFrame:
     """Whether unlisted fields were logged during the look-back."""
-    drift = quality_events.where(f"event_type = 'schema_drift' AND {cycle.is_recent}").selectExpr("count(*) AS events")
+    drift = cycle.recent(quality_events).where("event_type = 'schema_drift'").selectExpr("count(*) AS events")
     message = f"concat(events, ' schema_drift events in last {cycle.look_back_minutes}m')"
     return _results(drift, "schema_drift", "IF(events = 0, 'ok', 'warning')", "events", message)
 

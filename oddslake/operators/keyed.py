@@ -52,26 +52,39 @@ def _pick(aggregate: str, rows: DataFrame, keys: Sequence[str], order: Sequence[
     return picked.selectExpr(*keys, "_row.*")
 
 
-def merge(current: DataFrame, writes: DataFrame, keys: Sequence[str], insert_only: Sequence[str] = ()) -> DataFrame:
-    """Apply writes to a table in arrival order, and add an `action` column: inserted, updated or kept.
+def merge(
+    current: DataFrame,
+    writes: DataFrame,
+    keys: Sequence[str],
+    insert_only: Sequence[str] = (),
+    keep_if_null: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of a table that writes insert or update, after applying those in arrival order.
 
     `writes` has the table's columns and a position. A key's last write overwrites the row, with nulls too, whatever
-    its timestamps say. The `insert_only` columns keep the stored value, or else that of the first write. A null
-    key is a key like any other.
+    its timestamps say. The `insert_only` columns keep the stored value, or else that of the first write, and the
+    `keep_if_null` columns their last value that is not null. A null key is a key like any other.
     """
     columns = current.columns
-    overwritten = [column for column in columns if column not in (*keys, *insert_only)]
+    overwritten = [column for column in columns if column not in (*keys, *insert_only, *keep_if_null)]
+    touched = writes.selectExpr(*(f"{key} AS _{key}" for key in keys)).distinct()
+    stored = current.join(touched, F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys)), "left_semi")
     incoming = writes.selectExpr(*columns, *POSITION, "true AS _is_write")
-    rows = stack([current.selectExpr("*", "false AS _is_write"), incoming])
     order = f"struct(_is_write, {', '.join(POSITION)})"
     merged = summarize(
-        rows,
+        stack([stored.selectExpr("*", "false AS _is_write"), incoming]),
         keys,
         _last=f"max_by(struct({', '.join(overwritten)}), {order})",
         **{column: f"min_by({column}, {order})" for column in insert_only},
-        action="CASE WHEN bool_and(_is_write) THEN 'inserted' WHEN bool_or(_is_write) THEN 'updated' ELSE 'kept' END",
+        **{column: f"max_by({column}, IF({column} IS NULL, NULL, {order}))" for column in keep_if_null},
     )
-    return merged.selectExpr(*(f"_last.{c}" if c in overwritten else c for c in columns), "action")
+    return merged.selectExpr(*(f"_last.{c}" if c in overwritten else c for c in columns))
+
+
+def with_actions(before: DataFrame, merged: DataFrame, key: str) -> DataFrame:
+    """The whole table after a merge, with the `action` taken on each row: inserted, updated or kept."""
+    known = merged.join(before.selectExpr(key, "'updated' AS action"), key, "left").fillna({"action": "inserted"})
+    return before.join(merged, key, "left_anti").withColumn("action", F.lit("kept")).unionByName(known)
 
 
 def top(rows: DataFrame, count: int, *order: str) -> DataFrame:

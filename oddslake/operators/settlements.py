@@ -49,7 +49,7 @@ def from_backfill(records: DataFrame) -> DataFrame:
 
 
 def merge_settlements(current: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Merge outcomes into the settlement table, which holds one row per market."""
+    """The rows that outcomes insert or update in the settlement table, which holds one row per market."""
     writes = outcomes.selectExpr("*", f"{hashed_id('market_id')} AS id")
     return merge(current, writes, ["market_id"], insert_only=["id", "ingest_ts"])
 

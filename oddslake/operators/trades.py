@@ -87,20 +87,20 @@ def poll_totals(marked: DataFrame) -> DataFrame:
         items_skipped="count_if(NOT keeps)",
         mark_before="max(mark_before)",
         mark_after="coalesce(max(IF(keeps, struct(poll, event_ts), NULL)).event_ts, max(mark_before))",
-        last_kept="max(IF(keeps, struct(arrival_no, item_no, ingest_ts), NULL))",
+        last_item="max(struct(arrival_no, item_no, ingest_ts))",
     )
 
 
 def mark_writes(totals: DataFrame) -> DataFrame:
-    """The marks that moved, as writes to the progress table."""
-    return totals.where("items_kept > 0").selectExpr(
+    """The marks of the polled markets, as writes to the progress table."""
+    return totals.selectExpr(
         "market_id",
         f"'{POLL_CHANNEL}' AS channel",
         "CAST(NULL AS BIGINT) AS last_seq",
         "mark_after AS last_ts",
-        "last_kept.ingest_ts AS updated_ts",
-        "last_kept.arrival_no",
-        "last_kept.item_no",
+        "last_item.ingest_ts AS updated_ts",
+        "last_item.arrival_no",
+        "last_item.item_no",
     )
 
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddslake.jobs import archive
+from oddslake.jobs import archive, backfill
 from oddslake.jobs.views import register_views
 from oddslake.operators import weeks
-from oddslake.operators.keyed import summarize
+from oddslake.operators.keyed import stack, summarize
 from oddslake.operators.trade_history import VOLUME
 from oddslake.plans import AS_OF, TODAY
 from oddslake.session import together
@@ -71,7 +71,7 @@ def archive_query(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     archive.archive_weeks(store, as_of, names=("trades",))
     archive.shrink_live_tables(store, names=("trades",))
     return summarize(
-        archive.Archive(store, "trades").whole(),
+        archive.with_place(store, "trades"),
         ["trunc(CAST(event_ts AS DATE), 'month') AS month_start"],
         archived_trades="count_if(is_archived)",
         live_trades="count_if(NOT is_archived)",
@@ -80,6 +80,38 @@ def archive_query(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     )
 
 
+def archive_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days_later: int = 14) -> DataFrame:
+    """Archive the old trades, backfill, archive again some days later, and show what became of each week.
+
+    A week is `kept` if its archive files stay, `refreshed` if they were written anew to take in backfilled trades,
+    `archived` if it has moved only now, and otherwise `live`.
+    """
+    store = Store(spark, data_dir).branch()
+    archive.archive_weeks(store, as_of, names=("trades",))
+    archive.shrink_live_tables(store, names=("trades",))
+    before = archive.with_place(store, "trades")
+    backfill.backfill_settlements(store, store.read("rest_pages"))
+    added = backfill.backfill_trades(store, store.read("rest_pages"))
+    manifest = archive.archive_weeks(store, as_of + timedelta(days=days_later), names=("trades",))
+    return summarize(
+        stack([
+            before.selectExpr("week_start", "is_archived AS was_archived"),
+            added.selectExpr("week_start", "1 AS added"),
+            store.read("trades").selectExpr("week_start", "1 AS stored", "quantity"),
+            manifest.where("table_name = 'trades'").select("week_start", "archived_rows"),
+        ]),
+        ["week_start"],
+        action="""CASE WHEN max(archived_rows) IS NULL THEN 'live'
+            WHEN bool_or(was_archived) IS NOT TRUE THEN 'archived'
+            WHEN count(added) > 0 THEN 'refreshed' ELSE 'kept' END""",
+        rows_before="count(was_archived)",
+        rows_added="count(added)",
+        rows_after="count(stored)",
+        volume=f"CAST(sum(quantity) AS {VOLUME})",
+        manifest_rows="max(archived_rows)",
+    )
+
+
 def adhoc_sql_views(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Offer catalog, facts and archive as `lake_*` views, and give an overview per series in SQL over them."""
     store = Store(spark, data_dir).branch()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,17 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from oddslake.jobs.collector import CALLERS, recorded_run
 from oddslake.operators.catalog import new_markets
 from oddslake.operators.keyed import stack, summarize
-from oddslake.plans.books import readable_history
+from oddslake.plans.books import SOURCE, readable_history
 from oddslake.plans.catalog import NEW_MARKET_COLUMNS
 from oddslake.plans.settlements import SETTLEMENT_COLUMNS
 from oddslake.plans.trades import TRADE_COLUMNS
 from oddslake.sources.pages import called_by
 from oddslake.sources.store import Store
 from oddslake.sources.tables import MARKET_TABLES
-from oddslake.streaming import health, ingest, markets
+from oddslake.streaming import health, ingest, markets, monitor
 from oddslake.streaming.runtime import catch_up, replayed
 
 BATCHES = 2
+MONITORED_FROM = datetime(2025, 12, 24, 18, 20, tzinfo=UTC)
 
 
 def _replay(
@@ -33,7 +35,7 @@ def _replay(
 ) -> Store:
     tables = Store(spark, data_dir)
     store, recorded = tables.branch(adopt), tables.read(source)
-    for streams in replayed({source: recorded}, batches, order=recorded.columns[0]):
+    for streams in replayed({source: recorded}, batches):
         catch_up(job(store, *streams))
     return store
 
@@ -65,6 +67,30 @@ def stream_book_history(spark: SparkSession, data_dir: str, batches: int = BATCH
     return readable_history(store.read("orderbook_snapshots"), store)
 
 
+def stream_polled_books(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """The books that a stream of frames and fallback polls adds, each market starting from its last stored book."""
+    tables = Store(spark, data_dir)
+    store = tables.branch(["markets", "orderbook_snapshots"])
+    polls = called_by(tables.read("rest_pages"), "book_poll")
+    for streams in replayed({"feed_frames": tables.read("feed_frames"), "rest_pages": polls}, batches):
+        catch_up(ingest.polled_books(store, *streams))
+    return readable_history(store.read_own("orderbook_snapshots"), store, SOURCE)
+
+
+def stream_monitor_service(
+    spark: SparkSession, data_dir: str, batches: int = BATCHES, start: datetime = MONITORED_FROM, days: int = 14
+) -> DataFrame:
+    """The episodes in which a check failed, judged every 30 seconds beside the running collector for some days."""
+    tables = Store(spark, data_dir)
+    store = tables.branch([*MARKET_TABLES, "quality_events"])
+    watch, end = monitor.Watch(start), start + timedelta(days=days)
+    recorded = {name: tables.read(name) for name in ("feed_frames", "rest_pages", "request_records")}
+    for streams in replayed(recorded | {"rest_pages": called_by(recorded["rest_pages"], *CALLERS)}, batches):
+        catch_up(monitor.monitored_collector(store, *streams, watch=watch, until=end))
+    monitor.check_until(store, watch, end)
+    return store.read("alert_episodes").drop("week_start")
+
+
 def stream_trades(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The feed trades that the streaming job appends to the store, each once."""
     store = _replay(spark, data_dir, ingest.trades, batches, adopt=("markets", "trades"))
@@ -111,4 +137,4 @@ def stream_request_health(spark: SparkSession, data_dir: str, batches: int = BAT
 
 def stream_market_silences(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The alarms raised when an open market sends no book message for 30 minutes."""
-    return _replay(spark, data_dir, health.market_silences, batches).read("silences")
+    return _replay(spark, data_dir, health.market_silences, batches).read("silences").drop("week_start")

@@ -47,7 +47,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this process creates, and that goes away at the latest when the application ends."""
+    """A folder that this process creates, and that goes away with the application unless it is kept."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
@@ -56,7 +56,11 @@ class OwnFolder(Folder):
         self.create()
         self._fs.deleteOnExit(self._at(""))
 
+    def keep(self) -> None:
+        """Let the folder outlive the application."""
+        self._fs.cancelDeleteOnExit(self._at(""))
+
     def discard(self) -> None:
         """Remove the folder now."""
-        self._fs.cancelDeleteOnExit(self._at(""))
+        self.keep()
         self._fs.delete(self._at(""), True)

@@ -1,8 +1,11 @@
 """A folder of Parquet tables.
 
-Every write goes to a new folder, `<table>/version=V/load=L`, and counts only once Spark has marked it complete.
-A table is the complete loads of its highest version. Nothing is overwritten or deleted, so a job may read the
-table that it is writing, and a write that dies leaves its table as it was. One process writes a table at a time.
+Every write goes to a new folder and counts only once it is marked complete (see `loads`). Nothing that counts is
+overwritten or deleted, so a job may read the table that it is writing, and a write that dies leaves its table as it
+was. A write without rows leaves nothing behind. One process writes a table at a time.
+
+A fact table includes the weeks that the archive manifest lists. They are read from their archive files, and their
+rows in the loads that were exported are skipped. Rows that reach such a week later count as soon as they are written.
 
 A store can adopt existing data without copying it: a plain `<table>.parquet` in its folder, or the tables of
 another folder, are the rows that version 0 starts from.
@@ -12,21 +15,22 @@ from __future__ import annotations
 
 import json
 import math
-import re
 import threading
 from collections.abc import Iterable
+from itertools import groupby
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 
-from oddslake.functions.times import week_start
-from oddslake.operators.keyed import last_per, stack, summarize
+from oddslake.functions.times import literal, week_start
+from oddslake.operators.keyed import stack, summarize
 from oddslake.session import configure
-from oddslake.sources.files import Folder
+from oddslake.sources.files import Folder, OwnFolder
+from oddslake.sources.loads import COMPLETE, Load, LoadFolders
 from oddslake.sources.scratch import scratch_path
 from oddslake.sources.tables import FACT_COLUMNS, FACT_TABLES, POSITION, TABLES
 
 _BASE_FILE = "_base.json"
-_LOAD_FOLDER = re.compile(r"/version=(\d+)/load=(\d+)(?:/_SUCCESS)?$")
+_MANIFEST = "archive_manifest"
 _MAX_TIME_RANGES = 16
 
 
@@ -41,6 +45,8 @@ class Store:
         if not self._folder.exists():
             raise FileNotFoundError(f"No such folder: {root}")
         self._locks = {name: threading.RLock() for name in TABLES}
+        self._loads = {name: LoadFolders(self._folder, name) for name in TABLES}
+        self._manifest: tuple[set[str], list[Row]] = (set(), [])
         self._bases: dict[str, Store] = {}
         if self._folder.exists(_BASE_FILE):
             base = json.loads(self._folder.read_text(_BASE_FILE))
@@ -55,7 +61,7 @@ class Store:
         if not base_folder.exists():
             raise FileNotFoundError(f"No such folder: {base}")
         if base_folder.path != folder.path and not folder.glob("*"):
-            folder.write_text(_BASE_FILE, json.dumps({"root": base_folder.path, "tables": list(adopt)}))
+            folder.write_text(_BASE_FILE, json.dumps({"root": base_folder.path, "tables": [*adopt, _MANIFEST]}))
         return cls(spark, root)
 
     def branch(self, adopt: Iterable[str] = TABLES) -> Store:
@@ -65,19 +71,41 @@ class Store:
     def exists(self, name: str) -> bool:
         """Whether a table has been written or adopted."""
         base = self._bases.get(name)
-        return bool(self._loads(name)[1] or self._folder.exists(f"{name}.parquet") or (base and base.exists(name)))
+        return self._has_loads(name) or self._folder.exists(f"{name}.parquet") or bool(base and base.exists(name))
+
+    def is_laid_out(self, name: str) -> bool:
+        """Whether none of a table's rows are still read from a plain `<table>.parquet`."""
+        base = self._bases.get(name)
+        plain = self._folder.exists(f"{name}.parquet") or (base and not base.is_laid_out(name))
+        return self.last_load(name).version > 0 or not plain
+
+    def last_load(self, name: str) -> Load:
+        """How far a table has been written."""
+        return self._loads[name].current()[0]
 
     def read(self, name: str) -> DataFrame:
-        """A table's current rows. A table that does not exist yet is empty."""
+        """A table's current rows, archived weeks included. A table that does not exist yet is empty."""
+        return stack([self.read_live(name), *self._archive_files(name)])
+
+    def read_live(self, name: str) -> DataFrame:
+        """The rows that are not in the archive."""
         rows = self._read(name)
-        return self.conform(name, self.spark.range(0).select().limit(0)) if rows is None else rows
+        return self._empty(name) if rows is None else rows
+
+    def read_archived(self, name: str) -> DataFrame:
+        """The rows that are in the archive."""
+        return stack(self._archive_files(name) or [self._empty(name)])
 
     def read_own(self, name: str) -> DataFrame:
-        """The rows that were written to this store, without those that it adopted."""
-        version, loads = self._loads(name)
-        if not loads:
-            return self.read(name).limit(0)
-        return self._read_loads(name, version, loads).drop("load")
+        """The live rows that were appended to this store, without those that it adopted."""
+        rows = self._read(name, after=-1)
+        return self._empty(name) if rows is None else rows
+
+    def read_since(self, name: str, seen: Load | None) -> DataFrame:
+        """At least the rows appended after a `last_load`: all rows if there is none, or the table was replaced."""
+        if seen is None or seen.version != self.last_load(name).version:
+            return self.read(name)
+        return stack([self._empty(name), *self._read_loads(name, after=seen.number)]).select(*self._columns(name))
 
     def read_around(self, name: str, rows: DataFrame, margin_us: int = 0) -> DataFrame:
         """At least those rows of a weekly table whose time is within a margin of that of any of `rows`.
@@ -116,23 +144,36 @@ class Store:
                 times = rows if times_of is None else times_of
                 known = self.read_around(name, times) if table.weekly_by else self.read(name)
                 rows = rows.join(known, list(table.key), "left_anti")
-            return self._write(name, rows, self._loads(name)[0])
+            return self._add(name, rows)
 
-    def revise(self, name: str, rows: DataFrame) -> DataFrame:
-        """Insert or overwrite rows of a revised table by key. Only the given rows are written."""
-        if not TABLES[name].revised:
+    def revise(self, name: str, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Insert or overwrite rows of a revised table by key, and return those written. No other row is touched.
+
+        If `rows` take the place of some stored rows, pass those as `replacing`. Then only the differences are
+        written, and stored rows whose key is not among `rows` are withdrawn.
+        """
+        table = TABLES[name]
+        if not table.revised:
             raise ValueError(f"Rows of {name} cannot be revised; append to it or replace it.")
+        rows = self.conform(name, rows)
+        if replacing is not None:
+            old = self.conform(name, replacing).selectExpr(*table.key, "struct(*) AS old")
+            both = stack([rows.selectExpr(*table.key, "struct(*) AS new"), old])
+            paired = summarize(both, table.key, new="any_value(new, true)", old="any_value(old, true)")
+            changed = paired.where("NOT new <=> old")
+            rows = changed.selectExpr("inline(array(coalesce(new, old)))", "new IS NULL AS withdrawn")
         with self._locks[name]:
-            return self._write(name, self.conform(name, rows), self._loads(name)[0])
+            return self._add(name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's next version, and return them as written."""
+        """Make `rows` the table's next version, and return them as written. Archived weeks stay as they are."""
         with self._locks[name]:
-            return self._write(name, self.conform(name, rows), self._loads(name)[0] + 1)
+            load = self._loads[name].next_load(self.last_load(name).version + 1)
+            return self._write(name, self.conform(name, rows), load)
 
     def compact(self, name: str) -> DataFrame:
-        """Rewrite a table as a single load, laid out by week if it is weekly."""
-        return self.replace(name, self.read(name))
+        """Rewrite a table's live rows as a single load, laid out by week if it is weekly."""
+        return self.replace(name, self.read_live(name))
 
     @staticmethod
     def conform(name: str, rows: DataFrame) -> DataFrame:
@@ -147,55 +188,106 @@ class Store:
         table = TABLES[name]
         return [*table.types, *(["week_start"] if table.weekly_by else [])]
 
-    def _numbered(self, pattern: str) -> list[tuple[int, int]]:
-        found = (_LOAD_FOLDER.search(path) for path in self._folder.glob(pattern))
-        return sorted((int(match[1]), int(match[2])) for match in found if match)
+    def _empty(self, name: str) -> DataFrame:
+        return self.conform(name, self.spark.range(0).select().limit(0))
 
-    def _loads(self, name: str) -> tuple[int, list[int]]:
-        complete = self._numbered(f"{name}/version=*/load=*/_SUCCESS")
-        current = complete[-1][0] if complete else 0
-        return current, [load for version, load in complete if version == current]
+    def _has_loads(self, name: str) -> bool:
+        return self.last_load(name).number >= 0
 
     def _was_written(self, name: str) -> bool:
         base = self._bases.get(name)
-        return bool(self._loads(name)[1] or (base and base._was_written(name)))
-
-    def _read(self, name: str) -> DataFrame | None:
-        table = TABLES[name]
-        version, loads = self._loads(name)
-        adopted = self._read_adopted(name) if version == 0 else None
-        if not loads:
+        return self._has_loads(name) or bool(base and base._was_written(name))
+
+    def _read(self, name: str, after: int | None = None, with_withdrawn: bool = False) -> DataFrame | None:
+        """The live rows, or those that the loads `after` a number give. None if there is nothing to read."""
+        table, (last, folders) = TABLES[name], self._loads[name].current()
+        parts = self._read_loads(name, -1 if after is None else after, folders)
+        adopted = self._read_adopted(name) if last.version == 0 and after is None else None
+        exported = self._is_exported(name, last.version)
+        if not parts and (adopted is None or not exported):
             return adopted
-        rows = self._read_loads(name, version, loads)
-        if adopted is not None:
-            rows = stack([rows, adopted])
-        if table.revised and (len(loads) > 1 or adopted is not None):
-            rows = last_per(rows, [*table.key, *(["week_start"] if table.weekly_by else [])], ["load"])
-            return rows.selectExpr(*self._columns(name))
-        return rows.drop("load")
+        rows = stack(parts if adopted is None else [*parts, adopted.selectExpr("*", "-1 AS load")])
+        if exported:
+            rows = rows.where(f"({exported}) IS NOT TRUE")
+        if table.revised and sum(map(len, folders.values())) + (adopted is not None) > 1:
+            keys = [*table.key, *(["week_start"] if table.weekly_by else [])]
+            rows = summarize(rows, keys, **{c: f"max_by({c}, load)" for c in rows.columns if c not in keys})
+        return rows.drop("load") if with_withdrawn else self._visible(name, rows)
+
+    def _visible(self, name: str, rows: DataFrame) -> DataFrame:
+        return (rows.where("withdrawn IS NOT TRUE") if TABLES[name].revised else rows).selectExpr(*self._columns(name))
 
     def _read_adopted(self, name: str) -> DataFrame | None:
         table = TABLES[name]
         if self._folder.exists(f"{name}.parquet"):
             rows = self.spark.read.schema(table.ddl).parquet(f"{self.root}/{name}.parquet")
             return rows.selectExpr("*", f"{week_start(table.weekly_by)} AS week_start") if table.weekly_by else rows
-        base = self._bases.get(name)
-        return base._read(name) if base else None
-
-    def _read_loads(self, name: str, version: int, loads: list[int]) -> DataFrame:
-        table = TABLES[name]
-        folder = f"{self.root}/{name}/version={version}"
-        schema = f"{table.ddl}, load int" + (", week_start date" if table.weekly_by else "")
-        return self.spark.read.schema(schema).option("basePath", folder).parquet(*(f"{folder}/load={n}" for n in loads))
-
-    def _write(self, name: str, rows: DataFrame, version: int) -> DataFrame:
+        rows = self._bases[name]._read(name) if name in self._bases else None
+        if rows is None or "last_load" not in table.types:
+            return rows
+        # The numbers of the base's loads mean nothing here, nor does its archive of a table that was not adopted.
+        rows = self.conform(name, rows.drop("version", "last_load"))
+        return rows.where(rows.table_name.isin(*self._bases)) if name == _MANIFEST else rows
+
+    def _read_loads(self, name: str, after: int, folders: dict[str, list[int]] | None = None) -> list[DataFrame]:
         table = TABLES[name]
-        load = 1 + max((load for _, load in self._numbered(f"{name}/version={version}/load=*")), default=-1)
-        rows = rows.selectExpr(*self._columns(name))
-        writer = by_week(rows, name) if table.weekly_by else rows.write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.root}/{name}/version={version}/load={load}")
-        return self._read_loads(name, version, [load]).drop("load")
+        in_files = f"{table.ddl}, withdrawn boolean" if table.revised else table.ddl
+        schema = f"{in_files}, load int" + (", week_start date" if table.weekly_by else "")
+        parts = []
+        for parent, numbers in (self._loads[name].current()[1] if folders is None else folders).items():
+            if paths := [f"{self.root}/{parent}/load={number}" for number in numbers if number > after]:
+                parts.append(self.spark.read.schema(schema).option("basePath", f"{self.root}/{parent}").parquet(*paths))
+        return parts
+
+    def _archived_weeks(self, name: str) -> list[Row]:
+        """A table's rows of the manifest, one per week. They are fetched again only when the manifest changes."""
+        if name not in FACT_TABLES or not self.exists(_MANIFEST):
+            return []
+        manifest = self.read(_MANIFEST)
+        if (files := set(manifest.inputFiles())) != self._manifest[0]:
+            self._manifest = files, manifest.collect()
+        return [week for week in self._manifest[1] if week.table_name == name]
+
+    def _is_exported(self, name: str, version: int) -> str:
+        """SQL that tells whether a row of a version's loads has been archived. Empty if none has."""
+        weeks = sorted((w.last_load, literal(w.week_start)) for w in self._archived_weeks(name) if w.version == version)
+        return " OR ".join(
+            f"load <= {last_load} AND week_start IN ({', '.join(week for _, week in group)})"
+            for last_load, group in groupby(weeks, key=lambda week: week[0])
+        )
+
+    def _archive_files(self, name: str) -> list[DataFrame]:
+        paths = sorted((week.path.rsplit("/", 2)[0], week.path) for week in self._archived_weeks(name))
+        by_folder = groupby(paths, key=lambda path: path[0])
+        return [read_exports(self.spark, name, folder, [path for _, path in group]) for folder, group in by_folder]
+
+    def _add(self, name: str, rows: DataFrame) -> DataFrame:
+        load = self._loads[name].next_load(self.last_load(name).version)
+        written = self._write(name, rows, load, may_be_empty=False)
+        if load.span > 1 and self.last_load(name) == load:
+            self._write(name, self._read(name, load.number - load.span, with_withdrawn=True), load, merged=True)
+        return written
+
+    def _write(
+        self, name: str, rows: DataFrame, load: Load, merged: bool = False, may_be_empty: bool = True
+    ) -> DataFrame:
+        parent, weekly = self._loads[name].parent(load.version, merged), TABLES[name].weekly_by
+        folder = OwnFolder(self.spark, f"{self.root}/{parent}/load={load.number}")
+        folder.keep()
+        writer = by_week(rows, name) if weekly else rows.write
+        writer.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)
+        (written,) = self._read_loads(name, -1, {parent: [load.number]})
+        if not may_be_empty and (not written.inputFiles() if weekly else written.isEmpty()):
+            folder.discard()
+            return self._empty(name)
+        folder.write_text(COMPLETE, "")
+        return self._visible(name, written)
+
+
+def read_exports(spark: SparkSession, name: str, table_folder: str, paths: list[str]) -> DataFrame:
+    """Exports, or single weeks of them, from a table's folder in the archive."""
+    schema = f"{TABLES[name].ddl}, export string, week_start date"
+    return spark.read.schema(schema).option("basePath", table_folder).parquet(*paths).drop("export")
 
 
 def by_week(rows: DataFrame, name: str) -> DataFrameWriter:

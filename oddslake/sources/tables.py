@@ -41,10 +41,14 @@ _ORIGIN = "arrival_no bigint, item_no int"
 _TWO_CLOCKS = "event_ts timestamp, ingest_ts timestamp"
 _SEEN = "ingest_ts timestamp, last_seen_ts timestamp"
 _BOOK = f"yes_bids {LADDER}, no_bids {LADDER}"
+# The last load of another table that a row has taken into account.
+_READ_UP_TO = "version int, last_load int"
+_FRAMES = Table("arrival_no bigint, received_ts timestamp, run_id bigint, market_key string, raw string")
 _REQUEST_PARAMS = ("tags", "series_ticker", "event_ticker", "ticker", "tickers", "status", "min_ts", "cursor")
 
 LANDED_TABLES = {
-    "feed_frames": Table("arrival_no bigint, received_ts timestamp, run_id bigint, market_key string, raw string"),
+    "feed_frames": _FRAMES,
+    "match_frames": _FRAMES,
     "rest_pages": Table(
         "arrival_no bigint, received_ts timestamp, request_id string, page_no int, caller string, endpoint string, "
         f"params struct<{','.join(name + ':string' for name in _REQUEST_PARAMS)}>, raw string"
@@ -61,11 +65,13 @@ MARKET_TABLES = {
         "ticker string, title string, category string, tags array<string>, frequency string, "
         f"settlement_sources string, additional_metadata string, {_SEEN}",
         key=("ticker",),
+        revised=True,
     ),
     "market_events": Table(
         "ticker string, series_ticker string, title string, category string, status string, open_time timestamp, "
         f"close_time timestamp, additional_metadata string, {_SEEN}",
         key=("ticker",),
+        revised=True,
     ),
     "markets": Table(
         "id bigint, ticker string, event_ticker string, series_ticker string, market_type string, title string, "
@@ -73,6 +79,7 @@ MARKET_TABLES = {
         "status string, result string, rules_primary string, rules_secondary string, price_level_structure string, "
         f"additional_metadata string, {_SEEN}",
         key=("ticker",),
+        revised=True,
     ),
     "market_updates": Table(
         f"id bigint, market_id bigint, {_TWO_CLOCKS}, status string, result string, yes_bid {PRICE}, "
@@ -97,6 +104,7 @@ MARKET_TABLES = {
         "id bigint, market_id bigint, settled_ts timestamp, ingest_ts timestamp, result string, "
         f"settlement_value {PRICE}, source string",
         key=("market_id",),
+        revised=True,
     ),
 }
 
@@ -126,6 +134,7 @@ OPERATIONAL_TABLES = {
     "channel_progress": Table(
         "market_id bigint, channel string, last_seq bigint, last_ts timestamp, updated_ts timestamp",
         key=("market_id", "channel"),
+        revised=True,
     ),
     "api_requests": Table(
         "request_no bigint, run_id bigint, ts timestamp, endpoint string, method string, status_code int, "
@@ -147,10 +156,11 @@ OPERATIONAL_TABLES = {
         "as_of timestamp, name string, ticker string, level string, title string, description string, colour int",
         weekly_by="as_of",
     ),
+    "last_books": Table(f"market_id bigint, ingest_ts timestamp, {_READ_UP_TO}", key=("market_id",), revised=True),
     "backfill_counts": Table("series_ticker string, is_total boolean, markets_written bigint"),
     "archive_manifest": Table(
         "partition_name string, table_name string, week_start date, live_rows bigint, archived_rows bigint, "
-        "archived_at timestamp, path string",
+        f"archived_at timestamp, path string, {_READ_UP_TO}",
         key=("partition_name",),
         revised=True,
     ),
@@ -159,7 +169,17 @@ OPERATIONAL_TABLES = {
     ),
 }
 
-_HELD_BOOKS = Table(f"market_id bigint, {_ORIGIN}, {_BOOK}, batch_no bigint", key=("market_id",))
+_HELD_BOOKS = Table(
+    f"market_id bigint, {_ORIGIN}, {_BOOK}, last_frame_no bigint, last_poll_no bigint, batch_no bigint",
+    key=("market_id",),
+    revised=True,
+)
+
+
+def _stretches(columns: str, *key: str) -> Table:
+    """Stretches of time, kept by their end so that those long over need not be read. It is null while one lasts."""
+    return Table(columns, key=(*key, "to_ts"), weekly_by="to_ts", revised=True)
+
 
 STREAM_TABLES = {
     "current_books": _HELD_BOOKS,
@@ -175,7 +195,21 @@ STREAM_TABLES = {
         key=("run_id", "sid"),
         revised=True,
     ),
-    "silences": Table("ticker string, from_ts timestamp, alarm_ts timestamp, to_ts timestamp", ("ticker", "from_ts")),
+    "feed_pauses": _stretches("ticker string, from_ts timestamp, to_ts timestamp", "ticker"),
+    "silences": _stretches("ticker string, from_ts timestamp, alarm_ts timestamp, to_ts timestamp", "ticker"),
+    "book_pauses": _stretches("market_id bigint, from_ts timestamp, to_ts timestamp", "market_id"),
+    "market_phases": _stretches(
+        f"ticker string, {_ORIGIN}, status string, open_time timestamp, close_time timestamp, from_ts timestamp, "
+        "to_ts timestamp",
+        "ticker",
+    ),
+    "alert_episodes": Table(
+        "name string, ticker string, first_tick timestamp, last_tick timestamp, level string, alerts bigint",
+        key=("name", "ticker", "last_tick"),
+        weekly_by="last_tick",
+        revised=True,
+    ),
+    "monitor_progress": Table(f"first_tick bigint, next_tick bigint, {_READ_UP_TO}", ("first_tick",), revised=True),
     "counted_requests": Table("request_no bigint, ts timestamp, status_code int", ("request_no",), weekly_by="ts"),
     "request_ticks": Table(
         "tick_ts timestamp, requests bigint, failures bigint, rate_limited bigint, failure_level string, "

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from oddslake.functions.times import MINUTE_US, floor_to
-from oddslake.operators import feed, freshness, quality, requests
+from oddslake.functions.times import MINUTE_US, ends_since, floor_to
+from oddslake.jobs.logs import follow_subscriptions
+from oddslake.jobs.monitor import keep_pauses
+from oddslake.operators import feed, freshness, requests
 from oddslake.operators.freshness import STALE_AFTER_SECONDS
 from oddslake.operators.requests import LOOK_BACK_MINUTES
 from oddslake.sources.frames import BOOK_TYPES, decode_envelopes, decode_frames
@@ -15,19 +16,12 @@ from oddslake.sources.scratch import stage
 from oddslake.sources.store import Store
 from oddslake.streaming.runtime import each_batch
 
-_BATCHES_PER_COMPACTION = 20
-
 
 def subscription_health(store: Store, frames: DataFrame) -> DataStreamWriter:
     """Count each subscription's gaps, redeliveries and reconnects in `subscriptions`, and log every gap."""
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        saved = store.read("subscriptions")
-        steps = stage(feed.sequence_steps(stage(feed.numbered_frames(decode_envelopes(batch))), saved))
-        store.append("quality_events", quality.gap_events(feed.sequence_gaps(steps)))
-        store.revise("subscriptions", feed.subscription_health(steps, saved))
-        if (batch_no + 1) % _BATCHES_PER_COMPACTION == 0:
-            store.compact("subscriptions")
+    def handle(batch: DataFrame, _: int) -> None:
+        follow_subscriptions(store, stage(feed.numbered_frames(decode_envelopes(batch))))
 
     return each_batch(store, "subscription_health", frames, handle)
 
@@ -60,16 +54,17 @@ def market_silences(
 ) -> DataStreamWriter:
     """Keep in `silences` an alarm for each time that an open market sent no book message for too long.
 
-    The stream's state is one session per spell of activity. Other frames form the sessions of a null ticker and
-    only move the clock, so an alarm is raised without waiting for its market, and a late frame can withdraw one.
+    The long pauses of each ticker are kept in `feed_pauses`. A batch reads only those that had not ended before it
+    and writes only those that it changes. Other frames speak for a null ticker and just move the clock, so an alarm
+    is raised without waiting for its market, and a late frame can withdraw one.
     """
     speaker = f"IF(reason IS NULL AND record_type IN {BOOK_TYPES}, ticker, NULL) AS ticker"
-    signs = decode_frames(frames).selectExpr(speaker, "received_ts")
-    spells = signs.groupBy("ticker", F.session_window("received_ts", f"{stale_after_seconds} seconds")).agg(
-        F.min("received_ts").alias("first_ts"), F.max("received_ts").alias("last_ts")
-    )
 
-    def handle(spans: DataFrame, _: int) -> None:
-        store.replace("silences", freshness.silence_alarms(stage(spans), store.read("markets"), stale_after_seconds))
+    def handle(batch: DataFrame, _: int) -> None:
+        signs = decode_frames(batch).selectExpr(speaker, "received_ts AS ts")
+        if since := keep_pauses(store, "feed_pauses", signs, stale_after_seconds):
+            pauses, alarms = (store.read(name).where(ends_since(since)) for name in ("feed_pauses", "silences"))
+            due = freshness.silence_alarms(pauses, store.read("markets"), stale_after_seconds)
+            store.revise("silences", due, replacing=alarms)
 
-    return each_batch(store, "market_silences", spells.drop("session_window"), handle).outputMode("complete")
+    return each_batch(store, "silences", frames, handle)

@@ -16,21 +16,17 @@ from oddslake.jobs.collector import collect
 from oddslake.jobs.settlements import capture_settlements
 from oddslake.jobs.trades import ingest_trades
 from oddslake.operators.catalog import Scope
-from oddslake.operators.keyed import stack
 from oddslake.sources.store import Store
-from oddslake.streaming.runtime import each_batch
+from oddslake.streaming.runtime import apart, as_one, each_batch
 
 
 def collector(store: Store, frames: DataFrame, pages: DataFrame, scope: Scope = Scope()) -> DataStreamWriter:
     """Keep all seven market tables current. Frames and pages form one stream, so that they advance together."""
-    traffic = stack([frames.selectExpr("*", "true AS is_frame"), pages.selectExpr("*", "false AS is_frame")])
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        new_frames = batch.where("is_frame").select(*frames.columns)
-        new_pages = batch.where("NOT is_frame").select(*pages.columns)
-        collect(store, new_frames, new_pages, scope, batch_no)
+        collect(store, *apart(batch, frames, pages), scope, batch_no)
 
-    return each_batch(store, "collector", traffic, handle)
+    return each_batch(store, "collector", as_one(frames, pages), handle)
 
 
 def book_history(store: Store, frames: DataFrame) -> DataStreamWriter:
@@ -38,6 +34,15 @@ def book_history(store: Store, frames: DataFrame) -> DataStreamWriter:
     return each_batch(store, "books", frames, lambda batch, batch_no: load_books(store, batch, batch_no=batch_no))
 
 
+def polled_books(store: Store, frames: DataFrame, pages: DataFrame) -> DataStreamWriter:
+    """Like `book_history`, but the fallback's polls go into the same books. One that comes too late is quarantined."""
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        load_books(store, *apart(batch, frames, pages), batch_no)
+
+    return each_batch(store, "polled_books", as_one(frames, pages), handle)
+
+
 def trades(store: Store, frames: DataFrame) -> DataStreamWriter:
     """Append the feed's trades, each once however much later it is sent again."""
     return each_batch(store, "trades", frames, lambda batch, _: ingest_trades(store, batch))

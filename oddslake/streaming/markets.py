@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from oddslake.functions.times import MINUTE_US
-from oddslake.jobs.books import fresh_messages, hold_books
+from oddslake.jobs.books import advancing_books
 from oddslake.jobs.intake import admitted, current_watch_list
 from oddslake.operators import books, feed, trade_history, trades
 from oddslake.operators.keyed import look_up
@@ -61,13 +61,11 @@ def trade_quotes(store: Store, frames: DataFrame) -> DataStreamWriter:
     def handle(batch: DataFrame, batch_no: int) -> None:
         watch = current_watch_list(store)
         with admitted(store, decode_frames(batch, [*BOOK_TYPES, TRADE]), watch) as records:
-            held = store.read("quote_books") if store.exists("quote_books") else None
-            messages = fresh_messages(store, records, held, batch_no)
             arrived = trades.normalize_trades(records).select(
                 "market_id", *POSITION, *trades.TRADE_KEY, "ticker", "yes_price"
             )
-            quoted = trades.distinct_trades(books.quotes_at(arrived, messages, held))
-            store.append("quoted_trades", quoted, times_of=arrived)
-            hold_books(store, "quote_books", messages, held, watch, batch_no)
+            with advancing_books(store, "quote_books", records, watch, batch_no) as (messages, seeds):
+                quoted = trades.distinct_trades(books.quotes_at(arrived, messages, seeds))
+                store.append("quoted_trades", quoted, times_of=arrived)
 
     return each_batch(store, "trade_quotes", frames, handle)

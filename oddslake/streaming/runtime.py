@@ -5,7 +5,6 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,6 +24,16 @@ def landed_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(LANDED_TABLES[name].ddl).parquet(f"{folder}/{name}.parquet")
 
 
+def as_one(*streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that they advance together. `apart` splits its batches again."""
+    return stack(rows.selectExpr("*", f"{number} AS stream_no") for number, rows in enumerate(streams))
+
+
+def apart(batch: DataFrame, *streams: DataFrame) -> list[DataFrame]:
+    """Each stream's part of a batch of `as_one`."""
+    return [batch.where(f"stream_no = {number}").select(*rows.columns) for number, rows in enumerate(streams)]
+
+
 def each_batch(
     store: Store, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
@@ -55,23 +64,27 @@ def run_until(writer: DataStreamWriter, stop: threading.Event) -> None:
         query.stop()
 
 
-def replayed(recorded: Mapping[str, DataFrame], batches: int, order: str = "arrival_no") -> Iterator[list[DataFrame]]:
+def replayed(recorded: Mapping[str, DataFrame], batches: int) -> Iterator[list[DataFrame]]:
     """Land recorded tables again, a range of arrivals at a time, and yield their streams after each range.
 
+    A table's first column numbers its arrivals, and tables that share that column are cut at the same numbers.
     Call `catch_up` on a job in every turn of the loop, and it is stopped and restarted between the ranges.
     """
-    numbers = stack(rows.select(order) for rows in recorded.values())
-    spark = numbers.sparkSession
-    cuts = [int(cut) for cut in numbers.approxQuantile(order, [n / batches for n in range(1, batches)], 0.01)]
-    folder = scratch_path(spark, "landing")
-
-    def land(name: str, low: int | None, high: int | None) -> None:
-        rows = recorded[name]
+    spark = next(iter(recorded.values())).sparkSession
+    folder, bounds = scratch_path(spark, "landing"), {}
+    for order in {rows.columns[0] for rows in recorded.values()}:
+        numbers = stack(rows.select(order) for rows in recorded.values() if rows.columns[0] == order)
+        cuts = numbers.approxQuantile(order, [n / batches for n in range(1, batches)], 0.01) or [0] * (batches - 1)
+        bounds[order] = [None, *map(int, cuts), None]
+
+    def land(name: str, turn: int) -> None:
+        rows, order = recorded[name], recorded[name].columns[0]
+        low, high = bounds[order][turn : turn + 2]
         rows = rows if low is None else rows.where(f"{order} > {low}")
         rows = rows if high is None else rows.where(f"{order} <= {high}")
         writer = spread(rows, order).write.mode("append").option("parquet.block.size", _LANDING_ROW_GROUP_BYTES)
         writer.parquet(f"{folder}/{name}.parquet")
 
-    for low, high in pairwise([None, *cuts, None]):
-        together(spark, *(partial(land, name, low, high) for name in recorded))
+    for turn in range(batches):
+        together(spark, *(partial(land, name, turn) for name in recorded))
         yield [landed_stream(spark, folder, name) for name in recorded]

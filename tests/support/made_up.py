@@ -70,6 +70,11 @@ def page(caller: str, endpoint: str, *items, next_cursor: str = "", **params) ->
     return {"caller": caller, "endpoint": endpoint, "params": params, "raw": json.dumps(body)}
 
 
+def book_poll(yes=(), ticker="M") -> dict:
+    asked = page("book_poll", f"/markets/{ticker}/orderbook", ticker=ticker)
+    return asked | {"raw": json.dumps({"orderbook_fp": {"yes_dollars": yes}})}
+
+
 def market(market_id: int = 1, ticker: str = "M", **more) -> dict:
     parents = {"event_ticker": "E", "series_ticker": "S", "ingest_ts": NOW, "last_seen_ts": NOW}
     opening = {"status": "active", "open_time": at(-(10**6)), "close_time": at(10**6)}

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import timedelta
-from itertools import pairwise
+from datetime import UTC, datetime, timedelta
+from itertools import groupby, pairwise
 
 import pyarrow.parquet as pq
 
@@ -665,5 +666,78 @@ class RowByRow:
             counts = (added[name][ticker] for name in ("orderbook_snapshots", "trades", "market_updates"))
             yield ticker, status, *counts, checksums.get(ticker), results.get(ticker)
 
+    def stream_polled_books(self):
+        messages = self._watched(SNAPSHOT, DELTA, "polled_book", callers=["book_poll"])
+        for message, book in self._changes(messages, self._stored_books()):
+            yield "poll" if message.type == "polled_book" else "feed", *self._book_row(message, book)
+
+    def archive_refresh(self):
+        def monday(ts):
+            return ts.date() - timedelta(days=ts.weekday())
+
+        stored = grouped(self._table("trades"), lambda trade: monday(trade["event_ts"]))
+        added = grouped(self.trade_backfill(), lambda trade: trade[-1])
+        for week in stored.keys() | added.keys():
+            before, new = len(stored[week]), len(added[week])
+            volume = sum(trade["quantity"] for trade in stored[week]) + sum(trade[6] for trade in added[week])
+            action = "live" if str(week) > "2023-01-07" else "archived"
+            if before and str(week) <= "2022-12-24":
+                action = "refreshed" if new else "kept"
+            yield week, action, before, new, before + new, volume, None if action == "live" else before + new
+
+    def stream_monitor_service(self):
+        ticks = [datetime(2025, 12, 24, 18, 20, tzinfo=UTC) + timedelta(seconds=30 * n) for n in range(14 * 2880 + 1)]
+        failures = grouped([*self._failing_logs(ticks), *self._failing_markets(ticks)], lambda failure: failure[:3])
+        for (name, ticker, level), failing in failures.items():
+            for _, run in groupby(enumerate(number for *_, number in failing), lambda pair: pair[1] - pair[0]):
+                numbers = [number for _, number in run]
+                yield name, ticker, ticks[numbers[0]], ticks[numbers[-1]], level, len(numbers)
+
+    def _failing_logs(self, ticks):
+        logged = {r["request_no"]: (r["ts"], r["status_code"] or 0) for r in self._table("request_records") if r["url"]}
+        left_out = {item.position for item in self._items if item["caller"] not in ("discovery", "metadata", "sweep")}
+        drift = [row[-1] for row in self.detect_schema_drift() if row[1:3] not in left_out]
+        series = [
+            sorted(ts for ts, _ in logged.values()),
+            sorted(ts for ts, code in logged.values() if code >= 400),
+            sorted(ts for ts, code in logged.values() if code == 429),
+            sorted(drift + [e["ts"] for e in self._table("quality_events") if e["event_type"] == "schema_drift"]),
+        ]
+        for number, tick in enumerate(ticks):
+            start = tick - timedelta(hours=1)
+            requests, failed, limited, drifted = (bisect_right(ts, tick) - bisect_left(ts, start) for ts in series)
+            if 20 * failed > requests:
+                yield "api_failure_rate", "", "error" if 10 * failed > requests else "warning", number
+            if limited:
+                yield "rate_limit_hits", "", "error" if limited > 50 else "warning", number
+            if drifted:
+                yield "schema_drift", "", "warning", number
+
+    def _failing_markets(self, ticks):
+        found, books = {item.position for item, _ in self._found()}, self._stored_books()
+        states = defaultdict(list, {ticker: [(0, market)] for ticker, market in self._markets.items()})
+        stored = defaultdict(list)
+        for row in self._table("orderbook_snapshots"):
+            stored[self._tickers.get(row["market_id"])].append(row["ingest_ts"])
+        for r in self._valid(SNAPSHOT, DELTA, "market", callers=["discovery", "metadata"]):
+            if r.position in found or r["caller"] == "metadata" and r.ticker in states:
+                states[r.ticker].append((bisect_left(ticks, r["received_ts"]), r))
+            elif r.type != "market" and r.ticker in states:
+                stored[r.ticker] += [r["received_ts"] for _ in self._changes([r], books)]
+        for ticker, told in states.items():
+            times, overruled = sorted(stored[ticker]), len(ticks)
+            for first, state in reversed(told):
+                status, opens, closes = pick(state, "status", "open_time", "close_time")
+                if status in ("active", "initialized") and opens and closes:
+                    begins, ends = max(first, bisect_left(ticks, opens)), min(overruled, bisect_right(ticks, closes))
+                    for number in range(begins, ends):
+                        before = bisect_right(times, ticks[number])
+                        age = (ticks[number] - times[before - 1]).total_seconds() if before else None
+                        if age is None or age > 1800:
+                            yield "stale_market", ticker, "warning", number
+                        if age is not None and age > 300:
+                            yield "ingestion_lag", ticker, "error" if age > 900 else "warning", number
+                overruled = min(overruled, first)
+
 
 QUERY_NAMES = [name for name in vars(RowByRow) if not name.startswith("_")]

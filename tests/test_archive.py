@@ -9,9 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from oddslake.jobs import archive
-from oddslake.jobs.archive import Archive, archive_weeks, shrink_live_tables, write_weeks
+from oddslake.jobs.archive import archive_weeks, shrink_live_tables, with_place, write_weeks
 from oddslake.jobs.views import register_views
-from oddslake.plans.storage import adhoc_sql_views, weekly_archive
+from oddslake.plans.lookups import latest_book
+from oddslake.plans.storage import adhoc_sql_views, partition_upkeep, retention_tiers, weekly_archive
+from oddslake.plans.trades import trade_candles
+from oddslake.sources import loads
 from oddslake.sources.store import Store
 from oddslake.sources.tables import FACT_TABLES
 from tests.support.made_up import NOW
@@ -37,7 +40,7 @@ def store(make_store):
 
 
 def places(store):
-    return sorted(rows(Archive(store, "trades").whole(), "id", "is_archived"))
+    return sorted(rows(with_place(store, "trades"), "id", "is_archived"))
 
 
 def test_writing_a_week_again_neither_doubles_it_nor_touches_others(store):
@@ -55,7 +58,7 @@ def test_whole_weeks_move_as_zstd_and_a_rerun_changes_nothing(store):
     assert sorted((week[0], week[4]) for week in manifest) == [("trades_2021_w52", 1), ("trades_2022_w51", 2)]
     files = [file for *_, path in manifest for file in Path(path).glob("*.parquet")]
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
-    assert rows(store.read("trades"), "id") == [(3,)]
+    assert rows(store.read_live("trades"), "id") == [(3,)]
     assert_same_rows(archive_weeks(store, NOW, **ONLY_TRADES), manifest)
     assert places(store) == [(0, True), (1, True), (2, True), (3, False)]
 
@@ -84,7 +87,8 @@ def test_late_rows_of_an_archived_week_are_kept_and_join_it_in_the_next_run(stor
     archive_weeks(store, NOW, **ONLY_TRADES)
     shrink_live_tables(store, **ONLY_TRADES)
     store.append("trades", make_table("trades", [stored_trade(9, "2022-12-20"), stored_trade(1, "2022-12-19")]))
-    shrink_live_tables(store, **ONLY_TRADES)
+    store.compact("trades")
+    assert places(store) == [(0, True), (1, True), (2, True), (3, False), (9, False)]
     archive_weeks(store, NOW, location=str(tmp_path), **ONLY_TRADES)
     assert places(store) == [(0, True), (1, True), (2, True), (3, False), (9, True)]
 
@@ -108,7 +112,36 @@ def test_archive_and_live_tables_hold_every_row_unchanged(spark, data_dir):
     archive_weeks(store, NOW)
     shrink_live_tables(store)
     for name in FACT_TABLES:
-        assert_same_rows(Archive(store, name).archived.unionByName(store.read(name)), tables.read(name))
+        assert_same_rows(store.read_archived(name).unionByName(store.read_live(name)), tables.read(name))
+    for query in (retention_tiers, partition_upkeep, trade_candles, latest_book):
+        assert_same_rows(query(spark, store.root), query(spark, data_dir))
+    assert rows(store.append("trades", tables.read("trades"))) == []
+
+
+def test_archiving_a_table_that_is_laid_out_rewrites_no_live_week(store):
+    store.compact("trades")
+    files = set(Path(store.root).glob("trades/**/*.parquet"))
+    archive_weeks(store, NOW, **ONLY_TRADES)
+    shrink_live_tables(store, **ONLY_TRADES)
+    assert set(Path(store.root).glob("trades/**/*.parquet")) == files
+    for file in files:
+        if "week_start=2022-12-26" not in str(file):
+            file.write_text("made-up damage, which would fail any read")
+    assert places(store) == places(store.branch()) == [(0, True), (1, True), (2, True), (3, False)]
+    assert places(store.branch(adopt=["markets"])) == []
+
+
+def test_merged_loads_and_branches_keep_archived_and_late_rows_apart(store, make_table, monkeypatch):
+    monkeypatch.setattr(loads, "_MERGED_SPANS", (2,))
+    for row_id in (4, 5):
+        store.append("trades", make_table("trades", [stored_trade(row_id, "2022-12-20")]))
+    archive_weeks(store, NOW, **ONLY_TRADES)
+    store.append("trades", make_table("trades", [stored_trade(6, "2022-12-20")]))
+    branch = store.branch()
+    branch.append("trades", make_table("trades", [stored_trade(7, "2022-12-20")]))
+    assert places(branch) == [(row_id, row_id not in (3, 6, 7)) for row_id in range(8)]
+    archive_weeks(branch, NOW, **ONLY_TRADES)
+    assert places(branch) == [(row_id, row_id != 3) for row_id in range(8)]
 
 
 FACTS = " UNION ALL ".join(

@@ -8,7 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from oddslake.cli import main
-from tests.support.made_up import arrow_table, at, delta, market, page, trade, trade_terms, traffic, write_tables
+from tests.support.made_up import (
+    arrow_table,
+    at,
+    book_poll,
+    delta,
+    market,
+    page,
+    trade,
+    trade_terms,
+    traffic,
+    write_tables,
+)
 from tests.support.results import rows
 
 
@@ -32,15 +43,18 @@ def test_a_day_of_operations(run, tmp_path):
         trade("t", 0),
         page("trade_poll", "/markets/trades", trade_terms("p", 5) | {"ticker": "N"}),
         page("backfill", "/markets", {"ticker": "OLD", "event_ticker": "E", "result": "no"}, series_ticker="S"),
+        book_poll([["0.6", "2"]], ticker="N"),
+        delta("0.6", "1", ticker="N"),
     )
     stored = {"markets": [market(), market(2, "N")], "market_events": [{"ticker": "E", "series_ticker": "S"}]}
     source = ("--input", write_tables(tmp_path / "landed", **stored, **landed))
     as_of = ("--as-of", at(100).isoformat())
 
-    assert dict(rows(run("collect", *source, "--env", "prod"), "table_name", "rows_added"))["orderbook_snapshots"] == 2
+    assert dict(rows(run("collect", *source, "--env", "prod"), "table_name", "rows_added"))["orderbook_snapshots"] == 4
     assert rows(run("poll", *source), "ticker", "trades_added") == [("N", 1)]
     assert rows(run("backfill", *source, "--series", "S").where("is_total"), "markets_written") == [(1,)]
-    assert rows(run("logs", *source)) == [("schema_drift", "warning", 1)]
+    assert rows(run("sql", "SELECT event_type, severity FROM quality_events")) == [("schema_drift", "warning")]
+    assert rows(run("logs", *source)) == []
     alerts = run("monitor", *as_of, "--stale-after", 98, "--look-back", 5, "--week", "2025-12-24")
     assert sorted(rows(alerts, "description")) == [
         ("1 schema_drift events in last 5m",),

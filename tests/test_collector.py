@@ -47,10 +47,10 @@ def test_a_run_after_a_crash_finishes_the_work(make_store, monkeypatch, failing_
     landed = make_store(**TRAFFIC)
     store, write = landed.branch(), Store._write
 
-    def fail_one_table(self, name, *arguments):
+    def fail_one_table(self, name, *arguments, **options):
         if name == failing_table:
             raise OSError("made-up crash")
-        return write(self, name, *arguments)
+        return write(self, name, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Store, "_write", fail_one_table)

@@ -12,7 +12,7 @@ import pytest
 from oddslake.sources.scratch import scratch_path, short_lived, stage
 from oddslake.sources.store import Store
 from tests.support.made_up import at, market
-from tests.support.results import rows
+from tests.support.results import assert_same_rows, rows
 
 WEEK = 7 * 24 * 3600
 
@@ -71,7 +71,27 @@ def test_the_newest_revision_wins_before_and_after_compaction(make_store, make_t
     store.revise("market_states", make_table("market_states", [{"ticker": "B", "status": "closed"}]))
     assert sorted(rows(store.read("market_states"), "ticker", "status")) == [("A", None), ("B", "closed")]
     with pytest.raises(ValueError):
-        store.revise("markets", make_table("markets", []))
+        store.revise("trades", make_table("trades", []))
+
+
+def test_a_revision_writes_only_what_differs_and_withdraws_what_is_gone(make_store, make_table):
+    store = make_store(markets=[market(1, "SAME"), market(2, "CHANGED"), market(3, "GONE")])
+    revised = make_table("markets", [market(1, "SAME"), market(2, "CHANGED", status=None), market(4, "NEW")])
+    for written in ([("CHANGED",), ("NEW",)], []):
+        assert sorted(rows(store.revise("markets", revised, replacing=store.read("markets")), "ticker")) == written
+    assert_same_rows(store.read("markets"), revised)
+    assert [path.name for path in Path(store.root).glob("markets/*/*")] == ["load=0"]
+
+
+def test_a_reader_visits_few_folders_however_many_loads_there_are(spark, make_store):
+    store = make_store(markets=[market(0, "GONE")])
+    for number in range(1, 51):
+        gone = store.read("markets").where("id = 0") if number == 5 else None
+        written = spark.range(number, number + 1, 1, 1).selectExpr("id", "string(id % 20) AS ticker")
+        store.revise("markets", written, replacing=gone)
+    reopened = Store(spark, store.root).read("markets")
+    assert sorted(rows(reopened, "id")) == [(number,) for number in range(31, 51)]
+    assert len({file.rsplit("/", 1)[0] for file in reopened.inputFiles()}) == 6
 
 
 def test_a_store_remembers_its_base_and_never_changes_it(spark, make_store, make_table, tmp_path):

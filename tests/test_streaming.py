@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from oddslake.jobs.logs import log_requests
+from oddslake.jobs.monitor import raise_alerts
+from oddslake.operators.health import Cycle
 from oddslake.sources.tables import MARKET_TABLES
-from oddslake.streaming import health, ingest, markets, runtime
+from oddslake.streaming import health, ingest, markets, monitor, runtime
 from oddslake.streaming.runtime import catch_up, landed_stream
-from tests.support.made_up import arrow_table, at, delta, lifecycle, market, page, trade, traffic
+from tests.support.made_up import arrow_table, at, book_poll, delta, lifecycle, market, page, trade, traffic
 from tests.support.results import assert_same_rows, rows
 
 
@@ -45,6 +49,7 @@ def feed(spark, tmp_path):
         (markets, "trade_candles", ("feed_frames",), ("minute_candles",)),
         (markets, "trade_quotes", ("feed_frames",), ("quoted_trades", "quote_books", "quarantine")),
         (health, "subscription_health", ("feed_frames",), ("subscriptions", "quality_events")),
+        (health, "market_silences", ("feed_frames",), ("feed_pauses",)),
         (health, "request_health", ("request_records",), ("request_ticks",)),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
@@ -115,3 +120,46 @@ def test_a_late_request_corrects_old_ticks(make_store, feed):
         feed(store, health.request_health, ["request_records"], request_records=records)
     ticks = {ts: counts for ts, *counts in rows(store.read("request_ticks"), "tick_ts", "requests", "rate_limited")}
     assert [ticks[at(seconds)] for seconds in (480, 600, 630, 4080, 4110)] == [[1, 0], [2, 1], [1, 1], [2, 1], [1, 0]]
+
+
+def test_the_book_stream_builds_on_polls_and_quarantines_a_late_one(make_store, feed):
+    store, sources = make_store(markets=[market()]), ("feed_frames", "rest_pages")
+    feed(store, ingest.polled_books, sources, **traffic(delta("0.9", "1"), book_poll([["0.5", "1"]]), first=10))
+    late = traffic(book_poll() | {"arrival_no": 9}, delta("0.4", "2"), first=20)
+    feed(store, ingest.polled_books, sources, **late)
+    assert rows(store.read("quarantine"), "arrival_no", "stage") == [(9, "order")]
+    assert rows(store.read("current_books"), "yes_bids") == [(((Decimal("0.5"), 1), (Decimal("0.4"), 2)),)]
+
+
+def test_the_monitor_sees_streamed_drift_and_requests_from_another_folder(make_store, make_table, feed):
+    store = make_store(markets=[market()])
+    feed(store, ingest.collector, ("feed_frames", "rest_pages"), **traffic(delta("0.5", "1", surprise=1)))
+    limited = {"request_no": 1, "ts": at(2), "url": "/markets", "status_code": 429}
+    log_requests(store, make_table("request_records", [limited]))
+    alerted = {name for (name,) in rows(raise_alerts(store, Cycle(at(30))), "name")}
+    assert alerted == {"schema_drift", "rate_limit_hits", "api_failure_rate", "missing_partitions"}
+
+
+def test_the_service_raises_episodes_and_corrects_them_across_a_crash(make_store, feed, monkeypatch):
+    store, watch = make_store(markets=[market()]), monitor.Watch(at(0))
+    job = partial(monitor.monitored_collector, watch=watch, until=at(10**6))
+    run = partial(feed, store, job, ("feed_frames", "rest_pages", "request_records"))
+
+    def episodes():
+        return sorted(rows(store.read("alert_episodes"), "name", "level", "first_tick", "last_tick"))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        patch.setattr(monitor.episodes, "continued", lambda *_: 1 / 0)
+        run(**traffic(delta("0.5", "1"), trade("t", 0) | {"received_ts": at(600)}))
+    run()
+    never = ("stale_market", "warning", at(0), at(0))
+    assert episodes() == [("ingestion_lag", "warning", at(330), at(600)), never]
+    late_request = {"request_no": 1, "ts": at(100), "url": "/markets", "status_code": 500}
+    run(request_records=[late_request], **traffic(delta("0.5", "2") | {"received_ts": at(300)}, first=3))
+    monitor.check_until(store, watch, at(1300))
+    assert episodes() == [
+        ("api_failure_rate", "error", at(120), at(1290)),
+        ("ingestion_lag", "error", at(1230), at(1290)),
+        ("ingestion_lag", "warning", at(630), at(1200)),
+        never,
+    ]
