@@ -50,19 +50,16 @@ def _book_ages(store: Store, cycle: Cycle) -> DataFrame:
 
 def _last_books(store: Store) -> DataFrame:
     """When each market's last book was stored, brought up to date from the loads written since the last cycle."""
-    known, newest = store.read("last_books"), store.last_load("orderbook_snapshots")
-    seen = None
-    if store.exists("last_books"):
-        seen = Load.noted_in(known.selectExpr("max((version, last_load))").first()[0])
-    if seen == newest:
-        return known
-    fresh = store.read_since("orderbook_snapshots", seen).selectExpr("market_id", "ingest_ts", "true AS is_fresh")
-    anew = seen is None or seen.version != newest.version
-    latest = summarize(
-        fresh if anew else stack([known, fresh]), ["market_id"], ingest_ts="max(ingest_ts)", moved="any(is_fresh)"
-    )
-    moved = latest.where("moved").selectExpr("*", f"{newest.version} AS version", f"{newest.number} AS last_load")
-    (store.replace if anew else store.revise)("last_books", moved)
+    known = store.read("last_books") if store.exists("last_books") else None
+    seen = None if known is None else Load.noted_in(known.selectExpr("max((version, last_load))").first()[0])
+    newest = store.last_load("orderbook_snapshots")
+    if seen != newest:
+        continues = seen is not None and seen.version == newest.version
+        fresh = store.read_since("orderbook_snapshots", seen).selectExpr("market_id", "ingest_ts", "true AS is_fresh")
+        times = stack([known, fresh]) if continues else fresh
+        moved = summarize(times, ["market_id"], ingest_ts="max(ingest_ts)", moved="any(is_fresh)").where("moved")
+        noted = moved.selectExpr("*", f"{newest.version} AS version", f"{newest.number} AS last_load")
+        store.revise("last_books", noted, replacing=None if continues else known)
     return store.read("last_books")
 
 

@@ -112,7 +112,7 @@ def test_second_runs_read_no_old_week(make_store):
     for arrivals, lag in (("arrival_no <= 4", 399), ("arrival_no > 4", 395)):
         collect_range(store, arrivals)
         store.revise("markets", watched)
-        assert rows(poll_trades(store, store.read("rest_pages").where(arrivals)), "mark_after") == [(at(-(10**7)),)]
+        assert rows(poll_trades(store, store.read("rest_pages").where(arrivals)), "mark_after") == [(at(0),)]
         assert rows(run_checks(store, Cycle(at(400))).where("name = 'ingestion_lag'"), "observed") == [(lag,)]
         for file in Path(store.root).glob("*/version=1/load=0/week_start=*/*.parquet"):
             file.write_text("made-up damage, which would fail any read")

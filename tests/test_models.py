@@ -82,6 +82,10 @@ def test_team_ratings(spark, data_dir):
     assert_optimal_ratings(models.team_strength_ratings(spark, data_dir), data_dir)
 
 
+def test_team_ratings_on_the_largest_sample(spark):
+    assert_optimal_ratings(models.team_strength_ratings(spark, sample_folder("sf0.1")), sample_folder("sf0.1"))
+
+
 def test_a_team_that_wins_every_game_is_rated(spark, make_store):
     store = league(make_store, [("A", "b"), (" a", "B"), ("a", "c")])
     assert_optimal_ratings(models.team_strength_ratings(spark, store.root), store.root)
