@@ -56,10 +56,11 @@ def advancing_books(
     arrived, held = of_type(records, *BOOK_TYPES, "polled_book"), store.read(name)
     seeds = held.join(arrived.select("market_id").distinct(), "market_id", "left_semi")
     messages = books.book_messages(_still_applicable(store, arrived, held, batch_no))
-    with in_background(store.spark, lambda: stage(books.held_books(messages, seeds))) as (closing,):
-        yield messages, seeds
     unwatched = held.select("market_id").join(watch, "market_id", "left_anti")
-    store.revise(name, closing.result().withColumn("batch_no", F.lit(batch_no)), replacing=unwatched)
+    with in_background(store.spark, lambda: stage(books.held_books(messages, seeds)), unwatched.isEmpty) as prepared:
+        yield messages, seeds
+    closing, all_watched = (step.result() for step in prepared)
+    store.revise(name, closing.withColumn("batch_no", F.lit(batch_no)), replacing=None if all_watched else unwatched)
 
 
 def _still_applicable(store: Store, arrived: DataFrame, held: DataFrame, batch_no: int | None) -> DataFrame:

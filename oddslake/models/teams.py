@@ -62,7 +62,7 @@ def strength_ratings(markets: DataFrame, settlements: DataFrame) -> DataFrame:
     """Each team's games, wins and Bradley-Terry strength, with a standard normal prior on its logarithm.
 
     The ratings are fitted by quasi-Newton steps that start from each team's own curvature. Ratings, gradients and
-    past steps stay in a table with a row per team, and the driver sees only the dot products between them (Chen,
+    past steps stay in a table with a row per team, and only the dot products between them are collected (Chen,
     Wang and Zhou, "Large-scale L-BFGS using MapReduce", 2014). The search never looks at the loss itself: a large
     loss hides small gains, which would stop it early.
     """

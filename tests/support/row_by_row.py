@@ -689,7 +689,8 @@ class RowByRow:
         ticks = [datetime(2025, 12, 24, 18, 20, tzinfo=UTC) + timedelta(seconds=30 * n) for n in range(14 * 2880 + 1)]
         failures = grouped([*self._failing_logs(ticks), *self._failing_markets(ticks)], lambda failure: failure[:3])
         for (name, ticker, level), failing in failures.items():
-            for _, run in groupby(enumerate(number for *_, number in failing), lambda pair: pair[1] - pair[0]):
+            in_order = sorted(number for *_, number in failing)
+            for _, run in groupby(enumerate(in_order), lambda pair: pair[1] - pair[0]):
                 numbers = [number for _, number in run]
                 yield name, ticker, ticks[numbers[0]], ticks[numbers[-1]], level, len(numbers)
 
