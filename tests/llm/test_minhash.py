@@ -51,7 +51,11 @@ def test_likeness_estimates_jaccard_similarity_without_bias(spark, bits, words):
     pairs = [[f"{prose(n, words)} {end}" for end in (prose(100 + n, words), prose(200 + n, 5))] for n in range(40)]
     exact = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in pairs]
     errors = [found - true for found, true in zip(estimates(spark, pairs, MinHash(bits=bits)), exact)]
-    assert abs(statistics.mean(errors)) < 0.025 and max(map(abs, errors)) < 0.2
+    chance = 2**-bits
+    agreeing = chance + (1 - chance) * statistics.mean(exact)
+    standard_error = (agreeing * (1 - agreeing) / 256) ** 0.5 / (1 - chance)
+    assert abs(statistics.mean(errors)) < 0.025
+    assert statistics.stdev(errors) < 1.35 * standard_error and max(map(abs, errors)) < 4 * standard_error
 
 
 def test_equal_texts_are_fully_alike_and_unrelated_ones_hardly(spark):
