@@ -76,8 +76,9 @@ def message_counts(messages: DataFrame, window_seconds: int = WINDOW_SECONDS) ->
 def score_traffic(counts: DataFrame, markets: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Score the `rate` of every window of `message_counts`, and each run of empty ones, up to `to_s`, as an `outage`.
 
-    Empty windows count from a market's first message to the feed's last, while the market is open. Their score is
-    the deviation that is as unlikely as no message at all, at the market's usual rate over that whole time.
+    Empty windows count from a market's first message to the feed's last, while the market is open. One that speaks
+    again was open, whatever the catalog says of its close. Their score is the deviation that is as unlikely as no
+    message at all, at the market's usual rate over that whole time.
     """
     opening = markets.selectExpr(
         "id AS market_id",
@@ -86,7 +87,7 @@ def score_traffic(counts: DataFrame, markets: DataFrame, window_seconds: int = W
     )
     timed = counts.join(opening, "market_id").withColumn("last_s", counts.selectExpr("max(from_s)").scalar())
     silent_from = f"greatest(from_s + {window_seconds}, open_s)"
-    silent_to = "least(lead(from_s) OVER (PARTITION BY market_id ORDER BY from_s), close_s, last_s)"
+    silent_to = "coalesce(lead(from_s) OVER (PARTITION BY market_id ORDER BY from_s), least(close_s, last_s))"
     followed = timed.selectExpr(
         "*",
         f"{silent_from} AS silent_from",
@@ -96,7 +97,8 @@ def score_traffic(counts: DataFrame, markets: DataFrame, window_seconds: int = W
         "percentile(ln(messages), array(0.25, 0.5, 0.75)) OVER (PARTITION BY market_id) AS usual",
         f"{window_seconds} / avg({window_seconds} + silent_s) OVER (PARTITION BY market_id) AS speaking_share",
     )
-    deviation = f"greatest((usual[2] - usual[0]) / 1.349, {_MIN_LOG_RATE_DEVIATION})"
+    counting_noise = "exp(-least(usual[1], ln(messages)) / 2)"
+    deviation = f"greatest((usual[2] - usual[0]) / 1.349, {counting_noise}, {_MIN_LOG_RATE_DEVIATION})"
     rates = followed.selectExpr(
         "market_id", "from_s", "'rate' AS symptom", f"abs(ln(messages) - usual[1]) / {deviation} AS score"
     )
