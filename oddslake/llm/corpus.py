@@ -9,11 +9,22 @@ from oddslake.session import configure, spread
 from oddslake.sources.scratch import stage
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def configure_for_texts(spark: SparkSession) -> SparkSession:
+    """Apply the library's settings, and send texts to Python in small batches unless the cluster has chosen a size.
+
+    A batch and its result are each held several times over, outside the heap, and the allocators keep their peak.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(2 << 20))
+    return configure(spark)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A folder's `<name>.parquet`, dealt out by its first column if it is too small to fill the cores."""
-    table = configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    table = configure_for_texts(spark).read.parquet(f"{data_dir}/{name}.parquet")
     return spread(table, table.columns[0])
 
 

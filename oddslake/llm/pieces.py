@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, normalizers
 
 from oddslake.llm.batches import chunks, cut_bytes, cut_list, flat_bytes, offsets_of, run_sums
-from oddslake.llm.corpus import texts
+from oddslake.llm.corpus import configure_for_texts, texts
 from oddslake.llm.piece_model import SPACE_MARKER, PieceModel
 
 _CHUNK_BYTES = 1 << 22
@@ -34,7 +34,7 @@ class PieceCodec:
         model = model or PieceModel.load()
         plain = model.for_normalized_text()
         steps = model.rewriting_steps()
-        self._parts = spark.sparkContext.broadcast(
+        self._parts = configure_for_texts(spark).sparkContext.broadcast(
             {
                 "tokenizer_json": plain.tokenizer().to_str(),
                 "proto": plain.proto,
@@ -73,6 +73,7 @@ class PieceCodec:
             worker = _Worker(parts.value)
             for batch in batches:
                 yield method(worker, batch)
+                pa.default_memory_pool().release_unused()
 
         return F.arrow_udf(sentencepiece, result_type)(column)
 
