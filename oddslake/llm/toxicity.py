@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddslake.llm.batches import chunked, chunks, cut_bytes, flat_bytes, hash_spans, run_sums, word_spans
+from oddslake.llm.batches import chunked, chunks, cut_list, hash_spans, run_sums, word_spans
 from oddslake.llm.boosting import sigmoid
 from oddslake.llm.corpus import settle, texts, whole_text
 from oddslake.operators.keyed import summarize
@@ -31,14 +32,15 @@ _MIN_EVIDENCE = 15.1
 # Saying a term more often than this adds nothing.
 _MAX_REPEATS = 7
 _BATCH_ROWS = 256
+_CHUNKS_COUNTED_TOGETHER = 8
 
 
 @dataclass(frozen=True)
 class Training:
     """How the model is fitted.
 
-    At most `max_examples` labelled documents are used, picked by a hash of their id. Each reaches the driver as one
-    byte per term of the vocabulary, which has the `telling_terms` that say most about the label and the
+    At most `max_examples` labelled documents are used, picked by a hash of their id. Each reaches the driver as its
+    terms within the vocabulary, which has the `telling_terms` that say most about the label and the
     `common_terms` that are most frequent. The latter let the model find pairs of terms that say nothing alone.
     """
 
@@ -76,16 +78,16 @@ class ToxicityModel:
         return toxicity(F.coalesce(text, F.lit("")))
 
     def _probabilities(self, slots: np.ndarray, repeats: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        common = np.repeat(run_sums(~self.telling[slots], offsets), np.diff(offsets))
-        values = _term_values(repeats, self.telling[slots], common)
+        values = _values(repeats, self.telling[slots], offsets)
         vectors = self.factors[slots] * values[:, None]
         alone = self.weights[slots] * values - np.einsum("ij,ij->i", vectors, vectors) / 2
         return sigmoid(self.bias + run_sums(alone, offsets) + (run_sums(vectors, offsets) ** 2).sum(axis=1) / 2)
 
 
-def _term_values(repeats: np.ndarray, telling: np.ndarray, common_in_text: np.ndarray) -> np.ndarray:
+def _values(repeats: np.ndarray, telling: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A telling term counts 1, and more if repeated. Common terms share a length of 1, so as not to drown it out."""
-    return np.where(telling, np.sqrt(repeats, dtype=np.float32), (repeats > 0) * np.maximum(common_in_text, 1) ** -0.5)
+    common_in_text = np.repeat(np.maximum(run_sums(~telling, offsets), 1), np.diff(offsets))
+    return np.sqrt(np.where(telling, repeats, 1 / common_in_text))
 
 
 def _counted_per_text(terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -108,12 +110,12 @@ def _known_terms(batch: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, ...
 
 
 def _texts_per_term(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        marked = []
-        for chunk in chunked([batch]):
-            terms, _, offsets = _counted_per_text(*_terms(chunk["text"]))
-            marked.append(2 * terms + np.repeat(chunk["toxic"].to_numpy(zero_copy_only=False), np.diff(offsets)))
-        marks, counts = np.unique(np.concatenate(marked), return_counts=True)
+    def marked_terms(chunk: pa.RecordBatch) -> np.ndarray:
+        terms, _, offsets = _counted_per_text(*_terms(chunk["text"]))
+        return 2 * terms + np.repeat(chunk["toxic"].to_numpy(zero_copy_only=False), np.diff(offsets))
+
+    for together in batched(map(marked_terms, chunked(batches)), _CHUNKS_COUNTED_TOGETHER):
+        marks, counts = np.unique(np.concatenate(together), return_counts=True)
         yield pa.record_batch({"term": marks >> 1, "texts": counts, "hits": counts * (marks & 1)})
 
 
@@ -138,14 +140,13 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
         vocabulary = pd.Index(terms)
         for batch in chunked(batches):
             slots, repeats, offsets = _known_terms(batch["text"], vocabulary)
-            dense = np.zeros((len(batch), len(terms)), np.uint8)
-            dense[np.repeat(np.arange(len(batch)), np.diff(offsets)), slots] = repeats
-            rows = cut_bytes(dense.ravel(), np.arange(len(batch) + 1) * len(terms))
-            yield batch.select(["doc_id", "toxic"]).append_column("repeats", rows)
+            packed = cut_list((slots * (_MAX_REPEATS + 1) + repeats).astype(np.int32), offsets)
+            yield batch.select(["doc_id", "toxic"]).append_column("packed", packed)
 
-    sample = examples.mapInArrow(term_repeats, "doc_id long, toxic boolean, repeats binary").toArrow().sort_by("doc_id")
-    repeats = flat_bytes(sample["repeats"].combine_chunks())[0].reshape(len(sample), len(terms))
-    return ToxicityModel(terms, telling, *_descend(repeats, sample["toxic"].to_numpy(), telling, training))
+    sample = examples.mapInArrow(term_repeats, "doc_id long, toxic boolean, packed array<int>").toArrow()
+    sample = sample.sort_by("doc_id")
+    fitted = _descend(sample["packed"].combine_chunks(), sample["toxic"].to_numpy(), telling, training)
+    return ToxicityModel(terms, telling, *fitted)
 
 
 def _vocabulary(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +170,7 @@ def _vocabulary(examples: DataFrame, training: Training) -> tuple[np.ndarray, np
 
 
 def _descend(
-    repeats: np.ndarray, toxic: np.ndarray, telling: np.ndarray, training: Training
+    packed: pa.Array, toxic: np.ndarray, telling: np.ndarray, training: Training
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """Minimize the log loss with Adam, and give the bias, the weights and the factors."""
     random = np.random.default_rng(0)
@@ -178,7 +179,9 @@ def _descend(
     parameters = [(value, np.zeros_like(value), np.zeros_like(value)) for value in (bias, weights, factors)]
     for step in range(1, training.steps + 1 if len(toxic) else 0):
         rows = random.integers(len(toxic), size=_BATCH_ROWS)
-        x = _term_values(repeats[rows], telling, np.count_nonzero(repeats[rows] * ~telling, axis=1, keepdims=True))
+        drawn, x = packed.take(rows), np.zeros((_BATCH_ROWS, len(telling)))
+        slots, repeats = np.divmod(drawn.flatten().to_numpy(), _MAX_REPEATS + 1)
+        x[drawn.value_parent_indices().to_numpy(), slots] = _values(repeats, telling[slots], drawn.offsets.to_numpy())
         squares, sums = x * x, x @ factors
         margin = bias + x @ weights + ((sums**2).sum(axis=1) - squares @ (factors**2).sum(axis=1)) / 2
         error = (sigmoid(margin) - toxic[rows]) / _BATCH_ROWS
