@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddslake.llm.batches import chunked, cut_list, word_hashes
-from oddslake.llm.corpus import DOCUMENT_KEY_TYPE, document_key, keyed_rows, settle, whole_text
+from oddslake.llm.corpus import DOCUMENT_KEY_TYPE, document_key, keyed_rows, let, settle, whole_text
 from oddslake.operators.keyed import summarize
 
 # The filter has one 64-bit block per seed up to this many, which is 64 MB. Beyond that it only lets more through.
@@ -122,7 +122,7 @@ def _seeds(rows: DataFrame, key_type: str, seeds: SpacedSeeds, wanted: Broadcast
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """One row per verified hit: the document's `key`, `item_id`, and `first_word` and `end_word` of the overlap.
+    """A row per hit and verified window around it: the document's `key`, `item_id`, `first_word` and `end_word`.
 
     `benchmark` has an `item_id` and a `text`. Words count from 0 and the end is exclusive. Where several items have
     the same passage the smallest id stands for them all, so a template that they share multiplies nothing.
@@ -145,16 +145,11 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedS
     window = "shiftleft(shiftleft(1L, width) - 1, start)"
     allowed = f"IF(width = {seeds.window}, {seeds.max_substitutions}, 0)"
     verified = f"(missing & {window}) = 0 AND bit_count(changed & {window}) <= {allowed}"
-    return (
-        hits.selectExpr("*", f"{bits('IS NULL')} AS missing", f"{bits('IS FALSE')} AS changed")
-        .selectExpr("*", f"filter(sequence(0, {seeds.reach}), start -> {verified}) AS starts")
-        .where("size(starts) > 0")
-        .selectExpr(
-            "key",
-            "item_id",
-            f"position - {seeds.reach} + array_min(starts) AS first_word",
-            f"position - {seeds.reach} + array_max(starts) + width AS end_word",
-        )
+    starts = f"filter(sequence(0, {seeds.reach}), start -> {verified})"
+    starts = let(starts, missing=bits("IS NULL"), changed=bits("IS FALSE"))
+    first_word = f"position - {seeds.reach} + start"
+    return hits.selectExpr("*", f"explode({starts}) AS start").selectExpr(
+        "key", "item_id", f"{first_word} AS first_word", f"{first_word} + width AS end_word"
     )
 
 
