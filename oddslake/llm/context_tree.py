@@ -49,7 +49,7 @@ def grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
 def gram_log_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     """To each gram `key` with its `trained` count add a `value`: the natural log of its byte's probability.
 
-    The nodes of depths 0 and 1 number at most 257 * 255 whatever the corpus, and are weighted on the driver.
+    The nodes of depths 0 and 1 number at most 257 * 255 whatever the corpus, so they are collected and broadcast.
     """
     if depth not in DEPTHS:
         raise ValueError(f"depth must be from {DEPTHS[0]} to {DEPTHS[-1]}.")

@@ -39,7 +39,7 @@ _CHUNKS_COUNTED_TOGETHER = 8
 class Training:
     """How the model is fitted.
 
-    At most `max_examples` labelled documents are used, picked by a hash of their id. Each reaches the driver as its
+    At most `max_examples` labelled documents are used, picked by a hash of their id. Each is collected as its
     terms within the vocabulary, which has the `telling_terms` that say most about the label and the
     `common_terms` that are most frequent. The latter let the model find pairs of terms that say nothing alone.
     """
