@@ -79,18 +79,17 @@ def chunked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
     """Batches that are sorted by an integer `key`, cut anew at the first change of key after so many `rows`."""
-    held = None
-    for batch in batches:
-        held = batch if held is None else pa.concat_batches([held, batch])
-        while len(held) > rows:
-            keys = held[key].to_numpy()
-            cut = int(np.searchsorted(keys, keys[rows - 1], "right"))
-            if cut == len(held):
-                break
-            yield held[:cut]
-            held = held[cut:]
+    held, missing, last_key = [], rows, None
+    for batch in filter(len, batches):
+        keys, start = batch[key].to_numpy(), 0
+        changes = np.flatnonzero(np.concatenate([[keys[0] != last_key], keys[1:] != keys[:-1]]))
+        while (change := np.searchsorted(changes, start + missing)) < len(changes):
+            yield pa.concat_batches([*held, batch[start : changes[change]]])
+            held, missing, start = [], rows, int(changes[change])
+        held.append(batch[start:])
+        missing, last_key = missing - len(held[-1]), keys[-1]
     if held:
-        yield held
+        yield pa.concat_batches(held)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
