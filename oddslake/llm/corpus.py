@@ -38,12 +38,16 @@ def texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *more)
 
 
-def document_key() -> Column:
-    """What identifies a document in joins. Unlike `doc_id` alone, it also works for null and reused ids."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+DOCUMENT_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
-DOCUMENT_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+def document_key() -> Column:
+    """What identifies a document in joins. Unlike `doc_id` alone, it also works for null and reused ids.
+
+    Its fields are nullable, as they are once written. A join with a written key would otherwise be partitioned by a
+    cast of it, and a later step by the same key would shuffle the rows again.
+    """
+    return F.struct(F.col("doc_id"), F.xxhash64(whole_text())).cast(DOCUMENT_KEY_TYPE)
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -140,7 +140,10 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, code: HammingCode = HammingCode()
 ) -> DataFrame:
-    """One row of each group of `near_duplicates`, the one with the smallest id, with all its columns."""
+    """One row of each group of `near_duplicates`, the one with the smallest id, with all its columns.
+
+    The texts are shuffled once, and repeats of a row are merged before that, so no task receives them all.
+    """
     _, classes = _classes(docs, shingle_words, max_distance, code)
-    leaders = summarize(classes, ["root"], leader="min(first)").select("leader.key")
-    return keyed_rows(docs).join(leaders, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    leaders = settle(summarize(classes, ["root"], leader="min(first)").select("leader.key"))
+    return keyed_rows(docs).dropDuplicates(["key"]).join(leaders, "key", "left_semi").select("row.*")

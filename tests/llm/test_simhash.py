@@ -61,6 +61,15 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(kept.select("doc_id"), [*leaders, (904,), (None,)])
 
 
+def test_texts_are_shuffled_once_when_the_leaders_are_too_many_to_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = drop_near_duplicates(table(spark, SHORT))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange") == 2, "one for the texts and one for the leaders' keys"
+
+
 @pytest.mark.parametrize(("parity_bits", "distance"), [(5, 2), (3, 3), (6, 1)])
 def test_anchors_find_every_close_pair_exactly_once(spark, parity_bits, distance):
     pick = random.Random(1)
