@@ -4,8 +4,8 @@ Beside its own weight every term has a short vector, and each pair of terms in a
 vectors. So the model can learn that an insult and the name of a group mean more together than apart, which no sum
 of single weights can say.
 
-Spark hashes the labelled texts and picks the vocabulary. The small model is fitted on a sample of bounded size, and
-then scores every document in one pass without a shuffle.
+Spark hashes a sample of the labelled texts and counts their terms. The model is fitted on every term of that sample,
+and then scores every document in one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,8 @@ from oddslake.operators.keyed import summarize
 
 _TERM_BITS = 31
 _STEM_BYTES = 6
-# A term is telling if its G statistic against the label passes this, which chance does once in 10,000 terms.
-_MIN_EVIDENCE = 15.1
+# A term is half telling at this G statistic against the label, which chance passes once in 10,000 terms.
+_HALF_EVIDENCE = 15.1
 # Saying a term more often than this adds nothing.
 _MAX_REPEATS = 7
 _BATCH_ROWS = 256
@@ -39,25 +40,24 @@ _CHUNKS_COUNTED_TOGETHER = 8
 class Training:
     """How the model is fitted.
 
-    At most `max_examples` labelled documents are used, picked by a hash of their id. Each is collected as its
-    terms within the vocabulary, which has the `telling_terms` that say most about the label and the
-    `common_terms` that are most frequent. The latter let the model find pairs of terms that say nothing alone.
+    At most `max_examples` distinct labelled texts are used, picked by their hash. Each is collected as all its
+    terms. Only the penalties hold a term back: the two decays are on squares and count against the mean loss, and
+    `weight_cost` is on a weight's size and counts against the summed loss. That makes one word that a few toxic
+    texts share cheaper than the many words that each has alone.
     """
 
     max_examples: int = 30_000
-    telling_terms: int = 2048
-    common_terms: int = 512
     rank: int = 8
     steps: int = 600
     learning_rate: float = 0.1
-    telling_decay: float = 1e-4
-    common_decay: float = 1e-2
+    weight_cost: float = 0.3
+    weight_decay: float = 1e-4
     factor_decay: float = 2e-3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted machine: for each of the hashed `terms`, whether it is `telling`, its weight and its `factors`."""
+    """A fitted machine: for each of the hashed `terms`, how `telling` it is (0 to 1), its weight and its `factors`."""
 
     terms: np.ndarray
     telling: np.ndarray
@@ -78,16 +78,30 @@ class ToxicityModel:
         return toxicity(F.coalesce(text, F.lit("")))
 
     def _probabilities(self, slots: np.ndarray, repeats: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        values = _values(repeats, self.telling[slots], offsets)
-        vectors = self.factors[slots] * values[:, None]
-        alone = self.weights[slots] * values - np.einsum("ij,ij->i", vectors, vectors) / 2
-        return sigmoid(self.bias + run_sums(alone, offsets) + (run_sums(vectors, offsets) ** 2).sum(axis=1) / 2)
+        values, paired = _values(repeats, self.telling[slots], offsets)
+        margins, _ = _margins(self.weights[slots] * values, self.factors.take(slots, axis=0) * paired[:, None], offsets)
+        return sigmoid(self.bias + margins)
 
 
-def _values(repeats: np.ndarray, telling: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A telling term counts 1, and more if repeated. Common terms share a length of 1, so as not to drown it out."""
-    common_in_text = np.repeat(np.maximum(run_sums(~telling, offsets), 1), np.diff(offsets))
-    return np.sqrt(np.where(telling, repeats, 1 / common_in_text))
+def _values(repeats: np.ndarray, telling: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each term of a text counts for by itself, and in pairs.
+
+    As far as a term is telling it counts 1, and more if repeated. The rest share a length of 1, so as not to drown
+    it out. Pairs grow with the square of a text's length, so for them the whole text is scaled to a length of 1.
+    """
+
+    def share_of_text(parts: np.ndarray) -> np.ndarray:
+        return parts / np.repeat(np.maximum(run_sums(parts, offsets, np.float32), 1), np.diff(offsets))
+
+    squares = telling * repeats.astype(np.float32) + share_of_text(1 - telling)
+    return np.sqrt(squares), np.sqrt(share_of_text(squares))
+
+
+def _margins(weights: np.ndarray, vectors: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each text's terms and pairs of terms add to the bias, and the sum of its vectors."""
+    sums = run_sums(vectors, offsets, np.float32)
+    alone = weights - np.einsum("ij,ij->i", vectors, vectors) / 2
+    return run_sums(alone, offsets) + (sums**2).sum(axis=1) / 2, sums
 
 
 def _counted_per_text(terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -123,18 +137,19 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     """Learn from the documents that `labels` marks with `toxic` 1 or 0. Only their texts are features.
 
     Labels that are null or have no document are ignored. An id that has several labels is toxic if any says so, and
-    one that has several texts counts once. Without any labels the model calls nothing toxic.
+    one that has several texts counts once. Equal texts are one example, toxic if at least half of their ids are.
+    Without any labels the model calls nothing toxic.
     """
     known = labels.where("toxic IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "int(toxic) != 0 AS toxic")
-    chosen = settle(
-        summarize(known, ["doc_id"], toxic="bool_or(toxic)")
-        .join(texts(docs).select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(training.max_examples)
+    hashed = texts(docs, F.xxhash64(whole_text()).alias("text_hash"))
+    labelled = summarize(known, ["doc_id"], toxic="bool_or(toxic)").join(
+        summarize(hashed, ["doc_id"], text_hash="min(text_hash)"), "doc_id"
     )
-    examples = texts(docs).join(F.broadcast(chosen), "doc_id")
+    distinct = summarize(labelled, ["text_hash"], doc_id="min(doc_id)", toxic="avg(int(toxic)) >= 0.5")
+    chosen = settle(distinct.orderBy("text_hash").limit(training.max_examples))
+    examples = hashed.join(F.broadcast(chosen), ["doc_id", "text_hash"])
     examples = settle(summarize(examples, ["doc_id", "toxic"], text="min(text)"))
-    terms, telling = _vocabulary(examples, training)
+    terms, telling = _vocabulary(examples)
 
     def term_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = pd.Index(terms)
@@ -149,8 +164,8 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     return ToxicityModel(terms, telling, *fitted)
 
 
-def _vocabulary(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms that the model will know, and which of them are telling."""
+def _vocabulary(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Every term of the examples, sorted, and how telling each is."""
     rows, toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
     partial_counts = examples.mapInArrow(_texts_per_term, "term long, texts long, hits long")
     counts = summarize(partial_counts, ["term"], texts="sum(texts)", hits="sum(hits)")
@@ -160,42 +175,66 @@ def _vocabulary(examples: DataFrame, training: Training) -> tuple[np.ndarray, np
         return f"({' + '.join(parts)})"
 
     apart = f"{entropy('hits', 'texts')} + {entropy(f'{toxic} - hits', f'{rows} - texts')}"
-    evidence = f"2 * ({entropy(str(toxic), str(rows))} - ({apart})) AS evidence"
-    scored = settle(counts.where("texts > 1").selectExpr("term", "texts", evidence))
-    telling = scored.where(f"evidence > {_MIN_EVIDENCE}").orderBy(F.desc("evidence"), "term")
-    telling = [row.term for row in telling.take(training.telling_terms)]
-    common = [row.term for row in scored.orderBy(F.desc("texts"), "term").take(training.common_terms)]
-    terms = np.unique(np.array(telling + common, np.int64))
-    return terms, np.isin(terms, telling)
+    evidence = f"greatest(2 * ({entropy(str(toxic), str(rows))} - ({apart})), 0)"
+    scored = counts.selectExpr("int(term) AS term", f"float({evidence} / ({evidence} + {_HALF_EVIDENCE})) AS telling")
+    scored = scored.toArrow().sort_by("term")
+    return scored["term"].to_numpy(), scored["telling"].to_numpy()
+
+
+def _shuffled_batches(examples: int, steps: int, random: np.random.Generator) -> np.ndarray:
+    """The examples of each step. They are gone through in shuffled passes, of which at least one is whole."""
+    if not examples:
+        return np.zeros((0, _BATCH_ROWS), np.int64)
+    draws = max(steps, ceil(examples / _BATCH_ROWS)) * _BATCH_ROWS
+    passes = [random.permutation(examples) for _ in range(ceil(draws / examples))]
+    return np.concatenate(passes)[:draws].reshape(-1, _BATCH_ROWS)
 
 
 def _descend(
     packed: pa.Array, toxic: np.ndarray, telling: np.ndarray, training: Training
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """Minimize the log loss with Adam, and give the bias, the weights and the factors."""
+    """Minimize the penalized log loss by adaptive proximal steps, and give the bias, the weights and the factors.
+
+    A step touches only the terms of its examples, and charges them the penalties of the steps that they sat out.
+    """
     random = np.random.default_rng(0)
-    bias = np.log([(toxic.sum() + 0.1) / ((~toxic).sum() + 0.9)])
-    weights, factors = np.zeros(len(telling)), random.normal(0, 0.05, (len(telling), training.rank))
-    parameters = [(value, np.zeros_like(value), np.zeros_like(value)) for value in (bias, weights, factors)]
-    for step in range(1, training.steps + 1 if len(toxic) else 0):
-        rows = random.integers(len(toxic), size=_BATCH_ROWS)
-        drawn, x = packed.take(rows), np.zeros((_BATCH_ROWS, len(telling)))
+    bias, bias_squares = np.log((toxic.sum() + 0.1) / ((~toxic).sum() + 0.9)), 0.0
+    # A term's row holds its weight and then its factors.
+    table = random.standard_normal((len(telling), 1 + training.rank), np.float32)
+    table *= np.float32([0] + [0.05] * training.rank)
+    decays = np.float32([training.weight_decay] + [training.factor_decay] * training.rank)
+    squares, (visits, last_step) = np.zeros_like(table), np.zeros((2, len(telling)), np.float32)
+    batches = _shuffled_batches(len(toxic), training.steps, random)
+    for step, rows in enumerate(batches, 1):
+        drawn = packed.take(rows)
+        offsets, owners = drawn.offsets.to_numpy(), drawn.value_parent_indices().to_numpy()
         slots, repeats = np.divmod(drawn.flatten().to_numpy(), _MAX_REPEATS + 1)
-        x[drawn.value_parent_indices().to_numpy(), slots] = _values(repeats, telling[slots], drawn.offsets.to_numpy())
-        squares, sums = x * x, x @ factors
-        margin = bias + x @ weights + ((sums**2).sum(axis=1) - squares @ (factors**2).sum(axis=1)) / 2
-        error = (sigmoid(margin) - toxic[rows]) / _BATCH_ROWS
-        gradients = (
-            error.sum(),
-            error @ x + np.where(telling, training.telling_decay, training.common_decay) * weights,
-            x.T @ (error[:, None] * sums) + (training.factor_decay - error @ squares)[:, None] * factors,
-        )
-        rate = training.learning_rate * (1 - (step - 1) / training.steps)
-        for (value, mean, square), gradient in zip(parameters, gradients):
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            value -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return float(bias[0]), weights, factors
+        places, touched = pd.factorize(slots)
+        values, paired = _values(repeats, telling[slots], offsets)
+        current = table.take(touched, axis=0)
+        vectors = current[:, 1:].take(places, axis=0) * paired[:, None]
+        margins, sums = _margins(current[places, 0] * values, vectors, offsets)
+        error = (sigmoid(bias + margins) - toxic[rows]) / _BATCH_ROWS
+
+        pull, gradient = error[owners] * paired, np.empty_like(current)
+        gradient[:, 0] = np.bincount(places, error[owners] * values)
+        for column, summed in enumerate(sums.T, 1):
+            gradient[:, column] = np.bincount(places, pull * summed[owners])
+        gradient[:, 1:] -= np.bincount(places, pull * paired).astype(np.float32)[:, None] * current[:, 1:]
+
+        rate = training.learning_rate * (1 - (step - 1) / len(batches))
+        bias_squares += error.sum() ** 2
+        bias -= rate * error.sum() / (np.sqrt(bias_squares / step) + 1e-8)
+        squares[touched] = seen = squares.take(touched, axis=0) + gradient**2
+        visits[touched] += 1
+        waited, last_step[touched] = step - last_step[touched], step
+        inertia = (np.sqrt(seen / visits[touched, None]) + 1e-8) / rate
+        moved, cost = inertia * current - gradient, waited * training.weight_cost / len(toxic)
+        moved[:, 0] -= np.clip(moved[:, 0], -cost, cost)
+        moved /= inertia + waited[:, None] * decays
+        # Idle factors would decay into subnormal floats, on which arithmetic is many times slower.
+        table[touched] = moved * (np.abs(moved) > 1e-9)
+    return float(bias), table[:, 0].copy(), table[:, 1:].copy()
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:

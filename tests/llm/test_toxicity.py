@@ -48,6 +48,30 @@ def test_odd_rows_and_a_rude_word_at_the_end_of_a_long_text(spark):
     assert_same_rows(kept, docs.where("NOT doc_id <=> 1"))
 
 
+def flagged(spark, model, *unseen):
+    scores = sorted(rows(toxicity_scores(table(spark, list(enumerate(unseen))), model)))
+    return [score >= 0.5 for _, score in scores]
+
+
+def test_copies_of_a_long_text_do_not_crowd_out_rude_words(spark):
+    taught = [(n, prose(n, 30) + " snarfwit" * (n % 4 == 0)) for n in range(200)]
+    copies = [(n, prose(200, 6000) + " grobnik") for n in range(200, 300)]
+    marks = labels(spark, [(n, int(n % 4 == 0 or 200 <= n < 299)) for n in range(300)])
+    model, once = (fit(table(spark, taught + more), marks, Training(max_examples=201)) for more in (copies, copies[:1]))
+    assert flagged(spark, model, prose(1000, 30) + " snarfwit", prose(1001, 30), copies[0][1]) == [True, False, True]
+    assert model.weights.tolist() == once.weights.tolist()
+
+
+def test_thousands_of_rude_words_are_all_learnt(spark):
+    rude = [f"zq{n}" for n in range(3000)]
+    toxic = [" ".join([*rude[n % 300 :: 300], prose(n, 10)]) for n in range(1800)]
+    docs = list(enumerate(toxic[300:] + [prose(n, 10) for n in range(2000, 9500)]))
+    model = fit(table(spark, docs), labels(spark, [(n, int(n < 1500)) for n, _ in docs]))
+    assert flagged(spark, model, *toxic[:300], prose(9500, 10)) == [True] * 300 + [False]
+    (_, empty), *alone = sorted(rows(toxicity_scores(table(spark, list(enumerate(["", *rude]))), model)))
+    assert all(score > empty for _, score in alone)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = fit(table(spark, []), labels(spark, []))
     assert rows(drop_toxic(table(spark, [(1, "snarfwit")]), model), "doc_id") == [(1,)]
