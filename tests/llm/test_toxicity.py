@@ -72,6 +72,12 @@ def test_thousands_of_rude_words_are_all_learnt(spark):
     assert all(score > empty for _, score in alone)
 
 
+def test_a_rude_word_in_only_three_examples_is_learnt(spark):
+    taught = [(n, prose(n, 30) + " snarfwit" * (n % 8 == 0) + " grobnik" * (0 < n < 4)) for n in range(400)]
+    model = fit(table(spark, taught), labels(spark, [(n, int(n % 8 == 0 or n < 4)) for n in range(400)]))
+    assert flagged(spark, model, prose(1000, 30) + " grobnik", prose(1000, 30)) == [True, False]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = fit(table(spark, []), labels(spark, []))
     assert rows(drop_toxic(table(spark, [(1, "snarfwit")]), model), "doc_id") == [(1,)]
