@@ -22,8 +22,9 @@ THRESHOLD = 4.0
 MEASURES = {"spread": 0.01, "move": 0.01}
 _MIN_LOG_RATE_DEVIATION = 0.5
 
-# Quiet markets idle for hours, so a silence grows no more suspicious after this many seconds.
-_TELLING_SILENCE_S = 900
+# Messages come in bursts and quiet markets idle for hours, so beyond this many seconds a silence is measured against
+# the market's pauses rather than its message rate.
+_BURST_S = 900
 
 # A market's own history outweighs that of all markets once it has more windows than this.
 _PRIOR_WINDOWS = 20
@@ -77,8 +78,9 @@ def score_traffic(counts: DataFrame, markets: DataFrame, window_seconds: int = W
     """Score the `rate` of every window of `message_counts`, and each run of empty ones, up to `to_s`, as an `outage`.
 
     Empty windows count from a market's first message to the feed's last, while the market is open. One that speaks
-    again was open, whatever the catalog says of its close. Their score is the deviation that is as unlikely as no
-    message at all, at the market's usual rate over that whole time.
+    again was open, whatever the catalog says of its close. Their score is the deviation that is as unlikely as
+    falling silent at the market's usual rate, and then staying silent for so many of its usual pauses. Both are
+    learnt without the silence in question, so the score grows with its length, without bound.
     """
     opening = markets.selectExpr(
         "id AS market_id",
@@ -88,6 +90,12 @@ def score_traffic(counts: DataFrame, markets: DataFrame, window_seconds: int = W
     timed = counts.join(opening, "market_id").withColumn("last_s", counts.selectExpr("max(from_s)").scalar())
     silent_from = f"greatest(from_s + {window_seconds}, open_s)"
     silent_to = "coalesce(lead(from_s) OVER (PARTITION BY market_id ORDER BY from_s), least(close_s, last_s))"
+
+    def other_gaps(power: int) -> str:
+        """The sum of a power of the times between a market's speaking windows, had this one no silence after it."""
+        gap = f"pow({window_seconds} + silent_s, {power})"
+        return f"(sum({gap}) OVER (PARTITION BY market_id) - {gap} + {window_seconds**power})"
+
     followed = timed.selectExpr(
         "*",
         f"{silent_from} AS silent_from",
@@ -95,19 +103,26 @@ def score_traffic(counts: DataFrame, markets: DataFrame, window_seconds: int = W
     ).selectExpr(
         "*",
         "percentile(ln(messages), array(0.25, 0.5, 0.75)) OVER (PARTITION BY market_id) AS usual",
-        f"{window_seconds} / avg({window_seconds} + silent_s) OVER (PARTITION BY market_id) AS speaking_share",
+        "count(*) OVER (PARTITION BY market_id) AS speaking_windows",
+        f"{other_gaps(1)} AS other_s",
+        # Gaps weigh by their length, so that a busy day does not make every night look unusual.
+        f"{other_gaps(2)} / {other_gaps(1)} AS usual_pause_s",
     )
     counting_noise = "exp(-least(usual[1], ln(messages)) / 2)"
     deviation = f"greatest((usual[2] - usual[0]) / 1.349, {counting_noise}, {_MIN_LOG_RATE_DEVIATION})"
     rates = followed.selectExpr(
         "market_id", "from_s", "'rate' AS symptom", f"abs(ln(messages) - usual[1]) / {deviation} AS score"
     )
+    # A rate is not trusted for longer than it was observed.
+    falling_silent = f"exp(usual[1]) * speaking_windows / other_s * least(silent_s, other_s, {_BURST_S})"
+    # The fewer windows the usual pause was learnt from, the less it surprises when a silence outlasts it.
+    staying_silent = f"speaking_windows * log1p(greatest(silent_s - {_BURST_S}, 0) / usual_pause_s / speaking_windows)"
     outages = followed.where("silent_s > 0").selectExpr(
         "market_id",
         "silent_from AS from_s",
         "silent_from + silent_s AS to_s",
         "'outage' AS symptom",
-        f"sqrt(2 * exp(usual[1]) * speaking_share * least(silent_s, {_TELLING_SILENCE_S}) / {window_seconds}) AS score",
+        f"sqrt(2 * ({falling_silent} + {staying_silent})) AS score",
     )
     return stack([rates, outages])
 

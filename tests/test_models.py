@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from oddslake.jobs import training
-from oddslake.models import activity
+from oddslake.models import activity, anomalies
 from oddslake.plans import models
 from oddslake.sources.store import Store
 from tests.support.made_up import NOW, at, delta, market, page, snapshot, trade, traffic
@@ -271,6 +271,29 @@ def test_an_outage_and_a_storm_of_redeliveries_are_flagged(spark, make_store, qu
     assert dead == ("DEAD", at(3600), "outage", at(14_400)) and echo[:3] == ("ECHO", at(1800), "rate")
 
 
+@pytest.mark.parametrize("window", [900, 120])
+def test_a_silence_scores_higher_the_longer_it_outlasts_the_usual_pauses(spark, make_table, window):
+    day, every_9_s = 86_400, range(0, 86_400, 9)
+    spoken_and_closed = {
+        "HOURS": (every_9_s, day + 3 * 3600),
+        "DAYS": (every_9_s, 14 * day),
+        "SLOW": (range(0, day, 300), 14 * day),
+        "NIGHTS": ([second for second in range(0, 15 * day, 300) if second % day < day / 2], 15 * day),
+        "ONCE": ([0], day),
+    }
+    markets, counts = [], Counter()
+    for number, (ticker, (spoken, closed)) in enumerate(spoken_and_closed.items()):
+        markets.append(market(number, ticker, open_time=at(0), close_time=at(closed)))
+        counts.update((number, second // window * window) for second in spoken)
+    windows = [(number, at(second), messages) for (number, second), messages in counts.items()]
+    windows = spark.createDataFrame(windows, "market_id long, ts timestamp, messages long")
+    windows = windows.selectExpr("market_id", "unix_seconds(ts) AS from_s", "messages")
+    scored = anomalies.score_traffic(windows, make_table("markets", markets), window)
+    flagged = sorted(rows(anomalies.flagged_stretches(scored, window), "market_id", "symptom", "to_ts", "peak_score"))
+    assert [row[:3] for row in flagged] == [(number, "outage", markets[number]["close_time"]) for number in range(3)]
+    assert flagged[0][3] < flagged[1][3]
+
+
 def test_flagged_stretches_of_a_market_never_touch(spark, data_dir):
     flagged = sorted(rows(models.feed_anomaly_detection(spark, data_dir), "ticker", "from_ts", "to_ts"))
     assert all(a[0] != b[0] or a[2] < b[1] for a, b in zip(flagged, flagged[1:]))
