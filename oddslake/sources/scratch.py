@@ -63,9 +63,9 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once and return them as a table with no lineage and a known size."""
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
