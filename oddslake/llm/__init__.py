@@ -1,8 +1,8 @@
 """Preparing a text corpus for language-model training.
 
-The operators take a DataFrame with an integer `doc_id` and a `text`. A null text counts as empty, and an empty
-table gives an empty result. Other columns are ignored by the reports and kept by the filters, whatever their names.
-Nothing else in the library depends on this package.
+The operators take documents (`doc_id`, `text`), web pages (`page_id`, `url`, `html`) or embeddings (`vec_id`,
+`embedding`). A null text counts as empty, and an empty table gives an empty result. Other columns are ignored by the
+reports and kept by the filters, whatever their names. Nothing else in the library depends on this package.
 """
 
 import sys

@@ -55,7 +55,7 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write rows to the shared checkpoint folder, and free the shuffle files that led to them at once.
 
     The table that comes back has no lineage, so those files cannot be needed again.
@@ -64,7 +64,7 @@ def settle(rows: DataFrame) -> DataFrame:
     before = conf.get(_DROP_SHUFFLE_FILES)
     conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return stage(rows)
+        return stage(rows, compression)
     finally:
         conf.set(_DROP_SHUFFLE_FILES, before)
 

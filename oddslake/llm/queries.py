@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oddslake.llm import (
     decontamination,
+    extraction,
     language_id,
     language_model,
     pieces,
@@ -94,3 +95,8 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each web page, by a text model learnt from the documents and by the page's surroundings."""
     model = language_id.fit(read_table(spark, data_dir, "documents"))
     return language_id.identify(read_table(spark, data_dir, "pages"), model)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, without what surrounds it, and its length in code points."""
+    return extraction.main_text(read_table(spark, data_dir, "pages")).selectExpr("*", "bigint(length(text)) AS n_chars")

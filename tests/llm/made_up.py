@@ -11,6 +11,7 @@ from tests.support.results import sample_folder
 
 # Names that the operators use for their own working columns, and names that are awkward in SQL.
 CLASHING_COLUMNS = ("key", "row", "words", "body", "fingerprint", "score", "spans", "trained", "start", "ids", "a.b`c")
+CLASHING_COLUMNS += ("vector", "planes", "tile", "rank", "rows", "host", "path", "lines", "digest", "kept")
 
 
 def sample_rows(name: str, table: str, *columns: str) -> list[tuple]:
@@ -39,3 +40,13 @@ def table(spark, rows, columns=(("doc_id", pa.int64()), ("text", pa.string()))):
     arrays = {name: pa.array([row[place] for row in rows], kind) for place, (name, kind) in enumerate(columns)}
     clashing = dict.fromkeys(CLASHING_COLUMNS, pa.array([7] * len(rows), pa.int32()))
     return spark.createDataFrame(pa.table(arrays | clashing))
+
+
+def embeddings(spark, rows):
+    """Rows of `vec_id`, `embedding` and `label`."""
+    return table(spark, rows, (("vec_id", pa.int64()), ("embedding", pa.list_(pa.float64())), ("label", pa.int32())))
+
+
+def pages(spark, rows):
+    """Rows of `page_id`, `url` and `html`."""
+    return table(spark, rows, (("page_id", pa.int64()), ("url", pa.string()), ("html", pa.string())))
