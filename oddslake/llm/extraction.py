@@ -28,7 +28,7 @@ from oddslake.llm.corpus import settle, whole_text
 from oddslake.llm.markup import page_lines
 from oddslake.operators.keyed import look_up, summarize
 
-_SLICE_PAGES = 512
+_SLICE_PAGES = 32
 _LINE = pa.struct({"text": pa.string(), "is_prose": pa.bool_(), "bond": pa.int32()})
 # Where no article is marked, it is taken to be the innermost element with this share of the page's own text.
 _ARTICLE_SHARE = 0.8
@@ -68,8 +68,8 @@ def _with_lines(pages: DataFrame, use_markup: bool) -> DataFrame:
     lines = cut_into_lines(whole_text("html")).alias("lines")
     read = pages.select("page_id", "url", host_of("url").alias("host"), path_of("url").alias("path"), lines)
     line = "(xxhash64(line.text) AS hash, length(line.text) AS size, line.is_prose AS is_prose, line.bond AS bond)"
-    outlined = read.selectExpr("* EXCEPT (lines)", "lines.text AS texts", f"transform(lines, line -> {line}) AS outline")
-    return outlined.withColumn("digest", F.xxhash64("outline"))
+    parts = "lines.text AS texts", f"transform(lines, line -> {line}) AS outline"
+    return read.selectExpr("* EXCEPT (lines)", *parts).withColumn("digest", F.xxhash64("outline"))
 
 
 def _numbered(outlines: DataFrame) -> DataFrame:
@@ -82,15 +82,22 @@ def _numbered(outlines: DataFrame) -> DataFrame:
 
 
 def _with_neighbours(numbered: DataFrame, reach: int) -> DataFrame:
-    """Add the `neighbours` on the same host. Outlines at the edge of a slice are lent to the slices beside it."""
+    """Add the `neighbours` on the same host that have any line in common.
+
+    Outlines at the edge of a slice are lent to the slices beside it. The number of tasks is explicit because an
+    outline costs far more to align than to move, which coalescing would not know.
+    """
+    tasks = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_related = "other.place != place AND host != '' AND arrays_overlap(other.hashes, outline.hash)"
     slices = f"sequence((place - {reach}) DIV {_SLICE_PAGES}, (place + {reach}) DIV {_SLICE_PAGES})"
     around = f"PARTITION BY slice, host ORDER BY place ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
     nearby = f"collect_list((place AS place, path AS path, outline.hash AS hashes)) OVER ({around})"
     return (
         numbered.selectExpr("*", f"explode({slices}) AS slice")
+        .repartition(tasks, "slice")
         .selectExpr("*", f"{nearby} AS nearby")
         .where(f"slice = place DIV {_SLICE_PAGES} AND size(outline) > 0")
-        .selectExpr(*numbered.columns, "filter(nearby, other -> other.place != place AND host != '') AS neighbours")
+        .selectExpr(*numbered.columns, f"filter(nearby, other -> {is_related}) AS neighbours")
     )
 
 
