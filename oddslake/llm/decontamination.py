@@ -6,11 +6,15 @@ are chosen so that wherever the substitutions fall, some seed avoids them all, a
 
 Seeds of both sides are joined and the words around each hit are compared. A bit filter of bounded size first drops
 training seeds that no item has, so that only a sliver of the corpus is shuffled. It never drops a hit.
+
+Some seeds say too little: one from a question stem that many items share, or the few words of a short item. Such a
+*weak* seed is not joined. Each window around it is instead hashed under every mask that skips just as many words as
+may differ. Items that agree under such a mask are one row, so no training seed ever meets more than a few rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -22,7 +26,9 @@ from pyspark.sql import functions as F
 
 from oddslake.llm.batches import chunked, cut_list, word_hashes
 from oddslake.llm.corpus import DOCUMENT_KEY_TYPE, document_key, keyed_rows, let, settle, whole_text
-from oddslake.operators.keyed import summarize
+from oddslake.operators.keyed import look_up, stack, summarize
+
+MIN_WORDS = 5
 
 # The filter has one 64-bit block per seed up to this many, which is 64 MB. Beyond that it only lets more through.
 _MAX_FILTER_BLOCKS = 1 << 23
@@ -34,18 +40,19 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class SpacedSeeds:
     """What counts as an overlap, and the masks that find it.
 
-    An item with fewer words than `window` must appear whole and unchanged. One with fewer than `min_item_words`
-    cannot be told from chance and matches nothing.
+    An item with fewer words than `window` must appear whole, and is allowed its share of the substitutions, rounded
+    down: by default one from 7 words on. A seed is weak if the items have it in more than `max_contexts` different
+    surroundings, which does not affect the result.
     """
 
     masks: tuple[str, ...] = ("1101111", "110010111")
     window: int = 13
     max_substitutions: int = 2
-    min_item_words: int = 8
+    max_contexts: int = 8
 
     def __post_init__(self) -> None:
-        if not min(map(len, self.masks)) <= self.min_item_words <= self.window <= 31:
-            raise ValueError("The shortest mask, min_item_words and window must rise in that order, up to 31.")
+        if not max(map(len, self.masks)) <= self.window <= 31:
+            raise ValueError("The window must hold every mask, and have at most 31 words.")
         for changed in combinations(range(self.window), self.max_substitutions):
             if not any(
                 all(start + place not in changed for place in _places(mask))
@@ -59,17 +66,31 @@ class SpacedSeeds:
         """How many words before a seed a window that holds it can start."""
         return self.window - min(map(len, self.masks))
 
+    def substitutions(self, width: int) -> int:
+        """How many words may differ in an overlap of so many."""
+        return width * self.max_substitutions // self.window
+
+    def first_masks(self, width: int) -> tuple[str, ...]:
+        """Masks of which one fits somewhere into every overlap of a width. A short one has an unchanged stretch."""
+        return self.masks if width == self.window else ("1" * (width // (self.substitutions(width) + 1)),)
+
+    def full_masks(self, width: int) -> Iterator[str]:
+        """Masks of which one covers the whole of every overlap of a width."""
+        for skipped in combinations(range(width), self.substitutions(width)):
+            yield "".join("0" if place in skipped else "1" for place in range(width))
+
 
 def _places(mask: str) -> list[int]:
     return [place for place, bit in enumerate(mask) if bit == "1"]
 
 
-def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
-    count = max(len(words) - len(mask) + 1, 0)
-    hashes = np.full(count, int(mask, 2), np.uint64)
+def _seed_hashes(words: np.ndarray, mask: str, starts: np.ndarray | None = None) -> np.ndarray:
+    """The hash of the words under a mask at some starts, by default at all."""
+    count = max(len(words) - len(mask) + 1, 0) if starts is None else len(starts)
+    hashes = np.full(count, int(f"1{mask}", 2), np.uint64)
     for place in _places(mask):
         hashes *= _MULTIPLIER
-        hashes += words[place : place + count]
+        hashes += words[place : place + count] if starts is None else words[starts + place]
     return hashes.view(np.int64)
 
 
@@ -92,18 +113,40 @@ def _passing(seeds: np.ndarray, blocks: np.ndarray) -> np.ndarray:
     return passing
 
 
-def _seeds(rows: DataFrame, key_type: str, seeds: SpacedSeeds, wanted: Broadcast | None = None) -> DataFrame:
-    """Each seed of each `text` with its `position` and the words `around` it, which are null outside the text."""
-    around = np.arange(-seeds.reach, seeds.window)
+@dataclass(frozen=True)
+class _Seeding:
+    """Which seeds are taken from texts.
+
+    These are the first seeds for overlaps of the `plain_widths`, and for those of the `weak_widths` the full seeds of
+    each window that has a first seed in the filter `weak`. If there is a filter of `wanted` seeds, the texts are
+    training documents. Otherwise they are items, each of which has overlaps of one width only.
+    """
+
+    rule: SpacedSeeds
+    plain_widths: Sequence[int]
+    weak_widths: Sequence[int] = ()
+    weak: Broadcast | None = None
+    wanted: Broadcast | None = None
 
-    def spaced_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seeds(self, rows: DataFrame, key_type: str) -> DataFrame:
+        """Each seed of each `text` with its `position` and the words `around` it, which are null outside the text."""
+        schema = f"key {key_type}, seed long, position long, n_words long, width int, around array<int>"
+        return rows.mapInArrow(self._of_batches, schema)
+
+    def _of_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        around = np.arange(-self.rule.reach, self.rule.window)
         for batch in chunked(batches):
             words, offsets = word_hashes(batch["text"])
-            for mask in seeds.masks:
-                hashes = _seed_hashes(words, mask)
-                at = _passing(hashes, wanted.value) if wanted else np.arange(len(hashes))
+            for width, mask, starts in self._masks(words):
+                hashes = _seed_hashes(words, mask, starts)
+                taken = _passing(hashes, self.wanted.value) if self.wanted else np.arange(len(hashes))
+                at = taken if starts is None else starts[taken]
                 row = np.searchsorted(offsets, at, "right") - 1
                 fits = at + len(mask) <= offsets[row + 1]
+                if not self.wanted:
+                    fits &= np.minimum(np.diff(offsets), self.rule.window)[row] == width
+                if not fits.any():
+                    continue
                 at, row = at[fits], row[fits]
                 near = np.add.outer(at, around)
                 outside = (near < offsets[row, None]) | (near >= offsets[row + 1, None])
@@ -111,67 +154,99 @@ def _seeds(rows: DataFrame, key_type: str, seeds: SpacedSeeds, wanted: Broadcast
                 yield pa.record_batch(
                     {
                         "key": batch["key"].take(row),
-                        "seed": hashes[at],
+                        "seed": hashes[taken[fits]],
                         "position": at - offsets[row],
                         "n_words": np.diff(offsets)[row],
+                        "width": np.full(len(at), width, np.int32),
                         "around": cut_list(near_words, np.arange(len(at) + 1) * len(around)),
                     }
                 )
 
-    return rows.mapInArrow(spaced_seeds, f"key {key_type}, seed long, position long, n_words long, around array<int>")
+    def _masks(self, words: np.ndarray) -> Iterator[tuple[int, str, np.ndarray | None]]:
+        """Each width and mask, and where the mask is applied unless that is everywhere."""
+        for width in self.plain_widths:
+            yield from ((width, mask, None) for mask in self.rule.first_masks(width))
+        for width in self.weak_widths:
+            has_weak_seed = np.zeros(len(words), bool)
+            for mask in self.rule.first_masks(width):
+                weak = _passing(_seed_hashes(words, mask), self.weak.value)
+                has_weak_seed[np.subtract.outer(weak, range(width - len(mask) + 1)).clip(0)] = True
+            starts = np.flatnonzero(has_weak_seed[: max(len(words) - width + 1, 0)])
+            yield from ((width, mask, starts) for mask in self.rule.full_masks(width) if len(starts))
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame, rule: SpacedSeeds) -> DataFrame:
+    """The seeds that documents have in common with items, each with the `item_words` around it there."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("key"), whole_text().alias("text"))
+    first = _Seeding(rule, range(1, rule.window + 1)).seeds(items, "long")
+    item_seeds = settle(summarize(first, ["seed", "width", "around AS item_words"], item_id="min(key)"))
+    contexts = summarize(item_seeds, ["seed", "width"], contexts="count(*)")
+    weak_seeds = contexts.where(f"contexts > {rule.max_contexts} OR width < {rule.window}")
+    weak_widths, weak = [width for (width,) in weak_seeds.select("width").distinct().collect()], None
+    if weak_widths:
+        weak = _bit_filter(weak_seeds)
+        full = _Seeding(rule, (), weak_widths, weak).seeds(items, "long")
+        merged = summarize(full, ["seed", "width"], item="min((key IS NULL AS unnamed, key, around))")
+        stronger = merged.selectExpr("seed", "width", "item.around AS item_words", "item.key AS item_id")
+        item_seeds = settle(stack([look_up(item_seeds, weak_seeds, ["seed", "width"], "left_anti"), stronger]))
+    corpus = docs.select(document_key().alias("key"), whole_text().alias("text"))
+    seeding = _Seeding(rule, [rule.window], weak_widths, weak, _bit_filter(item_seeds))
+    return seeding.seeds(corpus, DOCUMENT_KEY_TYPE).drop("width").join(item_seeds, "seed")
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """A row per hit and verified window around it: the document's `key`, `item_id`, `first_word` and `end_word`.
 
-    `benchmark` has an `item_id` and a `text`. Words count from 0 and the end is exclusive. Where several items have
-    the same passage the smallest id stands for them all, so a template that they share multiplies nothing.
+    `benchmark` has an `item_id` and a `text`. Words count from 0 and the end is exclusive. `is_whole` says that the
+    document has no other words. Where several items have the same passage, the smallest id stands for them all.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("key"), whole_text().alias("text"))
-    item_seeds = settle(
-        summarize(
-            _seeds(items, "long", seeds).where(f"n_words >= {seeds.min_item_words}"),
-            ["seed", "around AS item_words", f"int(least(n_words, {seeds.window})) AS width"],
-            item_id="min(key)",
-        )
-    )
-    corpus = docs.select(document_key().alias("key"), whole_text().alias("text"))
-    hits = _seeds(corpus, DOCUMENT_KEY_TYPE, seeds, _bit_filter(item_seeds)).join(item_seeds, "seed")
 
     def bits(test: str) -> str:
         places = range(seeds.reach + seeds.window)
         return " | ".join(f"IF((around[{i}] = item_words[{i}]) {test}, {1 << i}L, 0L)" for i in places)
 
     window = "shiftleft(shiftleft(1L, width) - 1, start)"
-    allowed = f"IF(width = {seeds.window}, {seeds.max_substitutions}, 0)"
+    allowed = f"width * {seeds.max_substitutions} DIV {seeds.window}"
     verified = f"(missing & {window}) = 0 AND bit_count(changed & {window}) <= {allowed}"
     starts = f"filter(sequence(0, {seeds.reach}), start -> {verified})"
     starts = let(starts, missing=bits("IS NULL"), changed=bits("IS FALSE"))
     first_word = f"position - {seeds.reach} + start"
-    return hits.selectExpr("*", f"explode({starts}) AS start").selectExpr(
-        "key", "item_id", f"{first_word} AS first_word", f"{first_word} + width AS end_word"
+    return _hits(docs, benchmark, seeds).selectExpr("*", f"explode({starts}) AS start").selectExpr(
+        "key",
+        "item_id",
+        f"{first_word} AS first_word",
+        f"{first_word} + width AS end_word",
+        "n_words = width AS is_whole",
     )
 
 
-def _contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    found = overlaps(docs, benchmark, seeds)
-    return settle(
-        summarize(found, ["key"], item_id="min(item_id)", first_word="min(first_word)", end_word="max(end_word)")
-    )
+def _judged(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, min_words: int) -> DataFrame:
+    """One row for each document with an overlap."""
+    summary = {"item_id": "min(item_id)", "first_word": "min(first_word)", "end_word": "max(end_word)"}
+    width = "max(end_word - first_word)"
+    verdict = f"{width} >= {min_words} OR any(is_whole)"
+    return settle(summarize(overlaps(docs, benchmark, seeds), ["key"], contaminated=verdict, **summary, width=width))
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+def contamination(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), min_words: int = MIN_WORDS
+) -> DataFrame:
     """For each row, `doc_id`, whether it is `contaminated`, the smallest `item_id` found, and the words affected.
 
-    `first_word` and `end_word` enclose all overlaps, and are null for a clean row. Null and empty texts are clean,
-    as is everything if the benchmark is empty. Repeated rows come back repeated, and rows with a null or shared id
-    are judged each by its own text.
+    Items of any length are looked for. `first_word` and `end_word` enclose all overlaps, `width` is the number of
+    words in the widest, and all are null if there is none. An item of under `min_words` words turns up by chance, so
+    it is reported but contaminates only a document that consists of it.
+
+    Null and empty texts are clean, as is everything if the benchmark is empty. Repeated rows come back repeated, and
+    rows with a null or shared id are judged each by its own text. A task holds one text at some tens of times its size.
     """
-    joined = docs.select(document_key().alias("key")).join(_contaminated(docs, benchmark, seeds), "key", "left")
-    return joined.selectExpr("key.doc_id", "end_word IS NOT NULL AS contaminated", "item_id", "first_word", "end_word")
+    joined = docs.select(document_key().alias("key")).join(_judged(docs, benchmark, seeds, min_words), "key", "left")
+    return joined.selectExpr("key.doc_id", "contaminated IS TRUE AS contaminated", "* EXCEPT (key, contaminated)")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), min_words: int = MIN_WORDS
+) -> DataFrame:
     """The rows that `contamination` finds clean, with all their columns."""
-    leaked = _contaminated(docs, benchmark, seeds).select("key")
+    leaked = _judged(docs, benchmark, seeds, min_words).where("contaminated").select("key")
     return keyed_rows(docs).join(leaked, "key", "left_anti").select("row.*")

@@ -17,6 +17,7 @@ from tests.llm.made_up import prose, sample_rows, table, with_odd_rows
 from tests.support.results import assert_same_rows, rows, sample_folder
 
 ITEMS = [(1, prose(1, 13)), (2, prose(2, 40)), (3, prose(3, 9)), (4, prose(4, 7)), (5, None), (6, prose(2, 40))]
+ITEMS += [(7, prose(7, 12)), (8, prose(8, 5)), (9, "all of these"), (10, "yes")]
 
 
 def words(text):
@@ -29,11 +30,13 @@ def every_window(docs, items):
         own, hits = words(text), []
         for item_id, item in items:
             width = min(len(item), 13)
-            if 8 <= width <= len(own):
+            if 0 < width <= len(own):
                 changed = (sliding_window_view(own, width)[:, None] != sliding_window_view(item, width)).sum(axis=2)
-                hits += [(item_id, at, at + width) for at in np.nonzero(changed <= 2 * (width == 13))[0].tolist()]
-        item_ids, starts, ends = zip(*hits or [(None, None, None)])
-        found.append((doc_id, bool(hits), min(item_ids), min(starts), max(ends)))
+                allowed = (width >= 7) + (width == 13)
+                hits += [(item_id, at, at + width, width) for at in np.nonzero(changed <= allowed)[0].tolist()]
+        item_ids, starts, ends, widths = zip(*hits or [[None] * 4])
+        contaminated = bool(hits) and max(widths) >= min(5, len(own))
+        found.append((doc_id, contaminated, min(item_ids), min(starts), max(ends), max(widths)))
     return found
 
 
@@ -46,20 +49,37 @@ def benchmark(spark, items=ITEMS):
     return table(spark, items).withColumnRenamed("doc_id", "item_id")
 
 
-@pytest.mark.parametrize("filter_blocks", [1, 1 << 16])
-def test_overlaps_are_found_wherever_the_substitutions_fall(spark, monkeypatch, filter_blocks):
+@pytest.mark.parametrize(("filter_blocks", "max_contexts"), [(1, 8), (1 << 16, 8), (1 << 16, 0)])
+def test_overlaps_are_found_wherever_the_substitutions_fall(spark, monkeypatch, filter_blocks, max_contexts):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_BLOCKS", filter_blocks)
     pick = random.Random(1)
     quotes = [(ITEMS[0][1], changed) for count in (0, 2, 3) for changed in combinations(range(13), count)]
     quotes += [(ITEMS[1][1], pick.sample(range(40), n // 4)) for n in range(80)]
-    quotes += [(ITEMS[2][1], ()), (ITEMS[2][1], (0,)), (ITEMS[3][1], ())]
+    for _, short in (*ITEMS[2:4], *ITEMS[6:]):
+        quotes += [(short, changed) for changed in [(), *combinations(range(len(short.split())), 1), (0, 2)]]
     halves = [" ".join(half) for half in (ITEMS[0][1].split()[:8], ITEMS[0][1].split()[8:])]
     long = f"{prose(9, 30_000)} {ITEMS[0][1]}"
-    texts = [*(quoting(*quote, seed) for seed, quote in enumerate(quotes)), *halves, long]
+    texts = [*(quoting(*quote, seed) for seed, quote in enumerate(quotes)), *halves, long, "Yes!"]
     docs = with_odd_rows([*enumerate(texts), (None, ITEMS[0][1]), (904, ITEMS[0][1]), (904, ITEMS[0][1])])
     expected = every_window(docs, ITEMS)
     assert 100 < sum(row[1] for row in expected) < len(docs) - 100
-    assert_same_rows(contamination(table(spark, docs), benchmark(spark)), expected)
+    found = contamination(table(spark, docs), benchmark(spark), SpacedSeeds(max_contexts=max_contexts))
+    assert_same_rows(found, expected)
+
+
+def templated(count, first_seed):
+    """Texts that open with one question stem, and go on with words of which few combinations are alike."""
+    return [(n, f"{prose(0, 10)} {prose(first_seed + n, 6, 'ka lo mi')}") for n in range(count)]
+
+
+def test_a_shared_question_stem_loses_no_overlap_and_multiplies_no_pairs(spark):
+    docs, items = templated(100, 1000), templated(40, 5000)
+    expected = every_window(docs, items)
+    assert 10 < sum(row[1] for row in expected) < 95
+    assert_same_rows(contamination(table(spark, docs), benchmark(spark, items)), expected)
+    docs, items = table(spark, templated(1200, 1000)), benchmark(spark, templated(1200, 5000))
+    met = rows(decontamination._hits(docs, items, SpacedSeeds()).groupBy("key", "position", "seed").count(), "count")
+    assert max(met) <= (8,) and sum(count for (count,) in met) < 20 * 1200
 
 
 def test_the_query_on_sample_documents(spark):
@@ -78,7 +98,7 @@ def test_typographic_marks_are_no_words_and_ideographs_are_one_each(spark):
 
 def test_empty_tables(spark):
     assert rows(contamination(table(spark, []), benchmark(spark))) == []
-    assert rows(contamination(table(spark, ITEMS[:1]), benchmark(spark, []))) == [(1, False, None, None, None)]
+    assert rows(contamination(table(spark, ITEMS[:1]), benchmark(spark, []))) == [(1, False, *[None] * 4)]
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
