@@ -13,8 +13,9 @@ strings, in a way that keeps equal windows together:
    the last one wrote to shared storage, and writes the next ones.
 4. A suffix that shares a whole window with a neighbour in the sorted order starts a repeat.
 
-An anchor with too many different fragments for one collection, as in a passage that countless documents quote, is
-split: each of its windows becomes a fragment, anchored by its own hash.
+An anchor with many different fragments, as in a passage that countless documents quote, is dealt into several parts
+by a second hash. If a window's hash occurs once in its part and also in another, a fragment that has it there is
+lent to the part as a *witness*. The hash only picks the witness: whether the window repeats is decided in step 4.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ _COLLECTIONS = (
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 200, columns_per_pass: int = 128, max_variants: int = 4096
+    docs: DataFrame, min_bytes: int = 200, columns_per_pass: int = 128, max_variants: int = 256
 ) -> DataFrame:
     """Cut out every byte covered by `min_bytes` bytes that also start anywhere else, in the same text or another.
 
@@ -53,8 +54,8 @@ def remove_repeats(
     the remaining UTF-8 bytes, which may end or resume inside a character.
 
     A null text is empty, and a text shorter than `min_bytes` is kept whole. Repeated rows repeat each other and come
-    back repeated. Rows with a null or shared id are separate documents. `max_variants` bounds the strings that one
-    anchor brings to a collection; neither it nor `columns_per_pass` affects the result.
+    back repeated. Rows with a null or shared id are separate documents. A part of an anchor has about
+    `max_variants` fragments at most; neither that nor `columns_per_pass` affects the result.
     """
     corpus = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("text"))
     covered = summarize(
@@ -92,28 +93,39 @@ def repeated_spans(corpus: DataFrame, min_bytes: int, columns_per_pass: int, max
     shared = settle(look_up(fragments, recurring.select("anchor"), "anchor"))
     variants = summarize(shared, ["anchor", "digest"], first="min((key, start, length))", **periodic)
     contested = summarize(variants, ["anchor"], variants="count(*)", **periodic).where("variants > 1 OR periodic")
+    part = f"xxhash64(anchor, pmod(digest, ceil(variants / {max_variants}))) AS part"
     wanted = summarize(
         look_up(variants, contested, "anchor"),
         ["first.key AS key"],
-        wanted=f"collect_list(struct(first.start, first.length, anchor, variants > {max_variants} AS crowded))",
+        wanted=f"collect_list(struct(first.start, first.length, {part}, variants > {max_variants} AS is_split))",
     )
     strings = settle(
         look_up(corpus, settle(wanted), "key")
         .dropDuplicates(["key"])
         .selectExpr("key", "text", "inline(wanted)")
-        .selectExpr("key", "start", "anchor", "crowded", "substr(text, start + 1, length) AS text")
+        .selectExpr("key", "start", "part", "is_split", "substr(text, start + 1, length) AS text")
     )
-    windows = strings.where("crowded").mapInArrow(partial(_split_into_windows, min_bytes), f"{_SPANS}, digest long")
+    witnesses = _witnesses(strings.where("is_split"), min_bytes)
     return stack(
         spans.select("key", "start", "length")
         for spans in (
             look_up(shared, _seen_twice(shared, "anchor", "digest"), ["anchor", "digest"]),
-            look_up(windows, _seen_twice(windows, "digest"), "digest"),
-            _sort_suffixes(strings.where("NOT crowded"), min_bytes, columns_per_pass),
+            _sort_suffixes(stack([strings, witnesses]), min_bytes, columns_per_pass),
         )
     )
 
 
+def _witnesses(strings: DataFrame, min_bytes: int) -> DataFrame:
+    """Of the fragments of split anchors, those that other parts need, each with the `part` that it is lent to."""
+    named = strings.withColumn("fragment", F.xxhash64("text"))
+    windows = named.mapInArrow(partial(_hash_windows, min_bytes), "digest long, part long, fragment long")
+    in_part = summarize(windows, ["digest", "part"], uses="count(*)", fragment="min(fragment)")
+    holders = summarize(in_part, ["digest"], one="min(fragment)", other="max(fragment)", fewest="min(uses)")
+    alone = look_up(in_part, holders.where("one != other AND fewest = 1"), "digest").where("uses = 1")
+    lent = alone.selectExpr("part", "IF(fragment = one, other, one) AS fragment").distinct()
+    return settle(lent.join(named.drop("part"), "fragment").drop("fragment"))
+
+
 def _seen_twice(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
 
@@ -121,7 +133,7 @@ def _seen_twice(rows: DataFrame, *keys: str) -> DataFrame:
 def _sort_suffixes(strings: DataFrame, min_bytes: int, columns_per_pass: int) -> DataFrame:
     """Build the collections pass by pass, and read the repeats off the finished arrays."""
     passes = -(-(2 * min_bytes - _piece_bytes(min_bytes)) // columns_per_pass)
-    rows, read = strings.repartition("anchor").sortWithinPartitions("anchor"), _pack_collections
+    rows, read = strings.repartition("part").sortWithinPartitions("part"), _pack_collections
     for _ in range(passes - 1):
         step = partial(_run_pass, read, _write_collection, min_bytes, columns_per_pass)
         rows, read = settle(rows.mapInArrow(step, _COLLECTIONS)), _read_collections
@@ -189,14 +201,13 @@ def _find_fragments(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterat
         )
 
 
-def _split_into_windows(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_windows(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunked(batches):
         data, offsets = flat_bytes(batch["text"])
         windows = np.diff(offsets) - min_bytes + 1
-        rows, skipped = np.repeat(np.arange(len(batch)), windows), ranks_within(windows)
-        lengths = np.full(len(rows), min_bytes)
-        spans = _spans(batch["key"].take(rows), batch["start"].to_numpy()[rows] + skipped, lengths)
-        yield pa.record_batch({**spans, "digest": _digests(data, offsets[rows] + skipped, lengths)})
+        rows = np.repeat(np.arange(len(batch)), windows)
+        digests = _digests(data, offsets[rows] + ranks_within(windows), np.full(len(rows), min_bytes))
+        yield batch.select(["part", "fragment"]).take(rows).add_column(0, "digest", pa.array(digests))
 
 
 def _spans(keys: pa.Array, starts: np.ndarray, lengths: np.ndarray) -> dict:
@@ -214,7 +225,9 @@ def _run_pass(read, write, min_bytes: int, rounds: int, batches: Iterable[pa.Rec
 
 
 def _pack_collections(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[Placed]:
-    for group in whole_groups(batches, "anchor", _COLLECTION_STRINGS):
+    for parts in whole_groups(batches, "part", _COLLECTION_STRINGS):
+        # No two fragments are equal, but a witness may have come with several of the parts.
+        group = parts.take(np.unique(parts["text"].dictionary_encode().indices, return_index=True)[1])
         strings = group.take(np.argsort(-np.diff(flat_bytes(group["text"])[1]), kind="stable"))
         data, offsets = flat_bytes(strings["text"])
         yield Collection.begin(data, np.diff(offsets), min_bytes), strings["key"], strings["start"].to_numpy()

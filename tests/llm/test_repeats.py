@@ -65,6 +65,13 @@ def test_exactly_the_bytes_of_repeated_windows_go(spark, width, columns_per_pass
     assert_same_rows(found, every_window(docs, width))
 
 
+def test_a_passage_that_many_documents_quote_is_compared_across_parts(spark):
+    docs = [(n, f"{prose(n % 350 + 1, 20)} {prose(0, 14)} {prose(n % 349 + 500, 20)}") for n in range(400)]
+    expected = list(every_window(docs, 200))
+    assert 0 < sum(len(kept) for *_, kept in expected) < 0.9 * sum(size for _, size, *_ in expected)
+    assert_same_rows(remove_repeats(table(spark, docs), max_variants=10), expected)
+
+
 def test_the_query_on_sample_documents(spark):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
