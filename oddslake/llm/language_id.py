@@ -22,19 +22,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddslake.llm.addresses import host_of
 from oddslake.llm.batches import chunked, chunks, cut_list, flat_bytes, run_sums
 from oddslake.llm.corpus import let, settle, whole_text
 from oddslake.operators.keyed import look_up, summarize
 
-# The text model is a table of this many buckets for each language, at most 64 MB in all.
+# The text model is a table of this many buckets for each language, which take 256 KB.
 BUCKET_BITS = 16
-MAX_LANGUAGES = 256
 
 _GRAM_BYTES = 3
 _LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
-_HIDDEN = r"(?is)<(?:(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z)|[^<>]*+>)|&#?\w{1,10};"
+# Code and comments run to the end of the page unless closed, as in a browser. An unclosed menu hides only its tag.
+_HIDDEN = (
+    r"(?is)<(?:(script|style)(?=[\s>]).*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z)"
+    r"|(nav|footer)(?=[\s>])(?:[^<]++|<(?!/?\2[\s>]))*+</\2\s*>|[^<>]*+>)|&#?\w{1,10};"
+)
 _DECLARED = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
-_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*+:(?=//))?(?://)?(?:[^/?#@]*+@)?([^/?#:\s]*[^/?#:\s.])"
 
 
 def _gram_buckets(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,12 +73,15 @@ class TextModel:
         return likelihoods(text)
 
 
-def fit(docs: DataFrame) -> TextModel:
-    """Learn from the whole `text` of every row that has a `lang`. Without any, all text is "und", undetermined."""
+def fit(docs: DataFrame, max_languages: int = 256) -> TextModel:
+    """Learn from the whole `text` of every row that has a `lang`. Without any, all text is "und", undetermined.
+
+    The model is broadcast, so more than `max_languages` are refused.
+    """
     known = docs.select(F.lower(F.trim("lang")).alias("lang"), whole_text().alias("text")).where("lang != ''")
-    languages = sorted(row.lang for row in known.select("lang").distinct().take(MAX_LANGUAGES + 1)) or ["und"]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The text model holds at most {MAX_LANGUAGES} languages.")
+    languages = sorted(row.lang for row in known.select("lang").distinct().take(max_languages + 1)) or ["und"]
+    if len(languages) > max_languages:
+        raise ValueError(f"The text model holds at most {max_languages} languages.")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(languages) << BUCKET_BITS, np.int64)
@@ -100,6 +106,7 @@ def identify(pages: DataFrame, model: TextModel, smoothing: float = 5.0) -> Data
     Those are `text_lang`, by the visible text alone, `declared_lang` and `host`. Each is null where the page offers
     no such evidence, and the rest then decides. Ties go to the language first in the alphabet. Repeated rows count
     and come back repeatedly, and null ids stay. `smoothing` is how many pages the level above is worth in a prior.
+    A task holds one page at some tens of times its size.
     """
     size = len(model.languages)
     names = F.array(*map(F.lit, model.languages))
@@ -142,9 +149,9 @@ def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     """Each page's host, its `declared` language numbered from 1, its text's `likelihoods` and their shares, `votes`."""
     spark, html = pages.sparkSession, F.col("html")
     declared = F.lower(F.regexp_extract(html, _DECLARED, 1))
-    read = pages.select("page_id", whole_text("url").alias("url"), whole_text("html").alias("html")).select(
+    read = pages.select("page_id", "url", whole_text("html").alias("html")).select(
         "page_id",
-        F.regexp_extract(F.lower("url"), _HOST, 1).alias("host"),
+        host_of("url").alias("host"),
         declared.alias("declared_lang"),
         model.log_likelihoods(spark, F.regexp_replace(html, _HIDDEN, " ")).alias("likelihoods"),
     )

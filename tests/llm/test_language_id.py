@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -9,16 +10,12 @@ from pyspark.sql import functions as F
 from oddslake.llm.corpus import read_table
 from oddslake.llm.language_id import fit, identify
 from oddslake.llm.queries import page_languages
-from tests.llm.made_up import prose, table
+from tests.llm.made_up import pages, prose, table
 from tests.support.results import assert_same_rows, rows, sample_folder
 
 SYLLABLES = {"aa": "ka lo mi ne su ta", "bb": "sch ung ber keit öl", "cc": "eau oi ré tion qué"}
 
 
-def pages(spark, listed):
-    return table(spark, listed, (("page_id", pa.int64()), ("url", pa.string()), ("html", pa.string())))
-
-
 def html(spoken=None, declared=None, words=40):
     attribute = f' class="x" LANG="{declared}"' if declared else ""
     hidden = prose(1, 300, SYLLABLES["cc"])
@@ -61,6 +58,33 @@ def test_a_page_is_no_evidence_for_itself_and_a_tie_goes_by_the_alphabet(spark,
     assert_same_rows(alone, [(1, "aa", 1 / 3, None, None, "a.test")])
 
 
+def test_custom_and_unclosed_elements_hide_no_text(spark, model):
+    openings = ["<nav-bar>x</nav-bar>", "<footer-links>", "<nav><a>x</a>", "<style-guide>", "<nav>" * 50_000]
+    listed = [(n, None, f"{opening}<p>{prose(1, 40, SYLLABLES['bb'])}</p>") for n, opening in enumerate(openings)]
+    assert rows(identify(pages(spark, listed), model), "text_lang") == [("bb",)] * len(openings)
+
+
+def test_the_confidence_is_that_of_bayes_rule_worked_out_page_by_page(spark, model):
+    hosts = ["a.one.com", "a.one.com", "b.one.com", "two.com", "x.three.org", "a.one.com", "x.three.org"]
+    crawl = [(hosts[n % 7], ("ka", "oi", "ung", "", "e")[n % 5], (None, "aa", "bb")[n % 3]) for n in range(23)]
+    texts = spark.createDataFrame([(text,) for _, text, _ in crawl], "text string")
+    likelihoods = np.exp([logs for (logs,) in rows(texts.select(model.log_likelihoods(spark, F.col("text"))))])
+    votes = np.array([own / own.sum() * bool(text) for own, (_, text, _) in zip(likelihoods, crawl)])
+    declarations = np.array([votes[[said == lang for *_, said in crawl]].sum(axis=0) for lang in SYLLABLES])
+    declarations += 5 * (0.8 * np.eye(3) + 0.2 / 3)
+    expected = []
+    for n, (host, _, said) in enumerate(crawl):
+        prior, labels = np.full(3, 1 / 3), host.split(".")
+        for ending in ("", labels[-1], ".".join(labels[-2:]), host):
+            others = votes[[other.endswith(ending) and m != n for m, (other, *_) in enumerate(crawl)]].sum(axis=0)
+            prior = (others + 5 * prior) / (others.sum() + 5)
+        trust = (declarations / declarations.sum(axis=0))[list(SYLLABLES).index(said)] if said else 1
+        joint = prior * trust * likelihoods[n]
+        expected.append((n, list(SYLLABLES)[joint.argmax()], float(joint.max() / joint.sum())))
+    listed = [(n, f"//{host}/", f"<html lang='{said or ''}'>{text}") for n, (host, text, said) in enumerate(crawl)]
+    assert_same_rows(identify(pages(spark, listed), model).select("page_id", "lang", "confidence"), expected)
+
+
 def test_empty_tables(spark, model):
     assert rows(identify(pages(spark, []), model)) == []
     untaught = fit(table(spark, []).withColumn("lang", F.lit("aa")))
