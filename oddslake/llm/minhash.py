@@ -18,14 +18,16 @@ from oddslake.llm.corpus import let, quoted, texts
 # Hashes are cut to 62 bits, so that they sort as positive numbers.
 _HASH_BITS = 62
 _DIRECT_PROBES = 24
+_UNSPACED = r"\x{3040}-\x{9FFF}"
 
 
 @dataclass(frozen=True)
 class MinHash:
     """A fingerprint format: `bins` samples of `bits` bits each, over shingles of `shingle_words` words.
 
-    Words are runs without white space, in lower case. A text with fewer words than a shingle is one shingle. A null
-    text, or one without words, has the fingerprint of all zeros, and so a likeness of 1 to others of its kind.
+    Words are runs without white space, in lower case, and each Chinese or Japanese character is a word by itself. A
+    text with fewer words than a shingle is one shingle. A null text, or one without words, has the fingerprint of all
+    zeros, and so a likeness of 1 to others of its kind.
     """
 
     bins: int = 256
@@ -60,7 +62,7 @@ class MinHash:
             samples=f"transform(minima, (h, bin) -> coalesce(h, {self._borrowed(bin_shift)}) & {2**self.bits - 1})",
         )
         zeros = f"array_repeat(0L, {self.bins // per_word})"
-        words = rf"regexp_extract_all(lower(coalesce({quoted(text)}, '')), r'\S+', 0)"
+        words = rf"regexp_extract_all(lower(coalesce({quoted(text)}, '')), r'[^\s{_UNSPACED}]++|\S', 0)"
         return F.expr(let(f"IF(size(words) = 0, {zeros}, {densified})", words=words))
 
     def _borrowed(self, bin_shift: int) -> str:

@@ -46,6 +46,28 @@ def test_filled_bins_hold_their_minimum_and_borrowed_bits_vary(spark):
         assert set(found) == set(range(16))
 
 
+def test_an_empty_bin_takes_the_first_filled_one_of_its_probe_order(spark):
+    def scrambled(number, value):
+        seed = xxhash.xxh64_intdigest(number.to_bytes(4, "little"), 42)
+        return xxhash.xxh64_intdigest(value.to_bytes(8, "little"), seed)
+
+    draws = rows(spark.range(256), "transform(sequence(0, 23), attempt -> pmod(hash(int(id), attempt), 256)) AS draws")
+    docs = [(words, prose(words, words)) for words in (1, 8, 40, 300)]
+    for (_, text), (fingerprint,) in zip(docs, rows(fingerprints(table(spark, docs)), "fingerprint"), strict=True):
+        minima, expected = bin_minima(text), []
+        for number, (drawn,) in enumerate(draws):
+            order = [*drawn, *sorted(range(256), key=lambda other: scrambled(number, other) ^ 1 << 63)]
+            lender = next(other for other in order if other in minima)
+            expected.append(minima.get(number, scrambled(number, minima[lender])) & 15)
+        assert samples(fingerprint) == expected
+
+
+def test_texts_without_spaces_are_compared_by_their_characters(spark):
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E00 + 3000)))
+    edited, unrelated = estimates(spark, [(unspaced, unspaced.replace("丰", "の")), (unspaced, unspaced[::-1])])
+    assert edited > 0.95 and unrelated < 0.1
+
+
 @pytest.mark.parametrize(("bits", "words"), [(4, 20), (4, 900), (1, 150), (16, 150)])
 def test_likeness_estimates_jaccard_similarity_without_bias(spark, bits, words):
     pairs = [[f"{prose(n, words)} {end}" for end in (prose(100 + n, words), prose(200 + n, 5))] for n in range(40)]
