@@ -4,21 +4,23 @@ Beside its own weight every term has a short vector, and each pair of terms in a
 vectors. So the model can learn that an insult and the name of a group mean more together than apart, which no sum
 of single weights can say.
 
-Spark hashes a sample of the labelled texts and counts their terms. The model is fitted on every term of that sample,
-and then scores every document in one pass without a shuffle.
+Terms are hashed into a table of fixed size, so every term has a weight and no vocabulary can enlarge the model. Spark
+turns a sample of the labelled texts into sparse rows and deals them into blocks, which the fit goes through one at a
+time. The model is then broadcast, and scores every document in one pass without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import batched
 from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddslake.llm.batches import chunked, chunks, cut_list, hash_spans, run_sums, word_spans
@@ -26,13 +28,16 @@ from oddslake.llm.boosting import sigmoid
 from oddslake.llm.corpus import settle, texts, whole_text
 from oddslake.operators.keyed import summarize
 
-_TERM_BITS = 31
+_TERM_BITS = 40
 _STEM_BYTES = 6
 # A term is half telling at this G statistic against the label, which chance passes once in 10,000 terms.
 _HALF_EVIDENCE = 15.1
-# Saying a term more often than this adds nothing.
-_MAX_REPEATS = 7
+# Saying a term once more after so many times adds half as much as saying it at first.
+_FADING_REPEATS = 8
 _BATCH_ROWS = 256
+# A step takes fewer examples if they would have more terms than this together.
+_BATCH_TERMS = 1 << 19
+_VISITS_PER_BLOCK = 3
 _CHUNKS_COUNTED_TOGETHER = 8
 
 
@@ -40,13 +45,17 @@ _CHUNKS_COUNTED_TOGETHER = 8
 class Training:
     """How the model is fitted.
 
-    At most `max_examples` distinct labelled texts are used, picked by their hash. Each is collected as all its
-    terms. Only the penalties hold a term back: the two decays are on squares and count against the mean loss, and
+    At most `max_examples` distinct labelled texts are used, picked by their hash, and every term of them. The fit
+    holds a table of `slots` rows and about `block_terms` terms of examples at a time, however long the texts are.
+
+    Only the penalties hold a term back: the two decays are on squares and count against the mean loss, and
     `weight_cost` is on a weight's size and counts against the summed loss. That makes one word that a few toxic
     texts share cheaper than the many words that each has alone.
     """
 
     max_examples: int = 30_000
+    slots: int = 1 << 20
+    block_terms: int = 1 << 22
     rank: int = 8
     steps: int = 600
     learning_rate: float = 0.1
@@ -56,45 +65,68 @@ class Training:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """A fitted machine: for each of the hashed `terms`, how `telling` it is (0 to 1), its weight and its `factors`."""
+class TermTable:
+    """For each slot, the hash of its most telling term, its `owner`, and how `telling` that is, from 0 to 1.
+
+    Other terms share the slot's weight but do not count as telling. Otherwise a long harmless text would seem to
+    hold every insult whose slot one of its words happens to hit.
+    """
 
-    terms: np.ndarray
+    owner: np.ndarray
     telling: np.ndarray
+
+    def features(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The slot of each distinct term of each text, what the term counts for, and each text's offset in both.
+
+        As far as a term is telling it counts 1, and more with the logarithm of its repeats. The rest share a length
+        of 1, so as not to drown it out.
+        """
+        terms, repeats, offsets = _counted_per_text(*_terms(batch))
+        slots = terms % len(self.owner)
+        telling = self.telling[slots] * (self.owner[slots] == terms)
+        damped = (np.log1p(repeats / _FADING_REPEATS) / np.log1p(1 / _FADING_REPEATS)).astype(np.float32)
+        squares = telling * damped + _share_of_text(1 - telling, offsets)
+        return slots.astype(np.int32), np.sqrt(squares), offsets
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A fitted machine: for each slot of its `terms`, a weight and the `factors`."""
+
+    terms: TermTable
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
-    def score(self, text: Column) -> Column:
-        """The probability that a text is toxic. One without any known term, null included, gets the bias alone."""
+    def score(self, spark: SparkSession, text: Column) -> Column:
+        """The probability that a text is toxic. One without words, null included, gets the bias alone."""
+        shared = spark.sparkContext.broadcast((self.terms.owner, self.terms.telling, self.weights, self.factors))
+        bias = self.bias
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = pd.Index(self.terms)
+            owner, telling, weights, factors = shared.value
+            model = ToxicityModel(TermTable(owner, telling), bias, weights, factors)
             for batch in batches:
-                parts = [self._probabilities(*_known_terms(batch[rows], vocabulary)) for rows in chunks(batch)]
+                parts = [model.probabilities(batch[rows]) for rows in chunks(batch)]
                 yield pa.array(np.concatenate([np.zeros(0), *parts]))
 
         return toxicity(F.coalesce(text, F.lit("")))
 
-    def _probabilities(self, slots: np.ndarray, repeats: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        values, paired = _values(repeats, self.telling[slots], offsets)
-        margins, _ = _margins(self.weights[slots] * values, self.factors.take(slots, axis=0) * paired[:, None], offsets)
-        return sigmoid(self.bias + margins)
+    def probabilities(self, batch: pa.Array) -> np.ndarray:
+        """The same for texts at hand, none of them null."""
+        slots, values, offsets = self.terms.features(batch)
+        vectors = self.factors.take(slots, axis=0) * _in_pairs(values, offsets)[:, None]
+        return sigmoid(self.bias + _margins(self.weights[slots] * values, vectors, offsets)[0])
 
 
-def _values(repeats: np.ndarray, telling: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What each term of a text counts for by itself, and in pairs.
+def _share_of_text(parts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return parts / np.repeat(np.maximum(run_sums(parts, offsets, np.float32), 1), np.diff(offsets))
 
-    As far as a term is telling it counts 1, and more if repeated. The rest share a length of 1, so as not to drown
-    it out. Pairs grow with the square of a text's length, so for them the whole text is scaled to a length of 1.
-    """
-
-    def share_of_text(parts: np.ndarray) -> np.ndarray:
-        return parts / np.repeat(np.maximum(run_sums(parts, offsets, np.float32), 1), np.diff(offsets))
 
-    squares = telling * repeats.astype(np.float32) + share_of_text(1 - telling)
-    return np.sqrt(squares), np.sqrt(share_of_text(squares))
+def _in_pairs(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """What terms count for in pairs. Those grow with the square of a text's length, so it is scaled to 1."""
+    return np.sqrt(_share_of_text(values**2, offsets))
 
 
 def _margins(weights: np.ndarray, vectors: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,10 +137,10 @@ def _margins(weights: np.ndarray, vectors: np.ndarray, offsets: np.ndarray) -> t
 
 
 def _counted_per_text(terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each text's distinct terms but for negative ones, their repeats, and each text's offset in both."""
+    """Each text's distinct terms, their repeats, and each text's offset in both."""
     rows = np.arange(len(offsets), dtype=np.int64) << _TERM_BITS
-    pairs, repeats = np.unique((np.repeat(rows[:-1], np.diff(offsets)) | terms)[terms >= 0], return_counts=True)
-    return pairs & (2**_TERM_BITS - 1), np.minimum(repeats, _MAX_REPEATS), np.searchsorted(pairs, rows)
+    pairs, repeats = np.unique(np.repeat(rows[:-1], np.diff(offsets)) | terms, return_counts=True)
+    return pairs & (2**_TERM_BITS - 1), repeats, np.searchsorted(pairs, rows)
 
 
 def _terms(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -118,11 +150,6 @@ def _terms(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (hashes.ravel() >> 64 - _TERM_BITS).view(np.int64), 2 * offsets
 
 
-def _known_terms(batch: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, ...]:
-    terms, offsets = _terms(batch)
-    return _counted_per_text(vocabulary.get_indexer(terms), offsets)
-
-
 def _texts_per_term(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def marked_terms(chunk: pa.RecordBatch) -> np.ndarray:
         terms, _, offsets = _counted_per_text(*_terms(chunk["text"]))
@@ -149,24 +176,14 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     chosen = settle(distinct.orderBy("text_hash").limit(training.max_examples))
     examples = hashed.join(F.broadcast(chosen), ["doc_id", "text_hash"])
     examples = settle(summarize(examples, ["doc_id", "toxic"], text="min(text)"))
-    terms, telling = _vocabulary(examples)
-
-    def term_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = pd.Index(terms)
-        for batch in chunked(batches):
-            slots, repeats, offsets = _known_terms(batch["text"], vocabulary)
-            packed = cut_list((slots * (_MAX_REPEATS + 1) + repeats).astype(np.int32), offsets)
-            yield batch.select(["doc_id", "toxic"]).append_column("packed", packed)
-
-    sample = examples.mapInArrow(term_repeats, "doc_id long, toxic boolean, packed array<int>").toArrow()
-    sample = sample.sort_by("doc_id")
-    fitted = _descend(sample["packed"].combine_chunks(), sample["toxic"].to_numpy(), telling, training)
-    return ToxicityModel(terms, telling, *fitted)
+    count, toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
+    terms = _term_table(examples, count, toxic, training.slots)
+    batches = _batches(_sparse_rows(examples, terms), training)
+    return ToxicityModel(terms, *_descend(batches, terms.owner >= 0, count, toxic, training))
 
 
-def _vocabulary(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Every term of the examples, sorted, and how telling each is."""
-    rows, toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
+def _term_table(examples: DataFrame, rows: int, toxic: int, slots: int) -> TermTable:
+    """Judge how telling every term of so many examples is, of which so many are toxic."""
     partial_counts = examples.mapInArrow(_texts_per_term, "term long, texts long, hits long")
     counts = summarize(partial_counts, ["term"], texts="sum(texts)", hits="sum(hits)")
 
@@ -176,45 +193,70 @@ def _vocabulary(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     apart = f"{entropy('hits', 'texts')} + {entropy(f'{toxic} - hits', f'{rows} - texts')}"
     evidence = f"greatest(2 * ({entropy(str(toxic), str(rows))} - ({apart})), 0)"
-    scored = counts.selectExpr("int(term) AS term", f"float({evidence} / ({evidence} + {_HALF_EVIDENCE})) AS telling")
-    scored = scored.toArrow().sort_by("term")
-    return scored["term"].to_numpy(), scored["telling"].to_numpy()
+    scored = counts.selectExpr("term", f"float({evidence} / ({evidence} + {_HALF_EVIDENCE})) AS telling")
+    # Both are packed into one number, which Spark can compare without sorting the rows.
+    best = f"max(shiftleft(bigint(telling * {2**22}), {_TERM_BITS}) | term)"
+    owned = summarize(scored, [f"term % {slots} AS slot"], best=best).drop("slot").toArrow()["best"].to_numpy()
+    table, owners = TermTable(np.full(slots, -1), np.zeros(slots, np.float32)), owned & (2**_TERM_BITS - 1)
+    table.owner[owners % slots], table.telling[owners % slots] = owners, (owned >> _TERM_BITS) / 2**22
+    return table
 
 
-def _shuffled_batches(examples: int, steps: int, random: np.random.Generator) -> np.ndarray:
-    """The examples of each step. They are gone through in shuffled passes, of which at least one is whole."""
-    if not examples:
-        return np.zeros((0, _BATCH_ROWS), np.int64)
-    draws = max(steps, ceil(examples / _BATCH_ROWS)) * _BATCH_ROWS
-    passes = [random.permutation(examples) for _ in range(ceil(draws / examples))]
-    return np.concatenate(passes)[:draws].reshape(-1, _BATCH_ROWS)
+def _sparse_rows(examples: DataFrame, terms: TermTable) -> DataFrame:
+    """Each example's `slots` and `values`."""
+    shared = examples.sparkSession.sparkContext.broadcast((terms.owner, terms.telling))
+
+    def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunked(batches):
+            slots, values, offsets = TermTable(*shared.value).features(batch["text"])
+            sparse = {"slots": cut_list(slots, offsets), "values": cut_list(values, offsets)}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"]} | sparse)
+
+    return settle(examples.mapInArrow(features, "doc_id long, toxic boolean, slots array<int>, values array<float>"))
+
+
+def _batches(sparse: DataFrame, training: Training) -> Iterator[tuple[float, pa.RecordBatch]]:
+    """For each step, the share of the fit that is done and the step's examples. Every example comes at least once."""
+    count, terms = sparse.selectExpr("count(*)", "coalesce(sum(size(slots)), 0) + 1").first()
+    dealt = sparse.withColumn("block", F.pmod(F.xxhash64("doc_id"), ceil(terms / training.block_terms)))
+    sizes = sorted(dealt.groupBy("block").count().collect())
+    batch_rows = max(1, min(_BATCH_ROWS, _BATCH_TERMS * count // terms))
+    steps = [max(ceil(training.steps / _VISITS_PER_BLOCK * size / count), ceil(size / batch_rows)) for _, size in sizes]
+
+    @lru_cache(maxsize=1)
+    def fetched(block: int) -> pa.RecordBatch:
+        return dealt.where(F.col("block") == block).toArrow().sort_by("doc_id").combine_chunks().to_batches()[0]
+
+    random, done = np.random.default_rng(0), 0
+    for (block, size), own_steps in _VISITS_PER_BLOCK * list(zip(sizes, steps)):
+        draws = np.concatenate([random.permutation(size) for _ in range(ceil(own_steps * batch_rows / size))])
+        for rows in draws[: own_steps * batch_rows].reshape(own_steps, batch_rows):
+            yield done / (_VISITS_PER_BLOCK * sum(steps)), fetched(block).take(rows)
+            done += 1
 
 
 def _descend(
-    packed: pa.Array, toxic: np.ndarray, telling: np.ndarray, training: Training
+    batches: Iterable[tuple[float, pa.RecordBatch]], in_use: np.ndarray, count: int, toxic: int, training: Training
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """Minimize the penalized log loss by adaptive proximal steps, and give the bias, the weights and the factors.
 
-    A step touches only the terms of its examples, and charges them the penalties of the steps that they sat out.
+    A step touches only the slots of its examples, and charges them the penalties of the steps that they sat out.
     """
-    random = np.random.default_rng(0)
-    bias, bias_squares = np.log((toxic.sum() + 0.1) / ((~toxic).sum() + 0.9)), 0.0
-    # A term's row holds its weight and then its factors.
-    table = random.standard_normal((len(telling), 1 + training.rank), np.float32)
-    table *= np.float32([0] + [0.05] * training.rank)
+    bias, bias_squares = np.log((toxic + 0.1) / (count - toxic + 0.9)), 0.0
+    # A slot's row holds its weight and then its factors.
+    table = np.zeros((training.slots, 1 + training.rank), np.float32)
+    table[in_use, 1:] = 0.05 * np.random.default_rng(0).standard_normal((in_use.sum(), training.rank), np.float32)
     decays = np.float32([training.weight_decay] + [training.factor_decay] * training.rank)
-    squares, (visits, last_step) = np.zeros_like(table), np.zeros((2, len(telling)), np.float32)
-    batches = _shuffled_batches(len(toxic), training.steps, random)
-    for step, rows in enumerate(batches, 1):
-        drawn = packed.take(rows)
-        offsets, owners = drawn.offsets.to_numpy(), drawn.value_parent_indices().to_numpy()
-        slots, repeats = np.divmod(drawn.flatten().to_numpy(), _MAX_REPEATS + 1)
-        places, touched = pd.factorize(slots)
-        values, paired = _values(repeats, telling[slots], offsets)
+    squares, (visits, last_step) = np.zeros_like(table), np.zeros((2, training.slots), np.float32)
+    for step, (done, drawn) in enumerate(batches, 1):
+        offsets, owners = drawn["slots"].offsets.to_numpy(), drawn["slots"].value_parent_indices().to_numpy()
+        places, touched = pd.factorize(drawn["slots"].flatten().to_numpy())
+        values = drawn["values"].flatten().to_numpy()
+        paired = _in_pairs(values, offsets)
         current = table.take(touched, axis=0)
         vectors = current[:, 1:].take(places, axis=0) * paired[:, None]
         margins, sums = _margins(current[places, 0] * values, vectors, offsets)
-        error = (sigmoid(bias + margins) - toxic[rows]) / _BATCH_ROWS
+        error = (sigmoid(bias + margins) - drawn["toxic"].to_numpy(zero_copy_only=False)) / len(drawn)
 
         pull, gradient = error[owners] * paired, np.empty_like(current)
         gradient[:, 0] = np.bincount(places, error[owners] * values)
@@ -222,14 +264,14 @@ def _descend(
             gradient[:, column] = np.bincount(places, pull * summed[owners])
         gradient[:, 1:] -= np.bincount(places, pull * paired).astype(np.float32)[:, None] * current[:, 1:]
 
-        rate = training.learning_rate * (1 - (step - 1) / len(batches))
+        rate = training.learning_rate * (1 - done)
         bias_squares += error.sum() ** 2
         bias -= rate * error.sum() / (np.sqrt(bias_squares / step) + 1e-8)
         squares[touched] = seen = squares.take(touched, axis=0) + gradient**2
         visits[touched] += 1
         waited, last_step[touched] = step - last_step[touched], step
         inertia = (np.sqrt(seen / visits[touched, None]) + 1e-8) / rate
-        moved, cost = inertia * current - gradient, waited * training.weight_cost / len(toxic)
+        moved, cost = inertia * current - gradient, waited * training.weight_cost / count
         moved[:, 0] -= np.clip(moved[:, 0], -cost, cost)
         moved /= inertia + waited[:, None] * decays
         # Idle factors would decay into subnormal floats, on which arithmetic is many times slower.
@@ -238,10 +280,13 @@ def _descend(
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`doc_id` and `score` of each row, repeated rows and null ids included. Texts are scored whole."""
-    return texts(docs).select("doc_id", model.score(F.col("text")).alias("score"))
+    """`doc_id` and `score` of each row, repeated rows and null ids included.
+
+    Texts are scored whole, and a task holds one at some tens of times its size.
+    """
+    return texts(docs).select("doc_id", model.score(docs.sparkSession, F.col("text")).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
-    return docs.where(model.score(whole_text()) < threshold)
+    return docs.where(model.score(docs.sparkSession, whole_text()) < threshold)

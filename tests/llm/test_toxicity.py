@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
+from itertools import combinations
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from oddslake.llm import toxicity
 from oddslake.llm.queries import toxicity_predictions
 from oddslake.llm.toxicity import Training, drop_toxic, fit, toxicity_scores
 from tests.llm.made_up import prose, sample_rows, table, with_odd_rows
@@ -78,6 +84,30 @@ def test_a_rude_word_in_only_three_examples_is_learnt(spark):
     assert flagged(spark, model, prose(1000, 30) + " grobnik", prose(1000, 30)) == [True, False]
 
 
+def test_a_small_table_fitted_in_blocks_scores_as_the_sum_over_all_pairs_of_terms(spark):
+    taught = [(n, prose(n, 60) + " snarfwit" * (n % 4 == 0)) for n in range(200)]
+    marks = labels(spark, [(n, int(n % 4 == 0)) for n in range(200)])
+    model = fit(table(spark, taught), marks, Training(slots=1000, block_terms=6000))
+    assert flagged(spark, model, prose(500, 30) + " snarfwit", prose(501, 30), prose(502, 9999)) == [True, False, False]
+    model.factors[:] = np.random.default_rng(0).normal(0, 0.3, (1000, 8))
+
+    def pair_by_pair(text):
+        repeats = Counter(toxicity._terms(pa.array([text]))[0].tolist())
+        telling = {t: model.terms.telling[t % 1000] * (model.terms.owner[t % 1000] == t) for t in repeats}
+        rest = max(len(repeats) - sum(telling.values()), 1)
+        damped = {term: math.log(1 + count / 8, 9 / 8) for term, count in repeats.items()}
+        values = {t: math.sqrt(telling[t] * damped[t] + (1 - telling[t]) / rest) for t in repeats}
+        margin = model.bias + sum(model.weights[term % 1000] * value for term, value in values.items())
+        length = max(sum(value**2 for value in values.values()), 1)
+        for a, b in combinations(values, 2):
+            margin += model.factors[a % 1000] @ model.factors[b % 1000] * values[a] * values[b] / length
+        return 1 / (1 + math.exp(-margin))
+
+    unseen = ["", "snarfwit", prose(7, 40), *(f"{prose(8, 9)}{' snarfwitless' * times}" for times in (7, 8, 300))]
+    scores = [score for _, score in sorted(rows(toxicity_scores(table(spark, list(enumerate(unseen))), model)))]
+    assert scores == pytest.approx(list(map(pair_by_pair, unseen)), rel=1e-4) and scores[3] < scores[4] < scores[5]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = fit(table(spark, []), labels(spark, []))
     assert rows(drop_toxic(table(spark, [(1, "snarfwit")]), model), "doc_id") == [(1,)]
