@@ -29,13 +29,24 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddslake.llm.batches import chunked, cut_list, flat_bytes, offsets_of, ranks_within, runs_of, whole_groups
+from oddslake.llm.batches import (
+    chunked,
+    cut_bytes,
+    cut_list,
+    flat_bytes,
+    offsets_of,
+    ranks_within,
+    runs_of,
+    whole_groups,
+)
 from oddslake.llm.bwt import Collection, lcp_type
 from oddslake.llm.corpus import DOCUMENT_KEY_TYPE, document_key, let, settle, whole_text
 from oddslake.operators.keyed import look_up, stack, summarize
 
 _ANCHOR_BLOCK = 1 << 15
 _COLLECTION_STRINGS = 1024
+_BUCKET_WINDOWS = 1 << 20
+_WINDOW = np.dtype([("digest", np.int64), ("part", np.int64), ("fragment", np.int64), ("alone", bool)])
 _FRAGMENTS = f"key {DOCUMENT_KEY_TYPE}, start int, length int, anchor long, digest long, periodic boolean"
 _SPANS = f"key {DOCUMENT_KEY_TYPE}, start int, length int"
 _COLLECTIONS = (
@@ -116,13 +127,19 @@ def repeated_spans(corpus: DataFrame, min_bytes: int, columns_per_pass: int, max
 
 
 def _witnesses(strings: DataFrame, min_bytes: int) -> DataFrame:
-    """Of the fragments of split anchors, those that other parts need, each with the `part` that it is lent to."""
+    """Of the fragments of split anchors, those that other parts need, each with the `part` that it is lent to.
+
+    The hashes of a part's windows are made distinct, and travel as one packed array for each bucket of hashes.
+    """
+    if not (fragments := strings.count()):
+        return strings.limit(0)
+    tasks = int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(tasks, fragments * min_bytes // _BUCKET_WINDOWS)
     named = strings.withColumn("fragment", F.xxhash64("text"))
-    windows = named.mapInArrow(partial(_hash_windows, min_bytes), "digest long, part long, fragment long")
-    in_part = summarize(windows, ["digest", "part"], uses="count(*)", fragment="min(fragment)")
-    holders = summarize(in_part, ["digest"], one="min(fragment)", other="max(fragment)", fewest="min(uses)")
-    alone = look_up(in_part, holders.where("one != other AND fewest = 1"), "digest").where("uses = 1")
-    lent = alone.selectExpr("part", "IF(fragment = one, other, one) AS fragment").distinct()
+    by_part = named.repartition("part").sortWithinPartitions("part")
+    hashed = by_part.mapInArrow(partial(_hash_windows, min_bytes, buckets), "bucket long, windows binary")
+    by_bucket = hashed.repartition("bucket").sortWithinPartitions("bucket")
+    lent = by_bucket.mapInArrow(partial(_pair_windows, buckets), "part long, fragment long").distinct()
     return settle(lent.join(named.drop("part"), "fragment").drop("fragment"))
 
 
@@ -201,13 +218,39 @@ def _find_fragments(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterat
         )
 
 
-def _hash_windows(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunked(batches):
-        data, offsets = flat_bytes(batch["text"])
-        windows = np.diff(offsets) - min_bytes + 1
-        rows = np.repeat(np.arange(len(batch)), windows)
-        digests = _digests(data, offsets[rows] + ranks_within(windows), np.full(len(rows), min_bytes))
-        yield batch.select(["part", "fragment"]).take(rows).add_column(0, "digest", pa.array(digests))
+def _hash_windows(min_bytes: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parts in whole_groups(batches, "part", 4 * _COLLECTION_STRINGS):
+        data, offsets = flat_bytes(parts["text"])
+        counts = np.diff(offsets) - min_bytes + 1
+        rows = np.repeat(np.arange(len(parts)), counts)
+        windows = np.ones(len(rows), _WINDOW)
+        windows["digest"] = _digests(data, offsets[rows] + ranks_within(counts), np.full(len(rows), min_bytes))
+        windows["part"], windows["fragment"] = (parts[name].to_numpy()[rows] for name in ("part", "fragment"))
+        windows = _distinct(windows[np.argsort(windows["digest"], kind="stable")], ["digest", "part"])
+        numbers, sizes = np.unique(windows["digest"] % buckets, return_counts=True)
+        packed = windows[np.argsort(windows["digest"] % buckets)].view(np.uint8)
+        yield pa.record_batch({"bucket": numbers, "windows": cut_bytes(packed, offsets_of(sizes) * _WINDOW.itemsize)})
+
+
+def _pair_windows(buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each window that is alone in its part another fragment with its hash. Only one bucket's hashes are held."""
+    held = np.zeros(0, _WINDOW)
+    for batch in batches:
+        windows = np.concatenate([held, flat_bytes(batch["windows"])[0].view(_WINDOW)])
+        windows = windows[np.argsort(windows["digest"], kind="stable")]
+        first, end = (np.searchsorted(windows["digest"], windows["digest"], side) for side in ("left", "right"))
+        asking = np.flatnonzero(windows["alone"] & (end - first > 1))
+        witnesses = first[asking] + (first[asking] == asking)
+        yield pa.record_batch({"part": windows["part"][asking], "fragment": windows["fragment"][witnesses]})
+        held = _distinct(windows[windows["digest"] % buckets == batch["bucket"][-1].as_py()], ["digest"])
+
+
+def _distinct(windows: np.ndarray, fields: list[str]) -> np.ndarray:
+    """The first of each run of windows that agree in some fields. It is no longer alone if there were others."""
+    starts = np.flatnonzero(np.append(True, windows[fields][1:] != windows[fields][:-1]))
+    first = windows[starts]
+    first["alone"] &= np.diff(starts, append=len(windows)) == 1
+    return first
 
 
 def _spans(keys: pa.Array, starts: np.ndarray, lengths: np.ndarray) -> dict:
