@@ -1,8 +1,9 @@
 """Finding and redacting personal data, in Spark SQL alone and without a shuffle.
 
 Well-formed e-mail addresses, IPv4 addresses, card numbers and international phone numbers are always redacted.
-Looser patterns then propose many more spans, which may overlap. Boosted trees score each by its format and the words
-around it, and a span is added if its calibrated probability reaches the threshold of its kind.
+Looser patterns then propose many more spans, keys and passwords among them, which may overlap. Boosted trees score
+each by its format and the words around it, and a span is added if its calibrated probability reaches the threshold
+of its kind.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from oddslake.llm import boosting
 from oddslake.llm.corpus import let, quoted, texts
-from oddslake.llm.pii_examples import invented_examples
+from oddslake.llm.pii_examples import planted_examples
 from oddslake.llm.pii_spans import FEATURES, KINDS, SPAN_FIELDS, candidates, certain_spans, in_text, running
 from oddslake.operators.keyed import summarize
 
@@ -116,9 +117,9 @@ def _threshold(chances: np.ndarray, positives: np.ndarray, rows: np.ndarray, pre
     return 2.0
 
 
-def default_model(spark: SparkSession) -> SpanModel:
-    """The model for users who have no labelled spans of their own, fitted on invented sentences."""
-    return fit(invented_examples(spark))
+def default_model(docs: DataFrame) -> SpanModel:
+    """The model for a corpus without labelled spans, fitted on invented values that are planted in passages of it."""
+    return fit(planted_examples(docs))
 
 
 def personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Invented, labelled sentences from which the personal-data classifier learns if no real labels are at hand.
+"""Labelled examples from which the personal-data classifier learns if no real labels are at hand.
 
-Each puts one value, or a harmless look-alike, between words that may or may not announce it. None is real data.
+Each puts one invented value, or a harmless look-alike, after words that may or may not announce it. None is real data.
+The words around that are either invented too, or taken from the corpus that is to be redacted.
 """
 
 from __future__ import annotations
@@ -8,14 +9,16 @@ from __future__ import annotations
 import json
 import random
 import re
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddslake.llm.pii_spans import CUES, HARMLESS_CUES
+from oddslake.llm.corpus import texts
+from oddslake.llm.pii_spans import CUES, HARMLESS_CUES, certain_spans, in_text
 
-# In a shape, # is a digit, N a digit from 2 to 9, X a hexadecimal digit, W a word, and ? a check digit.
-# These shapes are personal data unless something harmless announces them.
+# In a shape, # is a digit, N a digit from 2 to 9, X a hexadecimal digit, Z a letter or digit, W a word, and ? a
+# check digit. These shapes are personal data unless something harmless announces them.
 _TELLING_SHAPES = {
     "email": ("W [at] W [dot] com", "W.W(at)W.org", "W at W dot net", "W## @ W.de", "W {at} W.W.edu"),
     "ip": ("2001:db8:XXXX:XXX:XXXX:XX:XXXX:XXXX", "2001:db8::XXXX:XXX", "fe80::XXX:XXXX:XXXX", "1##[.]##[.]#[.]1##"),
@@ -23,12 +26,14 @@ _TELLING_SHAPES = {
     "phone": ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "0N ## ## ## ##", "0N## #### ####", "(0N#) #######"),
     "ssn": ("1##-N#-N###", "4##-N#-N###", "0N#-N#-N###"),
     "iban": ("DE?? #### #### #### #### ##", "ES??####################", "FR?? #### #### #### #### #### ###"),
+    "secret": ("sk_live_" + 24 * "Z", "ghp_" + 36 * "Z", 32 * "Z", 20 * "Z" + "/" + 18 * "Z" + "="),
 }
 # These are personal data only where their own kind is announced.
 _VAGUE_SHAPES = {
     "card": ("N###############", "N### #### #### ####", "N###-####-####-####", "###############"),
     "phone": ("N#########", "N## ### ###", "N##-####", "0N#########", "N## ### ####"),
     "ssn": ("1##N#N###", "5## N# N###"),
+    "secret": (32 * "X", 40 * "X", 64 * "X", 12 * "Z", "W-W##!Z", "ZZZZ#ZZZ"),
 }
 # These never are: dates, times, years, amounts, book numbers, codes, paths in source code and ordinary prose.
 _HARMLESS_SHAPES = (
@@ -36,17 +41,19 @@ _HARMLESS_SHAPES = (
     *("1#:3#:0#", "XX:XX:XX:XX:XX:XX", "add::face::dead", "N#.###.###", "N# ### ###", "N#####.##", "######", "#######"),
     *("978##########", "17###########", "0000000000000000", "000-00-0000", "AB##X###X###X###", "## ## ##"),
     *("N##-###-##", "look at the dot product", "W @ W.Wing"),
+    *("WWWWing", "required", "W_W_count", "/W/W/20##/W-W-W-W-W", "W_W_W_W_W_version_#"),
 )
 _FILLERS = ("", "see", "and then", "it was", "voici", "hier ist", "es el", "from the")
-_JOINERS = (" ", ": ", " is ", " no. ", " number ", " me on ")
+_JOINERS = (" ", ": ", " is ", " no. ", " number ", " me on ", " = ", ' = "', "=")
 _ENDINGS = ("", ".", ", thanks", " and more", "\nNext line", "!!")
+_CONTEXT_CHARS = 100
 _SYLLABLES = ("an", "be", "co", "di", "el", "fa", "go", "hu", "ki", "lo")
 
 
 def _fill(shape: str, pick: random.Random) -> str:
-    signs = {"#": "0123456789", "N": "23456789", "X": "0123456789abcdef"}
-    value = re.sub("[#NX]", lambda sign: pick.choice(signs[sign[0]]), shape)
-    value = re.sub("W", lambda _: "".join(pick.choices(_SYLLABLES, k=pick.randint(1, 4))), value)
+    signs = {"#": "0123456789", "N": "23456789", "X": "0123456789abcdef", "Z": string.ascii_letters + string.digits}
+    value = re.sub("W", lambda _: "".join(pick.choices(_SYLLABLES, k=pick.randint(1, 4))), shape)
+    value = re.sub("[#NXZ]", lambda sign: pick.choice(signs[sign[0]]), value)
     if "??" in value:
         number = "".join(str(int(sign, 36)) for sign in (value[4:] + value[:2]).replace(" ", ""))
         return value.replace("??", f"{98 - int(number + '00') % 97:02}")
@@ -77,3 +84,30 @@ def invented_examples(spark: SparkSession, count: int = 6000, seed: int = 0) ->
     rows = F.lit(json.dumps([_sentence(pick) for _ in range(count)]))
     schema = "array<struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>>"
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(rows, schema)))
+
+
+def planted_examples(docs: DataFrame, count: int = 6000, seed: int = 0) -> DataFrame:
+    """So many `invented_examples`, each set into a passage of its own document for as long as there are documents.
+
+    The documents are picked by a hash, and equal passages count once. Whatever else a passage holds is labelled
+    weakly: as personal data where its format is certain, and otherwise as harmless. That would be wrong too often
+    where a word announces personal data, so such passages are not used. The classifier thus gets to see the corpus's
+    own words around the values, and the look-alikes that are common in it.
+    """
+    passage = f"substr(text, 1 + int(pmod(xxhash64(doc_id, {seed}), greatest(length(text), 1))), {2 * _CONTEXT_CHARS})"
+    drawn = texts(docs).selectExpr(f"{passage} AS passage").selectExpr("*", f"xxhash64(passage, {seed}) AS draw")
+    any_cue = "|".join(word for words in CUES.values() for word in words)
+    neutral = drawn.orderBy("draw").limit(count).where(~F.col("passage").rlike(rf"(?iU)(?<!\p{{L}})(?:{any_cue})\b"))
+    passages = neutral.distinct().selectExpr("*", "row_number() OVER (ORDER BY draw) AS n")
+    examples = invented_examples(docs.sparkSession, count, seed).withColumn("n", F.monotonically_increasing_id() + 1)
+    around = examples.join(passages, "n", "left").selectExpr(
+        "spans",
+        f"coalesce(left(passage, {_CONTEXT_CHARS}) || ' ', '') AS head",
+        f"text || coalesce(' ' || substr(passage, {_CONTEXT_CHARS + 1}), '') AS rest",
+    )
+
+    def moved(spans: str, by: str) -> str:
+        return f"transform({spans}, span -> (span.kind AS kind, span.start + {by} AS start, span.end + {by} AS end))"
+
+    found = moved(in_text("head || rest", certain_spans()), "0")
+    return around.selectExpr("head || rest AS text", f"{moved('spans', 'length(head)')} || {found} AS spans")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from oddslake.llm.corpus import let
 
-KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
+KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 SPAN_FIELDS = ("kind", "start", "end", "start_byte", "end_byte")
 
 
@@ -71,6 +71,17 @@ POSSIBLE = (
     Finder("phone", r"[(\d](?<![\w+.-].)\d{1,5}\)?(?:[ ./-]?\d{2,4}){2,4}(?![\w@]|[.-]\d)", "numeric"),
     Finder("ssn", r"\d(?<![\w.-]\d)\d\d([ -]?)\d\d\1\d{4}(?!\w|[.-]\d)", "numeric"),
     Finder("iban", r"[A-Z](?<!\w.)[A-Z]\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?(?!\w)", "numeric"),
+    # A long run of the signs that keys are made of, with a digit among them; or any value that is assigned to a name.
+    Finder(
+        "secret",
+        r"(?<![\w+/-])(?=[\w+/-]{20})[A-Za-z_+/-]*+\d[\w+/-]*+={0,2}",
+        "numeric AND body RLIKE '[0-9](?:[A-Za-z]|(?<=[A-Za-z].))'",
+    ),
+    Finder(
+        "secret",
+        r"(?<=[=:]|[=:][ \x22\x27]|[=:] [\x22\x27])[\w!#$%&*+@^~-][\w!#$%&*+/@^~-]{7,}+",
+        "contains(body, '=') OR contains(body, ':')",
+    ),
 )
 
 # Words that announce each kind in English, French, German and Spanish, and words that announce harmless numbers.
@@ -81,17 +92,23 @@ CUES = {
     "phone": ("phone", "tel", "call", "mobile", "cell", "fax", "téléphone", "telefon", "teléfono"),
     "ssn": ("ssn", "social security", "taxpayer"),
     "iban": ("iban", "account", "transfer", "compte", "konto", "cuenta"),
+    "secret": ("token", "key", "apikey", "secret", "password", "passwd", "bearer", "passe", "passwort", "contraseña"),
 }
 HARMLESS_CUES = (
     *("order", "invoice", "isbn", "serial", "tracking", "version", "build", "part", "total", "date", "time", "ref"),
-    *("commande", "facture", "bestellung", "rechnung", "pedido", "factura"),
+    *("commande", "facture", "bestellung", "rechnung", "pedido", "factura", "commit", "checksum", "hash", "digest"),
 )
 
 
-def _mentions(words: tuple[str, ...]) -> str:
-    """Whether one of the words comes before the match, with no other number in between."""
-    return rf"before RLIKE r'(?iU)\b(?:{'|'.join(words)})\b\D*$'"
+def _mentions(words: tuple[str, ...], between: str = r"\D*") -> str:
+    """Whether one of the words comes before the match, by default with anything but another number in between."""
+    return rf"before RLIKE r'(?iU)(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}}){between}$'"
+
 
+# Tenths of a bit for each sign. Counting a sign takes one pass, and the patterns admit under a hundred different ones.
+_ENTROPY = """-10 * aggregate(
+    transform(array_distinct(split(found, '')), sign -> 1 - length(replace(found, sign)) / length(found)),
+    0D, (total, share) -> total + share * log2(share))"""
 
 # What the classifier is told about the text `found`, its `digits`, and the text just `before` and `after` it.
 FEATURES = {
@@ -99,6 +116,10 @@ FEATURES = {
     "length": "length(found)",
     "digits": "length(digits)",
     "distinct_digits": "size(array_distinct(split(digits, '')))",
+    "entropy": _ENTROPY,
+    "digit_runs": "regexp_count(found, '[0-9]+')",
+    "mixed_case": "found != lower(found) AND found != upper(found)",
+    "in_quotes": r"before RLIKE r'[\x22\x27]$'",
     "groups": r"regexp_count(found, r'\w+')",
     "first_group": r"length(regexp_extract(found, r'\w+', 0))",
     "last_group": r"length(regexp_extract(found, r'\w+$', 0))",
@@ -112,7 +133,7 @@ FEATURES = {
         WHEN 'email' THEN found RLIKE r'(?i)\\W(com|org|net|edu|gov|[a-z]{{2}})$' ELSE false END""",
     "like_a_date": rf"found RLIKE r'^({_YEAR}([ ./-]?[01]\d[ ./-]?[0-3]\d|\W{_YEAR})|\d\d?\W\d\d?\W{_YEAR})'",
     "own_cue": f"CASE kind {' '.join(f'WHEN {kind!r} THEN {_mentions(words)}' for kind, words in CUES.items())} END",
-    "harmless_cue": _mentions(HARMLESS_CUES),
+    "harmless_cue": _mentions(HARMLESS_CUES, between=r"\W*(?:(?:is|no|nr|number|id)\W*)?"),
     "after_sign": r"before RLIKE r'[$€£#=/] ?$'",
     "before_unit": r"after RLIKE r'(?i)^ ?(€|(usd|eur|km|kg|ms|bytes)\b)'",
 }

@@ -70,7 +70,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         by_kind = " || ".join(f"filter({spans}, span -> span.kind = '{kind}')" for kind in KINDS)
         return f"array_join(transform({by_kind}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
-    found = pii.personal_data(read_table(spark, data_dir, "documents"), pii.default_model(spark))
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.personal_data(docs, pii.default_model(docs))
     return found.selectExpr("*", "filter(spans, span -> span.certain) AS certain").selectExpr(
         "doc_id",
         *(f"bigint(size(filter(certain, span -> span.kind = '{rule.kind}'))) AS n_{rule.kind}" for rule in CERTAIN),

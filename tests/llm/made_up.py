@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.support.results import sample_folder
 
@@ -13,6 +15,8 @@ from tests.support.results import sample_folder
 CLASHING_COLUMNS = ("key", "row", "words", "body", "fingerprint", "score", "spans", "trained", "start", "ids", "a.b`c")
 CLASHING_COLUMNS += ("vector", "planes", "tile", "rank", "rows", "host", "path", "lines", "digest", "kept")
 
+needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no model folder")
+
 
 def sample_rows(name: str, table: str, *columns: str) -> list[tuple]:
     read = pq.read_table(f"{sample_folder(name)}/{table}.parquet", columns=list(columns))

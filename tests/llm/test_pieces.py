@@ -16,9 +16,11 @@ from oddslake.llm import piece_model, pieces, token_counts
 from oddslake.llm.piece_model import PieceModel
 from oddslake.llm.pieces import PieceCodec, encode_documents
 from oddslake.llm.queries import sentencepiece_tokens, token_length_histogram
-from tests.llm.made_up import prose, sample_rows, table, with_odd_rows
+from tests.llm.made_up import needs_tokenizer, prose, sample_rows, table, with_odd_rows
 from tests.support.results import assert_same_rows, rows, sample_folder
 
+pytestmark = needs_tokenizer
+
 PARTS = [" ", " ", "  ", " " * 19, "\n", "\t", "\0", "the", "ka", "lo", "Über", "2024"]
 PARTS += ["😀", "𓀀", "漢字", "ﬁ", "<s>", "<0x41>", "▁"]
 TEXTS = ["".join(random.Random(n).choices(PARTS, k=n % 25)) for n in range(400)]
@@ -129,3 +131,9 @@ def test_an_empty_corpus_has_no_lengths_and_totals_of_zero(spark, codec):
     histogram = token_counts.length_histogram(table(spark, []), codec)
     assert rows(token_counts.suffix_sums(histogram)) == rows(token_counts.length_quantiles(histogram, [0.5])) == []
     assert rows(token_counts.truncated_totals(histogram, [8])) == [(8, 0, 0, None, 0, 0)]
+
+
+def test_a_missing_model_path_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        PieceModel.load()

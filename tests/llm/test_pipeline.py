@@ -10,9 +10,11 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from oddslake.llm.corpus import settle
 from oddslake.llm.piece_model import PieceModel
-from tests.llm.made_up import CLASHING_COLUMNS, prose, with_odd_rows
+from tests.llm.made_up import CLASHING_COLUMNS, needs_tokenizer, prose, with_odd_rows
 from tests.support.results import assert_same_rows
 
+pytestmark = needs_tokenizer
+
 ITEM = prose(7000, 30)
 CLEAN = [(n, prose(n, 40)) for n in range(100)]
 TOXIC = [(n, prose(n, 40) + " snarfwit") for n in range(100, 140)]
@@ -54,3 +56,12 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
 @pytest.mark.parametrize(("docs", "kept"), [([], []), ([*CLEAN[:2], *COPIES, *LEAKED], [(0,), (1,)])])
 def test_a_whole_run(spark, tmp_path, docs, kept):
     assert_same_rows(corpus_pipeline.run(spark, write_folder(tmp_path, docs)).select("doc_id"), kept)
+
+
+def test_a_table_of_ids_and_texts_alone_with_a_very_long_one(spark, tmp_path):
+    long = prose(1000, 150_000)
+    folder = write_folder(tmp_path, [*CLEAN, *TOXIC, (1000, f"{long} jo@mail.example")])
+    pq.write_table(pq.read_table(tmp_path / "documents.parquet").select([0, 1]), tmp_path / "documents.parquet")
+    encoded = dict(corpus_pipeline.run(spark, folder).select("doc_id", "ids").collect())
+    original = SentencePieceProcessor(model_proto=PieceModel.load().proto)
+    assert len(encoded) == len(CLEAN) + 1 and original.decode(encoded[1000]) == f"{long} [EMAIL]"
