@@ -34,8 +34,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its personal data replaced by markers and `n_chars` counted anew. Null texts stay null."""
-    redacted = pii.redact(docs, pii.default_model(spark))
+    """Keep every row, with its personal data replaced by markers and any `n_chars` counted anew. Null texts stay."""
+    redacted = pii.redact(docs, pii.default_model(docs))
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
