@@ -15,6 +15,8 @@ from oddslake.sources.scratch import stage
 _GRADIENT_TOLERANCE = 1e-8
 _TOLERANCE_PER_GAME = 1e-14
 _REMEMBERED_STEPS = 12
+# A fit takes a few dozen passes. One that has not settled after this many never will.
+_MAX_PASSES = 2000
 
 
 def matchups(markets: DataFrame) -> DataFrame:
@@ -76,17 +78,20 @@ def strength_ratings(markets: DataFrame, settlements: DataFrame) -> DataFrame:
     at_zero = ("0D AS rating", "games / 2 - wins AS slope", "1 + games / 4 AS curve")
     state = stage(teams.selectExpr("*", *at_zero, *untried))
     by_move, by_bend, settled = _dot_products(state)
-    while not settled:
-        move, shrink = _next_move(by_move, by_bend), 1
-        while True:
-            moved = stage(_after_move(state, pairs, f"({move}) / {shrink}"))
-            by_move, by_bend, settled = _dot_products(moved)
-            rise, slope_there = by_move[-1, -2:]
-            if settled or slope_there <= 0.9 * (rise - slope_there):
-                break
-            shrink *= 2
-        state = moved
-    return state.selectExpr("team", "games", "wins", "exp(rating) AS strength")
+    move = None if settled else _next_move(by_move, by_bend)
+    for _ in range(_MAX_PASSES):
+        if settled:
+            return state.selectExpr("team", "games", "wins", "exp(rating) AS strength")
+        moved = stage(_after_move(state, pairs, move))
+        by_move, by_bend, settled = _dot_products(moved)
+        rise, slope_there = by_move[-1, -2:]
+        if settled:
+            state = moved
+        elif slope_there <= 0.9 * (rise - slope_there):
+            state, move = moved, _next_move(by_move, by_bend)
+        else:
+            move = f"({move}) / 2"
+    raise ArithmeticError(f"The ratings have not settled after {_MAX_PASSES} passes.")
 
 
 def _after_move(state: DataFrame, pairs: DataFrame, move: str) -> DataFrame:
