@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from oddslake.functions.times import MINUTE_US, SECOND_US, ceil_to
 from oddslake.operators.health import IS_TRADING, LAG_ERROR_SECONDS, LAG_WARNING_SECONDS
-from oddslake.operators.keyed import last_per, stack, summarize
+from oddslake.operators.keyed import last_per, look_up, stack, summarize
 from oddslake.operators.requests import TICK_SECONDS, request_ticks
 from oddslake.sources.tables import POSITION
 
@@ -42,6 +42,25 @@ def _joined(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarize(begun, [*keys, "first"], end="max(end)")
 
 
+def intersections(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Where the runs of two tables overlap, with the other columns of both. A key's runs in one table are disjoint.
+
+    The starts of both sides are interleaved and scanned once. An overlap begins at one of them, and there it can only
+    be between the latest run of each side, so there are never more rows than the two tables have together.
+    """
+
+    def starts(runs: DataFrame, side: str) -> DataFrame:
+        return runs.where("first < end").selectExpr(key, "first", f"struct(* EXCEPT ({key}, first)) AS {side}")
+
+    so_far = f"OVER (PARTITION BY {key} ORDER BY first, _left IS NULL ROWS UNBOUNDED PRECEDING)"
+    swept = stack([starts(left, "_left"), starts(right, "_right")]).selectExpr(
+        key, "first", f"last(_left, true) {so_far} AS _left", f"last(_right, true) {so_far} AS _right"
+    )
+    return swept.where("first < _left.end AND first < _right.end").selectExpr(
+        key, "first", "least(_left.end, _right.end) AS end", "_left.* EXCEPT (end)", "_right.* EXCEPT (end)"
+    )
+
+
 def market_phases(phases: DataFrame, market_items: DataFrame) -> DataFrame:
     """Continue each market's phases, its status and times `from_ts` until `to_ts`, with newly merged items.
 
@@ -61,13 +80,21 @@ def market_failures(phases: DataFrame, pauses: DataFrame, markets: DataFrame, st
         f"greatest({_tick_from('from_ts')}, {_tick_from('open_time')}) AS first",
         f"least({_tick_from('to_ts')}, {_tick_from('close_time', 1)}) AS end",
     )
-    open_runs = _joined(trading, ["ticker"]).join(markets.selectExpr("ticker", "id AS market_id"), "ticker")
+    open_runs = _joined(trading, ["ticker"])
+    opened = markets.selectExpr("ticker", "id AS market_id").join(open_runs, "ticker", "left_semi")
+    # A market that has never had a book gets one pause without beginning or end.
+    quiet_runs = look_up(pauses, opened, "market_id", "right").selectExpr(
+        "ticker",
+        "from_ts",
+        f"coalesce({_tick_from('from_ts')}, {-_ALWAYS}) AS first",
+        f"coalesce({_tick_from('to_ts')}, {_ALWAYS}) AS end",
+    )
 
     def older_than(seconds: int, without_book: int) -> str:
         return f"coalesce({_tick_from('from_ts', seconds * SECOND_US + 1)}, {without_book})"
 
     warning, error = older_than(LAG_WARNING_SECONDS, _ALWAYS), older_than(LAG_ERROR_SECONDS, _ALWAYS)
-    failing = open_runs.join(pauses, "market_id", "left").selectExpr(
+    failing = intersections(open_runs, quiet_runs, "ticker").selectExpr(
         "*",
         f"""stack(3,
             'ingestion_lag', 'warning', {warning}, {error},
@@ -75,8 +102,7 @@ def market_failures(phases: DataFrame, pauses: DataFrame, markets: DataFrame, st
             'stale_market', 'warning', {older_than(stale_after_seconds, -_ALWAYS)}, {_ALWAYS}
         ) AS (name, level, begins, ends)""",
     )
-    next_book = _tick_from("to_ts")
-    return failing.selectExpr(*_CHECK, "greatest(first, begins) AS first", f"least(end, ends, {next_book}) AS end")
+    return failing.selectExpr(*_CHECK, "greatest(first, begins) AS first", "least(end, ends) AS end")
 
 
 def request_failures(requests: DataFrame, look_back_minutes: int) -> DataFrame:
