@@ -6,15 +6,20 @@ Picking and merging are aggregations, so a key with very many rows is reduced in
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddslake.sources.tables import POSITION
 
+# Up to so many keys are spelt out in a filter, and up to so many are broadcast, at eight bytes each.
+_MAX_LISTED_KEYS = 256
+_MAX_BROADCAST_KEYS = 1 << 18
 
-def summarize(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+
+def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Group by columns or aliased SQL expressions, and compute one named SQL aggregate per keyword."""
     return rows.groupBy(*map(F.expr, keys)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
@@ -36,6 +41,34 @@ def look_up(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: s
     return rows.join(table.selectExpr(*others, f"inline(array(struct({', '.join(keys)})))"), keys, how)
 
 
+class Among:
+    """The keys that some rows have, for dropping the other keys' rows from a table before anything is shuffled.
+
+    It only saves work and never decides a result. A key with the same hash gets through too, and if there are too
+    many keys to broadcast then everything does. The keys are fetched once, when they are first needed.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
+        # A plain id is left as it is, so that a scan can skip row groups by it.
+        is_id = len(keys) == 1 and dict(rows.dtypes)[keys[0]] == "bigint"
+        self._rows, self._code = rows, keys[0] if is_id else f"xxhash64({', '.join(f'string({key})' for key in keys)})"
+
+    @cached_property
+    def _codes(self) -> pa.Table:
+        return self._rows.selectExpr(f"{self._code} AS _code").distinct().limit(_MAX_BROADCAST_KEYS + 1).toArrow()
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """At least those rows of a table, which has the same key columns, whose key is one of these."""
+        codes = self._codes["_code"]
+        if len(codes) > _MAX_BROADCAST_KEYS or codes.null_count:
+            return table
+        if len(codes) > _MAX_LISTED_KEYS:
+            wanted = F.broadcast(table.sparkSession.createDataFrame(self._codes))
+            return table.join(wanted, F.expr(f"{self._code} = _code"), "left_semi")
+        listed = ", ".join(f"{code}L" for code in codes.to_pylist())
+        return table.where(f"{self._code} IN ({listed})" if listed else "false")
+
+
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = POSITION) -> DataFrame:
     """Each key's first row, by default in arrival order."""
     return _pick("min_by", rows, keys, order)

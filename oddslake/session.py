@@ -62,6 +62,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_broadcast(staged: DataFrame) -> bool:
+    """Whether a staged table is small enough for Spark to broadcast it, so that joining it shuffles nothing."""
+    return _estimated_bytes(staged) <= staged.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame, unique_column: str) -> DataFrame:
     """Deal a small input out over more cores, ahead of work that costs far more than moving it.
 
@@ -70,7 +79,7 @@ def spread(rows: DataFrame, unique_column: str) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = _estimated_bytes(rows)
     tasks = min(cores, size // _SPREAD_BYTES)
     return rows.repartition(tasks, unique_column) if tasks >= 2 * (1 + size // _MIN_SCAN_BYTES) else rows
 
