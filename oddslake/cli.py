@@ -12,22 +12,21 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddslake.functions.times import in_utc
-from oddslake.jobs import archive, backfill, books, collector, logs, monitor, trades, training
+from oddslake.functions.times import in_utc, monday
+from oddslake.jobs import archive, backfill, books, collector, compaction, logs, monitor, trades, training
 from oddslake.jobs.views import register_views
 from oddslake.operators import weeks
 from oddslake.operators.catalog import DEFAULT_TAGS, Scope
 from oddslake.operators.freshness import STALE_AFTER_SECONDS
 from oddslake.operators.health import Cycle
-from oddslake.operators.keyed import stack
 from oddslake.operators.requests import LOOK_BACK_MINUTES, TICK_SECONDS
 from oddslake.plans import named_queries
 from oddslake.session import STARTUP_SETTINGS
 from oddslake.sources.store import Store
-from oddslake.sources.tables import LANDED_TABLES, TABLES
+from oddslake.sources.tables import TABLES
 from oddslake.streaming import health, ingest, markets
 from oddslake.streaming.monitor import Watch, monitored_collector
-from oddslake.streaming.runtime import catch_up, landed_stream, run_until
+from oddslake.streaming.runtime import PATIENCE_SECONDS, Landed, catch_up, run_until
 
 # Each streaming job with the landed tables that it reads.
 STREAMS = {
@@ -74,11 +73,12 @@ def _collect(store: Store, args: argparse.Namespace) -> DataFrame:
 
 def _stream(store: Store, args: argparse.Namespace) -> None:
     """Run a streaming job over files as they land."""
-    job, *sources = STREAMS[args.job]
-    streams = [landed_stream(store.spark, args.input, name) for name in sources]
-    if sources[-1] == "request_records":
-        streams[-1] = stack([streams[-1], *(landed_stream(store.spark, more, sources[-1]) for more in args.requests)])
-    writer = job(store, *streams, **_accepted_by(job, scope=_scope(args), watch=Watch(_now(args))))
+    job, *names = STREAMS[args.job]
+    places = [(args.input, name) for name in names]
+    places += [(folder, "request_records") for folder in args.requests if "request_records" in names]
+    max_bytes = args.batch_mb and args.batch_mb << 20
+    sources = [Landed(store.spark, folder, name, max_bytes, args.patience) for folder, name in places]
+    writer = job(store, *sources, **_accepted_by(job, scope=_scope(args), watch=Watch(_now(args))))
     with collector.recorded_run(store, args.env):
         if args.once:
             catch_up(writer)
@@ -131,18 +131,23 @@ def _partitions(store: Store, args: argparse.Namespace) -> DataFrame:
 
 
 def _archive(store: Store, args: argparse.Namespace) -> DataFrame:
-    """Summarize the live weeks, then export the old ones, verify them and list them in the manifest."""
-    archive.sketch_weeks(store)
+    """Export the old weeks, verify them and list them in the manifest."""
     manifest = archive.archive_weeks(store, _now(args), args.location, args.after_months)
     if args.shrink:
         archive.shrink_live_tables(store)
     return manifest.orderBy("partition_name")
 
 
-def _compact(store: Store, args: argparse.Namespace) -> None:
-    """Rewrite tables as one load each, laid out by week where they are weekly."""
-    for name in args.tables:
-        store.compact(name)
+def _compact(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files of finished weeks, and drop outdated revisions. This may run beside a stream."""
+    current_week = None if args.open_weeks else monday(_now(args).date())
+    report = compaction.compact(store, current_week, compaction.FileSize(args.file_mb << 20), args.tables or TABLES)
+    return report.orderBy("table_name", "week_start")
+
+
+def _superseded(store: Store, args: argparse.Namespace) -> DataFrame:
+    """List the folders that no table uses any more, for you to remove once no running query reads them."""
+    return compaction.superseded_folders(store)
 
 
 def _train(store: Store, args: argparse.Namespace) -> DataFrame:
@@ -190,6 +195,14 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=STREAMS)
     option("--once", action="store_true", help="stop after what has landed so far")
     option("--interval", type=int, default=60, metavar="SECONDS", help="how often to look for new files")
+    option("--batch-mb", type=int, metavar="MB", help="how much of each source a batch admits; default: 32 a core")
+    option(
+        "--patience",
+        type=float,
+        default=PATIENCE_SECONDS,
+        metavar="SECONDS",
+        help="how long frames and pages wait for each other; 0 takes what has landed to be all there is",
+    )
     option("--requests", nargs="+", default=[], metavar="FOLDER", help="more landing folders with request records")
     command(_poll, landed)
     option = command(_backfill, landed, tagged)
@@ -207,8 +220,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--location", help="the folder for archive files; default: inside the store")
     option("--after-months", type=int, default=weeks.ARCHIVE_AFTER_MONTHS)
     option("--shrink", action="store_true", help="also lay adopted plain files out by week, less the archived weeks")
-    option = command(_compact)
-    option("tables", nargs="+", choices=sorted(TABLES.keys() - LANDED_TABLES), metavar="TABLE")
+    option = command(_compact, timed)
+    option("tables", nargs="*", choices=sorted(TABLES), metavar="TABLE", help="default: all")
+    option("--file-mb", type=int, default=compaction.FileSize().target_bytes >> 20, metavar="MB")
+    option("--open-weeks", action="store_true", help="also merge the weeks that are not over")
+    command(_superseded)
     command(_train, timed)
     option = command(_sql)
     option("statement")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddslake.functions import times
+from oddslake.jobs.compaction import lay_out
 from oddslake.operators.keyed import stack, summarize
 from oddslake.operators.sketches import weekly_sketches
 from oddslake.operators.weeks import ARCHIVE_AFTER_MONTHS, PARTITION_NAME
@@ -37,6 +38,8 @@ def write_weeks(store: Store, name: str, rows: DataFrame) -> DataFrame:
     """
     if store.exists(name):
         rows = rows.join(store.read_around(name, rows), _identity(name), "left_anti")
+    if name == "orderbook_snapshots" and store.exists("current_books"):
+        store.append("dormant_books", rows.select("market_id").distinct())
     return store.append(name, rows)
 
 
@@ -46,17 +49,26 @@ def with_place(store: Store, name: str) -> DataFrame:
     return stack([live.selectExpr("*", "false AS is_archived"), archived.selectExpr("*", "true AS is_archived")])
 
 
-def _whole_weeks(store: Store, name: str, live: DataFrame) -> DataFrame:
-    """Some live weeks, together with what the archive holds of them. Only the list of weeks is collected."""
+def _with_archived(store: Store, name: str, live: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Live rows, together with what the archive holds of some weeks. Only the list of weeks is collected."""
     if not store.exists("archive_manifest"):
         return live
-    weeks = [week for (week,) in live.select("week_start").distinct().collect()]
-    return stack([live, store.read_archived(name).where(F.col("week_start").isin(weeks))])
+    listed = [week for (week,) in weeks.select("week_start").distinct().collect()]
+    return stack([live, store.read_archived(name).where(F.col("week_start").isin(listed))])
 
 
 def sketch_weeks(store: Store) -> DataFrame:
-    """Save a summary of every week that has live trades, and return all summaries. Those of other weeks are kept."""
-    store.revise("weekly_sketches", weekly_sketches(_whole_weeks(store, "trades", store.read_live("trades"))))
+    """Bring the summaries of the weeks of trades up to date, and return them all.
+
+    Archived weeks are read only if they have gained live rows, or have no summary of as many rows as they hold.
+    """
+    live = store.read_live("trades")
+    weeks = live.select("week_start")
+    if store.exists("archive_manifest"):
+        archived = store.read("archive_manifest").where("table_name = 'trades'")
+        sketched = store.read("weekly_sketches").selectExpr("week_start", "trade_rows AS archived_rows")
+        weeks = weeks.union(archived.join(sketched, sketched.columns, "left_anti").select("week_start"))
+    store.revise("weekly_sketches", weekly_sketches(_with_archived(store, "trades", live, weeks)))
     return store.read("weekly_sketches")
 
 
@@ -69,7 +81,8 @@ def archive_weeks(
 ) -> DataFrame:
     """Export the weeks that began `after_months` or more ago, and list those that verify. Returns the manifest.
 
-    A week that is listed already is exported again only if it has gained late rows.
+    A week that is listed already is exported again only if it has gained late rows. Weeks of trades leave their
+    summaries behind, so that distinct counts never need the archive.
     """
     cutoff = times.months_before(times.in_utc(as_of).date(), after_months)
     is_due = times.before(times.monday(cutoff, weeks_ahead=1))
@@ -79,29 +92,28 @@ def archive_weeks(
     for week in counted.where("live_rows <> archived_rows").collect():
         log.error("%s stays live: exported %d of its %d rows", week.partition_name, week.archived_rows, week.live_rows)
     store.revise("archive_manifest", counted.where("live_rows = archived_rows"))
-    return store.read("archive_manifest").drop("version", "last_load")
+    return store.read("archive_manifest").drop("last_load")
 
 
 def _export(store: Store, name: str, is_due: str, table_folder: str) -> DataFrame:
     """Write a table's due weeks as ZSTD Parquet, and count each week's rows at the source and in the files."""
-    last_load, live = store.last_load(name), store.read_live(name)
-    while last_load != store.last_load(name):
-        last_load, live = store.last_load(name), store.read_live(name)
-    due = _whole_weeks(store, name, live.where(is_due))
+    layout = store.layout(name)
+    live = store.read_live(name, layout).where(is_due)
+    due = _with_archived(store, name, live, live)
     path = f"{table_folder}/export={uuid.uuid4().hex}"
-    by_week(due, name).option("compression", "zstd").parquet(path)
+    sketch = [lambda: store.revise("weekly_sketches", weekly_sketches(due))] if name == "trades" else []
+    together(store.spark, lambda: by_week(due, name).option("compression", "zstd").parquet(path), *sketch)
     exported = read_exports(store.spark, name, table_folder, [path])
     both = stack([due.selectExpr("week_start", "1 AS live"), exported.selectExpr("week_start", "1 AS exported")])
     counts = summarize(both, ["week_start"], live_rows="count(live)", archived_rows="count(exported)")
-    constants = {"table_name": name, "version": last_load.version, "last_load": last_load.number}
-    described = counts.withColumns({column: F.lit(value) for column, value in constants.items()})
+    described = counts.withColumns({"table_name": F.lit(name), "last_load": F.lit(layout.last_load)})
     return described.withColumn("path", F.concat(F.lit(f"{path}/week_start="), "week_start"))
 
 
 def shrink_live_tables(store: Store, names: tuple[str, ...] = FACT_TABLES) -> None:
     """See to it that reading the live tables touches no archived row.
 
-    A table that still lies in plain adopted files is laid out by week, once and without its archived weeks. Any
-    other needs no work, since its readers skip the folders of archived weeks.
+    Rows that are still read from where they were adopted are laid out by week, once and without the archived weeks.
+    The others need no work, since readers skip the folders of archived weeks.
     """
-    together(store.spark, *(partial(store.compact, name) for name in names if not store.is_laid_out(name)))
+    together(store.spark, *(partial(lay_out, store, name) for name in names))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from oddslake.jobs.catalog import upsert_catalog
+from oddslake.jobs.catalog import BatchCatalog
 from oddslake.jobs.intake import admitted, set_aside
 from oddslake.jobs.settlements import record_settlements
 from oddslake.jobs.trades import record_trades
@@ -32,13 +32,14 @@ def backfill_settlements(
         if series is not None:
             chosen = store.spark.createDataFrame([(ticker,) for ticker in series], "ticker string")
             tagged = tagged.limit(0)
-        markets = settlements.backfilled_markets(items, chosen, store.read("market_events"))
-        markets = stage(settlements.with_backfill_action(markets, store.read("markets"), store.read("settlements")))
+        known = BatchCatalog(store, items)
+        markets = settlements.backfilled_markets(items, chosen, known.events)
+        markets = stage(settlements.with_backfill_action(markets, known.markets, store.read("settlements")))
         written = markets.where("NOT is_orphan")
         counts = written.rollup("series_ticker").count()
         together(
             store.spark,
-            lambda: upsert_catalog(store, stack([tagged, _parent_events(items, written), written])),
+            lambda: known.merge_all(stack([tagged, _parent_events(items, written), written])),
             lambda: record_settlements(store, settlements.from_backfill(written)),
             lambda: set_aside(store, markets.where("is_orphan"), "parent", "the event is unknown"),
             lambda: store.replace(

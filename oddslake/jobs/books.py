@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from oddslake.jobs.archive import with_place
 from oddslake.jobs.intake import admitted, current_watch_list, set_aside
 from oddslake.operators import books, stored_books
-from oddslake.operators.keyed import look_up, stack
-from oddslake.session import in_background
+from oddslake.operators.keyed import Among, stack
+from oddslake.session import in_background, together
 from oddslake.sources.frames import BOOK_TYPES, decode_frames
 from oddslake.sources.pages import called_by, decode_items
 from oddslake.sources.records import of_type
@@ -27,39 +27,74 @@ def load_books(
     decoded = decode_frames(frames, BOOK_TYPES)
     if pages is not None:
         decoded = stack([decoded, decode_items(called_by(pages, "book_poll"), ["polled_book"])])
-    watch = current_watch_list(store)
-    with admitted(store, decoded, watch) as records:
-        return record_books(store, records, watch, batch_no)
+    with admitted(store, decoded, current_watch_list(store)) as records:
+        return record_books(store, records, batch_no)
 
 
-def record_books(store: Store, records: DataFrame, watch: DataFrame, batch_no: int | None = None) -> DataFrame:
+def record_books(store: Store, records: DataFrame, batch_no: int | None = None) -> DataFrame:
     """Append the books that admitted records change, each market starting from its last known book.
 
-    The history is searched for those books once. From then on the store holds them in `current_books`.
+    The store holds those books in `current_books`, and notes in `dormant_books` the markets that have a history but
+    no book there. The history is read on the first run, and after that only when a dormant market speaks again.
     """
+    arrived = of_type(records, *BOOK_TYPES, "polled_book")
+    speaking = Among(arrived, "market_id")
     if not store.exists("current_books"):
-        history = look_up(store.read("orderbook_snapshots"), watch.select("market_id"), "market_id", "left_semi")
-        store.replace("current_books", books.last_stored_books(history))
-    with advancing_books(store, "current_books", records, watch, batch_no) as (messages, seeds):
+        _hold_stored_books(store, arrived)
+    elif store.exists("dormant_books"):
+        _wake_dormant_books(store, arrived, speaking)
+    with advancing_books(store, "current_books", arrived, speaking, batch_no, "dormant_books") as (messages, seeds):
         return store.append("orderbook_snapshots", books.book_history(messages, seeds), times_of=messages)
 
 
+def _hold_stored_books(store: Store, arrived: DataFrame) -> None:
+    """Hold the last stored book of every watched market, having noted all others as dormant."""
+    history, watched = store.read("orderbook_snapshots"), _watched_ids(store, arrived)
+    if store.exists("orderbook_snapshots"):
+        unwatched = history.select("market_id").distinct().join(watched, "market_id", "left_anti")
+        _, history = together(
+            store.spark,
+            lambda: store.append("dormant_books", unwatched),
+            lambda: books.last_stored_books(history, watched),
+        )
+    store.replace("current_books", history)
+
+
+def _wake_dormant_books(store: Store, arrived: DataFrame, speaking: Among) -> None:
+    """Fetch the books of dormant markets that speak. They are held first, so that a repeated batch starts alike."""
+    noted, held = (store.read(name, speaking).select("market_id") for name in ("dormant_books", "current_books"))
+    if noted.isEmpty():
+        return
+    waking = noted.join(held, "market_id", "left_anti").intersect(arrived.select("market_id"))
+    if not waking.isEmpty():
+        history = store.read("orderbook_snapshots", Among(waking, "market_id"))
+        store.revise("current_books", books.last_stored_books(history, waking))
+
+
+def _watched_ids(store: Store, arrived: DataFrame) -> DataFrame:
+    """The ids in the market table, and those of admitted records, whose market may be on its way there."""
+    return store.read("markets").selectExpr("id AS market_id").union(arrived.select("market_id")).distinct()
+
+
 @contextmanager
 def advancing_books(
-    store: Store, name: str, records: DataFrame, watch: DataFrame, batch_no: int | None
+    store: Store, name: str, records: DataFrame, speaking: Among, batch_no: int | None, note_in: str | None = None
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yield the new book messages among admitted records, and the books that their markets start from.
+    """Yield the new book messages among admitted records, and the books that all the records' markets start from.
 
     If the block succeeds, the table `name` then holds those markets' new books, so that the messages are not
-    applied again, and lets go of the books of markets that are no longer watched. No other book is rewritten.
+    applied again. It lets go of the books of markets that are no longer watched, after listing those markets in the
+    table `note_in`. No other book is shuffled or rewritten.
     """
-    arrived, held = of_type(records, *BOOK_TYPES, "polled_book"), store.read(name)
-    seeds = held.join(arrived.select("market_id").distinct(), "market_id", "left_semi")
+    arrived, held = of_type(records, *BOOK_TYPES, "polled_book"), store.read(name, speaking)
+    seeds = held.join(records.select("market_id").distinct(), "market_id", "left_semi")
     messages = books.book_messages(_still_applicable(store, arrived, held, batch_no))
-    unwatched = held.select("market_id").join(watch, "market_id", "left_anti")
+    unwatched = store.read(name).select("market_id").join(_watched_ids(store, records), "market_id", "left_anti")
     with in_background(store.spark, lambda: stage(books.held_books(messages, seeds)), unwatched.isEmpty) as prepared:
         yield messages, seeds
     closing, all_watched = (step.result() for step in prepared)
+    if note_in and not all_watched:
+        store.append(note_in, unwatched)
     store.revise(name, closing.withColumn("batch_no", F.lit(batch_no)), replacing=None if all_watched else unwatched)
 
 

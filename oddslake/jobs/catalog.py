@@ -6,58 +6,75 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from oddslake.functions.ids import market_id
 from oddslake.jobs.intake import admitted, current_watch_list, set_aside
 from oddslake.operators import catalog
 from oddslake.operators.catalog import DEFAULT_TAGS, Scope
-from oddslake.operators.keyed import with_actions
+from oddslake.operators.keyed import Among, stack, with_actions
 from oddslake.session import together
 from oddslake.sources.pages import CATALOG_TYPES, called_by, decode_items
 from oddslake.sources.records import of_type
 from oddslake.sources.scratch import stage
 from oddslake.sources.store import Store
 
-_MERGES = {
-    "market_series": catalog.merge_series, "market_events": catalog.merge_events, "markets": catalog.merge_markets
-}
 
+class BatchCatalog:
+    """The part of the catalog that some staged items name, as it stood before them.
 
-def upsert(store: Store, name: str, items: DataFrame) -> DataFrame:
-    """Merge items into one of the three catalog tables, writing only the rows that they touch. Returns those."""
-    return store.revise(name, _MERGES[name](store.read(name), items))
-
-
-def _upsert_and_report(store: Store, name: str, items: DataFrame) -> DataFrame:
-    before = store.read(name)
-    return with_actions(before, upsert(store, name, items), "ticker")
-
-
-def upsert_catalog(store: Store, items: DataFrame) -> None:
-    """Merge series, event and market items into their three tables."""
-    together(
-        store.spark,
-        lambda: upsert(store, "market_series", of_type(items, "series")),
-        lambda: upsert(store, "market_events", of_type(items, "event")),
-        lambda: upsert(store, "markets", of_type(items, "market")),
-    )
-
+    It is resolved once for a batch. The rows of all other tickers are dropped as they are scanned, so what a batch
+    sorts and shuffles follows its own size and not the catalog's.
+    """
 
-def record_discoveries(store: Store, items: DataFrame, scope: Scope = Scope()) -> tuple[DataFrame, DataFrame]:
-    """Find catalog items and note each one's first sighting. Returns the found items and their `sightings`.
+    def __init__(self, store: Store, items: DataFrame) -> None:
+        own = sorted({"ticker", "event_ticker", "series_ticker"} & set(items.columns))
+        named = Among(items.selectExpr(f"explode(array({', '.join(own)}, params.series_ticker)) AS ticker"), "ticker")
+        self._store = store
+        self.series, self.events, self.markets, self.discoveries = (
+            store.read(name, named) for name in ("market_series", "market_events", "markets", "discoveries")
+        )
 
-    This has to precede the catalog merge. Whether a market was new, and so from when it is watched, is then on
-    record before the market table changes, and a repeated run cannot come to a different answer.
-    """
-    found = stage(catalog.discover(called_by(items, "discovery"), store.read("discoveries"), scope))
-    seen = catalog.sightings(found, *map(store.read, _MERGES))
-    store.append("discoveries", seen.selectExpr("kind", "ticker", "first.*", "is_new"))
-    return found, seen
+    def discover(self, items: DataFrame, scope: Scope = Scope()) -> tuple[DataFrame, DataFrame]:
+        """Find catalog items and add their first sightings to `discoveries`. Returns the items and all `sightings`.
+
+        This has to precede the merges. Whether a market was new, and so from when it is watched, is then on record
+        before the market table changes, and a repeated run cannot come to a different answer.
+        """
+        found = stage(catalog.discover(called_by(items, "discovery"), self.discoveries, scope))
+        seen = catalog.sightings(found, self.series, self.events, self.markets)
+        first_seen = seen.join(self.discoveries, ["kind", "ticker"], "left_anti")
+        added = self._store.add("discoveries", first_seen.selectExpr("kind", "ticker", "first.*", "is_new"))
+        self.discoveries = stack([self.discoveries, added])
+        return found, seen
+
+    def merge_series(self, items: DataFrame) -> DataFrame:
+        """Write the series that these items insert or update, and return them."""
+        return self._store.revise("market_series", catalog.merge_series(self.series, items))
+
+    def merge_events(self, items: DataFrame) -> DataFrame:
+        """Write the events that these items insert or update, and return them."""
+        return self._store.revise("market_events", catalog.merge_events(self.events, items))
+
+    def merge_markets(self, items: DataFrame) -> DataFrame:
+        """Write the markets that these items insert or update, and return them."""
+        owners = self._store.read("markets", Among(items.selectExpr(f"{market_id('ticker')} AS id"), "id"))
+        return self._store.revise("markets", catalog.merge_markets(self.markets, items, owners))
+
+    def merge_all(self, items: DataFrame) -> None:
+        """Merge series, event and market items into their three tables."""
+        together(
+            self._store.spark,
+            lambda: self.merge_series(of_type(items, "series")),
+            lambda: self.merge_events(of_type(items, "event")),
+            lambda: self.merge_markets(of_type(items, "market")),
+        )
 
 
 def discover_catalog(store: Store, pages: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """Run discovery over landed pages, merge what it finds, and report each ticker found."""
     with admitted(store, decode_items(called_by(pages, "discovery"), CATALOG_TYPES)) as items:
-        found, seen = record_discoveries(store, items, scope)
-        upsert_catalog(store, found)
+        known = BatchCatalog(store, items)
+        found, seen = known.discover(items, scope)
+        known.merge_all(found)
     return seen.selectExpr(
         "kind",
         "ticker",
@@ -72,36 +89,43 @@ def discover_catalog(store: Store, pages: DataFrame, scope: Scope = Scope()) ->
 def upsert_series(store: Store, pages: DataFrame, tags: Sequence[str] = DEFAULT_TAGS) -> DataFrame:
     """Merge every landed series that carries one of the tags."""
     with admitted(store, decode_items(pages, ["series"])) as items:
-        return _upsert_and_report(store, "market_series", catalog.tagged_series(items, tags))
+        before, known = store.read("market_series"), BatchCatalog(store, items)
+        return with_actions(before, known.merge_series(catalog.tagged_series(items, tags)), "ticker")
 
 
 def upsert_events(store: Store, pages: DataFrame) -> DataFrame:
     """Merge every landed event whose series can be told."""
     with admitted(store, decode_items(pages, ["event"])) as items:
-        return _upsert_and_report(store, "market_events", catalog.events_with_series(items))
+        before, known = store.read("market_events"), BatchCatalog(store, items)
+        return with_actions(before, known.merge_events(catalog.events_with_series(items)), "ticker")
 
 
 def upsert_markets(store: Store, pages: DataFrame) -> DataFrame:
-    """Merge the markets that discovery, polls and backfills landed. One whose series is unknown is quarantined."""
+    """Merge the markets that discovery, polls and backfills landed.
+
+    One that names no series takes that of its event as `upsert_events` would leave it, wherever the event arrives.
+    If that gives none, the item is quarantined.
+    """
     with admitted(store, decode_items(pages, ["event", "market"])) as items:
+        before, known = store.read("markets"), BatchCatalog(store, items)
         listed = called_by(of_type(items, "market"), "discovery", "metadata", "backfill")
-        markets = catalog.markets_with_series(listed, store.read("market_events"), of_type(items, "event"))
+        markets = catalog.markets_with_series(listed, known.events, catalog.events_with_series(items))
         merged, _ = together(
             store.spark,
-            lambda: _upsert_and_report(store, "markets", markets.where("series_ticker IS NOT NULL")),
+            lambda: known.merge_markets(markets.where("series_ticker IS NOT NULL")),
             lambda: set_aside(store, markets.where("series_ticker IS NULL"), "parent", "the series is unknown"),
         )
-    return merged
+    return with_actions(before, merged, "ticker")
 
 
 def poll_metadata(store: Store, pages: DataFrame) -> DataFrame:
     """Log every poll of a watched market and refresh the market table. Returns the updates appended."""
     watch = current_watch_list(store)
     with admitted(store, decode_items(called_by(pages, "metadata"), ["market"]), watch) as polls:
-        markets = catalog.polled_markets(polls, store.read("market_events"), store.read("discoveries"))
+        known = BatchCatalog(store, polls)
         added, _ = together(
             store.spark,
             lambda: store.append("market_updates", catalog.market_updates(polls)),
-            lambda: upsert(store, "markets", markets),
+            lambda: known.merge_markets(catalog.polled_markets(polls, known.events, known.discoveries)),
         )
     return added

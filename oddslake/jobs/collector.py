@@ -14,18 +14,17 @@ from pyspark.sql import functions as F
 
 from oddslake import __version__
 from oddslake.jobs.books import record_books
-from oddslake.jobs.catalog import record_discoveries, upsert
-from oddslake.jobs.intake import current_watch_list, screened
+from oddslake.jobs.catalog import BatchCatalog
 from oddslake.jobs.logs import follow_subscriptions, save_progress
 from oddslake.jobs.settlements import record_settlements
 from oddslake.jobs.trades import record_trades
 from oddslake.operators import catalog, feed, quality, settlements
 from oddslake.operators.catalog import Scope
-from oddslake.operators.keyed import stack, summarize
-from oddslake.session import together
+from oddslake.operators.keyed import Among, stack, summarize
+from oddslake.session import is_broadcast, together
 from oddslake.sources.frames import BOOK_TYPES, LIFECYCLE, TRADE, decode_frames
 from oddslake.sources.pages import called_by, decode_items
-from oddslake.sources.records import of_type, valid
+from oddslake.sources.records import of_type, rejected, valid
 from oddslake.sources.scratch import stage
 from oddslake.sources.store import Store
 from oddslake.sources.tables import FACT_TABLES, MARKET_TABLES
@@ -46,52 +45,60 @@ def collect(
 ) -> Collected:
     """Apply one stretch of traffic to the store, as if each record were handled in turn in arrival order.
 
-    Discovery comes first because it decides from which arrival on each new market is watched. With that known,
-    the tables no longer depend on each other and are written side by side. A table for which nothing has come is
-    neither read nor written. Refused records, unlisted fields and lost frames are logged as quality events.
+    Discovery comes first, while the frames are decoded, because it decides from which arrival on each new market is
+    watched. With that known, the tables no longer depend on each other and are written side by side. A table for
+    which nothing has come is neither read nor written. Refused records, unlisted fields and lost frames are logged
+    as quality events.
     """
     pages = called_by(pages, *CALLERS, *(["book_poll"] if scope.polled_books else []))
-    with screened(store, decode_items(pages)) as items:
-        found, watch = _discover(store, valid(items), scope)
-        listed = catalog.watched(items, watch)
-        polls = called_by(listed, "metadata")
-        polled = catalog.polled_markets(polls, store.read("market_events"), store.read("discoveries"))
-        market_items = stack([of_type(found, "market"), polled])
-        with screened(store, decode_frames(frames), watch) as decoded:
-            messages, everything = decoded.where("market_id IS NOT NULL"), stack([decoded, items])
-            book_records = stack([messages, called_by(listed, "book_poll")]) if scope.polled_books else messages
-            outcomes = settlements.from_feed(messages), settlements.from_sweep(listed)
-            # Each table's step, with the message types or callers that feed it.
-            steps = {
-                "orderbook_snapshots": (
-                    (*BOOK_TYPES, "book_poll"), lambda: record_books(store, book_records, watch, batch_no)
-                ),
-                "trades": ([TRADE], lambda: record_trades(store, messages)),
-                "market_series": (["discovery"], lambda: upsert(store, "market_series", of_type(found, "series"))),
-                "market_events": (["discovery"], lambda: upsert(store, "market_events", of_type(found, "event"))),
-                "markets": (["discovery", "metadata"], lambda: upsert(store, "markets", market_items)),
-                "market_updates": (["metadata"], lambda: store.append("market_updates", catalog.market_updates(polls))),
-                "settlements": ([LIFECYCLE, "sweep"], lambda: record_settlements(store, *outcomes)),
-                "channel_progress": (
-                    (*BOOK_TYPES, TRADE), lambda: save_progress(store, feed.progress_writes(messages))
-                ),
-            }
-            present = {kind for (kind,) in everything.selectExpr("coalesce(caller, record_type)").distinct().collect()}
-            due = {name: step for name, (sources, step) in steps.items() if present.intersection(sources)}
-            *written, _ = together(
-                store.spark,
-                *due.values(),
-                lambda: follow_subscriptions(store, everything, quality.record_events(everything, watch)),
-            )
+    (items, known, found), decoded = together(
+        store.spark, lambda: _discover(store, pages, scope), lambda: stage(decode_frames(frames))
+    )
+    everything = stack([decoded, items])
+    watch, kinds = together(
+        store.spark,
+        lambda: _watch_list(store, everything, found),
+        everything.selectExpr("coalesce(caller, record_type)").distinct().collect,
+    )
+    listed, messages = catalog.watched(items, watch), catalog.watched(decoded, watch)
+    messages = messages if is_broadcast(watch) else stage(messages)
+    polls = called_by(listed, "metadata")
+    market_items = stack([of_type(found, "market"), catalog.polled_markets(polls, known.events, known.discoveries)])
+    book_records = stack([messages, called_by(listed, "book_poll")]) if scope.polled_books else messages
+    outcomes = settlements.from_feed(messages), settlements.from_sweep(listed)
+    # Each table's step, with the message types or callers that feed it.
+    steps = {
+        "orderbook_snapshots": ([*BOOK_TYPES, "book_poll"], lambda: record_books(store, book_records, batch_no)),
+        "trades": ([TRADE], lambda: record_trades(store, messages)),
+        "market_series": (["discovery"], lambda: known.merge_series(of_type(found, "series"))),
+        "market_events": (["discovery"], lambda: known.merge_events(of_type(found, "event"))),
+        "markets": (["discovery", "metadata"], lambda: known.merge_markets(market_items)),
+        "market_updates": (["metadata"], lambda: store.append("market_updates", catalog.market_updates(polls))),
+        "settlements": ([LIFECYCLE, "sweep"], lambda: record_settlements(store, *outcomes)),
+        "channel_progress": ([*BOOK_TYPES, TRADE], lambda: save_progress(store, feed.progress_writes(messages))),
+    }
+    due = {name: step for name, (sources, step) in steps.items() if any(kind in sources for (kind,) in kinds)}
+    written = together(
+        store.spark,
+        *due.values(),
+        lambda: follow_subscriptions(store, everything, quality.record_events(everything, watch)),
+        lambda: store.append("quarantine", rejected(everything)),
+    )
     return Collected({name: rows for name, rows in zip(due, written) if name in FACT_TABLES}, market_items)
 
 
-def _discover(store: Store, items: DataFrame, scope: Scope) -> tuple[DataFrame, DataFrame]:
-    """The items that discovery finds, and the watch list that includes them."""
-    if called_by(items, "discovery").isEmpty():
-        return items.limit(0), stage(current_watch_list(store))
-    found, _ = record_discoveries(store, items, scope)
-    return found, stage(catalog.watch_list(catalog.market_ids(store.read("markets"), found), store.read("discoveries")))
+def _discover(store: Store, pages: DataFrame, scope: Scope) -> tuple[DataFrame, BatchCatalog, DataFrame]:
+    """The staged items of some pages, the part of the catalog that they name, and the items that discovery finds."""
+    items = stage(decode_items(pages))
+    known, listed = BatchCatalog(store, items), called_by(valid(items), "discovery")
+    return items, known, listed.limit(0) if listed.isEmpty() else known.discover(listed, scope)[0]
+
+
+def _watch_list(store: Store, records: DataFrame, found: DataFrame) -> DataFrame:
+    """The watch list as far as some records name it, with the markets that discovery has found but not yet merged."""
+    named = Among(records, "ticker")
+    markets = catalog.market_ids(store.read("markets", named), found)
+    return stage(catalog.watch_list(markets, store.read("discoveries", named)))
 
 
 @contextmanager

@@ -20,20 +20,14 @@ def current_watch_list(store: Store) -> DataFrame:
 
 
 @contextmanager
-def screened(store: Store, decoded: DataFrame, watch: DataFrame | None = None) -> Iterator[DataFrame]:
-    """Stage decoded records and yield them all, while the invalid ones are written to the quarantine table.
+def admitted(store: Store, decoded: DataFrame, watch: DataFrame | None = None) -> Iterator[DataFrame]:
+    """Stage decoded records and yield the valid ones, while the others are written to the quarantine table.
 
-    With a watch list, the valid records of watched markets have a `market_id`.
+    With a watch list, only the records of watched markets are yielded, each with its `market_id`.
     """
+    decoded = decoded.drop("unlisted", "envelope_unlisted")
     staged = stage(decoded if watch is None else with_market(decoded, watch))
     with in_background(store.spark, lambda: store.append("quarantine", rejected(staged))):
-        yield staged
-
-
-@contextmanager
-def admitted(store: Store, decoded: DataFrame, watch: DataFrame | None = None) -> Iterator[DataFrame]:
-    """Like `screened`, but yield only the valid records, and with a watch list only those of watched markets."""
-    with screened(store, decoded.drop("unlisted", "envelope_unlisted"), watch) as staged:
         yield valid(staged) if watch is None else staged.where("market_id IS NOT NULL")
 
 

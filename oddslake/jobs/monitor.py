@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from oddslake.functions.times import ends_since, literal, micros_between
 from oddslake.operators import freshness, health
 from oddslake.operators.health import Cycle
-from oddslake.operators.keyed import stack, summarize
+from oddslake.operators.keyed import Among, stack, summarize
 from oddslake.operators.requests import TICK_SECONDS
-from oddslake.sources.loads import Load
 from oddslake.sources.scratch import short_lived, stage
 from oddslake.sources.store import Store
 
@@ -51,14 +50,15 @@ def _book_ages(store: Store, cycle: Cycle) -> DataFrame:
 def _last_books(store: Store) -> DataFrame:
     """When each market's last book was stored, brought up to date from the loads written since the last cycle."""
     known = store.read("last_books") if store.exists("last_books") else None
-    seen = None if known is None else Load.noted_in(known.selectExpr("max((version, last_load))").first()[0])
-    newest = store.last_load("orderbook_snapshots")
-    if seen != newest:
-        continues = seen is not None and seen.version == newest.version
+    seen = None if known is None else known.selectExpr("max(last_load)").first()[0]
+    history = store.layout("orderbook_snapshots")
+    if seen != history.last_load:
+        continues = seen is not None and seen >= history.replaced_at
+        seen = seen if continues else None
         fresh = store.read_since("orderbook_snapshots", seen).selectExpr("market_id", "ingest_ts", "true AS is_fresh")
         times = stack([known, fresh]) if continues else fresh
         moved = summarize(times, ["market_id"], ingest_ts="max(ingest_ts)", moved="any(is_fresh)").where("moved")
-        noted = moved.selectExpr("*", f"{newest.version} AS version", f"{newest.number} AS last_load")
+        noted = moved.selectExpr("*", f"{history.last_load} AS last_load")
         store.revise("last_books", noted, replacing=None if continues else known)
     return store.read("last_books")
 
@@ -70,7 +70,7 @@ def keep_pauses(store: Store, name: str, signs: DataFrame, longer_than_seconds:
     if earliest is None:
         return None
     since = datetime.fromtimestamp(earliest, UTC)
-    stored = store.read(name).where(ends_since(since))
+    stored = store.read(name, Among(spans, spans.columns[0])).where(ends_since(since))
     store.revise(name, freshness.cut_pauses(stored, spans, longer_than_seconds), replacing=stored)
     return since
 

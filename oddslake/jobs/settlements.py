@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from oddslake.jobs.intake import admitted, current_watch_list
 from oddslake.operators import settlements
-from oddslake.operators.keyed import stack
+from oddslake.operators.keyed import Among, stack
 from oddslake.sources.frames import LIFECYCLE, decode_frames
 from oddslake.sources.pages import called_by, decode_items
 from oddslake.sources.store import Store
@@ -14,7 +14,9 @@ from oddslake.sources.store import Store
 
 def record_settlements(store: Store, *outcomes: DataFrame) -> DataFrame:
     """Merge outcomes into the settlement table, writing only their markets. Returns the whole table."""
-    store.revise("settlements", settlements.merge_settlements(store.read("settlements"), stack(outcomes)))
+    writes = stack(outcomes)
+    stored = store.read("settlements", Among(writes, "market_id"))
+    store.revise("settlements", settlements.merge_settlements(stored, writes))
     return store.read("settlements")
 
 

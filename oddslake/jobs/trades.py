@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from oddslake.jobs.intake import admitted, current_watch_list
 from oddslake.jobs.logs import save_progress
 from oddslake.operators import trades
-from oddslake.operators.keyed import look_up, stack, summarize
+from oddslake.operators.keyed import Among, look_up, stack, summarize
 from oddslake.sources.frames import TRADE, decode_frames
 from oddslake.sources.pages import called_by, decode_items
 from oddslake.sources.scratch import stage
@@ -53,7 +53,7 @@ def poll_trades(store: Store, pages: DataFrame) -> DataFrame:
 
 def _starting_marks(store: Store, records: DataFrame) -> DataFrame:
     """The marks of the polled markets. The trade history is read only for those that have no saved mark."""
-    saved = store.read("channel_progress").where(f"channel = '{trades.POLL_CHANNEL}'")
+    saved = store.read("channel_progress", Among(records, "market_id")).where(f"channel = '{trades.POLL_CHANNEL}'")
     unmarked = records.select("market_id").distinct().join(saved, "market_id", "left_anti")
     history = look_up(store.read("trades"), unmarked, "market_id", "left_semi")
     return trades.starting_marks(history.limit(0) if unmarked.isEmpty() else history, saved)

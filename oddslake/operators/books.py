@@ -10,6 +10,7 @@ The rules, per market and in arrival order:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,8 @@ CANONICAL_SIDES = tuple(f"{canonical(side)} AS {side}" for side in SIDES)
 # How far a market's frames and its polled books have each been loaded.
 _PROGRESS = {"last_frame_no": "IF(item_no < 0, arrival_no, NULL)", "last_poll_no": "IF(item_no < 0, NULL, arrival_no)"}
 _MIN_MESSAGES_PER_TASK = 10_000
+# The whereabouts of up to so many books are broadcast, at 20 bytes each.
+_MAX_BOOKS_FETCHED = 1 << 21
 
 
 def book_messages(records: DataFrame) -> DataFrame:
@@ -103,16 +106,28 @@ def held_books(messages: DataFrame, held: DataFrame) -> DataFrame:
     return closing_books(messages, held).join(loaded, "market_id")
 
 
-def last_stored_books(snapshots: DataFrame) -> DataFrame:
-    """Each market's most recently stored book, as a seed. The exchange's time has no bearing."""
-    position = ", ".join(POSITION)
-    last = summarize(
-        snapshots,
-        ["market_id"],
-        book=f"max_by(struct({position}, {', '.join(SIDES)}), struct({position}, ingest_ts, id))",
-        **{name: f"max({own})" for name, own in _PROGRESS.items()},
-    )
-    return last.select("*", "book.*").selectExpr("market_id", *POSITION, *CANONICAL_SIDES, *_PROGRESS)
+def last_books(snapshots: DataFrame, markets: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The last row of each `market_id` in `markets` by an order that ends in `id`, from a history with `week_start`.
+
+    The winners are found on the narrow columns alone. Their weeks and ids are then broadcast to a second scan, which
+    skips all other weeks and drops all other ladders as it reads them. With too many markets for that, every task
+    reduces its own rows instead.
+    """
+    wanted = markets.select("market_id")
+    if wanted.count() > _MAX_BOOKS_FETCHED:
+        return last_per(snapshots, ["market_id"], order).join(wanted, "market_id", "left_semi")
+    place = ["week_start", "market_id", "id"]
+    both = stack([snapshots, wanted.selectExpr("*", "1 AS wanted")])
+    best = summarize(both, ["market_id"], last=f"max(struct({', '.join(order)}, week_start))", wanted="count(wanted)")
+    winners = best.where("wanted > 0").select("market_id", "last.week_start", "last.id")
+    return last_per(snapshots.join(F.broadcast(winners), place, "left_semi"), ["market_id"], order)
+
+
+def last_stored_books(snapshots: DataFrame, markets: DataFrame) -> DataFrame:
+    """The most recently stored book of some markets, as a seed. The exchange's time has no bearing."""
+    loaded = summarize(snapshots, ["market_id"], **{name: f"max({own})" for name, own in _PROGRESS.items()})
+    last = last_books(snapshots, markets, [*POSITION, "ingest_ts", "id"])
+    return last.selectExpr("market_id", *POSITION, *CANONICAL_SIDES).join(loaded, "market_id")
 
 
 def may_overlap(messages: DataFrame, seeds: DataFrame) -> bool:

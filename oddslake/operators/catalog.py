@@ -81,12 +81,12 @@ def events_with_series(items: DataFrame) -> DataFrame:
 
 
 def markets_with_series(market_items: DataFrame, events: DataFrame, event_items: DataFrame) -> DataFrame:
-    """Fill in a market's missing series from its event: the stored one, else its first item that names one."""
+    """Fill in a market's missing series from its event: the stored one, else the first of `events_with_series`."""
     parents = stack([
         events.selectExpr("ticker AS event_ticker", "series_ticker"),
         event_items.select("event_ticker", "series_ticker", *POSITION),
     ])
-    parent = first_per(parents.where("series_ticker <> ''"), ["event_ticker"])
+    parent = first_per(parents.where("series_ticker IS NOT NULL"), ["event_ticker"])
     inherited = parent.selectExpr("event_ticker", "series_ticker AS _inherited")
     return _inherit_series(look_up(market_items, inherited, "event_ticker", "left"))
 
@@ -165,15 +165,16 @@ def merge_events(current: DataFrame, items: DataFrame) -> DataFrame:
     return merge(current, writes, ["ticker"], insert_only=["series_ticker", "ingest_ts"])
 
 
-def merge_markets(current: DataFrame, items: DataFrame) -> DataFrame:
+def merge_markets(current: DataFrame, items: DataFrame, owners: DataFrame | None = None) -> DataFrame:
     """The rows of the market table that these items insert or update.
 
     A market never changes its id or its event, and keeps its series if an item has none. Evaluating the result
-    fails if two tickers would share an id, so such rows are never published.
+    fails if two tickers would share an id, so such rows are never published. If `current` holds only the items'
+    tickers, pass as `owners` the stored markets that may have their ids.
     """
     writes = items.selectExpr("* EXCEPT (additional_metadata)", f"{market_id('ticker')} AS id", _METADATA, *_SEEN_NOW)
     merged = merge(current, writes, ["ticker"], ["id", "event_ticker", "ingest_ts"], keep_if_null=["series_ticker"])
-    owned = merged.join(current.selectExpr("id", "ticker AS _owner"), "id", "left")
+    owned = merged.join((current if owners is None else owners).selectExpr("id", "ticker AS _owner"), "id", "left")
     shared = "_owner <> ticker OR count(*) OVER (PARTITION BY id) > 1"
     clash = "raise_error(concat('Market ', ticker, ' shares the id ', id, ' with another ticker'))"
     return owned.withColumn("id", F.expr(f"IF({shared}, {clash}, id)")).drop("_owner")

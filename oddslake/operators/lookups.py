@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from oddslake.functions import times
 from oddslake.functions.ladders import ladder_text
-from oddslake.operators.books import CANONICAL_SIDES
+from oddslake.operators.books import CANONICAL_SIDES, last_books
 from oddslake.operators.catalog import with_ticker
-from oddslake.operators.keyed import last_per, summarize, top
+from oddslake.operators.keyed import summarize, top
 from oddslake.operators.replay import SIDES
 from oddslake.operators.runs import runs
 from oddslake.operators.timeline import Timeline, total
@@ -28,8 +28,9 @@ def _of_ticker(facts: DataFrame, markets: DataFrame, ticker: str | None) -> Data
 
 def latest_book(snapshots: DataFrame, markets: DataFrame, ticker: str | None = None) -> DataFrame:
     """The newest book by exchange time, of one ticker or of all."""
-    books = _of_ticker(snapshots, markets, ticker).select("market_id", *WRITE_ORDER, "event_ts", *SIDES)
-    newest = last_per(books, ["market_id"], ["event_ts", *WRITE_ORDER]).selectExpr(
+    books = _of_ticker(snapshots, markets, ticker).select("week_start", "market_id", *WRITE_ORDER, "event_ts", *SIDES)
+    wanted = markets if ticker is None else markets.where(F.col("ticker") == ticker)
+    newest = last_books(books, wanted.selectExpr("id AS market_id"), ["event_ts", *WRITE_ORDER]).selectExpr(
         "market_id", "id AS snapshot_id", "event_ts", *CANONICAL_SIDES
     )
     as_text = newest.selectExpr("* EXCEPT (yes_bids, no_bids)", *(f"{ladder_text(side)} AS {side}" for side in SIDES))

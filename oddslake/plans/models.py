@@ -52,11 +52,11 @@ def request_latency_model(spark: SparkSession, data_dir: str, as_of: datetime =
 def feed_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of the feed in which a market fell silent, flooded, or had an unusual spread or price move."""
     tables = Store(spark, data_dir)
-    history = tables.read("orderbook_snapshots")
+    history, watched = tables.read("orderbook_snapshots"), tables.read("markets").selectExpr("id AS market_id")
     messages, seeds, baselines = together(
         spark,
         lambda: stage(feed_messages(tables)),
-        lambda: stage(books.last_stored_books(history)),
+        lambda: stage(books.last_stored_books(history, watched)),
         lambda: stage(anomalies.learn(anomalies.window_measures(history))),
     )
     windows = anomalies.window_measures(books.book_history(messages, seeds))

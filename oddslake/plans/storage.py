@@ -7,7 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddslake.jobs import archive, backfill
+from oddslake.functions import times
+from oddslake.jobs import archive, backfill, compaction
 from oddslake.jobs.views import register_views
 from oddslake.operators import weeks
 from oddslake.operators.keyed import stack, summarize
@@ -50,6 +51,41 @@ def weekly_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return weeks.week_summaries(store.facts())
 
 
+def store_compaction(spark: SparkSession, data_dir: str, today: date = TODAY, resume_after: int = 3) -> DataFrame:
+    """Append the fact tables in a load for each weekday of ingestion, compact them, and show what became of each week.
+
+    A week is `open` until it is over, and then `compacted` if it lay in several loads, or else `kept`. `rows_since`
+    counts what a reader gets that had seen the first `resume_after` loads before the compaction.
+    """
+    tables = Store(spark, data_dir)
+    store = tables.branch(adopt=[])
+
+    def append_daily(name: str) -> list[int]:
+        reached = [0]
+        for weekday in range(7):
+            store.add(name, tables.read(name).where(f"weekday(ingest_ts) = {weekday}"))
+            reached.append(store.layout(name).last_load)
+        return reached
+
+    def read_back(name: str, reached: list[int]) -> DataFrame:
+        stored = store.read_folders(name, store.layout(name).folders).select("week_start", "load")
+        resumed = store.read_since(name, reached[resume_after]).selectExpr("week_start", "1 AS resumed")
+        return stack([stored, resumed]).selectExpr(f"'{name}' AS table_name", "*")
+
+    progress = together(spark, *(partial(append_daily, name) for name in FACT_TABLES))
+    report = compaction.compact(store, times.monday(today))
+    counts = summarize(
+        stack(map(read_back, FACT_TABLES, progress)),
+        ["table_name", "week_start"],
+        row_count="count(load)",
+        loads="count(DISTINCT load)",
+        rows_since="count(resumed)",
+    )
+    return counts.join(report, ["table_name", "week_start"]).select(
+        "table_name", "week_start", "action", "row_count", "loads", "rows_since", "files_before", "files_after"
+    )
+
+
 def partition_upkeep(
     spark: SparkSession, data_dir: str, today: date = TODAY, weeks_ahead: int = weeks.WEEKS_AHEAD
 ) -> DataFrame:

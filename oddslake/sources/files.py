@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +11,8 @@ class Folder:
     """A folder on any file system that the cluster's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = (given if given.isAbsolute() else self._fs.makeQualified(given)).toString()
@@ -21,9 +24,15 @@ class Folder:
         """Whether a file or folder is there."""
         return self._fs.exists(self._at(relative))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The full paths that match a pattern."""
-        return [status.getPath().toString() for status in self._fs.globStatus(self._at(pattern)) or []]
+    def names(self, relative: str = "") -> list[str]:
+        """What a folder holds, but for hidden files and marks. One that is not there holds nothing."""
+        if not self._fs.exists(folder := self._at(relative)) or not len(entries := self._fs.listStatus(folder)):
+            return []
+        # The paths come over as one text, "{first,second}", since fetching them one by one would take calls for each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = f",{listed[1:-1]}".split(f",{paths[0].getParent()}/")[1:]
+        return [name for name in names if not name.startswith(("_", "."))]
 
     def read_text(self, relative: str) -> str:
         """The content of a small text file."""
@@ -34,12 +43,16 @@ class Folder:
             stream.close()
 
     def write_text(self, relative: str, text: str) -> None:
-        """Create a small text file. It is an error if the file exists."""
-        stream = self._fs.create(self._at(relative), False)
+        """Create a small text file, which is never seen half written. It is an error if the file exists."""
+        target = self._at(relative)
+        draft = self._hadoop_path(target.getParent(), f"_{uuid.uuid4().hex}") if text else target
+        stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if text and (self._fs.exists(target) or not self._fs.rename(draft, target)):
+            raise FileExistsError(f"{self.path}/{relative}")
 
     def create(self) -> None:
         """Create the folder unless it exists."""

@@ -1,82 +1,90 @@
 """Which folders make up a table.
 
-A table's writes are numbered folders, `version=V/load=L`, that count once they are marked complete. Every sixteenth
-load also gets a folder `version=V/merged/load=L` that stands for the last 16, 256 or 4,096 loads. Numbers have no
-gaps, so the newest is found by probing, and a reader visits a few dozen folders where a stream has made thousands.
+Each write is a plain Parquet folder, `load=N`, that counts once it has a completion mark. The mark is empty unless
+the write takes the place of earlier ones. Then it names the folders that remain, and nothing older need be looked at.
+A compaction of the loads up to N lies in `compacted=N.K`, so it takes no number from a job that goes on appending.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from typing import NamedTuple
 
-from pyspark.sql import Row
-
 from oddslake.sources.files import Folder
 
-COMPLETE = "_SUCCESS"
-_MERGED_SPANS = (4096, 256, 16)
+# Stands among a table's folders for the rows that it adopted, which are load 0.
+ADOPTED = "adopted"
+
+_MARK = "_SUCCESS"
 
 
-class Load(NamedTuple):
-    """A load's place in its table. Later loads compare greater, and adopted rows come before all."""
+class Layout(NamedTuple):
+    """A table's folders as of its `last_load`, and the load that last replaced all its rows, or 0."""
 
-    version: int
-    number: int
+    folders: list[str]
+    last_load: int = 0
+    replaced_at: int = 0
 
-    @classmethod
-    def noted_in(cls, row: Row | None) -> Load | None:
-        """The load that a row's `version` and `last_load` name, if they name one."""
-        return None if row is None or row.version is None else cls(row.version, row.last_load)
 
-    @property
-    def span(self) -> int:
-        """How many loads, ending with this one, are merged once it is written. A version's first load never is."""
-        return next((span for span in _MERGED_SPANS if self.number > 0 and self.number % span == 0), 1)
+def place_of(folder: str) -> tuple[int, int]:
+    """The last load that a folder can hold rows of, and which compaction of those loads it is, if any."""
+    named = re.match(r"(?:load|compacted)=(\d+)(?:\.(\d+))?", folder)
+    if not named:
+        raise ValueError(f"{folder} lies in a table's folder, but is neither a load nor a compaction.")
+    return int(named[1]), int(named[2] or 0)
 
 
 class LoadFolders:
-    """The load folders of one table."""
+    """The folders of one table, named relative to its own."""
 
     def __init__(self, store_folder: Folder, table: str) -> None:
-        self._folder, self._table = store_folder, table
-        self._seen: set[str] = set()
-
-    def parent(self, version: int, merged: bool = False) -> str:
-        """The folder, within the store, that holds a version's loads or its merged ones."""
-        return f"{self._table}/version={version}" + "/merged" * merged
-
-    def current(self) -> tuple[Load, dict[str, list[int]]]:
-        """The newest complete load, numbered -1 if there is none, and the loads to read by their parent folder."""
-        for version in range(self._last(f"{self._table}/version=", 1), -1, -1):
-            found: dict[str, list[int]] = {}
-            load = Load(version, self.next_load(version).number - 1)
-            while load.number >= 0:
-                merged = load.span > 1 and self._is_complete(load, merged=True)
-                if merged or self._is_complete(load, merged=False):
-                    found.setdefault(self.parent(version, merged), []).append(load.number)
-                load = Load(version, load.number - (load.span if merged else 1))
-            if found:
-                return Load(version, max(map(max, found.values()))), found
-        return Load(0, -1), {}
-
-    def next_load(self, version: int) -> Load:
-        """The first load of a version that has no folder yet."""
-        return Load(version, self._last(f"{self.parent(version)}/load=", 0) + 1)
-
-    def _is_complete(self, load: Load, merged: bool) -> bool:
-        return self._exists(f"{self.parent(load.version, merged)}/load={load.number}/{COMPLETE}", for_good=True)
-
-    def _last(self, prefix: str, first: int) -> int:
-        """The last of the consecutive numbers from `first` on that have a folder, by doubling and then halving."""
-        last, stride = first - 1, 1
-        while self._exists(f"{prefix}{last + stride}"):
-            last, stride = last + stride, 2 * stride
-        while stride := stride // 2:
-            last += stride * self._exists(f"{prefix}{last + stride}")
-        return last
-
-    def _exists(self, path: str, for_good: bool = False) -> bool:
-        found = path in self._seen or f"{path}/{COMPLETE}" in self._seen or self._folder.exists(path)
-        if found and for_good:
-            self._seen.add(path)
-        return found
+        self._store_folder, self._table = store_folder, table
+        self._marks: dict[str, str] = {}
+
+    def layout(self) -> Layout:
+        """What the table is made of now."""
+        start, appended = Layout([ADOPTED]), []
+        for folder in reversed(self._listed()):
+            if mark := self._mark(folder):
+                start = Layout(**json.loads(mark))
+                break
+            if mark is not None:
+                appended.append(folder)
+        last_load = place_of(appended[0])[0] if appended else start.last_load
+        return Layout(start.folders + appended[::-1], last_load, start.replaced_at)
+
+    def next_load(self) -> int:
+        """The number after that of any write so far, complete or not."""
+        return max(map(place_of, self._listed()), default=(0, 0))[0] + 1
+
+    def next_compaction(self, last_load: int) -> str:
+        """An unused folder for a compaction of the loads up to one."""
+        earlier = [attempt for load, attempt in map(place_of, self._listed()) if load == last_load]
+        return f"compacted={last_load}.{max(earlier, default=0) + 1}"
+
+    def complete(self, folder: str, layout: Layout | None = None) -> None:
+        """Let a folder count: in addition to the others, or as part of a new layout."""
+        self._store_folder.write_text(f"{self._table}/{folder}/{_MARK}", json.dumps(layout._asdict()) if layout else "")
+
+    def superseded(self) -> list[str]:
+        """The folders, and the weeks within folders, that the table will never be read from again."""
+        layout, listed = self.layout(), self._listed()
+        used, partly_used = set(layout.folders), {folder.split("/")[0] for folder in layout.folders}
+        earlier = [folder for folder in listed if place_of(folder)[0] <= layout.last_load]
+        while earlier and not self._mark(earlier.pop()):
+            continue
+        parts = (self._weeks(folder) if folder in partly_used - used else [folder] for folder in earlier)
+        return [part for group in parts for part in group if part not in used]
+
+    def _weeks(self, folder: str) -> list[str]:
+        return [f"{folder}/{week}" for week in self._store_folder.names(f"{self._table}/{folder}")]
+
+    def _listed(self) -> list[str]:
+        return sorted(self._store_folder.names(self._table), key=place_of)
+
+    def _mark(self, folder: str) -> str | None:
+        path = f"{self._table}/{folder}/{_MARK}"
+        if folder not in self._marks and self._store_folder.exists(path):
+            self._marks[folder] = self._store_folder.read_text(path)
+        return self._marks.get(folder)

@@ -1,14 +1,15 @@
 """A folder of Parquet tables.
 
-Every write goes to a new folder and counts only once it is marked complete (see `loads`). Nothing that counts is
-overwritten or deleted, so a job may read the table that it is writing, and a write that dies leaves its table as it
-was. A write without rows leaves nothing behind. One process writes a table at a time.
+Every write is a numbered *load* in a folder of its own, and counts only once it is marked complete (see `loads`). No
+write touches an earlier one, so a job may read the table that it is writing, and a write that dies leaves its table
+as it was. A write without rows leaves nothing behind. One process writes a table at a time. Merging small loads is
+a job of its own, `jobs.compaction`.
 
 A fact table includes the weeks that the archive manifest lists. They are read from their archive files, and their
 rows in the loads that were exported are skipped. Rows that reach such a week later count as soon as they are written.
 
 A store can adopt existing data without copying it: a plain `<table>.parquet` in its folder, or the tables of
-another folder, are the rows that version 0 starts from.
+another folder, are its load 0.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from itertools import groupby
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 
 from oddslake.functions.times import literal, week_start
-from oddslake.operators.keyed import stack, summarize
+from oddslake.operators.keyed import Among, stack, summarize
 from oddslake.session import configure
 from oddslake.sources.files import Folder, OwnFolder
-from oddslake.sources.loads import COMPLETE, Load, LoadFolders
+from oddslake.sources.loads import ADOPTED, Layout, LoadFolders, place_of
 from oddslake.sources.scratch import scratch_path
 from oddslake.sources.tables import FACT_COLUMNS, FACT_TABLES, POSITION, TABLES
 
@@ -60,7 +61,7 @@ class Store:
         base_folder = Folder(spark, root if base is None else base)
         if not base_folder.exists():
             raise FileNotFoundError(f"No such folder: {base}")
-        if base_folder.path != folder.path and not folder.glob("*"):
+        if base_folder.path != folder.path and not (folder.names() or folder.exists(_BASE_FILE)):
             folder.write_text(_BASE_FILE, json.dumps({"root": base_folder.path, "tables": [*adopt, _MANIFEST]}))
         return cls(spark, root)
 
@@ -70,42 +71,51 @@ class Store:
 
     def exists(self, name: str) -> bool:
         """Whether a table has been written or adopted."""
-        base = self._bases.get(name)
-        return self._has_loads(name) or self._folder.exists(f"{name}.parquet") or bool(base and base.exists(name))
+        return self.layout(name).folders != [ADOPTED] or self._can_adopt(name)
 
     def is_laid_out(self, name: str) -> bool:
-        """Whether none of a table's rows are still read from a plain `<table>.parquet`."""
-        base = self._bases.get(name)
-        plain = self._folder.exists(f"{name}.parquet") or (base and not base.is_laid_out(name))
-        return self.last_load(name).version > 0 or not plain
+        """Whether none of a table's rows are still read from where they were adopted."""
+        return ADOPTED not in self.layout(name).folders or not self._can_adopt(name)
 
-    def last_load(self, name: str) -> Load:
-        """How far a table has been written."""
-        return self._loads[name].current()[0]
+    def loads(self, name: str) -> LoadFolders:
+        """A table's folders."""
+        return self._loads[name]
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows, archived weeks included. A table that does not exist yet is empty."""
-        return stack([self.read_live(name), *self._archive_files(name)])
+    def layout(self, name: str) -> Layout:
+        """The folders that make up a table now, and how far it has been written."""
+        return self._loads[name].layout()
 
-    def read_live(self, name: str) -> DataFrame:
-        """The rows that are not in the archive."""
-        rows = self._read(name)
-        return self._empty(name) if rows is None else rows
+    def read(self, name: str, keys: Among | None = None) -> DataFrame:
+        """A table's current rows, archived weeks included. A table that does not exist yet is empty.
+
+        With `keys`, other keys' rows are dropped as they are scanned, before any revisions are compared.
+        """
+        archived = [keys.narrow(rows) if keys else rows for rows in self._archive_files(name)]
+        return stack([self._current(name, self.layout(name).folders, keys=keys), *archived])
+
+    def read_live(self, name: str, layout: Layout | None = None) -> DataFrame:
+        """The rows that are not in the archive, as they are now or were at a `layout`."""
+        return self._current(name, (layout or self.layout(name)).folders)
 
     def read_archived(self, name: str) -> DataFrame:
         """The rows that are in the archive."""
         return stack(self._archive_files(name) or [self._empty(name)])
 
     def read_own(self, name: str) -> DataFrame:
-        """The live rows that were appended to this store, without those that it adopted."""
-        rows = self._read(name, after=-1)
-        return self._empty(name) if rows is None else rows
+        """The live rows that were written to this store, without those that it adopted."""
+        return self.read_since(name, 0)
 
-    def read_since(self, name: str, seen: Load | None) -> DataFrame:
-        """At least the rows appended after a `last_load`: all rows if there is none, or the table was replaced."""
-        if seen is None or seen.version != self.last_load(name).version:
+    def read_since(self, name: str, last_load: int | None) -> DataFrame:
+        """The live rows of the loads after one, compacted or not. A reader that has seen none gets the whole table."""
+        if last_load is None:
             return self.read(name)
-        return stack([self._empty(name), *self._read_loads(name, after=seen.number)]).select(*self._columns(name))
+        own = (folder for folder in self.layout(name).folders if folder != ADOPTED)
+        return self._current(name, [folder for folder in own if place_of(folder)[0] > last_load], last_load)
+
+    def read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        """The live rows in some of a table's folders, each with its `load` and `file`, outdated revisions included."""
+        scans = self._scans(name, folders, "_metadata AS file")
+        return stack(scans or [self._empty(name).selectExpr("*", "0 AS load")])
 
     def read_around(self, name: str, rows: DataFrame, margin_us: int = 0) -> DataFrame:
         """At least those rows of a weekly table whose time is within a margin of that of any of `rows`.
@@ -129,6 +139,10 @@ class Store:
         """The columns that the three fact tables share, with a `table_name`."""
         return stack(self.read(name).selectExpr(f"'{name}' AS table_name", *FACT_COLUMNS) for name in FACT_TABLES)
 
+    def add(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write all these rows as the table's next load, whatever it holds already, and return them as written."""
+        return self._write(name, self.conform(name, rows))
+
     def append(self, name: str, rows: DataFrame, times_of: DataFrame | None = None) -> DataFrame:
         """Add the rows whose key the table lacks, and return them as written. `rows` has one row per key.
 
@@ -144,7 +158,7 @@ class Store:
                 times = rows if times_of is None else times_of
                 known = self.read_around(name, times) if table.weekly_by else self.read(name)
                 rows = rows.join(known, list(table.key), "left_anti")
-            return self._add(name, rows)
+            return self._write(name, rows)
 
     def revise(self, name: str, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Insert or overwrite rows of a revised table by key, and return those written. No other row is touched.
@@ -162,18 +176,18 @@ class Store:
             paired = summarize(both, table.key, new="any_value(new, true)", old="any_value(old, true)")
             changed = paired.where("NOT new <=> old")
             rows = changed.selectExpr("inline(array(coalesce(new, old)))", "new IS NULL AS withdrawn")
-        with self._locks[name]:
-            return self._add(name, rows)
+        return self._write(name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's next version, and return them as written. Archived weeks stay as they are."""
-        with self._locks[name]:
-            load = self._loads[name].next_load(self.last_load(name).version + 1)
-            return self._write(name, self.conform(name, rows), load)
+        """Put `rows` in the place of a table's live rows, and return them as written. Archived weeks stay."""
+        return self._write(name, self.conform(name, rows), replaces=True)
 
-    def compact(self, name: str) -> DataFrame:
-        """Rewrite a table's live rows as a single load, laid out by week if it is weekly."""
-        return self.replace(name, self.read_live(name))
+    def write_folder(self, name: str, folder: str, writer: DataFrameWriter) -> OwnFolder:
+        """Fill a new folder of a table. It does not count until it is marked complete."""
+        own = OwnFolder(self.spark, f"{self.root}/{name}/{folder}")
+        own.keep()
+        writer.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(own.path)
+        return own
 
     @staticmethod
     def conform(name: str, rows: DataFrame) -> DataFrame:
@@ -183,62 +197,59 @@ class Store:
         rows = rows.selectExpr(*typed)
         return rows.selectExpr("*", f"{week_start(table.weekly_by)} AS week_start") if table.weekly_by else rows
 
-    @staticmethod
-    def _columns(name: str) -> list[str]:
-        table = TABLES[name]
-        return [*table.types, *(["week_start"] if table.weekly_by else [])]
-
     def _empty(self, name: str) -> DataFrame:
         return self.conform(name, self.spark.range(0).select().limit(0))
 
-    def _has_loads(self, name: str) -> bool:
-        return self.last_load(name).number >= 0
+    def _can_adopt(self, name: str) -> bool:
+        return self._folder.exists(f"{name}.parquet") or (name in self._bases and self._bases[name].exists(name))
 
     def _was_written(self, name: str) -> bool:
-        base = self._bases.get(name)
-        return self._has_loads(name) or bool(base and base._was_written(name))
-
-    def _read(self, name: str, after: int | None = None, with_withdrawn: bool = False) -> DataFrame | None:
-        """The live rows, or those that the loads `after` a number give. None if there is nothing to read."""
-        table, (last, folders) = TABLES[name], self._loads[name].current()
-        parts = self._read_loads(name, -1 if after is None else after, folders)
-        adopted = self._read_adopted(name) if last.version == 0 and after is None else None
-        exported = self._is_exported(name, last.version)
-        if not parts and (adopted is None or not exported):
-            return adopted
-        rows = stack(parts if adopted is None else [*parts, adopted.selectExpr("*", "-1 AS load")])
-        if exported:
-            rows = rows.where(f"({exported}) IS NOT TRUE")
-        if table.revised and sum(map(len, folders.values())) + (adopted is not None) > 1:
-            keys = [*table.key, *(["week_start"] if table.weekly_by else [])]
-            rows = summarize(rows, keys, **{c: f"max_by({c}, load)" for c in rows.columns if c not in keys})
-        return rows.drop("load") if with_withdrawn else self._visible(name, rows)
-
-    def _visible(self, name: str, rows: DataFrame) -> DataFrame:
-        return (rows.where("withdrawn IS NOT TRUE") if TABLES[name].revised else rows).selectExpr(*self._columns(name))
-
-    def _read_adopted(self, name: str) -> DataFrame | None:
+        return self.layout(name).last_load > 0 or (name in self._bases and self._bases[name]._was_written(name))
+
+    def _current(self, name: str, folders: list[str], after: int | None = None, keys: Among | None = None) -> DataFrame:
+        """What readers see of some folders: live rows, and of a revised table the newest of each key."""
+        table, scans = TABLES[name], self._scans(name, folders)
+        if not scans:
+            return self._empty(name)
+        rows = stack(scans) if after is None else stack(scans).where(f"load > {after}")
+        rows = keys.narrow(rows) if keys else rows
+        if table.revised and max(len(scans), len(set(folders) - {ADOPTED})) > 1:
+            rows = newest_revisions(name, rows)
+        rows = rows.where("withdrawn IS NOT TRUE") if table.revised else rows
+        return rows.selectExpr(*table.types, *table.partitions)
+
+    def _scans(self, name: str, folders: list[str], *more: str) -> list[DataFrame]:
+        """The live rows of each kind of folder. `load` is in the name of a load, and in the files of a compaction."""
+        table, root, scans = TABLES[name], f"{self.root}/{name}", []
+        archived, week = self._archived_weeks(name), ", week_start date" if table.weekly_by else ""
+
+        def scan(kind: str, more_types: str = "") -> DataFrame | None:
+            paths = [f"{root}/{folder}" for folder in folders if folder.startswith(kind)]
+            schema = f"{table.ddl}, withdrawn boolean, load int{more_types}{week}"
+            return self.spark.read.schema(schema).option("basePath", root).parquet(*paths) if paths else None
+
+        if (loads := scan("load=")) is not None:
+            scans.append(loads.selectExpr("*", *more))
+        if (compactions := scan("compacted=", ", compacted string")) is not None:
+            # Its name tells the last load that a compaction holds, by which whole archived weeks are skipped.
+            live_weeks = _not_exported(compactions, archived, "int(substring_index(compacted, '.', 1))")
+            scans.append(live_weeks.selectExpr("* EXCEPT (compacted)", *more))
+        if ADOPTED in folders and self._can_adopt(name):
+            scans.append(self._read_adopted(name).selectExpr("*", "false AS withdrawn", "0 AS load"))
+        return [_not_exported(rows, archived, "load") for rows in scans]
+
+    def _read_adopted(self, name: str) -> DataFrame:
         table = TABLES[name]
         if self._folder.exists(f"{name}.parquet"):
             rows = self.spark.read.schema(table.ddl).parquet(f"{self.root}/{name}.parquet")
             return rows.selectExpr("*", f"{week_start(table.weekly_by)} AS week_start") if table.weekly_by else rows
-        rows = self._bases[name]._read(name) if name in self._bases else None
-        if rows is None or "last_load" not in table.types:
+        rows = self._bases[name].read_live(name)
+        if "last_load" not in table.types:
             return rows
         # The numbers of the base's loads mean nothing here, nor does its archive of a table that was not adopted.
-        rows = self.conform(name, rows.drop("version", "last_load"))
+        rows = self.conform(name, rows.drop("last_load"))
         return rows.where(rows.table_name.isin(*self._bases)) if name == _MANIFEST else rows
 
-    def _read_loads(self, name: str, after: int, folders: dict[str, list[int]] | None = None) -> list[DataFrame]:
-        table = TABLES[name]
-        in_files = f"{table.ddl}, withdrawn boolean" if table.revised else table.ddl
-        schema = f"{in_files}, load int" + (", week_start date" if table.weekly_by else "")
-        parts = []
-        for parent, numbers in (self._loads[name].current()[1] if folders is None else folders).items():
-            if paths := [f"{self.root}/{parent}/load={number}" for number in numbers if number > after]:
-                parts.append(self.spark.read.schema(schema).option("basePath", f"{self.root}/{parent}").parquet(*paths))
-        return parts
-
     def _archived_weeks(self, name: str) -> list[Row]:
         """A table's rows of the manifest, one per week. They are fetched again only when the manifest changes."""
         if name not in FACT_TABLES or not self.exists(_MANIFEST):
@@ -248,40 +259,40 @@ class Store:
             self._manifest = files, manifest.collect()
         return [week for week in self._manifest[1] if week.table_name == name]
 
-    def _is_exported(self, name: str, version: int) -> str:
-        """SQL that tells whether a row of a version's loads has been archived. Empty if none has."""
-        weeks = sorted((w.last_load, literal(w.week_start)) for w in self._archived_weeks(name) if w.version == version)
-        return " OR ".join(
-            f"load <= {last_load} AND week_start IN ({', '.join(week for _, week in group)})"
-            for last_load, group in groupby(weeks, key=lambda week: week[0])
-        )
-
     def _archive_files(self, name: str) -> list[DataFrame]:
         paths = sorted((week.path.rsplit("/", 2)[0], week.path) for week in self._archived_weeks(name))
         by_folder = groupby(paths, key=lambda path: path[0])
         return [read_exports(self.spark, name, folder, [path for _, path in group]) for folder, group in by_folder]
 
-    def _add(self, name: str, rows: DataFrame) -> DataFrame:
-        load = self._loads[name].next_load(self.last_load(name).version)
-        written = self._write(name, rows, load, may_be_empty=False)
-        if load.span > 1 and self.last_load(name) == load:
-            self._write(name, self._read(name, load.number - load.span, with_withdrawn=True), load, merged=True)
-        return written
-
-    def _write(
-        self, name: str, rows: DataFrame, load: Load, merged: bool = False, may_be_empty: bool = True
-    ) -> DataFrame:
-        parent, weekly = self._loads[name].parent(load.version, merged), TABLES[name].weekly_by
-        folder = OwnFolder(self.spark, f"{self.root}/{parent}/load={load.number}")
-        folder.keep()
-        writer = by_week(rows, name) if weekly else rows.write
-        writer.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)
-        (written,) = self._read_loads(name, -1, {parent: [load.number]})
-        if not may_be_empty and (not written.inputFiles() if weekly else written.isEmpty()):
-            folder.discard()
-            return self._empty(name)
-        folder.write_text(COMPLETE, "")
-        return self._visible(name, written)
+    def _write(self, name: str, rows: DataFrame, replaces: bool = False) -> DataFrame:
+        with self._locks[name]:
+            load = self._loads[name].next_load()
+            folders = [f"load={load}"]
+            own = self.write_folder(name, folders[0], by_week(rows, name))
+            if replaces:
+                self._loads[name].complete(folders[0], Layout(folders, load, replaced_at=load))
+            elif own.names() and (TABLES[name].weekly_by or not self._scans(name, folders)[0].isEmpty()):
+                self._loads[name].complete(folders[0])
+            else:
+                own.discard()
+                return self._empty(name)
+        return self._current(name, folders)
+
+
+def _not_exported(rows: DataFrame, archived_weeks: list[Row], load: str) -> DataFrame:
+    """Skip the rows whose week went into this store's archive at their `load` or later."""
+    own = sorted((week.last_load, literal(week.week_start)) for week in archived_weeks if week.last_load is not None)
+    exported = " OR ".join(
+        f"{load} <= {last_load} AND week_start IN ({', '.join(week for _, week in group)})"
+        for last_load, group in groupby(own, key=lambda week: week[0])
+    )
+    return rows.where(f"({exported}) IS NOT TRUE") if exported else rows
+
+
+def newest_revisions(name: str, rows: DataFrame) -> DataFrame:
+    """Of a revised table's stored rows, the one with the greatest `load` for each key."""
+    keys = [*TABLES[name].key, *TABLES[name].partitions]
+    return summarize(rows, keys, **{column: f"max_by({column}, load)" for column in rows.columns if column not in keys})
 
 
 def read_exports(spark: SparkSession, name: str, table_folder: str, paths: list[str]) -> DataFrame:
@@ -291,10 +302,15 @@ def read_exports(spark: SparkSession, name: str, table_folder: str, paths: list[
 
 
 def by_week(rows: DataFrame, name: str) -> DataFrameWriter:
-    """A writer that partitions a weekly table by week and sorts its files by market and time.
+    """A writer that partitions a weekly table by week and sorts its files, and writes any other as it comes.
 
     Rebalancing gives a quiet week one file and spreads a busy week over as many tasks as its size calls for.
     """
+    return in_file_order(rows.hint("rebalance", "week_start"), name) if TABLES[name].weekly_by else rows.write
+
+
+def in_file_order(rows: DataFrame, name: str) -> DataFrameWriter:
+    """A writer by which each task gives one sorted file for each week that it holds."""
     table = TABLES[name]
-    order = ["week_start", *(["market_id"] if "market_id" in table.types else []), table.weekly_by]
-    return rows.hint("rebalance", "week_start").sortWithinPartitions(*order).write.partitionBy("week_start")
+    order = [*table.partitions, *table.file_order]
+    return (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*table.partitions)

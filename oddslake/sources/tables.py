@@ -29,6 +29,18 @@ class Table:
         """The SQL type of each column, in column order."""
         return dict(column.split() for column in self.ddl.split(", "))
 
+    @property
+    def partitions(self) -> list[str]:
+        """The columns that readers get from the names of its folders."""
+        return ["week_start"] if self.weekly_by else []
+
+    @property
+    def file_order(self) -> list[str]:
+        """What its files are sorted by, so that readers can skip row groups: market and time, or else the key."""
+        if not self.weekly_by:
+            return list(self.key)
+        return ["market_id", self.weekly_by] if "market_id" in self.types else [self.weekly_by]
+
 
 # Where a record stands in arrival order. Frames have item_no -1, so a frame precedes a page of the same number.
 POSITION = ("arrival_no", "item_no")
@@ -42,7 +54,7 @@ _TWO_CLOCKS = "event_ts timestamp, ingest_ts timestamp"
 _SEEN = "ingest_ts timestamp, last_seen_ts timestamp"
 _BOOK = f"yes_bids {LADDER}, no_bids {LADDER}"
 # The last load of another table that a row has taken into account.
-_READ_UP_TO = "version int, last_load int"
+_READ_UP_TO = "last_load int"
 _FRAMES = Table("arrival_no bigint, received_ts timestamp, run_id bigint, market_key string, raw string")
 _REQUEST_PARAMS = ("tags", "series_ticker", "event_ticker", "ticker", "tickers", "status", "min_ts", "cursor")
 
@@ -184,6 +196,8 @@ def _stretches(columns: str, *key: str) -> Table:
 STREAM_TABLES = {
     "current_books": _HELD_BOOKS,
     "quote_books": _HELD_BOOKS,
+    # The markets that have stored books, but may have none in `current_books`.
+    "dormant_books": Table("market_id bigint", key=("market_id",)),
     "market_states": Table(
         "ticker string, status string, result string, close_time timestamp, messages bigint, updated_ts timestamp",
         key=("ticker",),

@@ -1,5 +1,5 @@
-"""Structured Streaming jobs. Each takes a store and its input streams, and returns a writer that is ready to start.
+"""Structured Streaming jobs. Each takes a store and its `Landed` sources, and returns a writer that is ready to start.
 
 No job drops a row for being late in event time, and each gives the same tables wherever its input is cut into
-batches and wherever it is stopped. The jobs that depend on order need their batches in arrival order.
+batches and wherever it is stopped. The jobs that depend on order get their records through `ordering`.
 """

@@ -10,23 +10,25 @@ from oddslake.jobs.logs import follow_subscriptions
 from oddslake.jobs.monitor import keep_pauses
 from oddslake.operators import feed, freshness, requests
 from oddslake.operators.freshness import STALE_AFTER_SECONDS
+from oddslake.operators.keyed import stack
 from oddslake.operators.requests import LOOK_BACK_MINUTES
 from oddslake.sources.frames import BOOK_TYPES, decode_envelopes, decode_frames
 from oddslake.sources.scratch import stage
 from oddslake.sources.store import Store
-from oddslake.streaming.runtime import each_batch
+from oddslake.streaming.ordering import in_arrival_order
+from oddslake.streaming.runtime import Landed, each_batch
 
 
-def subscription_health(store: Store, frames: DataFrame) -> DataStreamWriter:
+def subscription_health(store: Store, frames: Landed) -> DataStreamWriter:
     """Count each subscription's gaps, redeliveries and reconnects in `subscriptions`, and log every gap."""
 
     def handle(batch: DataFrame, _: int) -> None:
         follow_subscriptions(store, stage(feed.numbered_frames(decode_envelopes(batch))))
 
-    return each_batch(store, "subscription_health", frames, handle)
+    return in_arrival_order(store, "subscription_health", [frames], handle)
 
 
-def request_health(store: Store, records: DataFrame, look_back_minutes: int = LOOK_BACK_MINUTES) -> DataStreamWriter:
+def request_health(store: Store, *records: Landed, look_back_minutes: int = LOOK_BACK_MINUTES) -> DataStreamWriter:
     """Keep the failure-rate and rate-limit checks of every tick in `request_ticks`. Records may come in any order.
 
     The ticks that see a batch's requests are worked out again from all requests around them, which corrects old
@@ -46,12 +48,10 @@ def request_health(store: Store, records: DataFrame, look_back_minutes: int = LO
         ticks = requests.request_ticks(nearby, look_back_minutes).selectExpr("*", f"{period('tick_ts')} AS period")
         store.revise("request_ticks", ticks.join(periods.distinct(), "period", "left_semi"))
 
-    return each_batch(store, "request_health", records, handle)
+    return each_batch(store, "request_health", stack(source.stream() for source in records), handle)
 
 
-def market_silences(
-    store: Store, frames: DataFrame, stale_after_seconds: int = STALE_AFTER_SECONDS
-) -> DataStreamWriter:
+def market_silences(store: Store, frames: Landed, stale_after_seconds: int = STALE_AFTER_SECONDS) -> DataStreamWriter:
     """Keep in `silences` an alarm for each time that an open market sent no book message for too long.
 
     The long pauses of each ticker are kept in `feed_pauses`. A batch reads only those that had not ended before it
@@ -67,4 +67,4 @@ def market_silences(
             due = freshness.silence_alarms(pauses, store.read("markets"), stale_after_seconds)
             store.revise("silences", due, replacing=alarms)
 
-    return each_batch(store, "silences", frames, handle)
+    return each_batch(store, "silences", frames.stream(), handle)

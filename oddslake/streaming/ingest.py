@@ -7,6 +7,8 @@ that grows for ever.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,42 +19,39 @@ from oddslake.jobs.settlements import capture_settlements
 from oddslake.jobs.trades import ingest_trades
 from oddslake.operators.catalog import Scope
 from oddslake.sources.store import Store
-from oddslake.streaming.runtime import apart, as_one, each_batch
+from oddslake.streaming.ordering import in_arrival_order
+from oddslake.streaming.runtime import Landed
 
 
-def collector(store: Store, frames: DataFrame, pages: DataFrame, scope: Scope = Scope()) -> DataStreamWriter:
-    """Keep all seven market tables current. Frames and pages form one stream, so that they advance together."""
+def collector(store: Store, frames: Landed, pages: Landed, scope: Scope = Scope()) -> DataStreamWriter:
+    """Keep all seven market tables current. Frames and pages wait for each other, so that they advance together."""
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        collect(store, *apart(batch, frames, pages), scope, batch_no)
+    def handle(new_frames: DataFrame, new_pages: DataFrame, batch_no: int) -> None:
+        collect(store, new_frames, new_pages, scope, batch_no)
 
-    return each_batch(store, "collector", as_one(frames, pages), handle)
+    return in_arrival_order(store, "collector", [frames, pages], handle)
 
 
-def book_history(store: Store, frames: DataFrame) -> DataStreamWriter:
+def book_history(store: Store, frames: Landed) -> DataStreamWriter:
     """Hold one book per watched market, and append it to the history at each change."""
-    return each_batch(store, "books", frames, lambda batch, batch_no: load_books(store, batch, batch_no=batch_no))
+    return in_arrival_order(store, "books", [frames], lambda batch, number: load_books(store, batch, batch_no=number))
 
 
-def polled_books(store: Store, frames: DataFrame, pages: DataFrame) -> DataStreamWriter:
+def polled_books(store: Store, frames: Landed, pages: Landed) -> DataStreamWriter:
     """Like `book_history`, but the fallback's polls go into the same books. One that comes too late is quarantined."""
-
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        load_books(store, *apart(batch, frames, pages), batch_no)
-
-    return each_batch(store, "polled_books", as_one(frames, pages), handle)
+    return in_arrival_order(store, "polled_books", [frames, pages], partial(load_books, store))
 
 
-def trades(store: Store, frames: DataFrame) -> DataStreamWriter:
+def trades(store: Store, frames: Landed) -> DataStreamWriter:
     """Append the feed's trades, each once however much later it is sent again."""
-    return each_batch(store, "trades", frames, lambda batch, _: ingest_trades(store, batch))
+    return in_arrival_order(store, "trades", [frames], lambda batch, _: ingest_trades(store, batch))
 
 
-def settlements(store: Store, frames: DataFrame) -> DataStreamWriter:
+def settlements(store: Store, frames: Landed) -> DataStreamWriter:
     """Merge the feed's settlements into the settlement table."""
-    return each_batch(store, "settlements", frames, lambda batch, _: capture_settlements(store, batch))
+    return in_arrival_order(store, "settlements", [frames], lambda batch, _: capture_settlements(store, batch))
 
 
-def discovery(store: Store, pages: DataFrame, scope: Scope = Scope()) -> DataStreamWriter:
+def discovery(store: Store, pages: Landed, scope: Scope = Scope()) -> DataStreamWriter:
     """Merge catalog pages as they land. Each new market joins the watch list and is announced in `discoveries`."""
-    return each_batch(store, "discovery", pages, lambda batch, _: discover_catalog(store, batch, scope))
+    return in_arrival_order(store, "discovery", [pages], lambda batch, _: discover_catalog(store, batch, scope))

@@ -9,16 +9,17 @@ from oddslake.functions.times import MINUTE_US
 from oddslake.jobs.books import advancing_books
 from oddslake.jobs.intake import admitted, current_watch_list
 from oddslake.operators import books, feed, trade_history, trades
-from oddslake.operators.keyed import look_up
+from oddslake.operators.keyed import Among, look_up
 from oddslake.sources.frames import BOOK_TYPES, LIFECYCLE, TRADE, decode_frames
 from oddslake.sources.records import valid
 from oddslake.sources.scratch import stage
 from oddslake.sources.store import Store
 from oddslake.sources.tables import POSITION
-from oddslake.streaming.runtime import each_batch
+from oddslake.streaming.ordering import in_arrival_order
+from oddslake.streaming.runtime import Landed, each_batch
 
 
-def market_status(store: Store, frames: DataFrame) -> DataStreamWriter:
+def market_status(store: Store, frames: Landed) -> DataStreamWriter:
     """Keep each watched market's status, result and close time in `market_states`, from its lifecycle messages.
 
     The stream's state is one row per ticker. What no message has set yet is taken from the market table.
@@ -32,11 +33,11 @@ def market_status(store: Store, frames: DataFrame) -> DataStreamWriter:
         )
         store.revise("market_states", current)
 
-    states = feed.lifecycle_states(valid(decode_frames(frames, [LIFECYCLE])))
+    states = feed.lifecycle_states(valid(decode_frames(frames.stream(), [LIFECYCLE])))
     return each_batch(store, "market_status", states, handle).outputMode("update")
 
 
-def trade_candles(store: Store, frames: DataFrame) -> DataStreamWriter:
+def trade_candles(store: Store, frames: Landed) -> DataStreamWriter:
     """Keep one-minute candles in `minute_candles`.
 
     Every candle that a batch touches is worked out again from all its trades, so a late trade corrects its candle
@@ -52,20 +53,20 @@ def trade_candles(store: Store, frames: DataFrame) -> DataStreamWriter:
             touched = look_up(nearby, arrived.selectExpr("ticker", minute).distinct(), ["ticker", "minute"])
             store.revise("minute_candles", trade_history.candles(touched, "ticker", "minute", "arrival_no"))
 
-    return each_batch(store, "trade_candles", frames, handle)
+    return in_arrival_order(store, "trade_candles", [frames], handle)
 
 
-def trade_quotes(store: Store, frames: DataFrame) -> DataStreamWriter:
+def trade_quotes(store: Store, frames: Landed) -> DataStreamWriter:
     """Append each trade to `quoted_trades` with the best quotes of the book that stood when it arrived."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        watch = current_watch_list(store)
-        with admitted(store, decode_frames(batch, [*BOOK_TYPES, TRADE]), watch) as records:
+        with admitted(store, decode_frames(batch, [*BOOK_TYPES, TRADE]), current_watch_list(store)) as records:
             arrived = trades.normalize_trades(records).select(
                 "market_id", *POSITION, *trades.TRADE_KEY, "ticker", "yes_price"
             )
-            with advancing_books(store, "quote_books", records, watch, batch_no) as (messages, seeds):
+            speaking = Among(records, "market_id")
+            with advancing_books(store, "quote_books", records, speaking, batch_no) as (messages, seeds):
                 quoted = trades.distinct_trades(books.quotes_at(arrived, messages, seeds))
                 store.append("quoted_trades", quoted, times_of=arrived)
 
-    return each_batch(store, "trade_quotes", frames, handle)
+    return in_arrival_order(store, "trade_quotes", [frames], handle)

@@ -22,12 +22,12 @@ from oddslake.operators import episodes
 from oddslake.operators.catalog import Scope
 from oddslake.operators.freshness import STALE_AFTER_SECONDS
 from oddslake.operators.health import LAG_WARNING_SECONDS, between
-from oddslake.operators.keyed import stack
+from oddslake.operators.keyed import Among, stack
 from oddslake.operators.requests import LOOK_BACK_MINUTES, TICK_SECONDS
 from oddslake.session import together
-from oddslake.sources.loads import Load
 from oddslake.sources.store import Store
-from oddslake.streaming.runtime import apart, as_one, each_batch
+from oddslake.streaming.ordering import in_arrival_order
+from oddslake.streaming.runtime import Landed
 
 
 @dataclass(frozen=True)
@@ -41,9 +41,9 @@ class Watch:
 
 def monitored_collector(
     store: Store,
-    frames: DataFrame,
-    pages: DataFrame,
-    *requests: DataFrame,
+    frames: Landed,
+    pages: Landed,
+    *requests: Landed,
     watch: Watch,
     scope: Scope = Scope(),
     until: datetime | None = None,
@@ -52,10 +52,10 @@ def monitored_collector(
 
     No tick after `until`, by default the clock, is judged, whatever time a record claims.
     """
-    streams = frames, pages, stack(requests)
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        new_frames, new_pages, new_requests = apart(batch, *streams)
+    def handle(new_frames: DataFrame, new_pages: DataFrame, *more: DataFrame | int) -> None:
+        new_requests, batch_no = stack(more[:-1]), more[-1]
+        batch = stack([new_frames, new_pages, new_requests])
         _remember_markets(store)
         seconds = "unix_seconds(coalesce(received_ts, ts))"
         collected, _, (earliest, latest) = together(
@@ -66,12 +66,12 @@ def monitored_collector(
         )
         if earliest is not None:
             since = datetime.fromtimestamp(earliest, UTC)
-            phases = store.read("market_phases").where(ends_since(since))
+            phases = store.read("market_phases", Among(collected.market_items, "ticker")).where(ends_since(since))
             store.revise("market_phases", episodes.market_phases(phases, collected.market_items), replacing=phases)
             now = min(datetime.fromtimestamp(latest, UTC), in_utc(until or datetime.now(UTC)))
             check_until(store, watch, now, since)
 
-    return each_batch(store, "monitored_collector", as_one(*streams), handle)
+    return in_arrival_order(store, "monitored_collector", [frames, pages, *requests], handle)
 
 
 def check_until(store: Store, watch: Watch, now: datetime, changed_since: datetime | None = None) -> None:
@@ -80,8 +80,8 @@ def check_until(store: Store, watch: Watch, now: datetime, changed_since: dateti
     The stream calls this after every batch. Call it between runs of the stream to raise alerts when nothing arrives.
     """
     _remember_markets(store)
-    progress, books = store.read("monitor_progress").first(), store.last_load("orderbook_snapshots")
-    _note_book_pauses(store, watch, Load.noted_in(progress))
+    progress, books = store.read("monitor_progress").first(), store.layout("orderbook_snapshots")
+    _note_book_pauses(store, watch, progress.last_load if progress else None)
     start = math.ceil(in_utc(watch.start).timestamp() / TICK_SECONDS)
     start, judged = progress[:2] if progress else (start, start)
     first = judged if changed_since is None else min(judged, math.ceil(changed_since.timestamp() / TICK_SECONDS))
@@ -99,7 +99,7 @@ def check_until(store: Store, watch: Watch, now: datetime, changed_since: dateti
     ])
     stored = store.read("alert_episodes").where(ends_since(since, "last_tick"))
     store.revise("alert_episodes", episodes.continued(stored, failures, ticks), replacing=stored)
-    done = {"first_tick": start, "next_tick": ticks.stop, "version": books.version, "last_load": books.number}
+    done = {"first_tick": start, "next_tick": ticks.stop, "last_load": books.last_load}
     one_row = store.spark.range(0, 1, 1, 1)
     store.revise("monitor_progress", one_row.selectExpr(*(f"{number} AS {name}" for name, number in done.items())))
 
@@ -110,8 +110,8 @@ def _remember_markets(store: Store) -> None:
         store.replace("market_phases", store.read("markets"))
 
 
-def _note_book_pauses(store: Store, watch: Watch, seen: Load | None) -> None:
-    if seen == store.last_load("orderbook_snapshots"):
+def _note_book_pauses(store: Store, watch: Watch, seen: int | None) -> None:
+    if seen == store.layout("orderbook_snapshots").last_load:
         return
     signs = store.read_since("orderbook_snapshots", seen).selectExpr("market_id", "ingest_ts AS ts")
     keep_pauses(store, "book_pauses", signs, min(LAG_WARNING_SECONDS, watch.stale_after_seconds))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,23 +17,50 @@ from oddslake.sources.scratch import scratch_path, short_lived
 from oddslake.sources.store import Store
 from oddslake.sources.tables import LANDED_TABLES
 
+BATCH_BYTES_PER_CORE = 32 << 20
+PATIENCE_SECONDS = 600
+
 # Small row groups let a batch be decoded by more tasks than it has files.
 _LANDING_ROW_GROUP_BYTES = 8 << 20
 
 
-def landed_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet files that appear in `<folder>/<name>.parquet/`, as a stream with that table's schema."""
-    return spark.readStream.schema(LANDED_TABLES[name].ddl).parquet(f"{folder}/{name}.parquet")
+@dataclass(frozen=True)
+class Landed:
+    """The Parquet files that appear in `<folder>/<name>.parquet/`, as the source of a stream.
+
+    Attributes:
+        max_bytes: How much of a backlog one micro-batch admits, so that after an outage a failure repeats only that
+            much. It is at least one file, and by default 32 MB for each core of the cluster.
+        patience_seconds: How long other sources wait for this one while it is silent. With 0, what has landed is taken
+            to be all there is, which is how a stream is drained at the end of its input.
+    """
+
+    spark: SparkSession
+    folder: str
+    name: str
+    max_bytes: int | None = None
+    patience_seconds: float = PATIENCE_SECONDS
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns of the table."""
+        return list(LANDED_TABLES[self.name].types)
 
+    def stream(self) -> DataFrame:
+        """The files as a stream, the oldest first."""
+        limit = self.max_bytes or BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.schema(LANDED_TABLES[self.name].ddl).option("maxBytesPerTrigger", limit)
+        return reader.parquet(f"{self.folder}/{self.name}.parquet")
 
-def as_one(*streams: DataFrame) -> DataFrame:
-    """Several streams as one, so that they advance together. `apart` splits its batches again."""
-    return stack(rows.selectExpr("*", f"{number} AS stream_no") for number, rows in enumerate(streams))
+    def read(self, *files: str) -> DataFrame:
+        """All files that have landed, or some of them, as a table."""
+        paths = files or [f"{self.folder}/{self.name}.parquet"]
+        return self.spark.read.schema(LANDED_TABLES[self.name].ddl).parquet(*paths)
 
 
-def apart(batch: DataFrame, *streams: DataFrame) -> list[DataFrame]:
-    """Each stream's part of a batch of `as_one`."""
-    return [batch.where(f"stream_no = {number}").select(*rows.columns) for number, rows in enumerate(streams)]
+def stream_folder(store: Store, name: str) -> str:
+    """Where the stream of that name keeps its progress."""
+    return f"{store.root}/_streams/{name}"
 
 
 def each_batch(
@@ -46,11 +75,11 @@ def each_batch(
         with short_lived(store.spark):
             handle(batch, batch_no)
 
-    return rows.writeStream.foreachBatch(run).option("checkpointLocation", f"{store.root}/_streams/{name}")
+    return rows.writeStream.foreachBatch(run).option("checkpointLocation", stream_folder(store, name))
 
 
 def catch_up(writer: DataStreamWriter) -> None:
-    """Start a stream from its saved offsets, process everything that has landed, and stop."""
+    """Start a stream from its saved offsets, admit everything that has landed, batch by batch, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
@@ -64,11 +93,12 @@ def run_until(writer: DataStreamWriter, stop: threading.Event) -> None:
         query.stop()
 
 
-def replayed(recorded: Mapping[str, DataFrame], batches: int) -> Iterator[list[DataFrame]]:
-    """Land recorded tables again, a range of arrivals at a time, and yield their streams after each range.
+def replayed(recorded: Mapping[str, DataFrame], batches: int) -> Iterator[list[Landed]]:
+    """Land recorded tables again, a range of arrivals at a time, and yield them as sources after each range.
 
     A table's first column numbers its arrivals, and tables that share that column are cut at the same numbers.
-    Call `catch_up` on a job in every turn of the loop, and it is stopped and restarted between the ranges.
+    Call `catch_up` on a job in every turn of the loop, and it is stopped and restarted between the ranges. The
+    sources of the last turn drain it.
     """
     spark = next(iter(recorded.values())).sparkSession
     folder, bounds = scratch_path(spark, "landing"), {}
@@ -87,4 +117,4 @@ def replayed(recorded: Mapping[str, DataFrame], batches: int) -> Iterator[list[D
 
     for turn in range(batches):
         together(spark, *(partial(land, name, turn) for name in recorded))
-        yield [landed_stream(spark, folder, name) for name in recorded]
+        yield [Landed(spark, folder, name, patience_seconds=math.inf if turn + 1 < batches else 0) for name in recorded]

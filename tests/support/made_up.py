@@ -91,3 +91,11 @@ def traffic(*records: dict, first: int = 1) -> dict[str, list[dict]]:
         "feed_frames": [record for record in landed if "endpoint" not in record],
         "rest_pages": [record for record in landed if "endpoint" in record],
     }
+
+
+def damage(folder, pattern: str) -> None:
+    """Overwrite some Parquet files, of which there must be any, so that a job that reads one of them fails."""
+    files = list(Path(folder).glob(pattern))
+    assert files, pattern
+    for file in files:
+        file.write_text("made-up damage, which would fail any read")

@@ -57,6 +57,33 @@ def assert_same_rows(actual, expected) -> None:
     assert not differing, f"{len(differing)} rows differ, e.g. {differing[0]}"
 
 
+def plan_nodes(result: DataFrame) -> list[tuple[str, set[str], dict[str, int]]]:
+    """Run a query, and give the name, the output columns and the metrics of every node of the plan that ran."""
+    result.collect()
+    found, pending = [], [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            pending.append(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+            continue
+        metrics = {pair._1(): pair._2().value() for pair in _elements(node.metrics())}
+        found.append((name.strip(), {column.name() for column in _elements(node.output())}, metrics))
+        pending += _elements(node.children())
+    return found
+
+
+def _elements(collection) -> list:
+    listed = collection.toSeq()
+    return [listed.apply(index) for index in range(listed.size())]
+
+
+def shuffled_rows(result: DataFrame, column: str) -> int:
+    """Run a query, and count the rows that any of its shuffles carries together with a column."""
+    shuffles = [metrics for name, output, metrics in plan_nodes(result) if name == "Exchange" and column in output]
+    return sum(metrics["shuffleRecordsWritten"] for metrics in shuffles)
+
+
 def duck(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL in an in-memory DuckDB that sees a folder's tables as views."""
     connection = duckdb.connect()

@@ -354,10 +354,7 @@ class RowByRow:
         return [pick(row, *columns.split()) for row in rows]
 
     def market_upsert(self):
-        parents = {
-            item.ticker: item["series_ticker"] for item in reversed(self._valid("event")) if item["series_ticker"]
-        }
-        parents |= {row["ticker"]: row["series_ticker"] for row in self._table("market_events") if row["series_ticker"]}
+        parents = {ticker: series for ticker, series, *_ in self.event_upsert()}
         writes = [
             (item, {"series_ticker": series, "id": 1 + int(hashlib.sha256(item.ticker.encode()).hexdigest()[:15], 16)})
             for item in self._valid("market", callers=["discovery", "metadata", "backfill"])

@@ -10,14 +10,14 @@ import pytest
 
 from oddslake.jobs import archive
 from oddslake.jobs.archive import archive_weeks, shrink_live_tables, with_place, write_weeks
+from oddslake.jobs.compaction import compact, lay_out
 from oddslake.jobs.views import register_views
 from oddslake.plans.lookups import latest_book
 from oddslake.plans.storage import adhoc_sql_views, partition_upkeep, retention_tiers, weekly_archive
-from oddslake.plans.trades import trade_candles
-from oddslake.sources import loads
+from oddslake.plans.trades import trade_candles, weekly_distinct_estimates
 from oddslake.sources.store import Store
 from oddslake.sources.tables import FACT_TABLES
-from tests.support.made_up import NOW
+from tests.support.made_up import NOW, damage
 from tests.support.results import assert_same_rows, duck, rows
 
 ONLY_TRADES = {"names": ("trades",)}
@@ -87,19 +87,28 @@ def test_late_rows_of_an_archived_week_are_kept_and_join_it_in_the_next_run(stor
     archive_weeks(store, NOW, **ONLY_TRADES)
     shrink_live_tables(store, **ONLY_TRADES)
     store.append("trades", make_table("trades", [stored_trade(9, "2022-12-20"), stored_trade(1, "2022-12-19")]))
-    store.compact("trades")
+    compact(store, None)
     assert places(store) == [(0, True), (1, True), (2, True), (3, False), (9, False)]
     archive_weeks(store, NOW, location=str(tmp_path), **ONLY_TRADES)
     assert places(store) == [(0, True), (1, True), (2, True), (3, False), (9, True)]
 
 
-def test_weekly_summaries_outlive_archiving(store):
-    archive.sketch_weeks(store)
+def test_weekly_summaries_outlive_archiving(spark, store):
+    before = rows(weekly_distinct_estimates(spark, store.root))
     archive_weeks(store, NOW, **ONLY_TRADES)
     shrink_live_tables(store, **ONLY_TRADES)
+    damage(store.root, "archive/**/*.parquet")
+    assert_same_rows(weekly_distinct_estimates(spark, store.root), before)
     assert rows(archive.sketch_weeks(store).orderBy("week_start"), "trade_rows") == [(1,), (2,), (1,)]
 
 
+def test_an_archived_week_without_a_summary_or_with_late_rows_is_summarized_whole(store, make_table):
+    archive_weeks(store, NOW, **ONLY_TRADES)
+    branch = store.branch(["trades"])
+    branch.append("trades", make_table("trades", [stored_trade(9, "2022-12-20")]))
+    assert rows(archive.sketch_weeks(branch).orderBy("week_start"), "trade_rows") == [(1,), (3,), (1,)]
+
+
 def test_views_split_a_table_at_the_manifest(spark, store):
     archive_weeks(store, NOW, **ONLY_TRADES)
     assert {"t_markets", "t_archive_manifest"} <= set(register_views(store, prefix="t_"))
@@ -119,7 +128,7 @@ def test_archive_and_live_tables_hold_every_row_unchanged(spark, data_dir):
 
 
 def test_archiving_a_table_that_is_laid_out_rewrites_no_live_week(store):
-    store.compact("trades")
+    lay_out(store, "trades")
     files = set(Path(store.root).glob("trades/**/*.parquet"))
     archive_weeks(store, NOW, **ONLY_TRADES)
     shrink_live_tables(store, **ONLY_TRADES)
@@ -131,10 +140,10 @@ def test_archiving_a_table_that_is_laid_out_rewrites_no_live_week(store):
     assert places(store.branch(adopt=["markets"])) == []
 
 
-def test_merged_loads_and_branches_keep_archived_and_late_rows_apart(store, make_table, monkeypatch):
-    monkeypatch.setattr(loads, "_MERGED_SPANS", (2,))
+def test_merged_loads_and_branches_keep_archived_and_late_rows_apart(store, make_table):
     for row_id in (4, 5):
         store.append("trades", make_table("trades", [stored_trade(row_id, "2022-12-20")]))
+    compact(store, None)
     archive_weeks(store, NOW, **ONLY_TRADES)
     store.append("trades", make_table("trades", [stored_trade(6, "2022-12-20")]))
     branch = store.branch()

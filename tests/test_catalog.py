@@ -80,3 +80,16 @@ def test_every_poll_is_logged_once_and_the_last_refreshes_the_market(make_store)
         rows(store.read("market_updates"), "status", "additional_metadata")
     ) == [("a", None), ("a", None), ("b", None)]
     assert rows(store.read("markets"), "ticker", "series_ticker", "status") == [("M", "S", "b")]
+
+
+def test_a_market_inherits_the_series_that_its_event_took_from_the_request(make_store):
+    event = {"event_ticker": "E", "series_ticker": ""}
+    store = make_store(
+        **traffic(
+            page("discovery", "/markets", {"ticker": "M", "event_ticker": "E"}),
+            page("discovery", "/events", event),
+            page("discovery", "/events", event, series_ticker="ASKED"),
+            page("discovery", "/events", event | {"series_ticker": "LATER"}),
+        )
+    )
+    assert rows(upsert_markets(store, store.read("rest_pages")), "series_ticker", "ingest_ts") == [("ASKED", at(1))]

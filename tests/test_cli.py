@@ -66,7 +66,10 @@ def test_a_day_of_operations(run, tmp_path):
     assert rows(run("query", "trades_today", *as_of, "--ticker", "M"), "ticker", "trade_no") == [("M", 1)]
     assert rows(run("query", "recent_runs"), "env") == [("prod",)]
     assert run("train", *as_of).count() == 1
-    run("compact", "trades")
+    assert rows(run("compact", "trades", *as_of), "action") == [("open",)]
+    compacted = run("compact", *as_of, "--open-weeks").where("action = 'compacted'")
+    assert {("trades", 1), ("run_records", 1)} <= set(rows(compacted, "table_name", "files_after"))
+    assert run("superseded").where("table_name = 'trades'").count() == 2
     assert run("archive", "--as-of", "2029-01-01", "--shrink").count() == 2
     assert rows(run("sql", "SELECT count_if(is_archived) AS archived FROM trades")) == [(2,)]
 

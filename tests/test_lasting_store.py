@@ -8,17 +8,32 @@ from pathlib import Path
 
 import pytest
 
+from oddslake.jobs.archive import write_weeks
 from oddslake.jobs.books import load_books
 from oddslake.jobs.collector import collect
+from oddslake.jobs.compaction import lay_out
 from oddslake.jobs.monitor import run_checks
 from oddslake.jobs.trades import poll_trades
 from oddslake.operators.catalog import Scope
 from oddslake.operators.health import Cycle
 from oddslake.plans import named_queries
 from oddslake.session import together
+from oddslake.sources.store import Store
 from oddslake.sources.tables import FACT_TABLES, MARKET_TABLES
-from tests.support.made_up import at, book_poll, delta, lifecycle, market, millis, page, trade, trade_terms, traffic
-from tests.support.results import assert_same_rows, rows
+from tests.support.made_up import (
+    at,
+    book_poll,
+    damage,
+    delta,
+    lifecycle,
+    market,
+    millis,
+    page,
+    trade,
+    trade_terms,
+    traffic,
+)
+from tests.support.results import assert_same_rows, rows, shuffled_rows
 
 
 def collect_range(store, arrivals="true", scope=Scope()):
@@ -29,6 +44,11 @@ def polled(ticker, event, **fields):
     return page("metadata", "/markets", {"ticker": ticker, "event_ticker": event} | fields)
 
 
+def stored_book(row_id, market_id, *prices):
+    ladders = {"yes_bids": [{"price": Decimal(price), "qty": Decimal(1)} for price in prices], "no_bids": []}
+    return {"id": row_id, "market_id": market_id, "event_ts": at(-(10**7)), "ingest_ts": at(-(10**7))} | ladders
+
+
 def test_every_column_of_every_table_is_the_same_wherever_batches_are_cut(spark, make_store):
     landed = make_store(
         markets=[market(1, "M"), market(2, "N"), market(3, "O")],
@@ -84,19 +104,68 @@ def test_a_batch_writes_only_its_own_markets_and_an_empty_one_nothing(make_store
     store = make_store(
         markets=[market(n, f"M{n}") for n in range(2000)],
         settlements=[{"id": n, "market_id": n, "result": "no"} for n in range(2000)],
-        orderbook_snapshots=[{"id": n, "market_id": n, "yes_bids": [], "no_bids": []} for n in range(2000)],
+        orderbook_snapshots=[stored_book(n, n) for n in range(2000)],
         **traffic(polled("M7", "E"), delta("0.5", "1", ticker="M7", seq=1), lifecycle("settled", "M7", result="yes")),
     )
     collect_range(store)
     written = store.spark.read.parquet
     assert rows(written(f"{store.root}/markets"), "ticker") == [("M7",)]
-    for folder in ("settlements", "channel_progress", "current_books/version=1/load=1"):
+    for folder in ("settlements", "channel_progress", "current_books/load=2"):
         assert rows(written(f"{store.root}/{folder}"), "market_id") == [(7,)]
     paths = set(Path(store.root).rglob("*"))
     collect_range(store, "false")
     assert set(Path(store.root).rglob("*")) == paths
 
 
+def test_a_one_market_batch_shuffles_no_other_key_of_any_revised_table(make_store, monkeypatch):
+    def about(ticker, seq, run_id):
+        frames = delta("0.5", str(seq), ticker=ticker, seq=seq), lifecycle("settled", ticker, result="yes")
+        return polled(ticker, "E", status="closed"), *(frame | {"run_id": run_id} for frame in frames)
+
+    everyone = [record for n in range(300) for record in about(f"M{n}", 1, n)]
+    store = make_store(markets=[market(n, f"M{n}") for n in range(300)], **traffic(*everyone, *about("M7", 3, 7)))
+    collect_range(store, "arrival_no <= 900")
+    revised, revise = {}, Store.revise
+
+    def noting(self, name, written, **options):
+        revised[name] = written
+        return revise(self, name, written, **options)
+
+    monkeypatch.setattr(Store, "revise", noting)
+    collect_range(store, "arrival_no > 900")
+    keys = {"markets": "ticker", "settlements": "market_id", "channel_progress": "market_id", "subscriptions": "sid"}
+    assert {name: shuffled_rows(revised[name], key) < 10 for name, key in keys.items()} == dict.fromkeys(keys, True)
+    assert rows(store.read("subscriptions").where("gaps > 0"), "run_id", "frames") == [(7, 2)]
+
+
+def test_a_market_that_returns_to_the_watch_list_continues_its_book(make_store, make_table):
+    store = make_store(
+        markets=[market(1, "M"), market(2, "N")],
+        orderbook_snapshots=[stored_book(1, 1, "0.1"), stored_book(2, 3, "0.9")],
+        **traffic(
+            *(delta(price, "1", ticker="N") for price in ("0.5", "0.4")),
+            delta("0.2", "1"),
+            *(delta("0.3", "1", ticker=ticker) for ticker in "NOPQ"),
+            *(delta("0.05", "1", ticker=ticker) for ticker in "MNOPQ"),
+        ),
+    )
+    lay_out(store, "orderbook_snapshots")
+
+    def watch_and_load(tickers, arrivals):
+        store.replace("markets", make_table("markets", [market(1 + "MNOPQ".index(t), t) for t in tickers]))
+        return load_books(store, store.read("feed_frames").where(arrivals))
+
+    watch_and_load("MN", "arrival_no <= 2")
+    watch_and_load("M", "arrival_no = 3")
+    assert rows(store.read("current_books"), "market_id") == [(1,)]
+    write_weeks(store, "orderbook_snapshots", make_table("orderbook_snapshots", [stored_book(3, 4, "0.8")]))
+    resumed = watch_and_load("MNOPQ", "arrival_no BETWEEN 4 AND 7")
+    prices = sorted(rows(resumed, "market_id", "cast(yes_bids.price AS array<double>)"))
+    assert prices == [(2, (0.5, 0.4, 0.3)), (3, (0.9, 0.3)), (4, (0.8, 0.3)), (5, (0.3,))]
+    damage(store.root, "orderbook_snapshots/*/week_start=2025-08-*/*.parquet")
+    assert sorted(rows(watch_and_load("MNOPQ", "arrival_no > 7"), "size(yes_bids)")) == [(2,), (3,), (3,), (3,), (4,)]
+
+
 def test_second_runs_read_no_old_week(make_store):
     long_ago = {"id": 1, "market_id": 1, "event_ts": at(-(10**7)), "ingest_ts": at(-(10**7))}
     trade_poll = page("trade_poll", "/markets/trades", trade_terms("before the mark", -(10**8)) | {"ticker": "M"})
@@ -107,15 +176,14 @@ def test_second_runs_read_no_old_week(make_store):
         orderbook_snapshots=[long_ago | {"yes_bids": [{"price": Decimal("0.1"), "qty": Decimal(1)}], "no_bids": []}],
         **traffic(*(r for n in "23" for r in (delta(f"0.{n}", "1"), trade(n, 0), polled("M", "E"), trade_poll))),
     )
-    together(store.spark, *(lambda name=name: store.compact(name) for name in FACT_TABLES))
+    together(store.spark, *(lambda name=name: lay_out(store, name) for name in FACT_TABLES))
     watched = store.read("markets")
     for arrivals, lag in (("arrival_no <= 4", 399), ("arrival_no > 4", 395)):
         collect_range(store, arrivals)
         store.revise("markets", watched)
         assert rows(poll_trades(store, store.read("rest_pages").where(arrivals)), "mark_after") == [(at(0),)]
         assert rows(run_checks(store, Cycle(at(400))).where("name = 'ingestion_lag'"), "observed") == [(lag,)]
-        for file in Path(store.root).glob("*/version=1/load=0/week_start=*/*.parquet"):
-            file.write_text("made-up damage, which would fail any read")
+        damage(store.root, "*/compacted=0.1/week_start=*/*.parquet")
     assert rows(store.read("current_books"), "size(yes_bids) AS levels") == [(3,)]
 
 

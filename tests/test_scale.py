@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import random
 import re
 from datetime import date
+from itertools import pairwise
 
 import pytest
 
 from oddslake.jobs.archive import write_weeks
-from oddslake.operators import health, lookups
+from oddslake.operators import books, episodes, feed, health, lookups
 from oddslake.operators.catalog import watch_list, watched
 from oddslake.operators.health import Cycle
 from oddslake.operators.keyed import last_per, look_up
 from oddslake.operators.stored_books import implied_asks
 from oddslake.sources.frames import decode_frames
 from tests.support.made_up import NOW, at, delta, market, traffic
+from tests.support.results import assert_same_rows, plan_nodes, rows, shuffled_rows
 
 
 def plan(result) -> str:
@@ -82,3 +85,58 @@ def test_a_large_input_is_not_shuffled_for_row_wise_work(spark):
     ladder = "array(struct(0.5 AS price, 1.0 AS qty))"
     columns = ("id", "id AS market_id", "now() AS event_ts", f"{ladder} AS yes_bids", f"{ladder} AS no_bids")
     assert "Exchange" not in plan(implied_asks(spark.range(10**9).selectExpr(*columns)))
+
+
+def test_the_latest_books_are_fetched_from_their_weeks_alone(make_store, make_table, monkeypatch):
+    store = make_store(markets=[market(1, "M"), market(2, "N"), market(3, "SILENT")]).branch(["markets"])
+    times = {1: range(0, 400), 2: range(150, 300), 99: range(390, 400)}
+    history = [
+        {"id": 1000 * market_id + n, "market_id": market_id, "event_ts": at(-(n // 2) * 10**5), "yes_bids": []}
+        for market_id, numbers in times.items()
+        for n in numbers
+    ]
+    write_weeks(store, "orderbook_snapshots", make_table("orderbook_snapshots", history))
+
+    def latest():
+        return lookups.latest_book(store.read("orderbook_snapshots"), store.read("markets"))
+
+    with_ladders = [(name, metrics) for name, output, metrics in plan_nodes(latest()) if "yes_bids" in output]
+    assert [metrics["numPartitions"] for name, metrics in with_ladders if name.startswith("Scan")] == [2]
+    assert {metrics["numOutputRows"] for name, metrics in with_ladders if "Join" in name} == {2}
+    assert sorted(rows(latest(), "ticker", "snapshot_id")) == [("M", 1001), ("N", 2151)]
+    fetched = rows(latest())
+    monkeypatch.setattr(books, "_MAX_BOOKS_FETCHED", 0)
+    assert_same_rows(latest(), fetched)
+
+
+def test_only_the_subscriptions_of_a_batch_enter_its_window(spark, make_table):
+    reached = {"sid": 1, "last_seq": 4, "last_arrival_no": 1}
+    saved = make_table("subscriptions", [{"run_id": n} | reached for n in range(999)])
+    frame = spark.sql("SELECT 2L AS arrival_no, 7L AS run_id, 1L AS sid, 9L AS seq, now() AS received_ts")
+    steps = feed.sequence_steps(frame, saved)
+    assert rows(steps, "previous_seq") == [(4,)] and shuffled_rows(steps, "seq") == 2
+
+
+def test_a_sweep_finds_the_overlaps_that_comparing_all_pairs_does(spark):
+    pick = random.Random(1)
+
+    def runs():
+        cuts = {key: sorted(pick.choices(range(30), k=pick.randrange(14))) for key in range(60)}
+        return [(key, *run, pick.random()) for key in cuts for run in pairwise(cuts[key]) if pick.random() < 0.7]
+
+    left, right = runs(), runs()
+    pairs = [(k, max(a, c), min(b, d), x, y) for k, a, b, x in left for key, c, d, y in right if k == key]
+    tables = (spark.createDataFrame(side, ["key", "first", "end", name]) for side, name in ((left, "x"), (right, "y")))
+    assert_same_rows(episodes.intersections(*tables, "key"), [pair for pair in pairs if pair[1] < pair[2]])
+
+
+def test_many_open_runs_and_pauses_of_one_market_are_not_multiplied(make_table):
+    hours = [{"from_ts": at(3600 * n), "to_ts": at(3600 * n + 3000)} for n in range(1000)]
+    failures = episodes.market_failures(
+        make_table("market_phases", [market(close_time=at(10**7)) | hour for hour in hours]),
+        make_table("book_pauses", [{"market_id": 1} | hour for hour in hours]),
+        make_table("markets", [market()]),
+        stale_after_seconds=1800,
+    )
+    assert failures.where("first < end").count() == 3000
+    assert max(metrics.get("numOutputRows", 0) for *_, metrics in plan_nodes(failures)) == 3000

@@ -9,10 +9,12 @@ from urllib.parse import urlparse
 
 import pytest
 
+from oddslake.jobs.compaction import compact
+from oddslake.operators import keyed
 from oddslake.sources.scratch import scratch_path, short_lived, stage
 from oddslake.sources.store import Store
-from tests.support.made_up import at, market
-from tests.support.results import assert_same_rows, rows
+from tests.support.made_up import at, damage, market
+from tests.support.results import assert_same_rows, rows, shuffled_rows
 
 WEEK = 7 * 24 * 3600
 
@@ -33,8 +35,7 @@ def test_append_adds_only_new_keys_to_their_weeks(make_store, make_table):
 def test_append_does_not_read_other_weeks(make_store, make_table):
     store = make_store()
     store.append("counted_requests", requests(make_table, 0, 1, 2))
-    for file in Path(store.root).glob("counted_requests/*/*/week_start=2025-12-29/*.parquet"):
-        file.write_text("made-up damage, which would fail any read")
+    damage(store.root, "counted_requests/*/week_start=2025-12-29/*.parquet")
     assert rows(store.append("counted_requests", requests(make_table, 0, 2, 3)), "request_no") == [(3,)]
 
 
@@ -54,7 +55,7 @@ def test_files_of_a_load_that_was_never_marked_complete_are_not_read(make_store,
     store.append("counted_requests", requests(make_table, 0))
     unmarked = store.conform("counted_requests", requests(make_table, 1)).write.partitionBy("week_start")
     unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{store.root}/counted_requests/version=0/load=1")
+    unmarked.parquet(f"{store.root}/counted_requests/load=2")
     assert rows(store.read("counted_requests"), "request_no") == [(0,)]
     store.append("counted_requests", requests(make_table, 1))
     assert sorted(rows(store.read("counted_requests"), "request_no")) == [(0,), (1,)]
@@ -67,7 +68,7 @@ def test_the_newest_revision_wins_before_and_after_compaction(make_store, make_t
             "market_states", make_table("market_states", [{"ticker": t, "status": s} for t, s in states.items()])
         )
     assert sorted(rows(store.read("market_states"), "ticker", "status")) == [("A", None), ("B", "active")]
-    store.compact("market_states")
+    compact(store, None, names=["market_states"])
     store.revise("market_states", make_table("market_states", [{"ticker": "B", "status": "closed"}]))
     assert sorted(rows(store.read("market_states"), "ticker", "status")) == [("A", None), ("B", "closed")]
     with pytest.raises(ValueError):
@@ -80,18 +81,41 @@ def test_a_revision_writes_only_what_differs_and_withdraws_what_is_gone(make_sto
     for written in ([("CHANGED",), ("NEW",)], []):
         assert sorted(rows(store.revise("markets", revised, replacing=store.read("markets")), "ticker")) == written
     assert_same_rows(store.read("markets"), revised)
-    assert [path.name for path in Path(store.root).glob("markets/*/*")] == ["load=0"]
+    assert [path.name for path in Path(store.root).glob("markets/*")] == ["load=1"]
 
 
-def test_a_reader_visits_few_folders_however_many_loads_there_are(spark, make_store):
+def test_no_write_touches_an_earlier_one_and_compaction_leaves_one_folder_to_read(spark, make_store):
     store = make_store(markets=[market(0, "GONE")])
     for number in range(1, 51):
         gone = store.read("markets").where("id = 0") if number == 5 else None
         written = spark.range(number, number + 1, 1, 1).selectExpr("id", "string(id % 20) AS ticker")
         store.revise("markets", written, replacing=gone)
+    assert spark.read.parquet(f"{store.root}/markets").count() == 51
+    compact(store, None, names=["markets"])
     reopened = Store(spark, store.root).read("markets")
     assert sorted(rows(reopened, "id")) == [(number,) for number in range(31, 51)]
-    assert len({file.rsplit("/", 1)[0] for file in reopened.inputFiles()}) == 6
+    assert len([file for file in reopened.inputFiles() if not file.endswith("/markets.parquet")]) == 1
+
+
+@pytest.mark.parametrize(("listed", "broadcast", "most_shuffled"), [(9, 9, 6), (0, 9, 6), (0, 0, 2000)])
+def test_reading_some_keys_shuffles_no_others_unless_they_are_too_many(
+    spark, make_store, monkeypatch, listed, broadcast, most_shuffled
+):
+    monkeypatch.setattr(keyed, "_MAX_LISTED_KEYS", listed)
+    monkeypatch.setattr(keyed, "_MAX_BROADCAST_KEYS", broadcast)
+    store = make_store(markets=[market(n, f"M{n}" if n else None) for n in range(1000)])
+    store.revise("markets", store.read("markets").selectExpr("id", "ticker", "'closed' AS status"))
+    wanted = spark.createDataFrame([("M7",), ("M7",), ("M8",), ("unknown",), (None,)], "ticker string")
+    found = store.read("markets", keyed.Among(wanted, "ticker"))
+    assert {(0, "closed"), (7, "closed"), (8, "closed")} <= set(rows(found, "id", "status"))
+    assert shuffled_rows(found, "ticker") == most_shuffled
+
+
+def test_a_folder_of_another_layout_is_an_error_rather_than_an_empty_table(make_store):
+    store = make_store()
+    Path(store.root, "trades/version=0").mkdir(parents=True)
+    with pytest.raises(ValueError, match="version=0"):
+        store.read("trades")
 
 
 def test_a_store_remembers_its_base_and_never_changes_it(spark, make_store, make_table, tmp_path):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from decimal import Decimal
 from functools import partial
 from itertools import count
@@ -10,28 +12,32 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from oddslake.jobs.books import load_books
+from oddslake.jobs.collector import collect
 from oddslake.jobs.logs import log_requests
 from oddslake.jobs.monitor import raise_alerts
+from oddslake.jobs.settlements import capture_settlements
+from oddslake.jobs.trades import ingest_trades
 from oddslake.operators.health import Cycle
 from oddslake.sources.tables import MARKET_TABLES
-from oddslake.streaming import health, ingest, markets, monitor, runtime
-from oddslake.streaming.runtime import catch_up, landed_stream
+from oddslake.streaming import health, ingest, markets, monitor, ordering, runtime
+from oddslake.streaming.runtime import Landed, catch_up
 from tests.support.made_up import arrow_table, at, book_poll, delta, lifecycle, market, page, trade, traffic
 from tests.support.results import assert_same_rows, rows
 
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    """Land some rows, then start a job from where it stopped and let it catch up."""
+    """Land some rows, then start a job from where it stopped and let it catch up. By default it awaits no more."""
     file_numbers = count()
 
-    def land_and_run(store, job, sources=("feed_frames",), **landed):
+    def land_and_run(store, job, sources=("feed_frames",), patience=0, **landed):
         for name in sources:
             folder = tmp_path / f"{name}.parquet"
             folder.mkdir(exist_ok=True)
             if landed.get(name):
                 pq.write_table(arrow_table(name, landed[name]), folder / f"{next(file_numbers)}.parquet")
-        catch_up(job(store, *(landed_stream(spark, tmp_path, name) for name in sources)))
+        catch_up(job(store, *(Landed(spark, tmp_path, name, patience_seconds=patience) for name in sources)))
 
     return land_and_run
 
@@ -70,7 +76,8 @@ def test_a_batch_repeated_after_a_crash_changes_nothing(make_store, feed, monkey
     )
     store = make_store(markets=[market()])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        patch.setattr(module, "each_batch", crashing_after_the_work)
+        for caller in (ordering, health, markets):
+            patch.setattr(caller, "each_batch", crashing_after_the_work)
         feed(store, getattr(module, job), sources, request_records=[{"request_no": 1, "ts": at(0)}], **landed)
     written = {name: rows(store.read(name)) for name in tables}
     feed(store, getattr(module, job), sources)
@@ -79,6 +86,109 @@ def test_a_batch_repeated_after_a_crash_changes_nothing(make_store, feed, monkey
         assert_same_rows(store.read(name), expected)
 
 
+def land_files(folder, name, files, spacing_seconds=1.0):
+    """Write each list of rows as a file, as if they had landed some time apart. Returns the size of the largest."""
+    (folder / f"{name}.parquet").mkdir(exist_ok=True)
+    paths = [folder / f"{name}.parquet/backlog {number}.parquet" for number in range(len(files))]
+    started = time.time() - 600
+    for number, (path, landed) in enumerate(zip(paths, files)):
+        pq.write_table(arrow_table(name, landed), path)
+        os.utime(path, 2 * (started + number * spacing_seconds,))
+    return max(path.stat().st_size for path in paths)
+
+
+@pytest.mark.parametrize(
+    ("job", "in_one_batch", "table"),
+    [
+        (ingest.book_history, load_books, "orderbook_snapshots"),
+        (ingest.trades, ingest_trades, "trades"),
+        (ingest.settlements, capture_settlements, "settlements"),
+    ],
+    ids=["books", "trades", "settlements"],
+)
+def test_a_backlog_is_taken_in_bounded_batches_and_gives_the_same_rows(make_store, tmp_path, job, in_one_batch, table):
+    kinds = (
+        lambda n: delta(f"0.{n % 7 + 1}", str(n % 3)),
+        lambda n: trade(n % 20, 0, f"0.{n + 10}"),
+        lambda n: lifecycle("settled", result=f"result {n}"),
+    )
+    frames = traffic(*(make(n) for n in range(50) for make in kinds))["feed_frames"]
+    file_bytes = land_files(tmp_path, "feed_frames", [frames[start : start + 3] for start in range(0, 150, 3)])
+    tables = make_store(markets=[market()], feed_frames=frames)
+    streamed, whole = tables.branch(), tables.branch()
+    source = Landed(tables.spark, tmp_path, "feed_frames", max_bytes=17 * file_bytes)
+    query = job(streamed, source).trigger(availableNow=True).start()
+    query.awaitTermination()
+    in_one_batch(whole, tables.read("feed_frames"))
+    assert len(query.recentProgress) == 3
+    assert_same_rows(streamed.read(table), whole.read(table))
+
+
+def noting_arrivals(handed):
+    """A job that only notes which arrivals each batch hands to it."""
+
+    def handle(*parts):
+        handed.append(sorted(number for part in parts[:-1] for (number,) in rows(part, "arrival_no")))
+
+    return lambda store, *sources: ordering.in_arrival_order(store, "noting", sources, handle)
+
+
+@pytest.mark.parametrize("spacing_seconds", [1, 0, -1], ids=["in order", "all at once", "in reverse"])
+def test_records_are_handed_over_once_and_in_order_however_a_backlog_is_cut(make_store, tmp_path, spacing_seconds):
+    numbers = {"feed_frames": [n for n in range(72) if n % 4], "rest_pages": [*range(0, 72, 4), 71]}
+    store, sources, handed = make_store(), [], []
+    for name, own in numbers.items():
+        files = [[{"arrival_no": n} for n in own[start : start + 6]] for start in range(0, len(own), 6)]
+        file_bytes = land_files(tmp_path, name, [*files, []], spacing_seconds)
+        sources.append(Landed(store.spark, tmp_path, name, 2 * file_bytes, patience_seconds=0))
+    catch_up(noting_arrivals(handed)(store, *sources))
+    assert [number for batch in handed for number in batch] == sorted([*range(72), 71])
+    assert spacing_seconds < 1 or max(map(len, handed)) <= 18
+
+
+def test_a_source_is_awaited_across_restarts_until_its_patience_ends(make_store, feed):
+    handed = []
+    run = partial(feed, make_store(), noting_arrivals(handed), ("feed_frames", "rest_pages"))
+    run(600, feed_frames=[{"arrival_no": n} for n in (2, 5, 8)])
+    run(600, rest_pages=[{"arrival_no": n} for n in (1, 5)])
+    run(600, feed_frames=[{"arrival_no": n} for n in (3, 9)])
+    run(0.001, feed_frames=[{"arrival_no": 10}], rest_pages=[])
+    run(600, rest_pages=[{"arrival_no": 12}])
+    run(0)
+    assert handed == [[1, 2, 5, 5], [3], [8, 9, 10], [12]]
+
+
+def test_frames_that_land_before_the_page_that_discovers_their_market_are_not_lost(make_store, feed):
+    landed = traffic(
+        page("discovery", "/series", {"ticker": "S", "tags": ["Esports"]}),
+        page("discovery", "/events", {"event_ticker": "E", "series_ticker": "S", "status": "open"}),
+        trade("too early", 0),
+        page("discovery", "/markets", {"ticker": "M", "event_ticker": "E", "status": "active"}),
+        delta("0.5", "1"),
+        page("sweep", "/markets", {"ticker": "M", "event_ticker": "E", "status": "finalized", "result": "no"}),
+        trade("in time", 0),
+        lifecycle("settled", result="yes"),
+    )
+    tables = make_store(**landed)
+    streamed, whole = tables.branch(), tables.branch()
+    run = partial(feed, streamed, ingest.collector, tuple(landed))
+    run(600, feed_frames=landed["feed_frames"])
+    run(600, rest_pages=landed["rest_pages"])
+    assert [streamed.read(name).count() for name in ("orderbook_snapshots", "trades")] == [1, 0]
+    run(0)
+    collect(whole, *map(tables.read, landed))
+    assert rows(streamed.read("settlements"), "result") == [("yes",)]
+    for name in MARKET_TABLES:
+        assert_same_rows(streamed.read(name), whole.read(name))
+
+
+def test_a_trade_is_quoted_from_the_book_of_an_earlier_batch(make_store, feed):
+    store = make_store(markets=[market()])
+    feed(store, markets.trade_quotes, **traffic(delta("0.5", "1")))
+    feed(store, markets.trade_quotes, **traffic(trade("t", 0), first=2))
+    assert rows(store.read("quoted_trades"), "book_arrival_no", "yes_bid") == [(1, Decimal("0.5"))]
+
+
 def test_late_frames_are_set_aside_and_unwatched_books_let_go(make_store, make_table, feed):
     store = make_store(markets=[market(), market(2, "N")])
     feed(store, ingest.book_history, **traffic(delta("0.5", "1", ticker="N"), delta("0.5", "1"), first=10))
