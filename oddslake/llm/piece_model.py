@@ -60,7 +60,7 @@ class PieceModel:
     def load(cls, path: str | None = None) -> PieceModel:
         """Read a local model file, by default the one in the folder that TOKENIZER_DIR names."""
         if not path and "TOKENIZER_DIR" not in os.environ:
-            raise ValueError(f"Pass the path of a model, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}.")
+            raise ValueError(f"Pass a model's path, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}.")
         return cls.parse(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
 
     @classmethod

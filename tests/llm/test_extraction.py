@@ -54,7 +54,7 @@ def test_markup_gives_the_lines_that_may_be_the_article(html):
     assert "|".join(line.text for line in page_lines(html)) == LINES[html]
 
 
-@pytest.mark.parametrize("part", ["<p", "<div>x", "</b>", "<a b='", "<!--", "<script ", "<nav><b>x", "<", "&#", "<h1>x"])
+@pytest.mark.parametrize("part", "<p|<div>x|</b>|<a b='|<!--|<script |<nav><b>x|<|&#|<h1>x".split("|"))
 def test_broken_markup_takes_neither_stack_nor_quadratic_time(part):
     assert page_lines(f"<p>kept</p>{part * 40_000}")[0].text == "kept"
 

@@ -42,7 +42,7 @@ def every_score(listed, every, mining=Mining()):
         ranked = sorted(scores.keys() - {anchor_id}, key=lambda vec_id: (-scores[vec_id], vec_id))
         for positive in [vec_id for vec_id in ranked if usable[vec_id][0] == label][: mining.positives]:
             low, high = (percent * scores[positive] for percent in (mining.low_percent, mining.high_percent))
-            in_band = [vec_id for vec_id in ranked if usable[vec_id][0] != label and low <= 100 * scores[vec_id] <= high]
+            in_band = [other for other in ranked if usable[other][0] != label and low <= 100 * scores[other] <= high]
             for rank, negative in enumerate(in_band[: mining.negatives], 1):
                 yield anchor_id, positive, rank, negative, scores[positive], scores[negative]
 
