@@ -35,7 +35,7 @@ _ARTICLE_SHARE = 0.8
 
 
 def main_text(pages: DataFrame, reach: int = 2, use_markup: bool = True) -> DataFrame:
-    """`page_id`, `url` and the main `text` of each row's whole `html`, as one line for each block.
+    """`page_id`, `url` and the main `text` of each row's whole `html`, as a line for each block or line break.
 
     A page's partner is chosen among the `reach` different pages before and after it on its host. Equal and nearly
     equal pages are passed over, so that copies of an article do not erase each other. Without `use_markup`, nothing

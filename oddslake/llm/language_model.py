@@ -46,6 +46,7 @@ def score_texts(
     A null text is empty, and is scored by its end alone. A row for which `learn_from` is null is not learnt from.
     Repeated rows count and come back repeatedly, and null ids stay. Words are told apart by a 64-bit hash.
     `max_broadcast_keys` bounds what is sent to every executor for each model, and does not affect the result.
+    A task holds one text at some tens of times its size.
     """
     trained = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     corpus = texts(docs, trained.alias("trained"))

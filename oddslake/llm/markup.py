@@ -1,4 +1,4 @@
-"""Cutting a web page into lines of text, one for each block, and reading what its markup says about them.
+"""Cutting a web page into lines of text, at its blocks and line breaks, and reading what its markup says about them.
 
 Any text is accepted, in time that grows with its length alone. Elements that are left open end with their parent.
 """
@@ -48,7 +48,8 @@ _FURNITURE_WORDS = frozenset(
     "modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply search "
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_MAIN_WORDS = _ARTICLE_WORDS | {"content", "main"}
 # Names such as has-sidebar and tag-social describe the page, and not the element that bears them.
 _DESCRIPTIVE = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 
@@ -117,10 +118,10 @@ class _Page:
         self._pieces, self._own_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag == "br":
-            self._add(" ")
-        elif tag not in _INLINE and (tag == "body" or not self._open[-1].is_unseen):
-            self._end("p")
+        if tag not in _INLINE and (tag == "body" or not self._open[-1].is_unseen):
+            self._break()
+            if tag != "br":
+                self._end("p")
             while self._open[-1].tag in _ENDS.get(tag, ()):
                 self._end(self._open[-1].tag)
         if tag not in _VOID and not attributes.endswith(("'/", '"/', " /")) and attributes != "/":
@@ -151,10 +152,14 @@ def _described(tag: str, attributes: str, parent: _Element, first: int) -> _Elem
     said = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     words = set()
     if said and tag not in ("html", "body"):
-        names = " ".join(said.get(name, "") for name in ("class", "role", "itemprop", *["id"] * (tag[0] != "h")))
+        # The id of a heading only repeats its text.
+        naming = ("class", "role", "itemprop") if re.fullmatch("h[1-6]", tag) else ("class", "role", "itemprop", "id")
+        names = " ".join(said.get(name, "") for name in naming)
         words = set(re.findall("[a-z]+", _DESCRIPTIVE.sub("", re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower())))
-    furniture = (words & _FURNITURE_WORDS | {tag} & _FURNITURE) - ({"header"} if parent.in_article else set())
-    is_article = tag in ("article", "main") or (tag in ("div", "section", "td") and bool(words & _ARTICLE_WORDS))
+    # An article's own header holds its headline.
+    in_article = parent.in_article or tag in ("article", "main") or bool(words & _ARTICLE_WORDS)
+    furniture = (words & _FURNITURE_WORDS | {tag} & _FURNITURE) - ({"header"} if in_article else set())
+    is_article = tag in ("article", "main") or (tag in ("div", "section", "td") and bool(words & _MAIN_WORDS))
     is_hidden = "hidden" in said or "display:none" in said.get("style", "").replace(" ", "")
     is_plain = tag in _INLINE or (tag in _PROSE and "class" not in said)
     return _Element(
@@ -163,7 +168,7 @@ def _described(tag: str, attributes: str, parent: _Element, first: int) -> _Elem
         style=parent.style if is_plain else hash((parent.style, tag, said.get("class"))),
         is_article=is_article and not furniture,
         is_furniture=bool(furniture),
-        in_article=parent.in_article or is_article,
+        in_article=in_article,
         in_link=parent.in_link or (tag == "a" and "href" in said),
         is_unseen=parent.is_unseen or tag in _UNSEEN or (is_hidden and tag not in ("html", "body")),
     )
@@ -223,17 +228,27 @@ def _outside_furniture(page: _Page) -> list[bool]:
 
 
 def _article(page: _Page, wanted: list[bool], headlines: list[int]) -> _Element | None:
-    """The marked element that holds the article: one with a headline or a good share of the text, if there is any."""
+    """The marked element that holds the article, if any.
+
+    That is the largest `article` with a headline or most of the text, else the innermost other element with both,
+    else the largest one with a third of the text.
+    """
     chars = [0, *accumulate(block.own_chars * keep for block, keep in zip(page.blocks, wanted))]
     titles = _counts_before(headlines, page)
 
-    def merit(element: _Element) -> tuple[bool, bool, int]:
-        size = chars[element.end] - chars[element.first]
-        is_titled = element.tag == "article" and titles[element.end] > titles[element.first]
-        return is_titled, element.tag == "article" and 2 * size > chars[-1], size * (is_titled or 3 * size > chars[-1])
+    def share(element: _Element) -> float:
+        return (chars[element.end] - chars[element.first]) / max(chars[-1], 1)
 
-    best = max((element for element in page.elements if element.is_article), key=merit, default=None)
-    return best if best and any(merit(best)) else None
+    def is_titled(element: _Element) -> bool:
+        return titles[element.end] > titles[element.first]
+
+    marked = sorted((element for element in page.elements if element.is_article), key=share, reverse=True)
+    choices = (
+        *(element for element in marked if element.tag == "article" and (is_titled(element) or share(element) > 1 / 2)),
+        *(element for element in reversed(marked) if is_titled(element) and share(element) > 1 / 2),
+        *(element for element in marked if share(element) > 1 / 3),
+    )
+    return choices[0] if choices else None
 
 
 def _counts_before(numbers: list[int], page: _Page) -> list[int]:

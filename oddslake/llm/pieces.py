@@ -175,6 +175,9 @@ class _Worker:
 
 
 def encode_documents(docs: DataFrame, codec: PieceCodec) -> DataFrame:
-    """For each row `doc_id`, `ids`, `n_tokens`, `parity` and `round_trip`. Repeated rows and null ids stay."""
+    """For each row `doc_id`, `ids`, `n_tokens`, `parity` and `round_trip`. Repeated rows and null ids stay.
+
+    Texts are encoded whole, and a task holds one at some tens of times its size.
+    """
     encoded = texts(docs).select("doc_id", codec.encode(F.col("text")).alias("encoded"))
     return encoded.selectExpr("doc_id", "bigint(size(encoded.ids)) AS n_tokens", "encoded.*")

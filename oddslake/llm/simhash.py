@@ -33,7 +33,8 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     """A text's 64-bit fingerprint: each bit is 1 if it is set in over half the XXH64 hashes of its shingles.
 
     Words are split at ASCII white space, with A to Z in lower case. Repeated shingles vote again. A text with fewer
-    words than a shingle is one shingle, and a null text or one without words has the fingerprint 0.
+    words than a shingle is one shingle, and a null text or one without words has the fingerprint 0. A task holds one
+    text at some tens of times its size.
     """
 
     @F.arrow_udf("long")
@@ -60,7 +61,8 @@ class HammingCode:
     """The code of covering radius 1 on the lowest 2 ** parity_bits - 1 bits of a long.
 
     The default has 67 million anchors and makes about 156 copies of a fingerprint for a distance of 2. With 4
-    parity bits these are 2,048 and 36, and with 6 they are 2 ** 57 and 652.
+    parity bits these are 2,048 and 36, and with 6 they are 2 ** 57 and 652. Each copy is compared with all that are
+    at home at its anchor, so use 6 from about a billion distinct fingerprints on, where the anchors fill up.
     """
 
     parity_bits: int = 5

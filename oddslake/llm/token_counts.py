@@ -23,7 +23,8 @@ _BAND = 1 << 16
 def length_histogram(docs: DataFrame, codec: PieceCodec) -> DataFrame:
     """The number of `documents` for each `n_tokens` that occurs.
 
-    Every row counts, repeated or not and whatever its id. A null or empty text has 0 tokens.
+    Every row counts, repeated or not and whatever its id. A null or empty text has 0 tokens. Texts are encoded whole,
+    and a task holds one at some tens of times its size.
     """
     lengths = docs.select(codec.count(whole_text()).alias("n_tokens"))
     return settle(summarize(lengths, ["n_tokens"], documents="count(*)"))

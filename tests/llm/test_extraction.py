@@ -31,7 +31,7 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
 
 
 LINES = {
-    "<P>a\n <B>b</b>c<BR>d &amp; &lt;e&gt;&nbsp; &#x1F600;&#233;<p>1 < 2": "a bc d & <e> 😀é|1 < 2",
+    "<P>a\n <B>b</b>c<BR>d &amp; &lt;e&gt;&nbsp; &#x1F600;&#233;<p>1 < 2": "a bc|d & <e> 😀é|1 < 2",
     "<title>t</title><style>p{}</style><script>'</p><p>x'</script><!-- <p>x --><p title='>x'>a</p>": "a",
     "<script src='x'/><svg><title>x</title></svg>a<button>x</button> b<p hidden>x</p><noscript><p>x</noscript>": "a b",
     "<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td class=ad>x<td>e</table>": "a|b|c|d|e",
@@ -43,6 +43,7 @@ LINES = {
     "<h1>title</h1><p>x</p><div class=entry-content><p>the story</p></div>": "title|the story",
     "<article><h1>t</h1><p>a</p></article><section id=comments><article>x x x x<p>x</article></section>": "t|a",
     "<div><a href=/>Home</a> | <a href=/b>About</a></div><div>see <a href=/>this</a> too</div>": "see this too",
+    "<div id=main><header>x</header><div class=post><header><h1>t</h1></header>story</div><p>x</div>": "t|story",
     "<p>a</p><a href='x": "a",
     f"&#{'0' * 5000}65;&#{'9' * 5000};": "A�",
     "<nav>x</nav>": "",
