@@ -27,7 +27,11 @@ def load_books(
     decoded = decode_frames(frames, BOOK_TYPES)
     if pages is not None:
         decoded = stack([decoded, decode_items(called_by(pages, "book_poll"), ["polled_book"])])
-    with admitted(store, decoded, current_watch_list(store)) as records:
+    with (
+        in_background(store.spark, lambda: hold_stored_books(store)) as (holding,),
+        admitted(store, decoded, current_watch_list(store)) as records,
+    ):
+        holding.result()
         return record_books(store, records, batch_no)
 
 
@@ -37,27 +41,28 @@ def record_books(store: Store, records: DataFrame, batch_no: int | None = None)
     The store holds those books in `current_books`, and notes in `dormant_books` the markets that have a history but
     no book there. The history is read on the first run, and after that only when a dormant market speaks again.
     """
+    hold_stored_books(store)
     arrived = of_type(records, *BOOK_TYPES, "polled_book")
     speaking = Among(arrived, "market_id")
-    if not store.exists("current_books"):
-        _hold_stored_books(store, arrived)
-    elif store.exists("dormant_books"):
+    if store.exists("dormant_books"):
         _wake_dormant_books(store, arrived, speaking)
     with advancing_books(store, "current_books", arrived, speaking, batch_no, "dormant_books") as (messages, seeds):
         return store.append("orderbook_snapshots", books.book_history(messages, seeds), times_of=messages)
 
 
-def _hold_stored_books(store: Store, arrived: DataFrame) -> None:
-    """Hold the last stored book of every watched market, having noted all others as dormant."""
-    history, watched = store.read("orderbook_snapshots"), _watched_ids(store, arrived)
+def hold_stored_books(store: Store) -> None:
+    """On a store's first run, hold the last stored book of every watched market and note all others as dormant.
+
+    This needs no input, so a job can have it done while its own is being decoded.
+    """
+    if store.exists("current_books"):
+        return
+    seeds = history = store.read("orderbook_snapshots")
     if store.exists("orderbook_snapshots"):
-        unwatched = history.select("market_id").distinct().join(watched, "market_id", "left_anti")
-        _, history = together(
-            store.spark,
-            lambda: store.append("dormant_books", unwatched),
-            lambda: books.last_stored_books(history, watched),
-        )
-    store.replace("current_books", history)
+        watched = store.read("markets").selectExpr("id AS market_id")
+        store.append("dormant_books", history.select("market_id").distinct().join(watched, "market_id", "left_anti"))
+        seeds = books.last_stored_books(history, watched)
+    store.replace("current_books", seeds)
 
 
 def _wake_dormant_books(store: Store, arrived: DataFrame, speaking: Among) -> None:
@@ -71,11 +76,6 @@ def _wake_dormant_books(store: Store, arrived: DataFrame, speaking: Among) -> No
         store.revise("current_books", books.last_stored_books(history, waking))
 
 
-def _watched_ids(store: Store, arrived: DataFrame) -> DataFrame:
-    """The ids in the market table, and those of admitted records, whose market may be on its way there."""
-    return store.read("markets").selectExpr("id AS market_id").union(arrived.select("market_id")).distinct()
-
-
 @contextmanager
 def advancing_books(
     store: Store, name: str, records: DataFrame, speaking: Among, batch_no: int | None, note_in: str | None = None
@@ -89,7 +89,9 @@ def advancing_books(
     arrived, held = of_type(records, *BOOK_TYPES, "polled_book"), store.read(name, speaking)
     seeds = held.join(records.select("market_id").distinct(), "market_id", "left_semi")
     messages = books.book_messages(_still_applicable(store, arrived, held, batch_no))
-    unwatched = store.read(name).select("market_id").join(_watched_ids(store, records), "market_id", "left_anti")
+    # A market that speaks is watched, even if it is only now being merged into the market table.
+    watched = store.read("markets").selectExpr("id AS market_id").union(seeds.select("market_id"))
+    unwatched = store.read(name).select("market_id").join(watched, "market_id", "left_anti")
     with in_background(store.spark, lambda: stage(books.held_books(messages, seeds)), unwatched.isEmpty) as prepared:
         yield messages, seeds
     closing, all_watched = (step.result() for step in prepared)

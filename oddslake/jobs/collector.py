@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddslake import __version__
-from oddslake.jobs.books import record_books
+from oddslake.jobs.books import hold_stored_books, record_books
 from oddslake.jobs.catalog import BatchCatalog
 from oddslake.jobs.logs import follow_subscriptions, save_progress
 from oddslake.jobs.settlements import record_settlements
@@ -51,8 +51,11 @@ def collect(
     as quality events.
     """
     pages = called_by(pages, *CALLERS, *(["book_poll"] if scope.polled_books else []))
-    (items, known, found), decoded = together(
-        store.spark, lambda: _discover(store, pages, scope), lambda: stage(decode_frames(frames))
+    (items, known, found), decoded, _ = together(
+        store.spark,
+        lambda: _discover(store, pages, scope),
+        lambda: stage(decode_frames(frames)),
+        lambda: hold_stored_books(store),
     )
     everything = stack([decoded, items])
     watch, kinds = together(

@@ -55,10 +55,9 @@ def compact(
 
 def _compact_table(store: Store, name: str, current_week: date | None, size: FileSize) -> list[tuple]:
     layout = store.layout(name)
-    own = [folder for folder in layout.folders if folder != ADOPTED]
-    if not own:
+    if not layout.own_folders:
         return []
-    stored = store.read_folders(name, own)
+    stored = store.read_folders(name, layout.own_folders)
     before = _weeks(stored)
 
     def is_open(week: date | None) -> bool:
@@ -110,7 +109,7 @@ def _into_files(name: str, rows: DataFrame, due: dict[date, int]) -> DataFrame:
 
 
 def _weeks(stored: DataFrame) -> dict[date, Row]:
-    """The `rows`, `files`, `bytes` and `folders` of each week. Of the files themselves only the footers are needed."""
+    """The `rows`, `files`, `bytes` and `folders` of each week. No column is read."""
     files = stored.groupBy(_week(stored).alias("week_start"), "file.file_path", "file.file_size").count()
     weeks = summarize(
         files,

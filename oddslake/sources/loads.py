@@ -26,6 +26,11 @@ class Layout(NamedTuple):
     last_load: int = 0
     replaced_at: int = 0
 
+    @property
+    def own_folders(self) -> list[str]:
+        """Those that lie in the store."""
+        return [folder for folder in self.folders if folder != ADOPTED]
+
 
 def place_of(folder: str) -> tuple[int, int]:
     """The last load that a folder can hold rows of, and which compaction of those loads it is, if any."""

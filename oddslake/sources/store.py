@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import math
 import threading
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import groupby
 
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
@@ -71,7 +71,7 @@ class Store:
 
     def exists(self, name: str) -> bool:
         """Whether a table has been written or adopted."""
-        return self.layout(name).folders != [ADOPTED] or self._can_adopt(name)
+        return self.layout(name) != Layout([ADOPTED]) or self._can_adopt(name)
 
     def is_laid_out(self, name: str) -> bool:
         """Whether none of a table's rows are still read from where they were adopted."""
@@ -90,16 +90,18 @@ class Store:
 
         With `keys`, other keys' rows are dropped as they are scanned, before any revisions are compared.
         """
-        archived = [keys.narrow(rows) if keys else rows for rows in self._archive_files(name)]
-        return stack([self._current(name, self.layout(name).folders, keys=keys), *archived])
+        # Both parts go by one reading of the manifest, or a week that is archived meanwhile could be missed.
+        folders, weeks = self.layout(name).folders, self._archived_weeks(name)
+        archived = [keys.narrow(rows) if keys else rows for rows in self._archive_files(name, weeks)]
+        return stack([self._current(name, folders, weeks, keys and keys.narrow), *archived])
 
     def read_live(self, name: str, layout: Layout | None = None) -> DataFrame:
         """The rows that are not in the archive, as they are now or were at a `layout`."""
-        return self._current(name, (layout or self.layout(name)).folders)
+        return self._current(name, (layout or self.layout(name)).folders, self._archived_weeks(name))
 
     def read_archived(self, name: str) -> DataFrame:
         """The rows that are in the archive."""
-        return stack(self._archive_files(name) or [self._empty(name)])
+        return stack(self._archive_files(name, self._archived_weeks(name)) or [self._empty(name)])
 
     def read_own(self, name: str) -> DataFrame:
         """The live rows that were written to this store, without those that it adopted."""
@@ -109,12 +111,12 @@ class Store:
         """The live rows of the loads after one, compacted or not. A reader that has seen none gets the whole table."""
         if last_load is None:
             return self.read(name)
-        own = (folder for folder in self.layout(name).folders if folder != ADOPTED)
-        return self._current(name, [folder for folder in own if place_of(folder)[0] > last_load], last_load)
+        later = [folder for folder in self.layout(name).own_folders if place_of(folder)[0] > last_load]
+        return self._current(name, later, self._archived_weeks(name), lambda rows: rows.where(f"load > {last_load}"))
 
     def read_folders(self, name: str, folders: list[str]) -> DataFrame:
         """The live rows in some of a table's folders, each with its `load` and `file`, outdated revisions included."""
-        scans = self._scans(name, folders, "_metadata AS file")
+        scans = self._scans(name, folders, self._archived_weeks(name), "_metadata AS file")
         return stack(scans or [self._empty(name).selectExpr("*", "0 AS load")])
 
     def read_around(self, name: str, rows: DataFrame, margin_us: int = 0) -> DataFrame:
@@ -206,22 +208,21 @@ class Store:
     def _was_written(self, name: str) -> bool:
         return self.layout(name).last_load > 0 or (name in self._bases and self._bases[name]._was_written(name))
 
-    def _current(self, name: str, folders: list[str], after: int | None = None, keys: Among | None = None) -> DataFrame:
-        """What readers see of some folders: live rows, and of a revised table the newest of each key."""
-        table, scans = TABLES[name], self._scans(name, folders)
+    def _current(self, name: str, folders: list[str], archived: list[Row], narrow: Callable | None = None) -> DataFrame:
+        """What readers see of some folders: their live rows, and of a revised table the newest of each key."""
+        table, scans = TABLES[name], self._scans(name, folders, archived)
         if not scans:
             return self._empty(name)
-        rows = stack(scans) if after is None else stack(scans).where(f"load > {after}")
-        rows = keys.narrow(rows) if keys else rows
+        rows = narrow(stack(scans)) if narrow else stack(scans)
         if table.revised and max(len(scans), len(set(folders) - {ADOPTED})) > 1:
             rows = newest_revisions(name, rows)
         rows = rows.where("withdrawn IS NOT TRUE") if table.revised else rows
         return rows.selectExpr(*table.types, *table.partitions)
 
-    def _scans(self, name: str, folders: list[str], *more: str) -> list[DataFrame]:
+    def _scans(self, name: str, folders: list[str], archived: list[Row], *more: str) -> list[DataFrame]:
         """The live rows of each kind of folder. `load` is in the name of a load, and in the files of a compaction."""
         table, root, scans = TABLES[name], f"{self.root}/{name}", []
-        archived, week = self._archived_weeks(name), ", week_start date" if table.weekly_by else ""
+        week = ", week_start date" if table.weekly_by else ""
 
         def scan(kind: str, more_types: str = "") -> DataFrame | None:
             paths = [f"{root}/{folder}" for folder in folders if folder.startswith(kind)]
@@ -259,8 +260,8 @@ class Store:
             self._manifest = files, manifest.collect()
         return [week for week in self._manifest[1] if week.table_name == name]
 
-    def _archive_files(self, name: str) -> list[DataFrame]:
-        paths = sorted((week.path.rsplit("/", 2)[0], week.path) for week in self._archived_weeks(name))
+    def _archive_files(self, name: str, archived: list[Row]) -> list[DataFrame]:
+        paths = sorted((week.path.rsplit("/", 2)[0], week.path) for week in archived)
         by_folder = groupby(paths, key=lambda path: path[0])
         return [read_exports(self.spark, name, folder, [path for _, path in group]) for folder, group in by_folder]
 
@@ -271,12 +272,12 @@ class Store:
             own = self.write_folder(name, folders[0], by_week(rows, name))
             if replaces:
                 self._loads[name].complete(folders[0], Layout(folders, load, replaced_at=load))
-            elif own.names() and (TABLES[name].weekly_by or not self._scans(name, folders)[0].isEmpty()):
+            elif own.names() and (TABLES[name].weekly_by or not self._scans(name, folders, [])[0].isEmpty()):
                 self._loads[name].complete(folders[0])
             else:
                 own.discard()
                 return self._empty(name)
-        return self._current(name, folders)
+        return self._current(name, folders, [])
 
 
 def _not_exported(rows: DataFrame, archived_weeks: list[Row], load: str) -> DataFrame:
