@@ -46,7 +46,7 @@ class Training:
     """How the model is fitted.
 
     At most `max_examples` distinct labelled texts are used, picked by their hash, and every term of them. The fit
-    holds a table of `slots` rows and about `block_terms` terms of examples at a time, however long the texts are.
+    holds a table of `slots` rows, and the examples from about `block_bytes` of text at a time.
 
     Only the penalties hold a term back: the two decays are on squares and count against the mean loss, and
     `weight_cost` is on a weight's size and counts against the summed loss. That makes one word that a few toxic
@@ -55,7 +55,7 @@ class Training:
 
     max_examples: int = 30_000
     slots: int = 1 << 20
-    block_terms: int = 1 << 22
+    block_bytes: int = 6 << 20
     rank: int = 8
     steps: int = 600
     learning_rate: float = 0.1
@@ -176,9 +176,9 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     chosen = settle(distinct.orderBy("text_hash").limit(training.max_examples))
     examples = hashed.join(F.broadcast(chosen), ["doc_id", "text_hash"])
     examples = settle(summarize(examples, ["doc_id", "toxic"], text="min(text)"))
-    count, toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
+    count, toxic, size = examples.selectExpr("count(*)", "count_if(toxic)", "sum(octet_length(text))").first()
     terms = _term_table(examples, count, toxic, training.slots)
-    batches = _batches(_sparse_rows(examples, terms), training)
+    batches = _batches(_sparse_rows(examples, terms, blocks=1 + (size or 0) // training.block_bytes), training)
     return ToxicityModel(terms, *_descend(batches, terms.owner >= 0, count, toxic, training))
 
 
@@ -202,30 +202,32 @@ def _term_table(examples: DataFrame, rows: int, toxic: int, slots: int) -> TermT
     return table
 
 
-def _sparse_rows(examples: DataFrame, terms: TermTable) -> DataFrame:
-    """Each example's `slots` and `values`."""
+def _sparse_rows(examples: DataFrame, terms: TermTable, blocks: int) -> DataFrame:
+    """Each example's `slots` and `values`, in one sorted file for each `block`."""
     shared = examples.sparkSession.sparkContext.broadcast((terms.owner, terms.telling))
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches):
             slots, values, offsets = TermTable(*shared.value).features(batch["text"])
             sparse = {"slots": cut_list(slots, offsets), "values": cut_list(values, offsets)}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"]} | sparse)
+            yield pa.record_batch({"block": batch["block"], "toxic": batch["toxic"]} | sparse)
 
-    return settle(examples.mapInArrow(features, "doc_id long, toxic boolean, slots array<int>, values array<float>"))
+    dealt = examples.withColumn("block", F.pmod(F.hash("doc_id"), blocks)).repartitionById(blocks, "block")
+    ordered = dealt.sortWithinPartitions("doc_id")
+    return settle(ordered.mapInArrow(features, "block int, toxic boolean, slots array<int>, values array<float>"))
 
 
 def _batches(sparse: DataFrame, training: Training) -> Iterator[tuple[float, pa.RecordBatch]]:
     """For each step, the share of the fit that is done and the step's examples. Every example comes at least once."""
-    count, terms = sparse.selectExpr("count(*)", "coalesce(sum(size(slots)), 0) + 1").first()
-    dealt = sparse.withColumn("block", F.pmod(F.xxhash64("doc_id"), ceil(terms / training.block_terms)))
-    sizes = sorted(dealt.groupBy("block").count().collect())
-    batch_rows = max(1, min(_BATCH_ROWS, _BATCH_TERMS * count // terms))
+    blocks = sorted(summarize(sparse, ["block"], size="count(*)", terms="sum(size(slots))").collect())
+    sizes, count = [block[:2] for block in blocks], sum(block.size for block in blocks)
+    batch_rows = max(1, min(_BATCH_ROWS, _BATCH_TERMS * count // (1 + sum(block.terms for block in blocks))))
     steps = [max(ceil(training.steps / _VISITS_PER_BLOCK * size / count), ceil(size / batch_rows)) for _, size in sizes]
 
     @lru_cache(maxsize=1)
     def fetched(block: int) -> pa.RecordBatch:
-        return dealt.where(F.col("block") == block).toArrow().sort_by("doc_id").combine_chunks().to_batches()[0]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_batches(sparse.where(F.col("block") == block).toArrow().to_batches())
 
     random, done = np.random.default_rng(0), 0
     for (block, size), own_steps in _VISITS_PER_BLOCK * list(zip(sizes, steps)):
@@ -276,7 +278,7 @@ def _descend(
         moved /= inertia + waited[:, None] * decays
         # Idle factors would decay into subnormal floats, on which arithmetic is many times slower.
         table[touched] = moved * (np.abs(moved) > 1e-9)
-    return float(bias), table[:, 0].copy(), table[:, 1:].copy()
+    return float(bias), table[:, 0].copy(), table[:, 1:].astype(np.float16)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:

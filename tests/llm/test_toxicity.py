@@ -87,7 +87,7 @@ def test_a_rude_word_in_only_three_examples_is_learnt(spark):
 def test_a_small_table_fitted_in_blocks_scores_as_the_sum_over_all_pairs_of_terms(spark):
     taught = [(n, prose(n, 60) + " snarfwit" * (n % 4 == 0)) for n in range(200)]
     marks = labels(spark, [(n, int(n % 4 == 0)) for n in range(200)])
-    model = fit(table(spark, taught), marks, Training(slots=1000, block_terms=6000))
+    model = fit(table(spark, taught), marks, Training(slots=1000, block_bytes=30_000))
     assert flagged(spark, model, prose(500, 30) + " snarfwit", prose(501, 30), prose(502, 9999)) == [True, False, False]
     model.factors[:] = np.random.default_rng(0).normal(0, 0.3, (1000, 8))
 
@@ -100,7 +100,7 @@ def test_a_small_table_fitted_in_blocks_scores_as_the_sum_over_all_pairs_of_term
         margin = model.bias + sum(model.weights[term % 1000] * value for term, value in values.items())
         length = max(sum(value**2 for value in values.values()), 1)
         for a, b in combinations(values, 2):
-            margin += model.factors[a % 1000] @ model.factors[b % 1000] * values[a] * values[b] / length
+            margin += model.factors[a % 1000].astype(float) @ model.factors[b % 1000] * values[a] * values[b] / length
         return 1 / (1 + math.exp(-margin))
 
     unseen = ["", "snarfwit", prose(7, 40), *(f"{prose(8, 9)}{' snarfwitless' * times}" for times in (7, 8, 300))]
