@@ -95,7 +95,10 @@ def planted_examples(docs: DataFrame, count: int = 6000, seed: int = 0) -> DataF
     own words around the values, and the look-alikes that are common in it.
     """
     passage = f"substr(text, 1 + int(pmod(xxhash64(doc_id, {seed}), greatest(length(text), 1))), {2 * _CONTEXT_CHARS})"
-    drawn = texts(docs).selectExpr(f"{passage} AS passage").selectExpr("*", f"xxhash64(passage, {seed}) AS draw")
+    # About twice as many as are needed are drawn first, so that the final choice among them is small.
+    one_in = max(docs.count() // (2 * count + 1), 1)
+    sampled = texts(docs).where(f"xxhash64({seed}, doc_id, octet_length(text)) % {one_in} = 0")
+    drawn = sampled.selectExpr(f"{passage} AS passage").selectExpr("*", f"xxhash64(passage, {seed}) AS draw")
     any_cue = "|".join(word for words in CUES.values() for word in words)
     neutral = drawn.orderBy("draw").limit(count).where(~F.col("passage").rlike(rf"(?iU)(?<!\p{{L}})(?:{any_cue})\b"))
     passages = neutral.distinct().selectExpr("*", "row_number() OVER (ORDER BY draw) AS n")
