@@ -24,7 +24,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # A number this long is no character, and Python refuses to read one of thousands of digits.
 _LONG_REFERENCE = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
 
-# HTML elements by what they do: have no content, run within a line, carry prose, or surround the main text.
+# HTML elements by what they do: have no content, run within a line, carry prose, show no text, or surround the article.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym audio b bdi bdo big button canvas cite code data del dfn em font i iframe img input ins kbd label "
@@ -35,7 +35,7 @@ _PROSE = frozenset(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header li ol p pre section table tbody td tfoot "
     "th thead tr ul".split()
 )
-_UNSEEN = frozenset("audio button canvas datalist iframe noscript object select svg template title video".split())
+_UNSEEN_END = re.compile("(?i)</(audio|button|canvas|datalist|iframe|noscript|object|select|svg|template|title|video)")
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 # The open elements that end where one of these starts, although they have no end tag.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -94,6 +94,8 @@ class _Page:
         self._open, self._open_tags = [_Element("")], Counter()
         self._pieces: list[str] = []
         self._own_chars = self._bond = 0
+        # An embedded object or control that is never closed must not hide the rest of the page.
+        last_end = {found[1].lower(): found.start() for found in _UNSEEN_END.finditer(html)}
         for token in _TOKEN.finditer(html):
             text, closes, tag, attributes = token.group("text", "closes", "tag", "attributes")
             if text:
@@ -101,7 +103,7 @@ class _Page:
             elif closes:
                 self._end(tag.lower())
             elif tag:
-                self._start(tag.lower(), attributes)
+                self._start(tag.lower(), attributes, last_end.get(tag.lower(), 0) > token.start())
         self._break()
         while len(self._open) > 1:
             self._pop()
@@ -117,15 +119,15 @@ class _Page:
             self._bond = len(self._open)
         self._pieces, self._own_chars = [], 0
 
-    def _start(self, tag: str, attributes: str) -> None:
-        if tag not in _INLINE and (tag == "body" or not self._open[-1].is_unseen):
+    def _start(self, tag: str, attributes: str, is_unseen: bool) -> None:
+        if tag not in _INLINE and (tag == "body" or self._open[-1].tag == "p" or not self._open[-1].is_unseen):
             self._break()
             if tag != "br":
                 self._end("p")
             while self._open[-1].tag in _ENDS.get(tag, ()):
                 self._end(self._open[-1].tag)
         if tag not in _VOID and not attributes.endswith(("'/", '"/', " /")) and attributes != "/":
-            self._open.append(_described(tag, attributes, self._open[-1], len(self.blocks)))
+            self._open.append(_described(tag, attributes, self._open[-1], len(self.blocks), is_unseen))
             self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -148,7 +150,7 @@ class _Page:
         return element
 
 
-def _described(tag: str, attributes: str, parent: _Element, first: int) -> _Element:
+def _described(tag: str, attributes: str, parent: _Element, first: int, is_unseen: bool) -> _Element:
     said = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     words = set()
     if said and tag not in ("html", "body"):
@@ -170,7 +172,7 @@ def _described(tag: str, attributes: str, parent: _Element, first: int) -> _Elem
         is_furniture=bool(furniture),
         in_article=in_article,
         in_link=parent.in_link or (tag == "a" and "href" in said),
-        is_unseen=parent.is_unseen or tag in _UNSEEN or (is_hidden and tag not in ("html", "body")),
+        is_unseen=is_unseen or parent.is_unseen or (is_hidden and tag not in ("html", "body")),
     )
 
 

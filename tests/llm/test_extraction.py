@@ -44,6 +44,7 @@ LINES = {
     "<article><h1>t</h1><p>a</p></article><section id=comments><article>x x x x<p>x</article></section>": "t|a",
     "<div><a href=/>Home</a> | <a href=/b>About</a></div><div>see <a href=/>this</a> too</div>": "see this too",
     "<div id=main><header>x</header><div class=post><header><h1>t</h1></header>story</div><p>x</div>": "t|story",
+    "<iframe src=x><p hidden>x<p>a<div><button>b</div>": "a|b",
     "<p>a</p><a href='x": "a",
     f"&#{'0' * 5000}65;&#{'9' * 5000};": "A�",
     "<nav>x</nav>": "",
