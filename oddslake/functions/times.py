@@ -7,7 +7,6 @@ from datetime import UTC, date, datetime, timedelta
 
 SECOND_US = 1_000_000
 MINUTE_US = 60 * SECOND_US
-HOUR_US = 60 * MINUTE_US
 
 
 def week_start(ts: str) -> str:
