@@ -38,6 +38,9 @@ class Collection:
 
     def advance(self, rounds: int) -> None:
         """Insert so many more columns, or all that are left."""
+        # Each round's arrays are a little larger than the last's, so the allocator would map fresh pages for all of
+        # them. Having once freed a block of their final size, it reuses its memory instead.
+        np.empty((4, len(self.text)), np.int64)
         ends = np.cumsum(self.lengths)
         for column in range(self.columns + 1, min(self.columns + rounds, self.lengths[0]) + 1):
             growing = np.count_nonzero(self.lengths >= column)

@@ -8,9 +8,9 @@ strings, in a way that keeps equal windows together:
    *fragment* is a run of windows with one anchor, and is less than two windows long.
 2. A fragment that is alone with its anchor has no repeat, unless it is *periodic*: it has the anchor twice. Equal
    fragments, known by a hash, are merged into one that is repeated throughout, so copies cost one document.
-3. The fragments that are left are packed by anchor into collections, whose transforms and common prefixes are
-   built one column per round. The rounds run in passes. Each pass streams the partial arrays from the files that
-   the last one wrote to shared storage, and writes the next ones.
+3. The fragments that are left are packed by anchor into collections, less the ends that a longer anchor shows to be
+   alone. Their transforms and common prefixes are built one column per round. The rounds run in passes. Each pass
+   streams the partial arrays from the files that the last one wrote to shared storage, and writes the next ones.
 4. A suffix that shares a whole window with a neighbour in the sorted order starts a repeat.
 
 An anchor with many different fragments, as in a passage that countless documents quote, is dealt into several parts
@@ -162,24 +162,24 @@ def _piece_bytes(min_bytes: int) -> int:
     return min(64, 1 << max(min_bytes.bit_length() - 2, 0))
 
 
-def _anchors(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each window, and the windows that begin with theirs.
+def _anchors(data: np.ndarray, min_bytes: int, piece: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each window, and the hash of each piece of so many bytes.
 
     Both the hashes and their sliding minimum are built by doubling their width.
     """
-    piece = _piece_bytes(min_bytes)
     width = min(piece, 8)
     values = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=(1,)).astype(np.uint64)
     values *= np.uint64(0x9E3779B97F4A7C15)
     while width < piece:
-        values = (values[:-width] ^ (values[:-width] >> 29)) * np.uint64(0xBF58476D1CE4E5B9) + values[width:]
-        width *= 2
+        step = min(width, piece - width)
+        values = (values[:-step] ^ (values[:-step] >> 29)) * np.uint64(0xBF58476D1CE4E5B9) + values[step:]
+        width += step
     pieces = values
     while width < min_bytes:
         step = min(width - piece + 1, min_bytes - width)
         values = np.minimum(values[:-step], values[step:])
         width += step
-    return values.view(np.int64), np.flatnonzero(values == pieces[: len(values)])
+    return values.view(np.int64), pieces.view(np.int64)
 
 
 def _digests(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -188,14 +188,15 @@ def _digests(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 
 
 def _find_fragments(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    most_windows = min_bytes - _piece_bytes(min_bytes) + 1
+    piece = _piece_bytes(min_bytes)
+    most_windows = min_bytes - piece + 1
     for batch in chunked(batches):
         data, offsets = flat_bytes(batch["text"])
         runs, leading = [], []
         for row, (begin, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
             for block in range(begin, end - min_bytes + 1, _ANCHOR_BLOCK):
-                anchors, led = _anchors(data[block : min(block + _ANCHOR_BLOCK + min_bytes - 1, end)], min_bytes)
-                leading.append(block + led)
+                anchors, pieces = _anchors(data[block:end][: _ANCHOR_BLOCK + min_bytes - 1], min_bytes, piece)
+                leading.append(block + np.flatnonzero(anchors == pieces[: len(anchors)]))
                 cuts = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, [len(anchors)]])
                 runs.append((np.full(len(cuts) - 1, row), block + cuts[:-1], cuts[1:] - cuts[:-1], anchors[cuts[:-1]]))
         if not runs:
@@ -271,9 +272,29 @@ def _pack_collections(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iter
     for parts in whole_groups(batches, "part", _COLLECTION_STRINGS):
         # No two fragments are equal, but a witness may have come with several of the parts.
         group = parts.take(np.unique(parts["text"].dictionary_encode().indices, return_index=True)[1])
-        strings = group.take(np.argsort(-np.diff(flat_bytes(group["text"])[1]), kind="stable"))
-        data, offsets = flat_bytes(strings["text"])
-        yield Collection.begin(data, np.diff(offsets), min_bytes), strings["key"], strings["start"].to_numpy()
+        data, offsets = flat_bytes(group["text"])
+        rows, starts, lengths = _contested_stretches(data, offsets, min_bytes)
+        if len(rows):
+            text = data[np.repeat(starts, lengths) + ranks_within(lengths)]
+            in_document = group["start"].to_numpy()[rows] + (starts - offsets[rows]).astype(np.int32)
+            yield Collection.begin(text, lengths, min_bytes), group["key"].take(rows), in_document
+
+
+def _contested_stretches(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """Anchor fragments again by much longer pieces, and cut off the windows that are then alone with their anchor.
+
+    Gives the number, start and length of what is left of each fragment, the longest first.
+    """
+    anchors, pieces = _anchors(data, min_bytes, min_bytes - min_bytes // 6)
+    counts = np.diff(offsets) - min_bytes + 1
+    rows = np.repeat(np.arange(len(counts)), counts)
+    starts, pieces = offsets[rows] + ranks_within(counts), np.sort(pieces)
+    contested = np.searchsorted(pieces, anchors[starts], "right") - np.searchsorted(pieces, anchors[starts]) > 1
+    starts = starts[contested]
+    rows, first, counts = np.unique(rows[contested], return_index=True, return_counts=True)
+    lengths = starts[first + counts - 1] - starts[first] + min_bytes
+    order = np.argsort(-lengths, kind="stable")
+    return rows[order], starts[first][order], lengths[order]
 
 
 def _write_collection(collection: Collection, keys: pa.Array, starts: np.ndarray) -> pa.RecordBatch:
