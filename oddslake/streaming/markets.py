@@ -27,8 +27,9 @@ def market_status(store: Store, frames: Landed) -> DataStreamWriter:
 
     def handle(changed: DataFrame, _: int) -> None:
         known = ("status", "result", "close_time")
-        stored = store.read("markets").selectExpr("ticker", f"struct({', '.join(known)}) AS stored")
-        current = stage(changed).join(stored, "ticker").selectExpr(
+        changed = stage(changed)
+        stored = store.read("markets", Among(changed, "ticker"))
+        current = changed.join(stored.selectExpr("ticker", f"({', '.join(known)}) AS stored"), "ticker").selectExpr(
             "ticker", *(f"coalesce({name}, stored.{name}) AS {name}" for name in known), "messages", "updated_ts"
         )
         store.revise("market_states", current)
