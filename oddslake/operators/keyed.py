@@ -12,11 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddslake.session import input_bytes
 from oddslake.sources.tables import POSITION
 
 # Up to so many keys are spelt out in a filter, and up to so many are broadcast, at eight bytes each.
 _MAX_LISTED_KEYS = 256
 _MAX_BROADCAST_KEYS = 1 << 18
+# A staged table of a few rows is mostly footer, so sizes below this say nothing.
+_MIN_BATCH_BYTES = 128 << 10
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
@@ -44,8 +48,9 @@ def look_up(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: s
 class Among:
     """The keys that some rows have, for dropping the other keys' rows from a table before anything is shuffled.
 
-    It only saves work and never decides a result. A key with the same hash gets through too, and if there are too
-    many keys to broadcast then everything does. The keys are fetched once, when they are first needed.
+    It only saves work and never decides a result. A key with the same hash gets through too. Everything does if there
+    are too many keys to broadcast, or if the table is smaller than the staged batch that the rows come from. The keys
+    are fetched once, when they are first needed.
     """
 
     def __init__(self, rows: DataFrame, *keys: str) -> None:
@@ -59,6 +64,8 @@ class Among:
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """At least those rows of a table, which has the same key columns, whose key is one of these."""
+        if max(sum(input_bytes(table)), _MIN_BATCH_BYTES) < input_bytes(self._rows)[0] < _UNKNOWN_BYTES:
+            return table
         codes = self._codes["_code"]
         if len(codes) > _MAX_BROADCAST_KEYS or codes.null_count:
             return table

@@ -66,6 +66,12 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> list[int]:
+    """The size of each input that rows are computed from, leftmost first. No job is run to find them."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size())]
+
+
 def is_broadcast(staged: DataFrame) -> bool:
     """Whether a staged table is small enough for Spark to broadcast it, so that joining it shuffles nothing."""
     return _estimated_bytes(staged) <= staged.sparkSession._jconf.autoBroadcastJoinThreshold()
