@@ -15,8 +15,20 @@ def as_doubles(vector: str = "embedding") -> Column:
 
 def is_complete(vector: str = "embedding") -> Column:
     """Whether the named vector is there and all its entries are finite numbers. Never null."""
-    # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.forall(as_doubles(vector), lambda entry: F.abs(entry) < float("inf")).eqNullSafe(True)
+    # Unlike a lambda, these are compiled. A search that meets a null entry gives null, and NaN ranks above infinity.
+    entries, infinity = as_doubles(vector), float("inf")
+    is_bounded = F.coalesce(F.array_max(entries), F.lit(0)) < infinity
+    return (~F.array_contains(entries, -infinity) & is_bounded).eqNullSafe(True)
+
+
+def only_complete(vectors: pa.Array) -> pa.Array:
+    """The vectors that `is_complete` accepts. Filtering in a task spares Spark from computing a costly column twice."""
+    vectors = vectors.drop_null()
+    broken = np.flatnonzero(~np.isfinite(vectors.flatten().to_numpy(zero_copy_only=False)))
+    if not len(broken):
+        return vectors
+    owners = np.searchsorted(np.cumsum(vectors.value_lengths().to_numpy()), broken, side="right")
+    return vectors.take(np.delete(np.arange(len(vectors)), owners))
 
 
 def as_matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:

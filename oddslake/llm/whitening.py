@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from oddslake.llm.batches import cut_list
 from oddslake.llm.corpus import settle
 from oddslake.llm.lanczos import leading_singular_vectors
-from oddslake.llm.vectors import as_doubles, as_matrix, is_complete
+from oddslake.llm.vectors import as_doubles, as_matrix, is_complete, only_complete
 
 # A pass has at most so many tasks for each core, which bounds what the driver receives, and at least so many bytes
 # for each task, since the tasks are started again at every step.
 _TASKS_PER_CORE = 4
 _MIN_TASK_BYTES = 16 << 20
-_BLOCKS = "rows int, width int, entry_bytes int, entries binary"
+_TILE_ENTRIES = 1 << 16
+_BLOCKS = "rows int, width int, entry_type string, origin binary, entries binary"
 
 
 @dataclass(frozen=True)
@@ -75,24 +76,23 @@ def fit(embeddings: DataFrame, components: int = 32, tolerance: float | None = N
     """
     if components < 1:
         raise ValueError("At least one component is needed.")
-    blocks = settle(_as_blocks(embeddings, "embedding"))
-    totals = blocks.selectExpr("sum(rows)", "max(width)", "sum(bigint(rows) * width * entry_bytes)").first()
+    blocks = settle(_as_blocks(embeddings, "embedding").withColumn("bytes", F.length("entries")), compression="none")
+    totals = blocks.selectExpr("sum(rows)", "max(width)", "sum(bytes)").first()
     count, width, size = (total or 0 for total in totals)
-    blocks = blocks.coalesce(1 + size // _MIN_TASK_BYTES)
+    blocks = blocks.drop("bytes").coalesce(1 + size // _MIN_TASK_BYTES)
 
-    sums = _summed(blocks, width, lambda rows: rows.sum(axis=0))
+    sums = _summed(blocks, np.zeros(width), lambda rows: rows.sum(axis=0))
     mean = sums / count
-    moments = _summed(blocks, width, lambda rows: np.append((rows - mean).sum(axis=0), np.square(rows - mean).sum()))
+    moments = _summed(blocks, mean, lambda centred: np.append(centred.sum(axis=0), np.square(centred).sum()))
     remainder = moments[:-1] / count
     squares = max(moments[-1] - count * remainder @ remainder, 0.0)
 
     def products(recipe: np.ndarray) -> tuple[float, np.ndarray]:
-        def there_and_back(rows: np.ndarray) -> np.ndarray:
-            centred = rows - mean
+        def there_and_back(centred: np.ndarray) -> np.ndarray:
             left = centred @ recipe - remainder @ recipe
             return np.append(left @ centred - left.sum() * remainder, left @ left)
 
-        total = _summed(blocks, width, there_and_back)
+        total = _summed(blocks, mean, there_and_back)
         return np.sqrt(total[-1]), total[:-1]
 
     values, axes = leading_singular_vectors(products, width, np.sqrt(squares), components, tolerance)
@@ -120,7 +120,7 @@ def identity_error(whitened: DataFrame, whitening: Whitening) -> float:
         extended = np.column_stack([rows, np.ones(len(rows))])
         return (extended.T @ extended).ravel()
 
-    sums = _summed(_as_blocks(whitened, "whitened"), width, moments).reshape(width + 1, width + 1)
+    sums = _summed(_as_blocks(whitened, "whitened"), np.zeros(width), moments).reshape(width + 1, width + 1)
     if not sums[-1, -1]:
         return 0.0
     means = sums / sums[-1, -1]
@@ -129,32 +129,52 @@ def identity_error(whitened: DataFrame, whitening: Whitening) -> float:
 
 
 def _as_blocks(rows: DataFrame, vector: str) -> DataFrame:
-    """The complete vectors as one matrix for each batch, in single precision where that loses nothing."""
+    """The complete vectors as one matrix for each batch, whose `entries` are counted from its `origin`."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = as_matrix(batch[0])
-            with np.errstate(over="ignore"):
-                narrow = matrix.astype(np.float32)
-            entries = narrow if np.array_equal(narrow, matrix) else matrix
-            shape = np.int32([[*entries.shape, entries.itemsize]]).T
-            yield pa.record_batch([*shape, [entries.tobytes()]], ["rows", "width", "entry_bytes", "entries"])
+        for vectors in filter(len, (only_complete(batch[0]) for batch in batches)):
+            origin, entries = _narrowed(as_matrix(vectors))
+            values = *np.int32([entries.shape]).T, [entries.dtype.str], [origin.tobytes()], [entries.tobytes()]
+            yield pa.record_batch(list(values), ["rows", "width", "entry_type", "origin", "entries"])
 
-    return rows.where(is_complete(vector)).select(as_doubles(vector)).mapInArrow(pack, _BLOCKS)
+    return rows.select(as_doubles(vector)).mapInArrow(pack, _BLOCKS)
 
 
-def _summed(blocks: DataFrame, width: int, of_rows: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum over all blocks of a vector that is worked out from a block's rows."""
-    nothing = of_rows(np.zeros((0, width)))
+def _narrowed(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An origin, and the rows less that origin in the narrowest type that loses nothing.
+
+    Every pass reads all blocks, so quantized vectors, which fit a byte or two, are fitted that much faster.
+    """
+    lowest, zero = matrix.min(axis=0), np.zeros(matrix.shape[1])
+    with np.errstate(over="ignore", invalid="ignore"):
+        for origin, entry_type in ((lowest, np.uint8), (lowest, np.uint16), (zero, np.float32)):
+            entries = (matrix - origin).astype(entry_type)
+            if np.array_equal(entries, matrix - origin) and np.array_equal(entries + origin, matrix):
+                return origin, entries
+    return zero, matrix
+
+
+def _centred_tiles(batches: Iterable[pa.RecordBatch], centre: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows of some blocks less a centre, so few at a time that they stay in the processor's cache."""
+    tile = np.empty((1 + _TILE_ENTRIES // max(len(centre), 1), len(centre)))
+    for batch in batches:
+        for count, width, entry_type, origin, entries in zip(*batch.columns):
+            own = width.as_py()
+            block = np.frombuffer(entries.as_buffer(), entry_type.as_py()).reshape(count.as_py(), own)
+            shift = np.pad(np.frombuffer(origin.as_buffer()), (0, len(centre) - own)) - centre
+            for start in range(0, len(block), len(tile)):
+                rows = tile[: len(block) - start]
+                rows[:, :own], rows[:, own:] = block[start : start + len(tile)], 0
+                rows += shift
+                yield rows
+
+
+def _summed(blocks: DataFrame, centre: np.ndarray, of_rows: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all blocks of a vector that is worked out from rows less a `centre`."""
+    nothing = of_rows(np.zeros((0, len(centre))))
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = nothing
-        for batch in batches:
-            for count, own_width, entry_bytes, entries in zip(*batch.columns):
-                shape = count.as_py(), own_width.as_py()
-                rows = np.zeros((shape[0], width))
-                rows[:, : shape[1]] = np.frombuffer(entries.as_buffer(), f"f{entry_bytes}").reshape(shape)
-                total = total + of_rows(rows)
+        total = sum(map(of_rows, _centred_tiles(batches, centre)), nothing)
         yield pa.record_batch({"total": [total.tobytes()]})
 
     tasks = blocks.coalesce(_TASKS_PER_CORE * blocks.sparkSession.sparkContext.defaultParallelism)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
 
 from oddslake.llm.lanczos import leading_singular_vectors
-from oddslake.llm.whitening import fit, identity_error, whiten
+from oddslake.llm.vectors import is_complete, only_complete
+from oddslake.llm.whitening import _narrowed, fit, identity_error, whiten
 from tests.llm.made_up import embeddings
 from tests.support.results import rows
 
@@ -92,3 +94,32 @@ def test_directions_without_variance_give_no_component(spark, listed, expected):
     result = whiten(given, fitted)
     assert [list(whitened) for (whitened,) in rows(result, "whitened")] == [pytest.approx(row) for row in expected]
     assert identity_error(result, fitted) < 1e-12
+
+
+def test_spark_and_the_tasks_agree_on_which_vectors_are_complete(spark):
+    entries = [None, math.nan, math.inf, -math.inf, 0.0, -1e308]
+    vectors = [None, *(list(vector) for size in range(4) for vector in product(entries, repeat=size))]
+    expected = [vector for vector in vectors[1:] if all(x is not None and math.isfinite(x) for x in vector)]
+    given = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors)]).orderBy("vec_id")
+    assert [row.embedding for row in given.where(is_complete()).collect()] == expected
+    assert only_complete(given.toArrow()["embedding"].combine_chunks()).to_pylist() == expected
+
+
+@pytest.mark.parametrize(
+    ("column", "entry_bytes"),
+    [([1e12, 1e12 + 255], 1), ([-200, 56], 2), ([0.5, 2], 4), ([0.1, 0.7], 8), ([-1e308, 1e308], 8), ([-1, 1e-30], 8)],
+)
+def test_blocks_are_narrowed_without_loss(column, entry_bytes):
+    matrix = np.array([column], float).T
+    origin, entries = _narrowed(matrix)
+    assert entries.itemsize == entry_bytes and np.array_equal(entries + origin, matrix)
+
+
+def test_blocks_of_different_types_and_widths_give_one_fit(spark):
+    random = np.random.default_rng(3)
+    parts = [random.integers(-9, 9, (2000, 40)), random.integers(0, 999, (50, 7)), random.standard_normal((50, 40))]
+    tables = [embeddings(spark, [(0, vector, 0) for vector in part.astype(float).tolist()]) for part in parts]
+    first, second, third = (table.coalesce(1) for table in tables)
+    fitted = fit(first.union(second).union(third), components=2, tolerance=1e-13)
+    matrix = np.vstack([np.pad(part, ((0, 0), (0, 40 - part.shape[1]))) for part in parts])
+    assert fitted.deviations**2 == pytest.approx(np.linalg.eigvalsh(np.cov(matrix.T, bias=True))[:-3:-1], rel=1e-11)
