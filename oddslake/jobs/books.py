@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddslake.jobs.archive import with_place
-from oddslake.jobs.intake import admitted, current_watch_list, set_aside
+from oddslake.jobs.intake import admitted_if_watched, set_aside
 from oddslake.operators import books, stored_books
 from oddslake.operators.keyed import Among, stack
 from oddslake.session import in_background
 from oddslake.sources.frames import BOOK_TYPES, decode_frames
+from oddslake.sources.loads import Layout
 from oddslake.sources.pages import called_by, decode_items
 from oddslake.sources.records import of_type
 from oddslake.sources.scratch import stage
 from oddslake.sources.store import Store
 
+# How a store's market table lay when this process last compared each table of held books with it.
+_compared_at: WeakKeyDictionary[Store, dict[str, Layout]] = WeakKeyDictionary()
+
 
 def load_books(
     store: Store, frames: DataFrame, pages: DataFrame | None = None, batch_no: int | None = None
@@ -29,7 +34,7 @@ def load_books(
         decoded = stack([decoded, decode_items(called_by(pages, "book_poll"), ["polled_book"])])
     with (
         in_background(store.spark, lambda: hold_stored_books(store)) as (holding,),
-        admitted(store, decoded, current_watch_list(store)) as records,
+        admitted_if_watched(store, decoded) as records,
     ):
         holding.result()
         return record_books(store, records, batch_no)
@@ -84,20 +89,34 @@ def advancing_books(
 
     If the block succeeds, the table `name` then holds those markets' new books, so that the messages are not
     applied again. It lets go of the books of markets that are no longer watched, after listing those markets in the
-    table `note_in`. No other book is shuffled or rewritten.
+    table `note_in`. It looks for those in a process's first batch, and after that only when the market table may have
+    lost rows. No other book is shuffled or rewritten.
     """
     arrived, held = of_type(records, *BOOK_TYPES, "polled_book"), store.read(name, speaking)
     seeds = held.join(records.select("market_id").distinct(), "market_id", "left_semi")
     messages = books.book_messages(_still_applicable(store, arrived, held, batch_no))
+    compared_at, layout = _compared_at.setdefault(store, {}), store.layout("markets")
+    with in_background(
+        store.spark,
+        lambda: stage(books.held_books(messages, seeds)),
+        lambda: _unwatched(store, name, seeds, compared_at.get(name)),
+    ) as prepared:
+        yield messages, seeds
+    closing, unwatched = (step.result() for step in prepared)
+    if note_in and unwatched is not None:
+        store.append(note_in, unwatched)
+    store.revise(name, closing.withColumn("batch_no", F.lit(batch_no)), replacing=unwatched)
+    compared_at[name] = layout
+
+
+def _unwatched(store: Store, name: str, seeds: DataFrame, compared_at: Layout | None) -> DataFrame | None:
+    """The markets that have a held book but have left the watch list, if there are any."""
+    if compared_at and not store.may_have_lost_rows("markets", compared_at):
+        return None
     # A market that speaks is watched, even if it is only now being merged into the market table.
     watched = store.read("markets").selectExpr("id AS market_id").union(seeds.select("market_id"))
     unwatched = store.read(name).select("market_id").join(watched, "market_id", "left_anti")
-    with in_background(store.spark, lambda: stage(books.held_books(messages, seeds)), unwatched.isEmpty) as prepared:
-        yield messages, seeds
-    closing, all_watched = (step.result() for step in prepared)
-    if note_in and not all_watched:
-        store.append(note_in, unwatched)
-    store.revise(name, closing.withColumn("batch_no", F.lit(batch_no)), replacing=None if all_watched else unwatched)
+    return None if unwatched.isEmpty() else unwatched
 
 
 def _still_applicable(store: Store, arrived: DataFrame, held: DataFrame, batch_no: int | None) -> DataFrame:

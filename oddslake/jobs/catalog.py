@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from oddslake.functions.ids import market_id
-from oddslake.jobs.intake import admitted, current_watch_list, set_aside
+from oddslake.jobs.intake import admitted, admitted_if_watched, set_aside
 from oddslake.operators import catalog
 from oddslake.operators.catalog import DEFAULT_TAGS, Scope
 from oddslake.operators.keyed import Among, stack, with_actions
@@ -120,8 +120,7 @@ def upsert_markets(store: Store, pages: DataFrame) -> DataFrame:
 
 def poll_metadata(store: Store, pages: DataFrame) -> DataFrame:
     """Log every poll of a watched market and refresh the market table. Returns the updates appended."""
-    watch = current_watch_list(store)
-    with admitted(store, decode_items(called_by(pages, "metadata"), ["market"]), watch) as polls:
+    with admitted_if_watched(store, decode_items(called_by(pages, "metadata"), ["market"])) as polls:
         known = BatchCatalog(store, polls)
         added, _ = together(
             store.spark,

@@ -3,20 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 
 from oddslake.operators.catalog import watch_list, with_market
+from oddslake.operators.keyed import Among, is_smaller
 from oddslake.session import in_background
 from oddslake.sources.records import rejected, valid
 from oddslake.sources.scratch import stage
 from oddslake.sources.store import Store
 
+_DRIFT_COLUMNS = ("unlisted", "envelope_unlisted")
 
-def current_watch_list(store: Store) -> DataFrame:
-    """The store's markets as a watch list."""
-    return watch_list(store.read("markets"), store.read("discoveries") if store.exists("discoveries") else None)
+
+def current_watch_list(store: Store, tickers: Among | None = None) -> DataFrame:
+    """The store's markets as a watch list, or at least those among some `tickers`."""
+    discoveries = store.read("discoveries", tickers) if store.exists("discoveries") else None
+    return watch_list(store.read("markets", tickers), discoveries)
+
+
+def admitted_if_watched(store: Store, decoded: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Like `admitted` with the store's watch list, but what is shuffled follows the batch and not the catalog.
+
+    A batch that is smaller than the market table is staged first, so that only the tickers it names are resolved.
+    """
+    if is_smaller(store.read("markets"), decoded):
+        return admitted(store, decoded, current_watch_list(store))
+    staged = stage(decoded.drop(*_DRIFT_COLUMNS))
+    return admitted(store, staged, current_watch_list(store, Among(staged, "ticker")))
 
 
 @contextmanager
@@ -25,7 +40,7 @@ def admitted(store: Store, decoded: DataFrame, watch: DataFrame | None = None) -
 
     With a watch list, only the records of watched markets are yielded, each with its `market_id`.
     """
-    decoded = decoded.drop("unlisted", "envelope_unlisted")
+    decoded = decoded.drop(*_DRIFT_COLUMNS)
     staged = stage(decoded if watch is None else with_market(decoded, watch))
     with in_background(store.spark, lambda: store.append("quarantine", rejected(staged))):
         yield valid(staged) if watch is None else staged.where("market_id IS NOT NULL")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from oddslake.jobs.intake import admitted, current_watch_list
+from oddslake.jobs.intake import admitted_if_watched
 from oddslake.operators import settlements
 from oddslake.operators.keyed import Among, stack
 from oddslake.sources.frames import LIFECYCLE, decode_frames
@@ -26,5 +26,5 @@ def capture_settlements(store: Store, frames: DataFrame, pages: DataFrame | None
     if pages is not None:
         decoded = stack([decoded, decode_items(called_by(pages, "sweep"), ["market"])])
         sources.append(settlements.from_sweep)
-    with admitted(store, decoded, current_watch_list(store)) as records:
+    with admitted_if_watched(store, decoded) as records:
         return record_settlements(store, *(outcomes(records) for outcomes in sources))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from oddslake.jobs.intake import admitted, current_watch_list
+from oddslake.jobs.intake import admitted_if_watched
 from oddslake.jobs.logs import save_progress
 from oddslake.operators import trades
 from oddslake.operators.keyed import Among, look_up, stack, summarize
@@ -25,14 +25,14 @@ def ingest_trades(store: Store, frames: DataFrame, pages: DataFrame | None = Non
     decoded = decode_frames(frames, [TRADE])
     if pages is not None:
         decoded = stack([decoded, decode_items(called_by(pages, "trade_poll"), ["polled_trade"])])
-    with admitted(store, decoded, current_watch_list(store)) as records:
+    with admitted_if_watched(store, decoded) as records:
         return record_trades(store, records)
 
 
 def poll_trades(store: Store, pages: DataFrame) -> DataFrame:
     """Load polled trades from each market's high-water mark on, move the marks, and report per ticker."""
     decoded = decode_items(called_by(pages, "trade_poll"), ["polled_trade"])
-    with admitted(store, decoded, current_watch_list(store)) as records:
+    with admitted_if_watched(store, decoded) as records:
         marks = _starting_marks(store, records)
         marked = stage(trades.apply_marks(trades.normalize_trades(records), marks))
         kept, totals = marked.where("keeps"), trades.poll_totals(marked)

@@ -45,6 +45,11 @@ def look_up(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: s
     return rows.join(table.selectExpr(*others, f"inline(array(struct({', '.join(keys)})))"), keys, how)
 
 
+def is_smaller(table: DataFrame, batch: DataFrame) -> bool:
+    """Whether a table is known to be smaller than a batch's first input, so that reading all of it adds little."""
+    return max(sum(input_bytes(table)), _MIN_BATCH_BYTES) < input_bytes(batch)[0] < _UNKNOWN_BYTES
+
+
 class Among:
     """The keys that some rows have, for dropping the other keys' rows from a table before anything is shuffled.
 
@@ -64,7 +69,7 @@ class Among:
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """At least those rows of a table, which has the same key columns, whose key is one of these."""
-        if max(sum(input_bytes(table)), _MIN_BATCH_BYTES) < input_bytes(self._rows)[0] < _UNKNOWN_BYTES:
+        if is_smaller(table, self._rows):
             return table
         codes = self._codes["_code"]
         if len(codes) > _MAX_BROADCAST_KEYS or codes.null_count:

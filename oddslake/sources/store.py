@@ -119,6 +119,13 @@ class Store:
         scans = self._scans(name, folders, self._archived_weeks(name), "_metadata AS file")
         return stack(scans or [self._empty(name).selectExpr("*", "0 AS load")])
 
+    def may_have_lost_rows(self, name: str, since: Layout) -> bool:
+        """Whether a revised table was replaced, compacted or had a key withdrawn. Only the later loads are read."""
+        folders, known = self.layout(name).folders, len(since.folders)
+        if folders[:known] != since.folders:
+            return True
+        return len(folders) > known and not self.read_folders(name, folders[known:]).where("withdrawn").isEmpty()
+
     def read_around(self, name: str, rows: DataFrame, margin_us: int = 0) -> DataFrame:
         """At least those rows of a weekly table whose time is within a margin of that of any of `rows`.
 

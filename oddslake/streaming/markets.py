@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from oddslake.functions.times import MINUTE_US
 from oddslake.jobs.books import advancing_books
-from oddslake.jobs.intake import admitted, current_watch_list
+from oddslake.jobs.intake import admitted_if_watched
 from oddslake.operators import books, feed, trade_history, trades
 from oddslake.operators.keyed import Among, look_up
 from oddslake.sources.frames import BOOK_TYPES, LIFECYCLE, TRADE, decode_frames
@@ -46,7 +46,7 @@ def trade_candles(store: Store, frames: Landed) -> DataStreamWriter:
     """
 
     def handle(batch: DataFrame, _: int) -> None:
-        with admitted(store, decode_frames(batch, [TRADE]), current_watch_list(store)) as records:
+        with admitted_if_watched(store, decode_frames(batch, [TRADE])) as records:
             arrived = trades.normalize_trades(records)
             store.append("candle_trades", trades.distinct_trades(arrived), times_of=arrived)
             minute = "date_trunc('minute', event_ts) AS minute"
@@ -61,7 +61,7 @@ def trade_quotes(store: Store, frames: Landed) -> DataStreamWriter:
     """Append each trade to `quoted_trades` with the best quotes of the book that stood when it arrived."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        with admitted(store, decode_frames(batch, [*BOOK_TYPES, TRADE]), current_watch_list(store)) as records:
+        with admitted_if_watched(store, decode_frames(batch, [*BOOK_TYPES, TRADE])) as records:
             arrived = trades.normalize_trades(records).select(
                 "market_id", *POSITION, *trades.TRADE_KEY, "ticker", "yes_price"
             )

@@ -8,12 +8,14 @@ from pathlib import Path
 
 import pytest
 
+from oddslake.jobs import intake
 from oddslake.jobs.archive import write_weeks
 from oddslake.jobs.books import load_books
 from oddslake.jobs.collector import collect
-from oddslake.jobs.compaction import lay_out
+from oddslake.jobs.compaction import compact, lay_out
 from oddslake.jobs.monitor import run_checks
-from oddslake.jobs.trades import poll_trades
+from oddslake.jobs.settlements import capture_settlements
+from oddslake.jobs.trades import ingest_trades, poll_trades
 from oddslake.operators.catalog import Scope
 from oddslake.operators.health import Cycle
 from oddslake.plans import named_queries
@@ -138,6 +140,38 @@ def test_a_one_market_batch_shuffles_no_other_key_of_any_revised_table(make_stor
     assert rows(store.read("subscriptions").where("gaps > 0"), "run_id", "frames") == [(7, 2)]
 
 
+@pytest.mark.parametrize("job", [load_books, ingest_trades, capture_settlements])
+def test_a_one_market_batch_resolves_no_other_market_of_the_watch_list(make_store, make_table, monkeypatch, job):
+    frames = delta("0.5", "1", ticker="M7"), trade("t", 0, ticker="M7"), lifecycle("settled", "M7", result="yes")
+    store = make_store(markets=[market(n, f"M{n}") for n in range(300)], **traffic(*frames, trade("u", 0, ticker="X")))
+    store.revise("markets", make_table("markets", [market(8, "M8")]))
+    staged, stage = [], intake.stage
+    monkeypatch.setattr(intake, "stage", lambda records: staged.append(records) or stage(records))
+    assert rows(job(store, store.read("feed_frames")), "market_id") == [(7,)]
+    assert 0 < sum(shuffled_rows(records, "ticker") for records in staged) < 10
+
+
+def test_all_held_books_are_read_only_after_a_market_may_have_left(make_store, make_table, monkeypatch):
+    opening = (delta("0.5", "1", ticker=ticker) for ticker in "MNO")
+    listed = [market(number, ticker) for number, ticker in enumerate("MNO", 1)]
+    store = make_store(markets=listed, **traffic(*opening, *(delta("0.4", qty) for qty in "123")))
+    load_books(store, store.read("feed_frames").where("arrival_no <= 3"))
+    reads, read = [], store.read
+    monkeypatch.setattr(store, "read", lambda name, keys=None: reads.append((name, keys)) or read(name, keys))
+
+    def held_after(arrival_no):
+        load_books(store, read("feed_frames").where(f"arrival_no = {arrival_no}"))
+        return sorted(market_id for (market_id,) in rows(read("current_books"), "market_id"))
+
+    store.revise("markets", make_table("markets", [market(4, "P")]))
+    assert held_after(4) == [1, 2, 3] and ("current_books", None) not in reads
+    store.revise("markets", make_table("markets", []), replacing=read("markets").where("ticker = 'N'"))
+    assert held_after(5) == [1, 3]
+    store.revise("markets", make_table("markets", []), replacing=read("markets").where("ticker = 'O'"))
+    compact(store, None, names=["markets"])
+    assert held_after(6) == [1]
+
+
 def test_a_market_that_returns_to_the_watch_list_continues_its_book(make_store, make_table):
     store = make_store(
         markets=[market(1, "M"), market(2, "N")],
