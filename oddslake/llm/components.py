@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     forest = settle(_contract(edges.toDF("node", "root")))
     while not _is_flat(forest):
-        parents = summarize(forest, ["node AS root"], above="min(root)")
+        parents = summarize(forest, ["node AS root"], above="min(root)").hint("merge")
         jumped = look_up(forest, parents, "root", "left").selectExpr("node", "coalesce(above, root) AS root")
         forest = settle(_contract(jumped.repartition("node").sortWithinPartitions("node")))
     return forest

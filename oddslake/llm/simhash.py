@@ -4,7 +4,8 @@ The anchors are the words of a Hamming code over a fingerprint's low bits. The c
 within one bit of exactly one anchor, its home. A fingerprint within d bits of it is then within 1 + d bits of that
 anchor, so sending each fingerprint to all anchors within 1 + d and comparing it there misses no link.
 
-Equal fingerprints are merged before any of this, so a group of copies costs as much as one document.
+Equal fingerprints are merged before any of this, so a group of copies costs as much as one document. Both sides of
+every join grow with the corpus, so they are sorted and merged on the executors, and neither is ever broadcast.
 """
 
 from __future__ import annotations
@@ -112,7 +113,8 @@ def links(fingerprints: DataFrame, max_distance: int = 2, code: HammingCode = Ha
         .selectExpr("anchor", "visitor", "anchor = home AS at_home")
     )
     close = f"bit_count(resident ^ visitor) <= {max_distance} AND (NOT at_home OR resident < visitor)"
-    return visitors.join(residents, "anchor").where(close).select("resident", "visitor")
+    # Spark's estimate ignores the copies, so left to itself it takes the visitors for the small side to broadcast.
+    return visitors.join(residents.hint("merge"), "anchor").where(close).select("resident", "visitor")
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int, code: HammingCode) -> tuple[DataFrame, DataFrame]:
@@ -121,7 +123,7 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, code: Hammi
     printed = settle(docs.select(document_key().alias("key"), fingerprint))
     distinct = settle(summarize(printed, ["fingerprint"], first="min((key.doc_id IS NULL AS unnamed, key AS key))"))
     roots = connected_components(links(distinct, max_distance, code)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left")
+    rooted = distinct.join(roots.hint("merge"), "fingerprint", "left")
     return printed, rooted.selectExpr("fingerprint", "first", "coalesce(root, fingerprint) AS root")
 
 
@@ -148,4 +150,5 @@ def drop_near_duplicates(
     """
     _, classes = _classes(docs, shingle_words, max_distance, code)
     leaders = settle(summarize(classes, ["root"], leader="min(first)").select("leader.key"))
-    return keyed_rows(docs).dropDuplicates(["key"]).join(leaders, "key", "left_semi").select("row.*")
+    # Each key leads one group at most. A semi join could be moved ahead of the merging of repeats.
+    return keyed_rows(docs).dropDuplicates(["key"]).join(leaders.hint("merge"), "key").select("row.*")

@@ -7,14 +7,14 @@ from contextlib import contextmanager, nullcontext
 from functools import partial
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from oddslake.operators.timeline import MIN_HOT_ROWS_SETTING
 from oddslake.session import STARTUP_SETTINGS, configure
 from oddslake.sources.store import Store
 from tests.support.hostile import write_hostile_tables
 from tests.support.made_up import arrow_table, write_tables
-from tests.support.results import sample_folder
+from tests.support.results import plan_nodes, sample_folder
 
 
 def pytest_addoption(parser):
@@ -89,6 +89,19 @@ def make_store(spark, tmp_path_factory):
     return lambda **tables: Store(spark, write_tables(tmp_path_factory.mktemp("store"), **tables))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The `plan_nodes` of everything that is written as Parquet during a test, staged tables included."""
+    nodes, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        nodes.extend(plan_nodes(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return nodes
+
+
 @pytest.fixture
 def make_table(spark):
     """Make a DataFrame with a table's schema."""

@@ -13,7 +13,7 @@ from oddslake.llm.components import connected_components
 from oddslake.llm.queries import simhash_groups
 from oddslake.llm.simhash import HammingCode, drop_near_duplicates, links, near_duplicates
 from tests.llm.made_up import prose, sample_rows, table, with_odd_rows
-from tests.support.results import assert_same_rows, rows, sample_folder
+from tests.support.results import assert_same_rows, plan_nodes, rows, sample_folder, shuffled_rows
 
 
 def fingerprint(text):
@@ -70,6 +70,17 @@ def test_texts_are_shuffled_once_when_the_leaders_are_too_many_to_broadcast(spar
     assert plan.count("Exchange") == 2, "one for the texts and one for the leaders' keys"
 
 
+def test_dropping_near_duplicates_sends_no_table_through_the_driver(spark, written_plans):
+    last = [name for name, *_ in plan_nodes(drop_near_duplicates(table(spark, DRIFTING)))]
+    assert any("visitor" in output for _, output, _ in written_plans)
+    assert "BroadcastExchange" not in [*last, *(name for name, *_ in written_plans)]
+    assert last.count("Exchange") == 2, "one for the texts and one for the leaders' keys"
+
+
+def test_repeats_of_a_row_are_merged_before_the_texts_are_shuffled(spark):
+    assert shuffled_rows(drop_near_duplicates(table(spark, SHORT * 50).coalesce(1)), "key") == len(SHORT) + 3
+
+
 @pytest.mark.parametrize(("parity_bits", "distance"), [(5, 2), (3, 3), (6, 1)])
 def test_anchors_find_every_close_pair_exactly_once(spark, parity_bits, distance):
     pick = random.Random(1)
