@@ -137,8 +137,8 @@ def near_duplicates(
     """
     printed, classes = _classes(docs, shingle_words, max_distance, code)
     leaders = summarize(classes, ["root"], component_id="min(first.key.doc_id)")
-    components = look_up(classes.drop("first"), leaders, "root").select("fingerprint", "component_id")
-    return look_up(printed, components, "fingerprint").select("key.doc_id", "fingerprint", "component_id")
+    components = look_up(classes.drop("first"), leaders.hint("merge"), "root").select("fingerprint", "component_id")
+    return look_up(printed, components.hint("merge"), "fingerprint").select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

@@ -70,6 +70,11 @@ def test_texts_are_shuffled_once_when_the_leaders_are_too_many_to_broadcast(spar
     assert plan.count("Exchange") == 2, "one for the texts and one for the leaders' keys"
 
 
+def test_grouping_sends_no_table_through_the_driver(spark, written_plans):
+    last = plan_nodes(near_duplicates(table(spark, DRIFTING)))
+    assert [output for name, output, _ in [*written_plans, *last] if name == "BroadcastExchange"] == []
+
+
 def test_dropping_near_duplicates_sends_no_table_through_the_driver(spark, written_plans):
     last = [name for name, *_ in plan_nodes(drop_near_duplicates(table(spark, DRIFTING)))]
     assert any("visitor" in output for _, output, _ in written_plans)
