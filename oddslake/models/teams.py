@@ -67,9 +67,11 @@ def strength_ratings(markets: DataFrame, settlements: DataFrame) -> DataFrame:
     past steps stay in a table with a row per team, and only the dot products between them are collected (Chen,
     Wang and Zhou, "Large-scale L-BFGS using MapReduce", 2014). The search never looks at the loss itself: a large
     loss hides small gains, which would stop it early.
+
+    Every join is shuffled. A broadcast would take a row per team through the driver, and again in every pass.
     """
     outcomes = settlements.where("result IN ('yes', 'no')").selectExpr("market_id", "result = 'yes' AS yes_won")
-    sides = matchups(markets).join(outcomes, "market_id").selectExpr(
+    sides = matchups(markets).join(outcomes.hint("shuffle_hash"), "market_id").selectExpr(
         "stack(2, yes_team, no_team, yes_won, no_team, yes_team, NOT yes_won) AS (team, other, won)"
     )
     pairs = stage(summarize(sides, ["team", "other"], played="count(*)", won="count_if(won)"))
@@ -97,8 +99,9 @@ def strength_ratings(markets: DataFrame, settlements: DataFrame) -> DataFrame:
 def _after_move(state: DataFrame, pairs: DataFrame, move: str) -> DataFrame:
     """The teams with their ratings moved, the `slope` and `curve` of the loss there, and the step remembered."""
     there = state.selectExpr("*", f"{move} AS move").selectExpr("* EXCEPT (rating)", "rating + move AS rating")
-    rated = look_up(pairs, there.selectExpr("team AS other", "rating AS theirs"), "other")
-    chances = look_up(rated, there.select("team", "rating"), "team").selectExpr(
+    ratings = there.select("team", "rating").hint("shuffle_hash")
+    rated = look_up(pairs, ratings.toDF("other", "theirs"), "other")
+    chances = look_up(rated, ratings, "team").selectExpr(
         "team", "played", "won", "1 / (1 + exp(theirs - rating)) AS chance"
     )
     sums = summarize(chances, ["team"], pull="sum(played * chance - won)", bend="sum(played * chance * (1 - chance))")
@@ -107,7 +110,7 @@ def _after_move(state: DataFrame, pairs: DataFrame, move: str) -> DataFrame:
         kept = f"least(size({history}) + 1, {_REMEMBERED_STEPS})"
         return f"slice({history} || array({newest}), -{kept}, {kept}) AS {history}"
 
-    return there.join(sums, "team").selectExpr(
+    return there.join(sums.hint("shuffle_hash"), "team").selectExpr(
         *("team", "games", "wins", "rating"),
         "pull + rating AS slope",
         "bend + 1 AS curve",

@@ -98,6 +98,13 @@ def test_a_league_with_one_very_busy_team_is_rated(spark, make_store):
     assert_optimal_ratings(models.team_strength_ratings(spark, store.root), store.root)
 
 
+def test_no_pass_of_the_rating_fit_takes_the_teams_through_the_driver(spark, make_store, written_plans):
+    store = league(make_store, [("a", "b"), ("a", "b"), ("b", "a")])
+    assert_optimal_ratings(models.team_strength_ratings(spark, store.root), store.root)
+    assert any("theirs" in output for _, output, _ in written_plans)
+    assert [output for name, output, _ in written_plans if name == "BroadcastExchange"] == []
+
+
 def test_team_circuits(spark, data_dir):
     assert_right_circuits(models.team_circuits(spark, data_dir), data_dir)
 
