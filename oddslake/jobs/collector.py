@@ -98,10 +98,14 @@ def _discover(store: Store, pages: DataFrame, scope: Scope) -> tuple[DataFrame,
 
 
 def _watch_list(store: Store, records: DataFrame, found: DataFrame) -> DataFrame:
-    """The watch list as far as some records name it, with the markets that discovery has found but not yet merged."""
+    """The watch list as far as some records name it, with the markets that discovery has found but not yet merged.
+
+    Every step of a batch joins it anew, so it is cut down to those tickers even where the catalog was read whole.
+    """
     named = Among(records, "ticker")
     markets = catalog.market_ids(store.read("markets", named), found)
-    return stage(catalog.watch_list(markets, store.read("discoveries", named)))
+    watch = catalog.watch_list(markets, store.read("discoveries", named))
+    return stage(watch.join(records.select("ticker").distinct(), "ticker"))
 
 
 @contextmanager

@@ -6,6 +6,7 @@ import json
 from datetime import UTC, datetime
 from decimal import Decimal
 
+from oddslake.functions import strict_json
 from oddslake.operators.quality import schema_drift
 from oddslake.plans import landing
 from oddslake.sources.frames import TRADE, decode_frames, route_frames
@@ -130,3 +131,15 @@ def test_drift_counts_null_fields_but_not_nested_ones(make_table):
         ("orderbook_delta", "Side"),
         ("orderbook_delta", "origin"),
     ]
+
+
+def test_a_frame_with_only_declared_fields_is_not_parsed_again_for_its_names(make_table, monkeypatch):
+    monkeypatch.setattr(strict_json, "field_names", lambda text: "array(' parsed again')")
+    decoded = decode_frames(landed(make_table, delta("0.5", "1"), trade("t", 0), snapshot([["0.5", "1"]])))
+    assert rows(decoded, "reason", "envelope_unlisted", "unlisted") == [(None, (), ())] * 3
+
+
+def test_drift_is_exact_with_colons_in_values_repeated_names_and_fields_of_other_types(make_table):
+    repeated = '{"type": "x", ' + delta("0.5", "1")["raw"][1:]
+    frames = landed(make_table, delta("0.5", "1", ticker="A:B"), repeated, delta("0.5", "1", result="yes"))
+    assert rows(schema_drift(decode_frames(frames)), "arrival_no", "field_name") == [(3, "result")]

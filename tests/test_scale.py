@@ -9,8 +9,9 @@ from itertools import pairwise
 
 import pytest
 
+from oddslake.jobs import collector
 from oddslake.jobs.archive import write_weeks
-from oddslake.operators import books, episodes, feed, health, lookups
+from oddslake.operators import books, episodes, feed, health, keyed, lookups
 from oddslake.operators.catalog import watch_list, watched
 from oddslake.operators.health import Cycle
 from oddslake.operators.keyed import last_per, look_up
@@ -117,6 +118,25 @@ def test_only_the_subscriptions_of_a_batch_enter_its_window(spark, make_table):
     assert rows(steps, "previous_seq") == [(4,)] and shuffled_rows(steps, "seq") == 2
 
 
+def test_rows_that_arrive_after_all_stored_ones_are_appended_without_a_join(make_store, make_table, written_plans):
+    store = make_store().branch()
+
+    def append(*numbers):
+        updates = [{"arrival_no": number, "item_no": 0, "event_ts": at(0)} for number in numbers]
+        return sorted(rows(store.append("market_updates", make_table("market_updates", updates)), "arrival_no"))
+
+    assert append(1, 2) + append(3, 4) == [(1,), (2,), (3,), (4,)]
+    assert [name for name, *_ in written_plans if "Join" in name] == []
+    assert append(4, 5) + append(0, 2) + append() == [(5,), (0,)]
+
+
+def test_a_batch_joins_only_its_own_tickers_even_if_the_catalog_is_read_whole(make_store, monkeypatch):
+    monkeypatch.setattr(keyed, "_MAX_BROADCAST_KEYS", 0)
+    store = make_store(markets=[market(1, "M"), market(2, "SILENT")], **traffic(delta("0.5", "1"), delta("0.6", "1")))
+    decoded = decode_frames(store.read("feed_frames"))
+    assert rows(collector._watch_list(store, decoded, decoded.limit(0)), "ticker", "market_id") == [("M", 1)]
+
+
 def test_a_sweep_finds_the_overlaps_that_comparing_all_pairs_does(spark):
     pick = random.Random(1)
 
