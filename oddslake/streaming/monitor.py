@@ -25,6 +25,7 @@ from oddslake.operators.health import LAG_WARNING_SECONDS, between
 from oddslake.operators.keyed import Among, stack
 from oddslake.operators.requests import LOOK_BACK_MINUTES, TICK_SECONDS
 from oddslake.session import together
+from oddslake.sources.scratch import stage
 from oddslake.sources.store import Store
 from oddslake.streaming.ordering import in_arrival_order
 from oddslake.streaming.runtime import Landed
@@ -54,7 +55,8 @@ def monitored_collector(
     """
 
     def handle(new_frames: DataFrame, new_pages: DataFrame, *more: DataFrame | int) -> None:
-        new_requests, batch_no = stack(more[:-1]), more[-1]
+        # Each use of a part of the micro-batch scans all its sources, and the requests are used several times.
+        new_requests, batch_no = stage(stack(more[:-1])), more[-1]
         batch = stack([new_frames, new_pages, new_requests])
         _remember_markets(store)
         seconds = "unix_seconds(coalesce(received_ts, ts))"

@@ -135,7 +135,8 @@ def test_drift_counts_null_fields_but_not_nested_ones(make_table):
 
 def test_a_frame_with_only_declared_fields_is_not_parsed_again_for_its_names(make_table, monkeypatch):
     monkeypatch.setattr(strict_json, "field_names", lambda text: "array(' parsed again')")
-    decoded = decode_frames(landed(make_table, delta("0.5", "1"), trade("t", 0), snapshot([["0.5", "1"]])))
+    without_nulls = delta("0.5", "1", seq=1), trade("t", 0, seq=2), snapshot([["0.5", "1"]], seq=3)
+    decoded = decode_frames(landed(make_table, *without_nulls))
     assert rows(decoded, "reason", "envelope_unlisted", "unlisted") == [(None, (), ())] * 3
 
 

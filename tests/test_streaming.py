@@ -23,7 +23,7 @@ from oddslake.sources.tables import MARKET_TABLES
 from oddslake.streaming import health, ingest, markets, monitor, ordering, runtime
 from oddslake.streaming.runtime import Landed, catch_up
 from tests.support.made_up import arrow_table, at, book_poll, delta, lifecycle, market, page, trade, traffic
-from tests.support.results import assert_same_rows, rows
+from tests.support.results import assert_same_rows, plan_nodes, rows
 
 
 @pytest.fixture
@@ -250,6 +250,21 @@ def test_the_monitor_sees_streamed_drift_and_requests_from_another_folder(make_s
     assert alerted == {"schema_drift", "rate_limit_hits", "api_failure_rate", "missing_partitions"}
 
 
+def test_the_service_logs_requests_without_scanning_the_frames_again(make_store, feed, monkeypatch):
+    scanned = []
+
+    def noting(store, records):
+        scanned.extend(output for name, output, _ in plan_nodes(records) if name.startswith("Scan"))
+        return log_requests(store, records)
+
+    monkeypatch.setattr(monitor, "log_requests", noting)
+    store, request = make_store(), {"request_no": 1, "ts": at(2), "url": "/markets", "status_code": 200}
+    job = partial(monitor.monitored_collector, watch=monitor.Watch(at(0)), until=at(60))
+    feed(store, job, ("feed_frames", "rest_pages", "request_records"), request_records=[request])
+    assert rows(store.read("api_requests"), "request_no") == [(1,)]
+    assert ["raw" in output for output in scanned] == [False]
+
+
 def test_the_service_raises_episodes_and_corrects_them_across_a_crash(make_store, feed, monkeypatch):
     store, watch = make_store(markets=[market()]), monitor.Watch(at(0))
     job = partial(monitor.monitored_collector, watch=watch, until=at(10**6))
